@@ -70,7 +70,7 @@ def line_classes(base: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 
 def address_evidence(base: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Amount per role, company, name, address and product class.
+    """Amount per month, role, company, name, address and product class.
 
     Both roles come from one pass over the lines (a two-element array
     exploded per line) and one aggregation, which combines map-side.
@@ -81,9 +81,9 @@ def address_evidence(base: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.struct(F.lit("BYR").alias("ROLE"), F.col("byr_rgno").alias("COM_RGNO"), F.col("byr_nm").alias("COM_NM"), F.trim("byr_addr").alias("COM_ADDR")),
     )
     return (
-        lines.select(F.explode(roles).alias("r"), "CLASS", "sup_amt")
-        .select("r.*", "CLASS", "sup_amt")
-        .groupBy("ROLE", "COM_RGNO", "COM_NM", "COM_ADDR", "CLASS")
+        lines.select(F.col("wr_dt").alias("YM"), F.explode(roles).alias("r"), "CLASS", "sup_amt")
+        .select("YM", "r.*", "CLASS", "sup_amt")
+        .groupBy("YM", "ROLE", "COM_RGNO", "COM_NM", "COM_ADDR", "CLASS")
         .agg(F.sum("sup_amt").alias("AMT"))
     )
 
@@ -133,44 +133,56 @@ def page_results(pages: DataFrame) -> DataFrame:
 
 
 def month_addresses(base: DataFrame) -> DataFrame:
-    """Distinct trimmed supplier and buyer addresses of the month, blanks dropped."""
-    a = base.select(F.explode(F.array(F.trim("sup_addr"), F.trim("byr_addr"))).alias("addr"))
+    """Distinct (month, trimmed supplier or buyer address), blanks dropped."""
+    a = base.select(F.col("wr_dt").alias("YM"), F.explode(F.array(F.trim("sup_addr"), F.trim("byr_addr"))).alias("addr"))
     return a.filter(F.col("addr").isNotNull() & (F.col("addr") != "")).distinct()
 
 
-def address_cache_refresh(base: DataFrame, pages: DataFrame, cache: DataFrame) -> DataFrame:
-    """Upsert the month's successful lookups into the address cache (keyed by raw address)."""
-    lookups = (
+def month_lookups(base: DataFrame, pages: DataFrame) -> DataFrame:
+    """Successful lookups of each month's addresses from the stored result pages."""
+    return (
         month_addresses(base)
         .withColumn("search_key", search_key(F.col("addr")))
         .join(page_results(pages), "search_key")
         .filter(F.col("code") != "")
         .select(
+            "YM",
             F.col("addr").alias("src_adrs"),
             F.col("code").alias("bldng_mgmt_nmb"),
             F.substring("code", 1, 19).alias("pnu"),
             F.col("hits").alias("srch_rslts_cnt"),
         )
     )
-    kept = cache.select("src_adrs", "bldng_mgmt_nmb", "pnu", "srch_rslts_cnt").join(lookups.select("src_adrs"), "src_adrs", "left_anti")
-    return kept.unionByName(lookups)
 
 
-def match_addresses(evidence: DataFrame, cache: DataFrame) -> DataFrame:
-    """Attach building codes through the cache and rank classes beer 1, soju 2, other 3."""
-    c = cache.select(F.col("src_adrs").alias("COM_ADDR"), F.col("bldng_mgmt_nmb").alias("_bmn"))
+def address_cache_refresh(lookups: DataFrame, cache: DataFrame) -> DataFrame:
+    """The address cache after upserting one month's lookups (keyed by raw address)."""
+    new = lookups.drop("YM")
+    kept = cache.select("src_adrs", "bldng_mgmt_nmb", "pnu", "srch_rslts_cnt").join(new.select("src_adrs"), "src_adrs", "left_anti")
+    return kept.unionByName(new)
+
+
+def match_addresses(evidence: DataFrame, lookups: DataFrame, cache: DataFrame) -> DataFrame:
+    """Attach building codes and rank classes beer 1, soju 2, other 3.
+
+    A month sees the cache as refreshed by its own lookups: the month's
+    lookup wins, else the stored cache row, else ''.
+    """
+    new = lookups.select("YM", F.col("src_adrs").alias("COM_ADDR"), F.col("bldng_mgmt_nmb").alias("_new"))
+    old = cache.select(F.col("src_adrs").alias("COM_ADDR"), F.col("bldng_mgmt_nmb").alias("_old"))
     rank = F.when(F.col("CLASS") == "beer", 1).when(F.col("CLASS") == "soju", 2).otherwise(3)
     return (
-        evidence.join(c, "COM_ADDR", "left")
-        .withColumn("BMN", F.coalesce(F.col("_bmn"), F.lit("")))
-        .groupBy("ROLE", "COM_RGNO", "COM_NM", "CLASS", "AMT", "BMN")
+        evidence.join(new, ["YM", "COM_ADDR"], "left")
+        .join(old, "COM_ADDR", "left")
+        .withColumn("BMN", F.coalesce(F.col("_new"), F.col("_old"), F.lit("")))
+        .groupBy("YM", "ROLE", "COM_RGNO", "COM_NM", "CLASS", "AMT", "BMN")
         .agg(F.min("COM_ADDR").alias("COM_ADDR"))
-        .select("ROLE", "COM_RGNO", "COM_NM", "COM_ADDR", "CLASS", rank.cast("int").alias("CLASS_RANK"), "AMT", "BMN")
+        .select("YM", "ROLE", "COM_RGNO", "COM_NM", "COM_ADDR", "CLASS", rank.cast("int").alias("CLASS_RANK"), "AMT", "BMN")
     )
 
 
 def representative_building(matched: DataFrame) -> DataFrame:
-    """Per company: building and name from the best evidence, chosen independently.
+    """Per month and company: building and name from the best evidence, chosen independently.
 
     Best = lowest class rank, then largest amount, then smallest address and
     code. One aggregation with ``min_by`` (no window), so partial
@@ -179,11 +191,11 @@ def representative_building(matched: DataFrame) -> DataFrame:
     rows = matched.filter(F.col("BMN") != "")
     order = F.struct(F.col("CLASS_RANK"), -F.col("AMT"), F.col("COM_ADDR"), F.col("BMN"))
     named = F.when(F.col("COM_NM").isNotNull(), order)
-    return rows.groupBy("COM_RGNO").agg(
+    return rows.groupBy("YM", "COM_RGNO").agg(
         F.min_by(F.col("BMN"), order).alias("BMN"),
         F.min_by(F.col("COM_NM"), named).alias("COM_NM"),
         F.count_distinct("BMN").cast("int").alias("LEN"),
-    ).select("COM_RGNO", "COM_NM", "BMN", "LEN")
+    ).select("YM", "COM_RGNO", "COM_NM", "BMN", "LEN")
 
 
 def building_address(rep: DataFrame, buildings: DataFrame) -> DataFrame:
@@ -192,12 +204,14 @@ def building_address(rep: DataFrame, buildings: DataFrame) -> DataFrame:
     addr = F.concat_ws(",", "SD_NM", "SGG_NM", "BJD_NM", "DNUM", "RD_NM", "RNUM", "ZIP_CD")
     b = buildings.select("BD_MNG_NO", "PNU", addr.alias("_addr"))
     exact = b.select(F.col("BD_MNG_NO").alias("BMN"), F.col("_addr").alias("_exact"))
-    parcel = b.groupBy("PNU").agg(F.min_by("_addr", "BD_MNG_NO").alias("_parcel"))
+    parcel = b.groupBy(F.col("PNU").alias("_pnu")).agg(F.min_by("_addr", "BD_MNG_NO").alias("_parcel"))
     return (
-        rep.join(exact, "BMN", "left")
-        .join(parcel, F.substring(rep["BMN"], 1, 19) == parcel["PNU"], "left")
+        rep.withColumn("_pnu", F.substring("BMN", 1, 19))
+        .join(exact, "BMN", "left")
+        .join(parcel, "_pnu", "left")
         .filter(F.col("_exact").isNotNull() | F.col("_parcel").isNotNull())
         .select(
+            "YM",
             "COM_RGNO",
             "COM_NM",
             "BMN",
@@ -209,22 +223,22 @@ def building_address(rep: DataFrame, buildings: DataFrame) -> DataFrame:
 
 
 def representative_name(base: DataFrame) -> DataFrame:
-    """Per company: the name with the largest amount over both roles; ties smallest name."""
+    """Per month and company: the name with the largest amount over both roles; ties smallest name."""
     roles = F.array(
         F.struct(F.col("sup_rgno").alias("COM_RGNO"), F.col("sup_nm").alias("COM_NM")),
         F.struct(F.col("byr_rgno").alias("COM_RGNO"), F.col("byr_nm").alias("COM_NM")),
     )
     sums = (
-        base.select(F.explode(roles).alias("r"), "sup_amt")
-        .select("r.*", "sup_amt")
+        base.select(F.col("wr_dt").alias("YM"), F.explode(roles).alias("r"), "sup_amt")
+        .select("YM", "r.*", "sup_amt")
         .filter(F.col("COM_RGNO").isNotNull() & F.col("COM_NM").isNotNull())
-        .groupBy("COM_RGNO", "COM_NM")
+        .groupBy("YM", "COM_RGNO", "COM_NM")
         .agg(F.sum("sup_amt").alias("amt"))
     )
-    return sums.groupBy("COM_RGNO").agg(F.min_by("COM_NM", F.struct(-F.col("amt"), F.col("COM_NM"))).alias("COM_NM"))
+    return sums.groupBy("YM", "COM_RGNO").agg(F.min_by("COM_NM", F.struct(-F.col("amt"), F.col("COM_NM"))).alias("COM_NM"))
 
 
-def address_components(ym: str, addresses: DataFrame, names: DataFrame, overrides: DataFrame) -> DataFrame:
+def address_components(addresses: DataFrame, names: DataFrame, overrides: DataFrame) -> DataFrame:
     """Split each new address into its seven parts; eight tokens mean a two-word district."""
     toks = F.split(F.replace(F.col("ADDR"), F.lit(" "), F.lit(",")), ",", -1)
     n = F.size(toks)
@@ -238,12 +252,13 @@ def address_components(ym: str, addresses: DataFrame, names: DataFrame, override
         return F.when(two, t(i + 1)).otherwise(t(i))
 
     ovr = overrides.select(F.col("com_rgno").alias("COM_RGNO"))
-    rn = names.select("COM_RGNO", F.col("COM_NM").alias("_rep_nm"))
+    rn = names.select("YM", "COM_RGNO", F.col("COM_NM").alias("_rep_nm"))
     return (
         addresses.join(ovr, "COM_RGNO", "left_anti")
         .filter((n == 7) | (n == 8))
-        .join(rn, "COM_RGNO", "left")
+        .join(rn, ["YM", "COM_RGNO"], "left")
         .select(
+            "YM",
             "COM_RGNO",
             F.coalesce("_rep_nm", "COM_NM").alias("COM_NM"),
             t(0).alias("ADDR1"),
@@ -256,13 +271,13 @@ def address_components(ym: str, addresses: DataFrame, names: DataFrame, override
             sh(6).alias("POST_CD"),
             F.col("LEN").cast("int").alias("LEN"),
             F.lit("NEW").alias("ADDR_TYPE"),
-            F.lit(ym).alias("ADDR_DATE"),
+            F.col("YM").alias("ADDR_DATE"),
         )
     )
 
 
 def company_master(
-    ym: str,
+    months: list[str],
     base: DataFrame,
     components: DataFrame,
     names: DataFrame,
@@ -270,42 +285,67 @@ def company_master(
     previous: DataFrame,
     legacy: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per company, from the first available source in priority order:
-    override, new resolution, last month's row, legacy address, unresolved."""
+    """One row per month and company, from the first available source in
+    priority order: override, new resolution, last month's row, legacy
+    address, unresolved.
+
+    Companies are those trading in the month plus every override company.
+    Overrides, last month's master and legacy rows are keyed by company
+    only; they are joined to the month's companies, never crossed with the
+    months.
+    """
+    month_arr = F.array(*[F.lit(m) for m in months])
     ids = (
-        base.select(F.explode(F.array("sup_rgno", "byr_rgno")).alias("COM_RGNO"))
+        base.select(F.col("wr_dt").alias("YM"), F.explode(F.array("sup_rgno", "byr_rgno")).alias("COM_RGNO"))
         .filter(F.col("COM_RGNO").isNotNull())
-        .unionByName(overrides.select(F.col("com_rgno").alias("COM_RGNO")))
+        .unionByName(overrides.select(F.explode(month_arr).alias("YM"), F.col("com_rgno").alias("COM_RGNO")))
         .distinct()
     )
-    rn = names.select("COM_RGNO", F.col("COM_NM").alias("_rep_nm"))
-    ovr = upper_cols(overrides).select(*MASTER_COLUMNS[:-2], F.lit("FIX").alias("ADDR_TYPE"), F.lit(ym).alias("ADDR_DATE"))
-    prev = (
-        upper_cols(previous)
-        .filter(F.col("ADDR1").isNotNull())
-        .join(rn, "COM_RGNO", "left")
-        .withColumn("COM_NM", F.coalesce("_rep_nm", "COM_NM"))
-        .select(*MASTER_COLUMNS)
+    rn = names.select("YM", "COM_RGNO", F.col("COM_NM").alias("_rep_nm"))
+    payload = MASTER_COLUMNS[1:]
+    ovr = upper_cols(overrides).select(
+        "COM_RGNO", F.struct(*MASTER_COLUMNS[1:-2], F.lit("FIX").alias("ADDR_TYPE"), F.lit(None).cast("string").alias("ADDR_DATE")).alias("_ovr")
     )
-    sources = [ovr.withColumn("_p", F.lit(1)), components.select(*MASTER_COLUMNS).withColumn("_p", F.lit(2)), prev.withColumn("_p", F.lit(3))]
-    if legacy is not None:
-        leg = upper_cols(legacy).join(rn, "COM_RGNO", "left").select(
+    prev = upper_cols(previous).filter(F.col("ADDR1").isNotNull()).select("COM_RGNO", F.struct(*payload).alias("_prev"))
+    comp = components.select("YM", "COM_RGNO", F.struct(*payload).alias("_new"))
+    out = ids.join(ovr, "COM_RGNO", "left").join(comp, ["YM", "COM_RGNO"], "left").join(prev, "COM_RGNO", "left").join(rn, ["YM", "COM_RGNO"], "left")
+    has_legacy = legacy is not None
+    if has_legacy:
+        leg = upper_cols(legacy).select(
             "COM_RGNO",
-            F.col("_rep_nm").alias("COM_NM"),
-            "ADDR1", "ADDR2", "ADDR3D", "ADDR3R", "ADDR3", "DNUM", "RNUM", "POST_CD",
-            F.lit(0).alias("LEN"),
-            F.lit("OLD").alias("ADDR_TYPE"),
-            F.lit(None).cast("string").alias("ADDR_DATE"),
+            F.struct(
+                F.lit(None).cast("string").alias("COM_NM"),
+                "ADDR1", "ADDR2", "ADDR3D", "ADDR3R", "ADDR3", "DNUM", "RNUM", "POST_CD",
+                F.lit(0).alias("LEN"), F.lit("OLD").alias("ADDR_TYPE"), F.lit(None).cast("string").alias("ADDR_DATE"),
+            ).alias("_leg"),
         )
-        sources.append(leg.withColumn("_p", F.lit(4)))
-    cands = sources[0]
-    for s in sources[1:]:
-        cands = cands.unionByName(s)
-    best = cands.groupBy("COM_RGNO").agg(F.min_by(F.struct(*MASTER_COLUMNS[1:]), F.col("_p")).alias("b"))
-    out = ids.join(best, "COM_RGNO", "left").join(rn, "COM_RGNO", "left")
-    cols = [F.coalesce(F.col("b.COM_NM"), F.when(F.col("b").isNull(), F.col("_rep_nm"))).alias("COM_NM")]
-    cols += [F.col(f"b.{c}").alias(c) for c in MASTER_COLUMNS[2:]]
-    return out.select("COM_RGNO", *cols)
+        out = out.join(leg, "COM_RGNO", "left")
+
+    def pick(c: str) -> Column:
+        if c == "ADDR_DATE":
+            chosen = (
+                F.when(F.col("_ovr").isNotNull(), F.col("YM"))
+                .when(F.col("_new").isNotNull(), F.col("_new.ADDR_DATE"))
+                .when(F.col("_prev").isNotNull(), F.col("_prev.ADDR_DATE"))
+            )
+        elif c == "COM_NM":
+            chosen = (
+                F.when(F.col("_ovr").isNotNull(), F.col("_ovr.COM_NM"))
+                .when(F.col("_new").isNotNull(), F.col("_new.COM_NM"))
+                .when(F.col("_prev").isNotNull(), F.coalesce(F.col("_rep_nm"), F.col("_prev.COM_NM")))
+                .otherwise(F.col("_rep_nm"))
+            )
+        else:
+            chosen = (
+                F.when(F.col("_ovr").isNotNull(), F.col(f"_ovr.{c}"))
+                .when(F.col("_new").isNotNull(), F.col(f"_new.{c}"))
+                .when(F.col("_prev").isNotNull(), F.col(f"_prev.{c}"))
+            )
+            if has_legacy:
+                chosen = chosen.when(F.col("_leg").isNotNull(), F.col(f"_leg.{c}"))
+        return chosen.alias(c)
+
+    return out.select("YM", "COM_RGNO", *[pick(c) for c in payload])
 
 
 def regroup_districts(master: DataFrame) -> DataFrame:
@@ -325,11 +365,11 @@ def regroup_districts(master: DataFrame) -> DataFrame:
     moved = F.coalesce(two_word | back, F.lit(False))
     out = master.withColumn("_moved", moved).withColumn("ADDR2", new_a2).withColumn("ADDR3D", new_a3d)
     out = out.withColumn("ADDR3", F.when(F.col("_moved"), F.concat_ws(" ", "ADDR3D", "ADDR3R")).otherwise(F.col("ADDR3")))
-    return out.select(*MASTER_COLUMNS)
+    return out.drop("_moved")
 
 
 def master_coverage(ym: str, master: DataFrame) -> DataFrame:
-    """Counts by provenance and by current / carried address date, with percentages."""
+    """Counts by provenance and by current / carried address date, with percentages (one month's master)."""
     typ = F.coalesce(F.col("ADDR_TYPE"), F.lit("NONE"))
     age = F.when(F.col("ADDR_DATE").isNull(), F.lit("none")).when(F.col("ADDR_DATE") == ym, F.lit("current")).otherwise(F.lit("carried"))
     counts = master.select(typ.alias("TYPE"), age.alias("AGE")).rollup("TYPE", "AGE").agg(

@@ -104,7 +104,7 @@ def liquor_lines(valid: DataFrame, lists: DataFrame) -> DataFrame:
 
 
 def vendors(liquor: DataFrame, lists: DataFrame) -> DataFrame:
-    """Vendor roster: the carried list plus every supplier of liquor lines."""
+    """Vendor roster of the lines' month: the carried list plus every supplier of liquor lines."""
     return (
         company_set(lists, "vendor")
         .unionByName(liquor.select(F.col("sup_rgno").alias("com_rgno")))
@@ -125,10 +125,19 @@ def parsed_columns() -> list[Column]:
     ]
 
 
-def base_lines(liquor: DataFrame, vendor_ids: DataFrame) -> DataFrame:
-    """On-trade retail lines with parsed name, codes and measures."""
-    retail = liquor.filter(F.col("byr_rgno").isNotNull()).join(
-        vendor_ids.withColumnRenamed("com_rgno", "byr_rgno"), ["byr_rgno"], "left_anti"
+def base_lines(liquor: DataFrame, lists: DataFrame) -> DataFrame:
+    """On-trade retail lines with parsed name, codes and measures.
+
+    Purchases by vendors are dropped: companies on the carried vendor list,
+    and anyone who supplied liquor lines in the same month. Works for any
+    number of months at once (the month is part of the vendor key).
+    """
+    listed = company_set(lists, "vendor").withColumnRenamed("com_rgno", "byr_rgno")
+    month_suppliers = liquor.select("wr_dt", F.col("sup_rgno").alias("byr_rgno")).distinct()
+    retail = (
+        liquor.filter(F.col("byr_rgno").isNotNull())
+        .join(listed, ["byr_rgno"], "left_anti")
+        .join(month_suppliers, ["wr_dt", "byr_rgno"], "left_anti")
     )
     return (
         retail.filter(text.is_on_trade(F.col("item_nm")))

@@ -34,9 +34,9 @@ def active_items(items: DataFrame, kinds: list[str]) -> DataFrame:
     )
 
 
-def _line_mart(ym: str, lines: DataFrame, items: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def _line_mart(lines: DataFrame, items: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return lines.join(items, "ITEM").select(
-        F.lit(ym).alias("YM"),
+        F.col("wr_dt").alias("YM"),
         F.col("sup_rgno").alias("SUP_RGNO"),
         F.col("byr_rgno").alias("BYR_RGNO"),
         "ITEM",
@@ -52,23 +52,25 @@ def strict_channel_lines(tagged: DataFrame) -> DataFrame:
     return tagged.filter(text.passes_recheck(F.col("item_nm")))
 
 
-def end_buyer_mart(ym: str, strict: DataFrame, items: DataFrame, lists: DataFrame) -> DataFrame:
-    """Beer and soju lines of end buyers: no plants, direct accounts or plant customers."""
+def end_buyer_mart(strict: DataFrame, items: DataFrame, lists: DataFrame) -> DataFrame:
+    """Beer and soju lines of end buyers: no plants, direct accounts or plant customers.
+
+    A plant customer is a buyer with any line from a plant in the same month.
+    """
     plants = company_set(lists, "plant")
-    excluded = plants.unionByName(company_set(lists, "direct_account"))
-    plant_customers = strict.join(plants.withColumnRenamed("com_rgno", "sup_rgno"), "sup_rgno", "left_semi").select(
-        F.col("byr_rgno").alias("com_rgno")
+    excluded = plants.unionByName(company_set(lists, "direct_account")).withColumnRenamed("com_rgno", "byr_rgno")
+    plant_customers = (
+        strict.join(plants.withColumnRenamed("com_rgno", "sup_rgno"), "sup_rgno", "left_semi").select("wr_dt", "byr_rgno").distinct()
     )
-    drop = excluded.unionByName(plant_customers).distinct().withColumnRenamed("com_rgno", "byr_rgno")
-    lines = strict.join(drop, "byr_rgno", "left_anti")
-    return _line_mart(ym, lines, active_items(items, ["beer", "soju"])).select(*MART_COLUMNS)
+    lines = strict.join(excluded, "byr_rgno", "left_anti").join(plant_customers, ["wr_dt", "byr_rgno"], "left_anti")
+    return _line_mart(lines, active_items(items, ["beer", "soju"])).select(*MART_COLUMNS)
 
 
 def _filled(c: Column) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(ALL_SENTINEL)).otherwise(c)
 
 
-def trade_geo_mart(ym: str, ebm: DataFrame, master: DataFrame) -> DataFrame:
+def trade_geo_mart(ebm: DataFrame, master: DataFrame) -> DataFrame:
     """End-buyer mart summed per supplier × buyer × item with geography.
 
     Aggregating to this grain before joining the master means the supplier
@@ -79,16 +81,17 @@ def trade_geo_mart(ym: str, ebm: DataFrame, master: DataFrame) -> DataFrame:
         F.sum("QTY").alias("QTY"), F.sum("QT").alias("QT"), F.sum("AMT").alias("AMT")
     )
     buyer = master.filter(F.col("ADDR1").isNotNull() & F.col("POST_CD").isNotNull()).select(
-        F.col("COM_RGNO").alias("BYR_RGNO"), *[_filled(F.col(c)).alias(c) for c in GEO]
+        "YM", F.col("COM_RGNO").alias("BYR_RGNO"), *[_filled(F.col(c)).alias(c) for c in GEO]
     )
     supplier = master.select(
+        "YM",
         F.col("COM_RGNO").alias("SUP_RGNO"),
         _filled(F.col("ADDR1")).alias("SUP_ADDR1"),
         _filled(F.col("ADDR2")).alias("SUP_ADDR2"),
     )
     return (
-        summed.join(buyer, "BYR_RGNO")
-        .join(supplier, "SUP_RGNO", "left")
+        summed.join(buyer, ["YM", "BYR_RGNO"])
+        .join(supplier, ["YM", "SUP_RGNO"], "left")
         .select(
             *MART_COLUMNS,
             *GEO,
@@ -98,22 +101,20 @@ def trade_geo_mart(ym: str, ebm: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def outlet_mart(ym: str, tagged: DataFrame, items: DataFrame, lists: DataFrame, regrouped: DataFrame) -> DataFrame:
+def outlet_mart(tagged: DataFrame, items: DataFrame, lists: DataFrame, regrouped: DataFrame) -> DataFrame:
     """Line-level beer and whisky mart without wholesaler buyers, on regrouped geography."""
     wholesalers = company_set(lists, "wholesaler").withColumnRenamed("com_rgno", "byr_rgno")
-    geo = regrouped.select(F.col("COM_RGNO").alias("byr_rgno"), *GEO)
-    lines = tagged.join(wholesalers, "byr_rgno", "left_anti").join(geo, "byr_rgno")
-    return _line_mart(ym, lines, active_items(items, ["beer", "whisky"]), GEO)
+    geo = regrouped.select(F.col("YM").alias("wr_dt"), F.col("COM_RGNO").alias("byr_rgno"), *GEO)
+    lines = tagged.join(wholesalers, "byr_rgno", "left_anti").join(geo, ["wr_dt", "byr_rgno"])
+    return _line_mart(lines, active_items(items, ["beer", "whisky"]), GEO)
 
 
-def brand_mart(
-    ym: str, tagged: DataFrame, items: DataFrame, lists: DataFrame, master: DataFrame, excluded_buyer: str | None = None
-) -> DataFrame:
+def brand_mart(tagged: DataFrame, items: DataFrame, lists: DataFrame, master: DataFrame, excluded_buyer: str | None = None) -> DataFrame:
     """Line-level beer mart without one named buyer, excluded chains or home-use
     coded lines; the buyer needs a province."""
     chains = company_set(lists, "excluded_chain").withColumnRenamed("com_rgno", "byr_rgno")
     lines = tagged.join(chains, "byr_rgno", "left_anti").filter(~F.col("item_nm").contains(";;05;"))
     if excluded_buyer is not None:
         lines = lines.filter(F.col("byr_rgno") != excluded_buyer)
-    geo = master.filter(F.col("ADDR1").isNotNull()).select(F.col("COM_RGNO").alias("byr_rgno"), *GEO)
-    return _line_mart(ym, lines.join(geo, "byr_rgno"), active_items(items, ["beer"]), GEO)
+    geo = master.filter(F.col("ADDR1").isNotNull()).select(F.col("YM").alias("wr_dt"), F.col("COM_RGNO").alias("byr_rgno"), *GEO)
+    return _line_mart(lines.join(geo, ["wr_dt", "byr_rgno"]), active_items(items, ["beer"]), GEO)

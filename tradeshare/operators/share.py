@@ -41,6 +41,19 @@ def effective_menus(menus: DataFrame, ym: str | None) -> DataFrame:
     return cand.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def menus_in_force(menus: DataFrame, months: list[str], check_creation: bool = True) -> DataFrame:
+    """Menus in force per month (YM, menu columns): :func:`effective_menus` for each month.
+
+    The menu table is configuration-sized; months are a parameter list, so
+    this stays small and is joined to the facts by (YM, item).
+    """
+    cand = menus.filter(F.col("use_yn") == "Y").withColumn("YM", F.explode(F.array(*[F.lit(m) for m in months])))
+    if check_creation:
+        cand = cand.filter(F.col("crtn_ym") <= F.col("YM"))
+    w = Window.partitionBy("YM", "mn_id").orderBy(F.col("crtn_ym").desc())
+    return cand.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
 def _item_attributes(items: DataFrame) -> DataFrame:
     """Active items unpivoted to (item, kind, attribute, value)."""
     active = items.filter(F.col("use_yn") == "Y").select(
@@ -105,14 +118,15 @@ def segment_membership(rules: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def menu_items(menus: DataFrame, membership: DataFrame) -> DataFrame:
-    """(MN_ID, ITEM, IS_TARGET): market items of each menu, flagged when also in its target filter."""
+    """(YM, MN_ID, ITEM, IS_TARGET): market items of each menu in force, flagged
+    when also in its target filter."""
     m = membership.select(F.col("FLTR_ID"), F.col("ITEM_ID").alias("ITEM"))
-    market = menus.select(F.col("mn_id").alias("MN_ID"), F.col("fltr_id1").alias("FLTR_ID"), F.col("fltr_id2").alias("_f2")).join(
+    market = menus.select("YM", F.col("mn_id").alias("MN_ID"), F.col("fltr_id1").alias("FLTR_ID"), F.col("fltr_id2").alias("_f2")).join(
         m, "FLTR_ID"
     )
     target = m.select(F.col("FLTR_ID").alias("_f2"), "ITEM", F.lit(True).alias("_t"))
     return market.join(target, ["_f2", "ITEM"], "left").select(
-        "MN_ID", "ITEM", F.coalesce("_t", F.lit(False)).alias("IS_TARGET")
+        "YM", "MN_ID", "ITEM", F.coalesce("_t", F.lit(False)).alias("IS_TARGET")
     )
 
 
@@ -174,13 +188,16 @@ def share(part: Column, whole: Column) -> Column:
     return F.when(whole == 0, F.lit(0.0)).otherwise(F.try_divide(part * 100.0, whole))
 
 
-def menu_share_cube(ym: str, mart: DataFrame, menus: DataFrame, membership: DataFrame) -> DataFrame:
-    """Market size and target share per menu at six geographic levels, small cells masked."""
+def menu_share_cube(mart: DataFrame, menus: DataFrame, membership: DataFrame) -> DataFrame:
+    """Market size and target share per month and menu at six geographic levels, small cells masked.
+
+    ``menus`` are the menus in force per month (:func:`menus_in_force`).
+    """
     mi = menu_items(menus, membership)
     per_buyer = (
-        mart.join(mi, "ITEM")
+        mart.join(mi, ["YM", "ITEM"])
         .withColumn("CITY", F.when(F.col("ADDR2").contains(" "), F.substring_index("ADDR2", " ", 1)))
-        .groupBy("MN_ID", "BYR_RGNO", *PLACE, "CITY")
+        .groupBy("YM", "MN_ID", "BYR_RGNO", *PLACE, "CITY")
         .agg(
             F.sum("QT").alias("QT"),
             F.sum("AMT").alias("AMT"),
@@ -189,7 +206,7 @@ def menu_share_cube(ym: str, mart: DataFrame, menus: DataFrame, membership: Data
             F.bool_or("IS_TARGET").alias("IS_TARGET_UNIT"),
         )
     )
-    totals = level_totals(per_buyer, ["MN_ID"], CUBE_LEVELS, ["QT", "AMT", "T_QT", "T_AMT"])
+    totals = level_totals(per_buyer, ["YM", "MN_ID"], CUBE_LEVELS, ["QT", "AMT", "T_QT", "T_AMT"])
     no_district = F.col("ADDR2") == ALL_SENTINEL
     totals = totals.filter(~(F.col("LEVEL").isin("ANVR02", "CITY") & no_district)).filter(
         ~((F.col("LEVEL") == "CITY") & F.col("CITY").isNull())
@@ -198,7 +215,7 @@ def menu_share_cube(ym: str, mart: DataFrame, menus: DataFrame, membership: Data
     addr1 = F.when(F.col("LEVEL") == "NATION", F.lit(NATION)).otherwise(F.col("ADDR1"))
     addr2 = F.when(F.col("LEVEL") == "CITY", F.col("CITY")).otherwise(F.col("ADDR2"))
     cube = totals.select(
-        F.lit(ym).alias("YM"),
+        "YM",
         "MN_ID",
         level.alias("LEVEL"),
         addr1.alias("ADDR1"),
@@ -229,16 +246,16 @@ def mask_small_cells(df: DataFrame, count_col: str, measures: list[str], roundin
     return out
 
 
-def supplier_zone_share(ym: str, ebm: DataFrame, regrouped: DataFrame, zones: DataFrame, menus: DataFrame, membership: DataFrame) -> DataFrame:
-    """Per wholesale zone and W-type menu: market and target share counting suppliers."""
+def supplier_zone_share(ebm: DataFrame, regrouped: DataFrame, zones: DataFrame, menus: DataFrame, membership: DataFrame) -> DataFrame:
+    """Per month, wholesale zone and W-type menu: market and target share counting suppliers."""
     z = F.broadcast(zones.select(F.col("addr1").alias("ADDR1"), F.col("addr2").alias("ADDR2"), F.col("level2w").alias("LEVEL2W")).distinct())
-    sup_zone = regrouped.select(F.col("COM_RGNO").alias("SUP_RGNO"), "ADDR1", "ADDR2").join(z, ["ADDR1", "ADDR2"]).select("SUP_RGNO", "LEVEL2W")
+    sup_zone = regrouped.select("YM", F.col("COM_RGNO").alias("SUP_RGNO"), "ADDR1", "ADDR2").join(z, ["ADDR1", "ADDR2"]).select("YM", "SUP_RGNO", "LEVEL2W")
     wm = menus.filter(F.col("mn_type_cd") == "W")
     mi = menu_items(wm, membership)
     per_sup = (
-        ebm.join(sup_zone, "SUP_RGNO")
-        .join(mi, "ITEM")
-        .groupBy("MN_ID", "LEVEL2W", "SUP_RGNO")
+        ebm.join(sup_zone, ["YM", "SUP_RGNO"])
+        .join(mi, ["YM", "ITEM"])
+        .groupBy("YM", "MN_ID", "LEVEL2W", "SUP_RGNO")
         .agg(
             F.sum("QT").alias("QT"),
             F.sum("AMT").alias("AMT"),
@@ -247,13 +264,13 @@ def supplier_zone_share(ym: str, ebm: DataFrame, regrouped: DataFrame, zones: Da
             F.bool_or("IS_TARGET").alias("_t"),
         )
     )
-    cells = per_sup.groupBy("MN_ID", "LEVEL2W").agg(
+    cells = per_sup.groupBy("YM", "MN_ID", "LEVEL2W").agg(
         F.sum("QT").alias("QT"), F.sum("AMT").alias("AMT"), F.sum("T_QT").alias("T_QT"), F.sum("T_AMT").alias("T_AMT"),
         F.count(F.lit(1)).alias("N"), F.count_if("_t").alias("N_T"),
     )
-    numer = wm.select(F.col("mn_id").alias("MN_ID"), F.col("fltr_id2").alias("NUMER_CD"))
-    cube = cells.join(numer, "MN_ID").select(
-        F.lit(ym).alias("YM"),
+    numer = wm.select("YM", F.col("mn_id").alias("MN_ID"), F.col("fltr_id2").alias("NUMER_CD"))
+    cube = cells.join(numer, ["YM", "MN_ID"]).select(
+        "YM",
         "MN_ID",
         "NUMER_CD",
         "LEVEL2W",

@@ -43,7 +43,8 @@ def monthly_base_build(spark: SparkSession, data_dir: str, ym: str | None = None
 
 def retailer_roster(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     c = chain(spark, data_dir, ym)
-    return extract.retailer_roster(c.ym, c.tables.company_lists(), c.vendors, c.base)
+    vendors = extract.vendors(c.liquor, c.tables.company_lists())
+    return extract.retailer_roster(c.ym, c.tables.company_lists(), vendors, c.base)
 
 
 def roster_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,14 +142,7 @@ def dictionary_progress(spark: SparkSession, data_dir: str, ym: str | None = Non
 def dictionary_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     valid = extract.valid_lines(t.invoice_lines(), None)
-    liquor = extract.liquor_lines(valid, t.company_lists())
-    # The vendor roster of each month holds that month's liquor suppliers.
-    month_vendors = liquor.select("wr_dt", F.col("sup_rgno").alias("byr_rgno")).distinct()
-    listed = extract.company_set(t.company_lists(), "vendor").withColumnRenamed("com_rgno", "byr_rgno")
-    retail = liquor.filter(F.col("byr_rgno").isNotNull()).join(listed, "byr_rgno", "left_anti").join(
-        month_vendors, ["wr_dt", "byr_rgno"], "left_anti"
-    )
-    base = extract.base_lines(retail, spark.createDataFrame([], "com_rgno string"))
+    base = extract.base_lines(extract.liquor_lines(valid, t.company_lists()), t.company_lists())
     profiles = dictionary.key_profiles(base, by_month=True).withColumnRenamed("wr_dt", "WR_DT")
     start = dictionary.publish_dictionary(t.item_dictionary(), t.liquor_items())
     return dictionary.dictionary_replay(start, profiles)
@@ -162,39 +156,40 @@ def latest_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def address_cache_refresh(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return chain(spark, data_dir, ym).address_cache
+    c = chain(spark, data_dir, ym)
+    return company.address_cache_refresh(c.lookups, c.tables.address_cache())
 
 
 def address_evidence(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return chain(spark, data_dir, ym).evidence
+    return chain(spark, data_dir, ym).evidence.drop("YM")
 
 
 def match_addresses(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return chain(spark, data_dir, ym).matched
+    return chain(spark, data_dir, ym).matched.drop("YM")
 
 
 def representative_building(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return chain(spark, data_dir, ym).rep_building
+    return chain(spark, data_dir, ym).rep_building.drop("YM")
 
 
 def building_address(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return chain(spark, data_dir, ym).building_address
+    return chain(spark, data_dir, ym).building_address.drop("YM")
 
 
 def representative_name(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return chain(spark, data_dir, ym).rep_name
+    return chain(spark, data_dir, ym).rep_name.drop("YM")
 
 
 def address_components(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return chain(spark, data_dir, ym).components
+    return chain(spark, data_dir, ym).components.drop("YM")
 
 
 def company_master(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return chain(spark, data_dir, ym).company_master
+    return chain(spark, data_dir, ym).company_master.drop("YM")
 
 
 def regroup_districts(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return chain(spark, data_dir, ym).regrouped_master
+    return chain(spark, data_dir, ym).regrouped_master.drop("YM")
 
 
 def master_coverage(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
@@ -232,23 +227,12 @@ def segment_membership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def menu_share_report(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    c = chain(spark, data_dir, ym)
-    return menu_share_for(c)
-
-
-def menu_share_for(c: MonthlyChain) -> DataFrame:
-    t = c.tables
-    menus = share.effective_menus(t.share_menus(), c.ym)
-    membership = share.segment_membership(t.filter_rules(), t.liquor_items())
-    return share.menu_share_cube(c.ym, c.trade_geo_mart, menus, membership)
+    return chain(spark, data_dir, ym).share_cube
 
 
 def supplier_zone_share(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     c = chain(spark, data_dir, ym)
-    t = c.tables
-    menus = share.effective_menus(t.share_menus(), c.ym)
-    membership = share.segment_membership(t.filter_rules(), t.liquor_items())
-    return share.supplier_zone_share(c.ym, c.end_buyer_mart, c.regrouped_master, t.geo_zones(), menus, membership)
+    return share.supplier_zone_share(c.end_buyer_mart, c.regrouped_master, c.tables.geo_zones(), c.menus, c.membership)
 
 
 def report_dimensions(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:

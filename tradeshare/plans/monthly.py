@@ -1,10 +1,13 @@
 """The monthly chain, from raw invoice lines to tagged lines, company master and marts.
 
-:class:`MonthlyChain` wires the operators for one reporting month. Each stage
-is a lazily built DataFrame, created once per chain and shared by every later
-stage, so one Spark plan can reuse a stage many times (Spark's exchange reuse
-shares identical shuffles). Nothing here runs a job: the caller decides which
-stage to compute or write.
+:class:`MonthlyChain` wires the operators for one or more months. The month
+is a key column throughout (``wr_dt`` on lines, ``YM`` on derived tables),
+so the same plan computes one month or a whole back-fill in one pass; there
+is no driver-side loop over months.
+
+Each stage is a lazily built DataFrame, created once per chain. The stages
+that later stages read several times are written to the shared checkpoint
+folder and read back (see ``stage_outputs``).
 """
 
 from __future__ import annotations
@@ -14,8 +17,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeshare.functions.calendar import shift_month
-from tradeshare.operators import company, dictionary, extract, marts
+from tradeshare.operators import company, dictionary, extract, marts, share
 from tradeshare.session import materialize
 from tradeshare.sources.tables import Tables
 
@@ -26,44 +28,55 @@ def reporting_month(tables: Tables) -> str:
     return row["m"]
 
 
+def data_months(tables: Tables) -> list[str]:
+    """Every distinct month of the invoice lines, ascending (one small aggregate)."""
+    rows = tables.invoice_lines().select("wr_dt").distinct().orderBy("wr_dt").collect()
+    return [r["wr_dt"] for r in rows if r["wr_dt"] is not None]
+
+
 class MonthlyChain:
-    """All stages of month ``ym`` over one set of input tables.
+    """All stages of the given month(s) over one set of input tables.
 
-    With ``stage_outputs`` (the default) the stages that later stages read
-    several times -- liquor lines, base, dictionary, company master, tagged
-    lines and marts -- are written once to the shared checkpoint folder and
-    read back. That keeps each plan small, lets a lost executor recompute at
-    most one stage, and mirrors the monthly snapshots the chain publishes.
+    With ``stage_outputs`` (the default) the stages read by several later
+    stages -- liquor lines, base, dictionary, company master, tagged lines
+    and marts -- are written once to the shared checkpoint folder and read
+    back. That keeps each plan small, lets a lost executor recompute at most
+    one stage, and mirrors the monthly snapshots the chain publishes.
     """
 
     def __init__(
         self,
         tables: Tables,
-        ym: str,
+        months: str | list[str],
         legacy_addresses: DataFrame | None = None,
         regional_rules: DataFrame | None = None,
         excluded_buyer: str | None = None,
         stage_outputs: bool = True,
     ):
-        self.stage_outputs = stage_outputs
         self.tables = tables
-        self.ym = ym
-        self.prev_ym = shift_month(ym, -1)
+        self.months = [months] if isinstance(months, str) else list(months)
         self.legacy_addresses = legacy_addresses
         self.regional_rules = regional_rules
         self.excluded_buyer = excluded_buyer
+        self.stage_outputs = stage_outputs
+
+    @property
+    def ym(self) -> str:
+        """The (last) month of the chain."""
+        return self.months[-1]
 
     def _stage(self, name: str, df: DataFrame) -> DataFrame:
-        return materialize(df, f"{name}-{self.ym}") if self.stage_outputs else df
+        label = f"{name}-{self.months[0]}-{self.months[-1]}"
+        return materialize(df, label) if self.stage_outputs else df
 
     # -- selection and parsing ---------------------------------------------
     @cached_property
     def intake(self) -> DataFrame:
-        return extract.invoice_intake(self.tables.invoice_lines(), self.ym)
+        return extract.invoice_intake(self.tables.invoice_lines(), self.months)
 
     @cached_property
     def valid(self) -> DataFrame:
-        return extract.valid_lines(self.tables.invoice_lines(), self.ym)
+        return extract.valid_lines(self.tables.invoice_lines(), self.months)
 
     @cached_property
     def conformance(self) -> DataFrame:
@@ -73,22 +86,14 @@ class MonthlyChain:
     def liquor(self) -> DataFrame:
         return self._stage("liquor", extract.liquor_lines(self.valid, self.tables.company_lists()))
 
-    @cached_property
-    def vendors(self) -> DataFrame:
-        return extract.vendors(self.liquor, self.tables.company_lists())
-
     @cached_property
     def base(self) -> DataFrame:
-        return self._stage("base", extract.base_lines(self.liquor, self.vendors))
+        return self._stage("base", extract.base_lines(self.liquor, self.tables.company_lists()))
 
     # -- dictionary and tagging ---------------------------------------------
-    @cached_property
-    def labels(self) -> DataFrame:
-        return self.tables.item_dictionary()
-
     @cached_property
     def dictionary(self) -> DataFrame:
-        return self._stage("dictionary", dictionary.publish_dictionary(self.labels, self.tables.liquor_items()))
+        return self._stage("dictionary", dictionary.publish_dictionary(self.tables.item_dictionary(), self.tables.liquor_items()))
 
     @cached_property
     def labelling(self) -> DataFrame:
@@ -103,8 +108,8 @@ class MonthlyChain:
 
     # -- addresses and company master ------------------------------------------
     @cached_property
-    def address_cache(self) -> DataFrame:
-        return self._stage("address_cache", company.address_cache_refresh(self.base, self.tables.address_pages(), self.tables.address_cache()))
+    def lookups(self) -> DataFrame:
+        return self._stage("lookups", company.month_lookups(self.base, self.tables.address_pages()))
 
     @cached_property
     def evidence(self) -> DataFrame:
@@ -112,7 +117,7 @@ class MonthlyChain:
 
     @cached_property
     def matched(self) -> DataFrame:
-        return company.match_addresses(self.evidence, self.address_cache)
+        return company.match_addresses(self.evidence, self.lookups, self.tables.address_cache())
 
     @cached_property
     def rep_building(self) -> DataFrame:
@@ -132,19 +137,22 @@ class MonthlyChain:
 
     @cached_property
     def components(self) -> DataFrame:
-        return self._stage("components", company.address_components(self.ym, self.building_address, self.rep_name, self.tables.company_overrides()))
+        return self._stage(
+            "components", company.address_components(self.building_address, self.rep_name, self.tables.company_overrides())
+        )
 
     @cached_property
     def company_master(self) -> DataFrame:
-        return self._stage("company_master", company.company_master(
-            self.ym,
+        master = company.company_master(
+            self.months,
             self.base,
             self.components,
             self.rep_name,
             self.tables.company_overrides(),
             self.tables.company_master_prev(),
             self.legacy_addresses,
-        ))
+        )
+        return self._stage("company_master", master)
 
     @cached_property
     def regrouped_master(self) -> DataFrame:
@@ -157,18 +165,32 @@ class MonthlyChain:
 
     @cached_property
     def end_buyer_mart(self) -> DataFrame:
-        return self._stage("end_buyer_mart", marts.end_buyer_mart(self.ym, self.strict_lines, self.tables.liquor_items(), self.tables.company_lists()))
+        mart = marts.end_buyer_mart(self.strict_lines, self.tables.liquor_items(), self.tables.company_lists())
+        return self._stage("end_buyer_mart", mart)
 
     @cached_property
     def trade_geo_mart(self) -> DataFrame:
-        return self._stage("trade_geo_mart", marts.trade_geo_mart(self.ym, self.end_buyer_mart, self.company_master))
+        return self._stage("trade_geo_mart", marts.trade_geo_mart(self.end_buyer_mart, self.company_master))
 
     @cached_property
     def outlet_mart(self) -> DataFrame:
-        return marts.outlet_mart(self.ym, self.tagged, self.tables.liquor_items(), self.tables.company_lists(), self.regrouped_master)
+        mart = marts.outlet_mart(self.tagged, self.tables.liquor_items(), self.tables.company_lists(), self.regrouped_master)
+        return self._stage("outlet_mart", mart)
 
     @cached_property
     def brand_mart(self) -> DataFrame:
-        return marts.brand_mart(
-            self.ym, self.tagged, self.tables.liquor_items(), self.tables.company_lists(), self.company_master, self.excluded_buyer
-        )
+        mart = marts.brand_mart(self.tagged, self.tables.liquor_items(), self.tables.company_lists(), self.company_master, self.excluded_buyer)
+        return self._stage("brand_mart", mart)
+
+    # -- shares ------------------------------------------------------------------
+    @cached_property
+    def membership(self) -> DataFrame:
+        return self._stage("membership", share.segment_membership(self.tables.filter_rules(), self.tables.liquor_items()))
+
+    @cached_property
+    def menus(self) -> DataFrame:
+        return share.menus_in_force(self.tables.share_menus(), self.months)
+
+    @cached_property
+    def share_cube(self) -> DataFrame:
+        return share.menu_share_cube(self.trade_geo_mart, self.menus, self.membership)
