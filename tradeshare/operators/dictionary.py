@@ -345,7 +345,7 @@ def dictionary_checks(labels: DataFrame, items: DataFrame, labelling: DataFrame,
     unlabelled = labelling.filter(F.col("ITEM").isNull()).select(
         F.lit("unlabelled_key").alias("KIND"), "NAME", "SIZE_ML", null_detail
     )
-    counts = base.select(F.count(F.lit(1)).alias("nb")).join(tagged.select(F.count(F.lit(1)).alias("nt")), how="inner")
+    counts = base.agg(F.count(F.lit(1)).alias("nb"), F.first(tagged.select(F.count(F.lit(1))).scalar()).alias("nt"))
     row_count = counts.filter("nb != nt").select(
         F.lit("row_count").alias("KIND"),
         F.lit(None).cast("string").alias("NAME"),

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeshare.functions import calendar
-from tradeshare.operators import company, dictionary, extract, share
-from tradeshare.plans.monthly import MonthlyChain, reporting_month
+from tradeshare.functions.calendar import shift_month
+from tradeshare.operators import brand, company, dictionary, extract, feed, fiscal, monitor, panel, share, verify
+from tradeshare.plans.monthly import MonthlyChain, data_months, reporting_month
 from tradeshare.sources.tables import Tables
 
 
@@ -116,7 +117,7 @@ def tagged_base_publish(spark: SparkSession, data_dir: str, ym: str | None = Non
 
 
 def _row_count_violation(base: DataFrame, tagged: DataFrame) -> DataFrame:
-    counts = base.select(F.count(F.lit(1)).alias("nb")).join(tagged.select(F.count(F.lit(1)).alias("nt")), how="inner")
+    counts = base.agg(F.count(F.lit(1)).alias("nb"), F.first(tagged.select(F.count(F.lit(1))).scalar()).alias("nt"))
     return counts.filter("nb != nt")
 
 
@@ -244,3 +245,285 @@ def menu_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return share.menu_catalogue(t.share_menus(), t.filter_rules())
 
+
+
+def _months_up_to(spark: SparkSession, data_dir: str, ym: str | None, back: int | None = None) -> tuple[Tables, str, list[str]]:
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    months = [x for x in data_months(t) if x <= m]
+    if back is not None:
+        months = [x for x in months if x >= shift_month(m, -back)]
+    return t, m, months
+
+
+# -- fiscal share tracking --------------------------------------------------------
+
+
+def _fiscal_rollup(c: MonthlyChain) -> DataFrame:
+    menus = share.menus_in_force(c.tables.share_menus(), c.months, check_creation=False)
+    return fiscal.menu_rollup(c.outlet_mart, menus, c.membership)
+
+
+def menu_rollup(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    return _fiscal_rollup(chain(spark, data_dir, ym))
+
+
+def composite_menus(spark: SparkSession, data_dir: str, ym: str | None = None, triples: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    return fiscal.composite_menus(_fiscal_rollup(chain(spark, data_dir, ym)), triples or [])
+
+
+def share_with_status(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    return fiscal.share_with_status(_fiscal_rollup(chain(spark, data_dir, ym)))
+
+
+def _status_two_months(spark: SparkSession, data_dir: str, ym: str | None) -> tuple[MonthlyChain, DataFrame]:
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    c = MonthlyChain(t, [shift_month(m, -1), m])
+    return c, c._stage("status", fiscal.share_with_status(_fiscal_rollup(c)))
+
+
+def share_gap(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    c, status = _status_two_months(spark, data_dir, ym)
+    cur = status.filter(F.col("YM") == c.ym)
+    return fiscal.share_gap(cur, status.filter(F.col("YM") == c.months[0]))
+
+
+def _history(spark: SparkSession, data_dir: str, ym: str | None) -> tuple[str, DataFrame]:
+    t, m, months = _months_up_to(spark, data_dir, ym)
+    c = MonthlyChain(t, months)
+    status = c._stage("status", fiscal.share_with_status(_fiscal_rollup(c)))
+    gaps = fiscal.share_gap(status, status)
+    return m, fiscal.fiscal_history(m, status, gaps)
+
+
+def fiscal_history(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    return _history(spark, data_dir, ym)[1]
+
+
+def fiscal_json_view(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    return fiscal.fiscal_json_view(_history(spark, data_dir, ym)[1])
+
+
+def _beer_menus(t: Tables) -> list[str]:
+    rows = t.share_menus().filter(F.col("mn_type_cd") == "B").select("mn_id").distinct().collect()
+    return [r["mn_id"] for r in rows]
+
+
+def fiscal_presentation(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return fiscal.fiscal_presentation(_history(spark, data_dir, ym)[1], _beer_menus(t))
+
+
+def fiscal_flat_view(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    return fiscal.fiscal_flat_view(fiscal_presentation(spark, data_dir, ym))
+
+
+def fiscal_share_report(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    """The fiscal report as delivered: the flat view of the presented history."""
+    return fiscal_flat_view(spark, data_dir, ym)
+
+
+# -- brand share -----------------------------------------------------------------
+
+
+def brand_share_report(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    c = chain(spark, data_dir, ym)
+    return brand.brand_share(c.ym, c.brand_mart, c.tables.liquor_items(), c.tables.geo_zones())
+
+
+def nonpositive_markets(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    c = chain(spark, data_dir, ym)
+    report = brand.brand_share(c.ym, c.brand_mart, c.tables.liquor_items(), c.tables.geo_zones())
+    return brand.nonpositive_markets(c.ym, c.brand_mart, c.tables.liquor_items(), report)
+
+
+def brand_pack_share(spark: SparkSession, data_dir: str, ym: str | None = None, provinces: list[str] | None = None) -> DataFrame:
+    return brand.brand_pack_share(chain(spark, data_dir, ym).trade_geo_mart, provinces)
+
+
+def brand_pack_report(spark: SparkSession, data_dir: str, ym: str | None = None, provinces: list[str] | None = None) -> DataFrame:
+    """Brand-pack shares plus a beer area total (the whole market of the chosen provinces)."""
+    return brand_pack_share(spark, data_dir, ym, provinces)
+
+
+# -- retailer panels --------------------------------------------------------------
+
+
+def market_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.market_codes(Tables(spark, data_dir).liquor_items())
+
+
+def top_spend_panel(spark: SparkSession, data_dir: str, ym: str | None = None, k: int = 200_000) -> DataFrame:
+    c = chain(spark, data_dir, ym)
+    codes = panel.market_codes(c.tables.liquor_items())
+    return panel.top_spend_panel(c.end_buyer_mart, c.company_master, codes, c.tables.geo_zones(), k)
+
+
+def quota_panel(spark: SparkSession, data_dir: str, ym: str | None = None, makers: list[str] | None = None) -> DataFrame:
+    c = chain(spark, data_dir, ym)
+    return panel.quota_panel(c.end_buyer_mart, c.company_master, c.tables.geo_zones(), makers or panel.DEFAULT_CLIENT_MAKERS)
+
+
+def refreshed_panel(spark: SparkSession, data_dir: str, ym: str | None = None, makers: list[str] | None = None) -> DataFrame:
+    """Refresh the carried retailer roster (the fixed panel) for month m."""
+    c = chain(spark, data_dir, ym)
+    fixed = extract.company_set(c.tables.company_lists(), "retailer")
+    return panel.refreshed_panel(c.end_buyer_mart, c.company_master, c.tables.geo_zones(), fixed, makers or panel.DEFAULT_CLIENT_MAKERS)
+
+
+def _panel_mart(c: MonthlyChain) -> DataFrame:
+    codes = panel.market_codes(c.tables.liquor_items())
+    chosen = panel.top_spend_panel(c.end_buyer_mart, c.company_master, codes, c.tables.geo_zones())
+    return panel.panel_mart(c.end_buyer_mart, chosen, codes)
+
+
+def panel_mart(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    return _panel_mart(chain(spark, data_dir, ym))
+
+
+def retailer_contribution(spark: SparkSession, data_dir: str, ym: str | None = None, makers: list[str] | None = None) -> DataFrame:
+    c = chain(spark, data_dir, ym)
+    return panel.retailer_contribution(_panel_mart(c), c.company_master, makers or panel.DEFAULT_CLIENT_MAKERS)
+
+
+def retailer_directory(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    c = chain(spark, data_dir, ym)
+    contrib = panel.retailer_contribution(_panel_mart(c), c.company_master)
+    return panel.retailer_directory(contrib, c.company_master)
+
+
+def retailer_panel_report(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    return retailer_contribution(spark, data_dir, ym)
+
+
+# -- transaction feed and catalogues ---------------------------------------------------
+
+
+def transaction_feed_delivery(spark: SparkSession, data_dir: str, ym: str | None = None, distributor: str | None = None) -> DataFrame:
+    c = chain(spark, data_dir, ym)
+    items = c.tables.liquor_items()
+    d = distributor or feed.busiest_distributor(items).first()["dist_nm"]
+    return feed.sequenced_feed(c.tagged, feed.feed_products(items, d))
+
+
+def catalogue_export(spark: SparkSession, data_dir: str, kind: str = "beer") -> DataFrame:
+    return feed.item_catalogue(Tables(spark, data_dir).liquor_items(), kind)
+
+
+# -- monitoring ------------------------------------------------------------------------
+
+
+def collection_trend(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    months = [shift_month(m, -k) for k in (0, 1, 2, 12, 13, 14)]
+    liquor = extract.liquor_lines(extract.valid_lines(t.invoice_lines(), months), t.company_lists())
+    return monitor.collection_trend(t.invoice_lines(), liquor, months)
+
+
+def _liquor_of(t: Tables, months) -> DataFrame:
+    return extract.liquor_lines(extract.valid_lines(t.invoice_lines(), months), t.company_lists())
+
+
+def new_suppliers(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    before = t.invoice_lines().filter(F.col("wr_dt") < m)
+    liq_before = extract.liquor_lines(extract.valid_lines(before, None), t.company_lists())
+    return monitor.new_suppliers(m, _liquor_of(t, m), _liquor_of(t, shift_month(m, -1)), liq_before)
+
+
+def lost_buyers(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    return monitor.lost_buyers(m, _liquor_of(t, m), _liquor_of(t, shift_month(m, -1)))
+
+
+def lost_supplier_impact(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    raw = extract.months_of(t.invoice_lines(), m)
+    return monitor.lost_supplier_impact(m, raw, _liquor_of(t, m), _liquor_of(t, shift_month(m, -1)))
+
+
+def supplier_drilldown(spark: SparkSession, data_dir: str, ym: str | None = None, supplier: str | None = None) -> DataFrame:
+    """Drill into one supplier; by default the one with the most liquor lines last month."""
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    liq_p = _liquor_of(t, shift_month(m, -1))
+    s = supplier if supplier is not None else monitor.busiest_supplier(liq_p).select("sup_rgno").scalar()
+    return monitor.supplier_drilldown(m, s, extract.months_of(t.invoice_lines(), m), _liquor_of(t, m), liq_p)
+
+
+def collection_monitoring(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    """The monitoring pack's headline table: the collection trend."""
+    return collection_trend(spark, data_dir, ym)
+
+
+def heavy_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return monitor.heavy_suppliers(_liquor_of(t, None))
+
+
+# -- verification ----------------------------------------------------------------------
+
+
+def _two_month_marts(spark: SparkSession, data_dir: str, ym: str | None) -> tuple[str, DataFrame, DataFrame]:
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    c = MonthlyChain(t, [shift_month(m, -1), m])
+    mart = c.trade_geo_mart
+    return m, mart.filter(F.col("YM") == m), mart.filter(F.col("YM") == c.months[0])
+
+
+def panel_continuity(spark: SparkSession, data_dir: str, ym: str | None = None, makers: list[str] | None = None) -> DataFrame:
+    m, now, prev = _two_month_marts(spark, data_dir, ym)
+    return verify.panel_continuity(now, prev, m, makers or panel.DEFAULT_CLIENT_MAKERS)
+
+
+def maker_mix_shift(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    m, now, prev = _two_month_marts(spark, data_dir, ym)
+    return verify.maker_mix_shift(now, prev, m)
+
+
+def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    membership = share.segment_membership(t.filter_rules(), t.liquor_items())
+    return verify.rule_coverage(t.filter_rules(), t.liquor_items(), membership)
+
+
+def period_variance(spark: SparkSession, data_dir: str, ym: str | None = None, makers: list[str] | None = None) -> DataFrame:
+    m, now, prev = _two_month_marts(spark, data_dir, ym)
+    return verify.period_variance(now, prev, m, "previous_month", makers or panel.DEFAULT_CLIENT_MAKERS)
+
+
+def monthly_verification(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    """The verification pack's headline table: period variance against last month."""
+    return period_variance(spark, data_dir, ym)
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    """Compare last month's company master with this month's."""
+    t = Tables(spark, data_dir)
+    new = company.upper_cols(chain(spark, data_dir, ym).company_master.drop("YM"))
+    return verify.snapshot_diff(company.upper_cols(t.company_master_prev()), new)[0]
+
+
+def keyed_delta(spark: SparkSession, data_dir: str, ym: str | None = None, threshold: float = 0.0) -> DataFrame:
+    """Compare last month's company master with this month's on the address count."""
+    t = Tables(spark, data_dir)
+    new = chain(spark, data_dir, ym).company_master.drop("YM")
+    old = company.upper_cols(t.company_master_prev())
+    return verify.keyed_delta(old, new, ["COM_RGNO"], ["LEN"], threshold)
+
+
+def change_audit(spark: SparkSession, data_dir: str, ym: str | None = None, expected: list[str] | None = None) -> DataFrame:
+    """Audit the share cube against the cube computed without the month's late lines."""
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    new = MonthlyChain(t, m).share_cube
+    cutoff = t.invoice_lines().filter(F.col("wr_dt") == m).select(F.max("rcv_ts")).scalar()
+    early = t.with_table("invoice_lines", t.invoice_lines().filter(F.col("rcv_ts") < cutoff))
+    old = MonthlyChain(early, m).share_cube
+    return verify.change_audit(old, new, expected or [], t.filter_rules(), t.share_menus())
