@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeshare.functions import calendar
 from tradeshare.functions.calendar import shift_month
-from tradeshare.operators import brand, company, dictionary, extract, feed, fiscal, monitor, panel, share, verify
+from tradeshare.operators import brand, company, dictionary, extract, feed, fiscal, labels, monitor, panel, share, verify
 from tradeshare.plans.monthly import MonthlyChain, data_months, reporting_month
 from tradeshare.sources.tables import Tables
 
@@ -527,3 +527,30 @@ def change_audit(spark: SparkSession, data_dir: str, ym: str | None = None, expe
     early = t.with_table("invoice_lines", t.invoice_lines().filter(F.col("rcv_ts") < cutoff))
     old = MonthlyChain(early, m).share_cube
     return verify.change_audit(old, new, expected or [], t.filter_rules(), t.share_menus())
+
+
+# -- labelling -------------------------------------------------------------------------
+
+
+def item_label_prediction(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    c = chain(spark, data_dir, ym)
+    model = labels.fit(labels.training_labels(c.dictionary), c.tables.liquor_items())
+    unreviewed = c.labelling.filter(F.col("SAW") == dictionary.UNREVIEWED)
+    return labels.predict(model, unreviewed).filter(F.col("PRED_ITEM").isNotNull())
+
+
+def label_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return labels.holdout_accuracy(dictionary.publish_dictionary(t.item_dictionary(), t.liquor_items()), t.liquor_items())
+
+
+def draft_dictionary(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    c = chain(spark, data_dir, ym)
+    labelling = dictionary.labelling_input(c.ym, c.base, c.tables.item_dictionary(), keep_known=True)
+    model = labels.fit(labels.training_labels(c.dictionary), c.tables.liquor_items())
+    preds = labels.predict(model, labelling.filter(~F.col("KNOWN")))
+    return dictionary.draft_dictionary(c.ym, labelling, preds)
+
+
+def review_queue(spark: SparkSession, data_dir: str, ym: str | None = None, keywords: list[str] | None = None) -> DataFrame:
+    return dictionary.review_queue(draft_dictionary(spark, data_dir, ym), Tables(spark, data_dir).liquor_items(), keywords)
