@@ -1,0 +1,65 @@
+"""Jobs against independent SQL statements of their results, run in DuckDB."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from tradeshare.plans import jobs, reference_sql
+
+TABLES = [
+    "invoice_lines", "liquor_items", "item_dictionary", "filter_rules", "share_menus", "geo_zones",
+    "building_registry", "address_pages", "address_cache", "company_master_prev", "company_overrides", "company_lists",
+]
+
+MONTH = "(SELECT max(wr_dt) FROM invoice_lines)"
+
+CASES = {
+    "latest_buildings": (jobs.latest_buildings, reference_sql.LATEST_BUILDINGS),
+    "effective_menus": (jobs.effective_menus, reference_sql.EFFECTIVE_MENUS),
+    "period_calendar": (jobs.period_calendar, reference_sql.PERIOD_CALENDAR),
+    "market_codes": (jobs.market_codes, reference_sql.MARKET_CODES),
+    "catalogue_export": (jobs.catalogue_export, reference_sql.CATALOGUE_EXPORT_BEER),
+    "menu_catalogue": (jobs.menu_catalogue, reference_sql.MENU_CATALOGUE),
+    "ingest_labels": (jobs.ingest_labels, reference_sql.INGEST_LABELS),
+    "dictionary_publish": (jobs.dictionary_publish, reference_sql.DICTIONARY_PUBLISH),
+    "invoice_intake": (jobs.invoice_intake, reference_sql.INVOICE_INTAKE),
+    "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, reference_sql.STREAM_SUPPLIER_MONTH_TOTALS),
+    "stream_duplicate_lines": (jobs.stream_duplicate_lines, reference_sql.STREAM_DUPLICATE_LINES),
+}
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 6)
+    if hasattr(v, "as_tuple"):
+        return round(float(v), 6)
+    if hasattr(v, "isoformat"):
+        return v.isoformat()
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+def duck(folder: str, sql: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    return con.execute(sql.replace("'{ym}'", MONTH)).fetchall()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql(spark, data_root, folder, name):
+    path = os.path.join(data_root, folder) if folder != "odd" else os.path.join(os.path.dirname(data_root.rstrip("/")), "testdata", "odd")
+    if folder == "odd":
+        path = os.path.join(data_root, "odd")
+    fn, sql = CASES[name]
+    got = _rows(fn(spark, path).collect())
+    want = _rows(duck(path, sql))
+    assert got == want

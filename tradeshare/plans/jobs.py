@@ -16,11 +16,13 @@ from tradeshare.functions.calendar import shift_month
 from tradeshare.operators import brand, company, dictionary, extract, feed, fiscal, labels, monitor, panel, share, verify
 from tradeshare.plans.monthly import MonthlyChain, data_months, reporting_month
 from tradeshare.sources.tables import Tables
+from tradeshare.streaming import invoice_stream
 
 
 def chain(spark: SparkSession, data_dir: str, ym: str | None = None, **kw) -> MonthlyChain:
     tables = Tables(spark, data_dir)
-    return MonthlyChain(tables, ym or reporting_month(tables), **kw)
+    months = ym or reporting_month(tables)
+    return MonthlyChain(tables, months, **kw) if kw else MonthlyChain.shared(tables, months)
 
 
 # -- selecting lines --------------------------------------------------------
@@ -279,7 +281,7 @@ def share_with_status(spark: SparkSession, data_dir: str, ym: str | None = None)
 def _status_two_months(spark: SparkSession, data_dir: str, ym: str | None) -> tuple[MonthlyChain, DataFrame]:
     t = Tables(spark, data_dir)
     m = ym or reporting_month(t)
-    c = MonthlyChain(t, [shift_month(m, -1), m])
+    c = MonthlyChain.shared(t, [shift_month(m, -1), m])
     return c, c._stage("status", fiscal.share_with_status(_fiscal_rollup(c)))
 
 
@@ -291,7 +293,7 @@ def share_gap(spark: SparkSession, data_dir: str, ym: str | None = None) -> Data
 
 def _history(spark: SparkSession, data_dir: str, ym: str | None) -> tuple[str, DataFrame]:
     t, m, months = _months_up_to(spark, data_dir, ym)
-    c = MonthlyChain(t, months)
+    c = MonthlyChain.shared(t, months)
     status = c._stage("status", fiscal.share_with_status(_fiscal_rollup(c)))
     gaps = fiscal.share_gap(status, status)
     return m, fiscal.fiscal_history(m, status, gaps)
@@ -472,7 +474,7 @@ def heavy_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def _two_month_marts(spark: SparkSession, data_dir: str, ym: str | None) -> tuple[str, DataFrame, DataFrame]:
     t = Tables(spark, data_dir)
     m = ym or reporting_month(t)
-    c = MonthlyChain(t, [shift_month(m, -1), m])
+    c = MonthlyChain.shared(t, [shift_month(m, -1), m])
     mart = c.trade_geo_mart
     return m, mart.filter(F.col("YM") == m), mart.filter(F.col("YM") == c.months[0])
 
@@ -522,7 +524,7 @@ def change_audit(spark: SparkSession, data_dir: str, ym: str | None = None, expe
     """Audit the share cube against the cube computed without the month's late lines."""
     t = Tables(spark, data_dir)
     m = ym or reporting_month(t)
-    new = MonthlyChain(t, m).share_cube
+    new = MonthlyChain.shared(t, m).share_cube
     cutoff = t.invoice_lines().filter(F.col("wr_dt") == m).select(F.max("rcv_ts")).scalar()
     early = t.with_table("invoice_lines", t.invoice_lines().filter(F.col("rcv_ts") < cutoff))
     old = MonthlyChain(early, m).share_cube
@@ -554,3 +556,18 @@ def draft_dictionary(spark: SparkSession, data_dir: str, ym: str | None = None)
 
 def review_queue(spark: SparkSession, data_dir: str, ym: str | None = None, keywords: list[str] | None = None) -> DataFrame:
     return dictionary.review_queue(draft_dictionary(spark, data_dir, ym), Tables(spark, data_dir).liquor_items(), keywords)
+
+
+# -- streams -----------------------------------------------------------------------------
+
+
+def stream_liquor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return invoice_stream.liquor_lines_stream(spark, data_dir)
+
+
+def stream_supplier_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return invoice_stream.supplier_month_totals_stream(spark, data_dir)
+
+
+def stream_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return invoice_stream.duplicate_free_stream(spark, data_dir)
