@@ -64,7 +64,7 @@ def blocklist_review(spark: SparkSession, data_dir: str, ym: str | None = None,
 
 def new_supplier_samples(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     c = chain(spark, data_dir, ym)
-    prev = extract.valid_lines(c.tables.invoice_lines(), c.prev_ym)
+    prev = extract.valid_lines(c.tables.invoice_lines(), shift_month(c.ym, -1))
     return extract.new_supplier_samples(c.ym, c.valid, prev, c.tables.company_lists())
 
 
