@@ -127,6 +127,7 @@ def page_results(pages: DataFrame) -> DataFrame:
     resolved = (hits > 0) & (F.trim(alert) == "") & one_parcel
     return first_pages.select(
         F.col("src_adrs").alias("search_key"),
+        resolved.alias("resolved"),
         F.when(resolved, code).otherwise(F.lit("")).alias("code"),
         hits.cast("int").alias("hits"),
     )
@@ -144,7 +145,7 @@ def month_lookups(base: DataFrame, pages: DataFrame) -> DataFrame:
         month_addresses(base)
         .withColumn("search_key", search_key(F.col("addr")))
         .join(page_results(pages), "search_key")
-        .filter(F.col("code") != "")
+        .filter(F.col("resolved"))
         .select(
             "YM",
             F.col("addr").alias("src_adrs"),
@@ -364,7 +365,7 @@ def regroup_districts(master: DataFrame) -> DataFrame:
     )
     moved = F.coalesce(two_word | back, F.lit(False))
     out = master.withColumn("_moved", moved).withColumn("ADDR2", new_a2).withColumn("ADDR3D", new_a3d)
-    out = out.withColumn("ADDR3", F.when(F.col("_moved"), F.concat_ws(" ", "ADDR3D", "ADDR3R")).otherwise(F.col("ADDR3")))
+    out = out.withColumn("ADDR3", F.when(F.col("_moved"), F.concat(F.col("ADDR3D"), F.lit(" "), F.col("ADDR3R"))).otherwise(F.col("ADDR3")))
     return out.drop("_moved")
 
 

@@ -342,6 +342,8 @@ def dictionary_checks(labels: DataFrame, items: DataFrame, labelling: DataFrame,
         labels.groupBy("wr_dt", "name", "item_sz")
         .agg(F.count(F.lit(1)).alias("n"))
         .filter("n > 1")
+        .select("name", "item_sz")
+        .distinct()
         .select(F.lit("duplicate_key").alias("KIND"), F.col("name").alias("NAME"), F.col("item_sz").alias("SIZE_ML"), null_detail)
     )
     blank = labels.filter(F.trim(F.coalesce(F.col("name"), F.lit(""))) == "").select(

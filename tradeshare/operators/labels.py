@@ -1,7 +1,8 @@
 """Predicting canonical items for unreviewed product keys.
 
-The model is learned from reviewed dictionary entries and the item master,
-as three lookup tables built with Spark aggregations and applied with
+The model is learned from reviewed dictionary entries and from the active
+item master (each catalogue row is a labelled example: its barcode, brand
+and vessel size name its item id), as three lookup tables built with Spark aggregations and applied with
 equi-joins (no pairwise comparison of keys):
 
 1. barcode -> item, the majority item of reviewed keys with that barcode,
@@ -10,8 +11,9 @@ equi-joins (no pairwise comparison of keys):
    without sizes, bracketed remarks and container words;
 3. liquor type -> item, for out-of-scope classes (wine, rice wine, ...).
 
-A key takes the first route that knows it; the score reflects the route and
-how unanimous the training votes were.
+A key takes the first route that knows it, else the most common training
+label; the score reflects the route and how unanimous the training votes
+were.
 """
 
 from __future__ import annotations
@@ -74,7 +76,8 @@ def fit(train: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
         ["_bk", "SIZE_ML"],
     )
     by_type = _majority(t.filter(F.col("TYPE").isNotNull()).select("TYPE", "ITEM"), ["TYPE"])
-    return {"barcode": by_barcode, "brand": by_brand, "type": by_type}
+    overall = _majority(t.select(F.lit(0).alias("_all"), "ITEM"), ["_all"]).drop("_all")
+    return {"barcode": by_barcode, "brand": by_brand, "type": by_type, "overall": overall}
 
 
 def predict(model: dict[str, DataFrame], keys: DataFrame) -> DataFrame:
@@ -85,8 +88,9 @@ def predict(model: dict[str, DataFrame], keys: DataFrame) -> DataFrame:
     bc = model["barcode"].select("_bc", F.col("ITEM").alias("_i1"), F.col("agree").alias("_a1"))
     br = model["brand"].select("_bk", "SIZE_ML", F.col("ITEM").alias("_i2"), F.col("agree").alias("_a2"))
     ty = model["type"].select("TYPE", F.col("ITEM").alias("_i3"), F.col("agree").alias("_a3"))
+    overall = model["overall"].select("ITEM").scalar()
     j = k.join(bc, "_bc", "left").join(br, ["_bk", "SIZE_ML"], "left").join(ty, "TYPE", "left")
-    item = F.coalesce("_i1", "_i2", "_i3")
+    item = F.coalesce("_i1", "_i2", "_i3", overall)
     score = (
         F.when(F.col("_i1").isNotNull(), F.col("_a1") * ROUTE_WEIGHT["barcode"])
         .when(F.col("_i2").isNotNull(), F.col("_a2") * ROUTE_WEIGHT["brand"])

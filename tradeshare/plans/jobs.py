@@ -538,7 +538,7 @@ def item_label_prediction(spark: SparkSession, data_dir: str, ym: str | None = N
     c = chain(spark, data_dir, ym)
     model = labels.fit(labels.training_labels(c.dictionary), c.tables.liquor_items())
     unreviewed = c.labelling.filter(F.col("SAW") == dictionary.UNREVIEWED)
-    return labels.predict(model, unreviewed).filter(F.col("PRED_ITEM").isNotNull())
+    return labels.predict(model, unreviewed)
 
 
 def label_holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
