@@ -27,6 +27,8 @@ CASES = {
     "ingest_labels": (jobs.ingest_labels, reference_sql.INGEST_LABELS),
     "dictionary_publish": (jobs.dictionary_publish, reference_sql.DICTIONARY_PUBLISH),
     "invoice_intake": (jobs.invoice_intake, reference_sql.INVOICE_INTAKE),
+    "supplier_conformance": (jobs.supplier_conformance, reference_sql.SUPPLIER_CONFORMANCE),
+    "liquor_line_extraction": (jobs.liquor_line_extraction, reference_sql.LIQUOR_LINE_EXTRACTION),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, reference_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, reference_sql.STREAM_DUPLICATE_LINES),
 }
