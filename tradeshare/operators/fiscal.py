@@ -41,8 +41,12 @@ def menu_rollup(outlet: DataFrame, menus: DataFrame, membership: DataFrame) -> D
     """
     mi = menu_items(menus, membership)
     sides = F.when(F.col("IS_TARGET"), F.array(F.lit("DENO"), F.lit("NUME"))).otherwise(F.array(F.lit("DENO")))
+    # Lines are summed per (buyer, item, place) before meeting the menus.
+    by_buyer_item = outlet.groupBy("YM", "BYR_RGNO", "ITEM", "ADDR1", "ADDR2", "ADDR3D").agg(
+        F.sum("QT").alias("QT"), F.sum("QTY").alias("QTY"), F.sum("AMT").alias("AMT")
+    )
     per_buyer = (
-        outlet.join(mi, ["YM", "ITEM"])
+        by_buyer_item.join(mi, ["YM", "ITEM"])
         .withColumn("SIDE", F.explode(sides))
         .groupBy(
             "YM", "MN_ID", "SIDE", "BYR_RGNO",

@@ -194,8 +194,11 @@ def menu_share_cube(mart: DataFrame, menus: DataFrame, membership: DataFrame) ->
     ``menus`` are the menus in force per month (:func:`menus_in_force`).
     """
     mi = menu_items(menus, membership)
+    # Drop the supplier before fanning rows out to menus: one row per
+    # (buyer, item, place) meets each menu that contains the item.
+    by_buyer_item = mart.groupBy("YM", "BYR_RGNO", "ITEM", *PLACE).agg(F.sum("QT").alias("QT"), F.sum("AMT").alias("AMT"))
     per_buyer = (
-        mart.join(mi, ["YM", "ITEM"])
+        by_buyer_item.join(mi, ["YM", "ITEM"])
         .withColumn("CITY", F.when(F.col("ADDR2").contains(" "), F.substring_index("ADDR2", " ", 1)))
         .groupBy("YM", "MN_ID", "BYR_RGNO", *PLACE, "CITY")
         .agg(
@@ -252,8 +255,9 @@ def supplier_zone_share(ebm: DataFrame, regrouped: DataFrame, zones: DataFrame,
     sup_zone = regrouped.select("YM", F.col("COM_RGNO").alias("SUP_RGNO"), "ADDR1", "ADDR2").join(z, ["ADDR1", "ADDR2"]).select("YM", "SUP_RGNO", "LEVEL2W")
     wm = menus.filter(F.col("mn_type_cd") == "W")
     mi = menu_items(wm, membership)
+    by_sup_item = ebm.groupBy("YM", "SUP_RGNO", "ITEM").agg(F.sum("QT").alias("QT"), F.sum("AMT").alias("AMT"))
     per_sup = (
-        ebm.join(sup_zone, ["YM", "SUP_RGNO"])
+        by_sup_item.join(sup_zone, ["YM", "SUP_RGNO"])
         .join(mi, ["YM", "ITEM"])
         .groupBy("YM", "MN_ID", "LEVEL2W", "SUP_RGNO")
         .agg(
