@@ -64,3 +64,24 @@ def test_delimited_round_trip(spark):
     io.write_delimited(df, path, sep="|")
     back = io.read_delimited(spark, path, df.schema, sep="|")
     assert back.collect() == df.collect()
+
+
+def test_publish_month_writes_and_reruns_cleanly(spark, sf0001):
+    from tradeshare.plans import publish
+    from tradeshare.plans.monthly import MonthlyChain, reporting_month
+    from tradeshare.sources.tables import Tables
+
+    t = Tables(spark, sf0001)
+    c = MonthlyChain.shared(t, reporting_month(t))
+    out = _tmp()
+    for _ in range(2):
+        publish.publish_intake(c, out)
+        publish.publish_share_cube(c, out)
+    accepted = spark.read.parquet(os.path.join(out, "accepted")).count()
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine")).count()
+    assert accepted + quarantined == c.intake.count()
+    assert spark.read.parquet(os.path.join(out, "share_cube")).count() == c.share_cube.count()
+    assert publish.publish_dictionary(c, out).count() == 0
+    publish.publish_liquor_lines(c, out)
+    with pytest.raises(Exception):
+        publish.publish_liquor_lines(c, out)
