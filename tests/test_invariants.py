@@ -260,3 +260,62 @@ def test_every_registered_job_runs_on_odd_rows(spark, data_root):
     odd = os.path.join(data_root, "odd")
     for name in ["invoice_intake", "monthly_base_build", "company_master", "menu_share_report", "brand_share_report", "fiscal_json_view"]:
         getattr(jobs, name)(spark, odd).write.format("noop").mode("overwrite").save()
+
+
+def _liquor_rows(spark, folder, month):
+    from tradeshare.operators import extract
+    t = Tables(spark, folder)
+    return [r.asDict() for r in extract.liquor_lines(extract.valid_lines(t.invoice_lines(), month), t.company_lists()).collect()]
+
+
+def _rank_list(amounts: dict, top: int, fmt) -> str:
+    ordered = sorted(amounts.items(), key=lambda kv: -kv[1])
+    ranks, out = {}, []
+    for i, (k, v) in enumerate(ordered):
+        ranks[k] = 1 + sum(1 for _, w in ordered if w > v)
+    chosen = sorted((ranks[k], k) for k in amounts if ranks[k] <= top)
+    return ", ".join(fmt(k, amounts[k]) for _, k in chosen)
+
+
+def test_lost_buyers_brute_force(spark, sf001):
+    m = jobs.reporting_month(Tables(spark, sf001))
+    p = jobs.shift_month(m, -1)
+    now, prev = _liquor_rows(spark, sf001, m), _liquor_rows(spark, sf001, p)
+    sup_now = {r["sup_rgno"] for r in now}
+    byr_now = {r["byr_rgno"] for r in now if r["byr_rgno"] is not None}
+    names = defaultdict(list)
+    for r in prev:
+        if r["byr_nm"] is not None:
+            names[r["byr_rgno"]].append(r["byr_nm"])
+    expected = {}
+    for s in {r["sup_rgno"] for r in prev} - sup_now:
+        rows = [r for r in prev if r["sup_rgno"] == s and r["byr_rgno"] is not None and r["byr_rgno"] not in byr_now]
+        if not rows:
+            continue
+        by_buyer, by_item = defaultdict(float), defaultdict(float)
+        for r in rows:
+            by_buyer[r["byr_rgno"]] += r["sup_amt"]
+            by_item[r["item_nm"]] += r["sup_amt"]
+        half_up = lambda x: int(math.floor(x + 0.5)) if x >= 0 else -int(math.floor(-x + 0.5))
+        buyers = _rank_list({max(names[b]): a for b, a in by_buyer.items()}, 5, lambda k, v: f"{k} : {half_up(v)}")
+        items = _rank_list(dict(by_item), 5, lambda k, v: f"{k} : {half_up(v)}")
+        expected[s] = (len(by_buyer), round(sum(by_buyer.values()), 4), buyers, items)
+    got = {r["SUP_RGNO"]: (r["N_BUYERS"], round(r["AMT"], 4), r["TOP_BUYERS"], r["TOP_ITEMS"]) for r in jobs.lost_buyers(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_new_suppliers_brute_force(spark, sf001):
+    t = Tables(spark, sf001)
+    m = jobs.reporting_month(t)
+    now, prev = _liquor_rows(spark, sf001, m), _liquor_rows(spark, sf001, jobs.shift_month(m, -1))
+    import re
+    before = {r["sup_rgno"] for r in _liquor_rows(spark, sf001, [x for x in jobs.data_months(t) if x < m])}
+    expected = {}
+    for s in {r["sup_rgno"] for r in now} - {r["sup_rgno"] for r in prev}:
+        rows = [r for r in now if r["sup_rgno"] == s]
+        amounts = defaultdict(float)
+        for r in rows:
+            amounts[re.sub(r"^[^;:,]*[;:,]", "", r["item_nm"], count=1)] += r["sup_amt"]
+        expected[s] = (round(sum(r["sup_amt"] for r in rows), 4), _rank_list(dict(amounts), 3, lambda k, v: k), s not in before)
+    got = {r["SUP_RGNO"]: (round(r["AMT"], 4), r["TOP_ITEMS"], r["FIRST_EVER"]) for r in jobs.new_suppliers(spark, sf001).collect()}
+    assert got == expected

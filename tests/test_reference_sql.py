@@ -58,9 +58,7 @@ def duck(folder: str, sql: str):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, data_root, folder, name):
-    path = os.path.join(data_root, folder) if folder != "odd" else os.path.join(os.path.dirname(data_root.rstrip("/")), "testdata", "odd")
-    if folder == "odd":
-        path = os.path.join(data_root, "odd")
+    path = os.path.join(data_root, folder)
     fn, sql = CASES[name]
     got = _rows(fn(spark, path).collect())
     want = _rows(duck(path, sql))

@@ -191,7 +191,7 @@ def blocklist_review(ym: str, valid: DataFrame, lists: DataFrame, known_non_liqu
     )
 
 
-def new_supplier_samples(ym: str, valid_m: DataFrame, valid_p: DataFrame, lists: DataFrame, n: int = 3) -> DataFrame:
+def new_supplier_samples(ym: str, valid_m: DataFrame, valid_p: DataFrame, lists: DataFrame, raw_m: DataFrame, n: int = 3) -> DataFrame:
     """Unblocked suppliers new this month, with their first item texts by name.
 
     The per-supplier "smallest three texts" is a rank filter, which Spark
@@ -205,9 +205,8 @@ def new_supplier_samples(ym: str, valid_m: DataFrame, valid_p: DataFrame, lists:
         .join(blocked, ["sup_rgno"], "left_anti")
         .join(prev, ["sup_rgno"], "left_anti")
     )
-    stats = coded.groupBy("sup_rgno").agg(
-        F.count_distinct("item_nm").alias("N_ITEMS"), F.max("sup_nm").alias("SUP_NM")
-    )
+    names = raw_m.groupBy("sup_rgno").agg(F.max("sup_nm").alias("SUP_NM"))
+    stats = coded.groupBy("sup_rgno").agg(F.count_distinct("item_nm").alias("N_ITEMS")).join(names, "sup_rgno", "left")
     w = Window.partitionBy("sup_rgno").orderBy("item_nm")
     firsts = (
         coded.select("sup_rgno", "item_nm")
@@ -222,11 +221,14 @@ def new_supplier_samples(ym: str, valid_m: DataFrame, valid_p: DataFrame, lists:
     )
 
 
-def blocklist_update(valid_m: DataFrame, lists: DataFrame, liquor_texts: list[str], new_blocked: list[str]) -> DataFrame:
-    """The blocked-supplier list after unblocking confirmed liquor suppliers and adding new ones."""
-    spark = valid_m.sparkSession
+def blocklist_update(lines_m: DataFrame, lists: DataFrame, liquor_texts: list[str], new_blocked: list[str]) -> DataFrame:
+    """The blocked-supplier list after unblocking confirmed liquor suppliers and adding new ones.
+
+    ``lines_m`` are all of the month's lines (rejected ones included).
+    """
+    spark = lines_m.sparkSession
     current = company_set(lists, "blocked_supplier")
-    confirmed = valid_m.filter(F.col("item_nm").isin(liquor_texts)).select(F.col("sup_rgno").alias("com_rgno"))
+    confirmed = lines_m.filter(F.col("item_nm").isin(liquor_texts)).select(F.col("sup_rgno").alias("com_rgno"))
     kept = current.join(confirmed, "com_rgno", "left_anti")
     if new_blocked and not any(x in ("", "0") for x in new_blocked):
         added = spark.createDataFrame([(x,) for x in new_blocked], "com_rgno string")

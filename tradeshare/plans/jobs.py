@@ -65,14 +65,14 @@ def blocklist_review(spark: SparkSession, data_dir: str, ym: str | None = None,
 def new_supplier_samples(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     c = chain(spark, data_dir, ym)
     prev = extract.valid_lines(c.tables.invoice_lines(), shift_month(c.ym, -1))
-    return extract.new_supplier_samples(c.ym, c.valid, prev, c.tables.company_lists())
+    return extract.new_supplier_samples(c.ym, c.valid, prev, c.tables.company_lists(), c.intake)
 
 
 def blocklist_update(
     spark: SparkSession, data_dir: str, ym: str | None = None, liquor_texts: list[str] | None = None, new_blocked: list[str] | None = None
 ) -> DataFrame:
     c = chain(spark, data_dir, ym)
-    return extract.blocklist_update(c.valid, c.tables.company_lists(), liquor_texts or [], new_blocked or [])
+    return extract.blocklist_update(c.intake, c.tables.company_lists(), liquor_texts or [], new_blocked or [])
 
 
 def strict_channel_lines(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
