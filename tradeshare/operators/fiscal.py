@@ -209,12 +209,13 @@ def _present(c: Column, places: int = 2) -> Column:
     return F.when(bad, F.lit("-")).otherwise(F.format_number(round_java(c).cast("double"), places).alias("x"))
 
 
-def fiscal_presentation(history: DataFrame, beer_menus: list[str] | None = None) -> DataFrame:
+def fiscal_presentation(history: DataFrame, menus: DataFrame) -> DataFrame:
     """Client presentation: volume in 90,000 ml units (beer menus) or 9,000 ml
     (others), amounts in millions, Java rounding, fiscal labels, and every
     measure '-' where the market has fewer than three buyers."""
-    beer = F.col("MN_ID").isin(beer_menus) if beer_menus else F.lit(True)
-    unit = F.when(beer, F.lit(90000.0)).otherwise(F.lit(9000.0))
+    kinds = menus.groupBy(F.col("mn_id").alias("MN_ID")).agg(F.max(F.col("mn_type_cd") == "B").alias("_beer"))
+    history = history.join(F.broadcast(kinds), "MN_ID", "left")
+    unit = F.when(F.coalesce(F.col("_beer"), F.lit(False)), F.lit(90000.0)).otherwise(F.lit(9000.0))
     few = F.coalesce(F.col("MKT_BYR") < 3, F.lit(True))
 
     def show(c: Column) -> Column:

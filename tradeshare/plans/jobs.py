@@ -307,14 +307,9 @@ def fiscal_json_view(spark: SparkSession, data_dir: str, ym: str | None = None)
     return fiscal.fiscal_json_view(_history(spark, data_dir, ym)[1])
 
 
-def _beer_menus(t: Tables) -> list[str]:
-    rows = t.share_menus().filter(F.col("mn_type_cd") == "B").select("mn_id").distinct().collect()
-    return [r["mn_id"] for r in rows]
-
-
 def fiscal_presentation(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     t = Tables(spark, data_dir)
-    return fiscal.fiscal_presentation(_history(spark, data_dir, ym)[1], _beer_menus(t))
+    return fiscal.fiscal_presentation(_history(spark, data_dir, ym)[1], t.share_menus())
 
 
 def fiscal_flat_view(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
