@@ -100,3 +100,48 @@ def test_menu_rollup(spark, sf001, inputs):
         for r in jobs.menu_rollup(spark, sf001).collect()
     }
     assert got == expected
+
+
+def test_brand_share_report(spark, sf001, inputs):
+    c, tagged, items, lists, master = inputs
+    all_items = {r["item_id"]: r.asDict() for r in c.tables.liquor_items().collect()}
+    zones = {(r["addr1"], r["addr2"]): r["branch"] for r in c.tables.geo_zones().collect()}
+    rows = [(r["ADDR1"], r["ADDR2"], all_items[r["ITEM"]], r["QT"] / 1000.0, r["AMT"]) for r in c.brand_mart.collect()]
+
+    def members(it):
+        b, h, m = it["brnd_nm"], it["hk_ctgy_nm"], it["mkt_ctgy_nm"]
+        out = [(None, None, None), (b, None, None)]
+        if h is not None:
+            out.append((b, h, None))
+        if m is not None:
+            out.append((b, None, m))
+        if h is not None and m is not None:
+            out.append((b, h, m))
+        return out
+
+    catalogue = {mem for it in items.values() for mem in members(it)}
+    totals, cats, sold = defaultdict(lambda: [0.0, 0.0]), defaultdict(lambda: [0.0, 0.0]), defaultdict(lambda: [0.0, 0.0])
+    for a1, a2, it, q, a in rows:
+        totals[(a1, a2)][0] += q
+        totals[(a1, a2)][1] += a
+        cats[(a1, a2, it["mkt_ctgy_nm"])][0] += q
+        cats[(a1, a2, it["mkt_ctgy_nm"])][1] += a
+        for mem in members(it):
+            sold[(a1, a2, *mem)][0] += q
+            sold[(a1, a2, *mem)][1] += a
+
+    def share(v, t):
+        return 0.0 if t == 0 else 100.0 * v / t
+
+    expected = {}
+    for (a1, a2), tot in totals.items():
+        for mem in catalogue:
+            for i, measure in enumerate(("Quantity", "Amount")):
+                v = sold.get((a1, a2, *mem), [0.0, 0.0])[i]
+                ct = tot[i] if mem[2] is None else cats.get((a1, a2, mem[2]), [0.0, 0.0])[i]
+                expected[(a1, a2, *mem, measure)] = (round(v, 4), round(share(v, tot[i]), 4), round(share(v, ct), 4), zones.get((a1, a2)))
+    got = {
+        (r["ADDR1"], r["ADDR2"], r["BRNDNM"], r["HK_CTGY_NM"], r["MKT_CTGY_NM"], r["MEASURE"]): (round(r["VALUE"], 4), round(r["MKT_SHARE"], 4), round(r["CTGY_SHARE"], 4), r["BRANCH"])
+        for r in jobs.brand_share_report(spark, sf001).collect()
+    }
+    assert got == expected

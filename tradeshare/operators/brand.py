@@ -56,14 +56,20 @@ def brand_share(ym: str, mart: DataFrame, items: DataFrame, zones: DataFrame) ->
     members_arr = catalogue.select(F.collect_list(F.struct(*MEMBER_KEYS, "SET"))).scalar()
     spine = totals.select(*district, F.explode(members_arr).alias("_m")).select(*district, "_m.*")
     key = [*district, *MEMBER_KEYS, "SET"]
+    def null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+        """Join on columns that may be null on both sides (a missing district is still a district)."""
+        r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+        cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols]
+        return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
+
     j = (
         spine.join(sold, [spine[k].eqNullSafe(sold[k]) for k in key], "left")
         .select(*[spine[k] for k in key], sold["Q"], sold["A"])
-        .join(totals, district)
-        .join(cats, [*district, "MKT_CTGY_NM"], "left")
     )
+    j = null_safe(j, totals, district, "inner")
+    j = null_safe(j, cats, [*district, "MKT_CTGY_NM"], "left")
     branch = F.broadcast(zones.select(F.col("addr1").alias("ADDR1"), F.col("addr2").alias("ADDR2"), F.col("branch").alias("BRANCH")).distinct())
-    j = j.join(branch, district, "left")
+    j = null_safe(j, branch, district, "left")
     has_cat = F.col("MKT_CTGY_NM").isNotNull()
     rows = []
     for measure, v, t, c in (("Quantity", "Q", "TQ", "CQ"), ("Amount", "A", "TA", "CA")):
