@@ -145,3 +145,45 @@ def test_brand_share_report(spark, sf001, inputs):
         for r in jobs.brand_share_report(spark, sf001).collect()
     }
     assert got == expected
+
+
+def test_top_spend_panel_and_contribution(spark, sf001, inputs):
+    c, tagged, items, lists, master = inputs
+    codes = {r["ITEM_ID"]: r["MKT_CD"] for r in jobs.market_codes(spark, sf001).collect()}
+    order = {}
+    for r in c.tables.geo_zones().collect():
+        order[r["addr1"]] = min(order.get(r["addr1"], 10**9), r["addr1_order"])
+    ebm = [r.asDict() for r in c.end_buyer_mart.collect()]
+    spend = defaultdict(float)
+    for r in ebm:
+        if codes.get(r["ITEM"]) in ("B01", "B02", "B03", "B04", "S01", "S02", "S03"):
+            spend[r["BYR_RGNO"]] += r["AMT"]
+    eligible = {k for k, m in master.items() if m["ADDR_TYPE"] in ("NEW", "FIX") and (m["LEN"] or 0) > 0}
+    cand = [(k, v) for k, v in spend.items() if k in eligible and v > 0]
+    cand.sort(key=lambda kv: (-kv[1], order.get(master[kv[0]]["ADDR1"], float("inf")), kv[0]))
+    expected = {k: (i + 1, round(v, 4)) for i, (k, v) in enumerate(cand[:200_000])}
+    got = {r["COM_RGNO"]: (r["RANK"], round(r["SPEND"], 4)) for r in jobs.top_spend_panel(spark, sf001).collect()}
+    assert got == expected
+
+    panel = set(expected)
+    rows = [r for r in ebm if r["BYR_RGNO"] in panel and r["ITEM"] in codes]
+    prov = defaultdict(lambda: [0.0, 0.0])
+    per = defaultdict(lambda: [0.0, 0.0, 0.0, 0.0])
+    for r in rows:
+        code = codes[r["ITEM"]]
+        cases = r["QT"] / (10800.0 if code.startswith("S") else 10000.0)
+        p = master[r["BYR_RGNO"]]["ADDR1"]
+        prov[p][0] += cases
+        prov[p][1] += r["AMT"]
+        x = per[(r["BYR_RGNO"], code, p)]
+        x[0] += cases
+        x[1] += r["AMT"]
+        if r["MFG_CD"] == "M01":
+            x[2] += cases
+            x[3] += r["AMT"]
+    want = {(k, code): tuple(round(100.0 * x[i] / prov[p][i % 2], 6) for i in range(4)) for (k, code, p), x in per.items()}
+    got2 = {
+        (r["COM_RGNO"], r["MKT_CD"]): (round(r["QT_RETAILER_RATIO"], 6), round(r["AMT_RETAILER_RATIO"], 6), round(r["QT_CLIENT_RATIO"], 6), round(r["AMT_CLIENT_RATIO"], 6))
+        for r in jobs.retailer_contribution(spark, sf001).collect()
+    }
+    assert got2 == want
