@@ -319,3 +319,19 @@ def test_new_suppliers_brute_force(spark, sf001):
         expected[s] = (round(sum(r["sup_amt"] for r in rows), 4), _rank_list(dict(amounts), 3, lambda k, v: k), s not in before)
     got = {r["SUP_RGNO"]: (round(r["AMT"], 4), r["TOP_ITEMS"], r["FIRST_EVER"]) for r in jobs.new_suppliers(spark, sf001).collect()}
     assert got == expected
+
+
+def test_streams_replayed_from_scratch_checkpoint_do_not_double_count(spark, sf0001):
+    import shutil
+
+    from tradeshare.streaming import invoice_stream as st
+    work = tempfile.mkdtemp(dir="/tmp")
+    first = sorted(map(tuple, st.duplicate_free_stream(spark, sf0001, work).collect()))
+    totals_work = tempfile.mkdtemp(dir="/tmp")
+    t1 = sorted(map(tuple, st.supplier_month_totals_stream(spark, sf0001, totals_work).collect()))
+    # Losing the stream checkpoint replays every batch into the same outputs.
+    shutil.rmtree(os.path.join(work, "checkpoint"))
+    shutil.rmtree(os.path.join(totals_work, "checkpoint"))
+    again = sorted(map(tuple, st.duplicate_free_stream(spark, sf0001, work).collect()))
+    t2 = sorted(map(tuple, st.supplier_month_totals_stream(spark, sf0001, totals_work).collect()))
+    assert first == again and t1 == t2

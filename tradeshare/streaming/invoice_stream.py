@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeshare.operators import extract
-from tradeshare.session import scratch_path
+from tradeshare.session import materialize, scratch_path
 from tradeshare.sources.tables import INVOICE_LINES, Tables
 
 LATE_DAYS = 200
@@ -132,17 +132,29 @@ def latest_versions(lines: DataFrame) -> DataFrame:
 def duplicate_free_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Drop resent copies and keep the latest amendment of each invoice line.
 
-    Each batch stages only its own latest version per key, so staged state
-    grows with distinct keys, not copies. Keys whose month ended more than
-    ``LATE_DAYS`` ago can no longer change; compacting their staged batches
-    into one file per month releases that state.
+    The published view, partitioned by month, holds one row per key. Each
+    batch merges into the months it touches: the latest version of (the
+    month's current rows and the batch's rows) replaces those month
+    partitions. Taking the latest version is idempotent, so a batch replayed
+    after a restart changes nothing. The state is the view itself, one row
+    per key; a month more than ``LATE_DAYS`` days past its end is no longer
+    touched by new batches, so its partition is final and needs no further
+    reads.
     """
     work = work or scratch_path(spark, "stream-dedup")
-    staging = os.path.join(work, "staging")
+    view = os.path.join(work, "view")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _stage_batch(latest_versions(batch), staging, batch_id)
+        months = [r["wr_dt"] for r in batch.select("wr_dt").distinct().collect()]
+        if not months:
+            return
+        merged = batch.select(*extract.INVOICE_COLUMNS)
+        if os.path.exists(os.path.join(view, "_SUCCESS")):
+            current = spark.read.schema(INVOICE_LINES).parquet(view).filter(F.col("wr_dt").isin(months))
+            merged = current.select(*extract.INVOICE_COLUMNS).unionByName(merged)
+        # Written aside first: the view's partitions are read and replaced here.
+        latest = materialize(latest_versions(merged), f"dedup-batch-{batch_id}")
+        latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("wr_dt").parquet(view)
 
     _run(invoice_stream(spark, data_dir), work, handle)
-    staged = spark.read.schema(INVOICE_LINES).parquet(staging)
-    return latest_versions(staged).select(*extract.INVOICE_COLUMNS)
+    return spark.read.schema(INVOICE_LINES).parquet(view).select(*extract.INVOICE_COLUMNS)
