@@ -491,8 +491,16 @@ def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_variance(spark: SparkSession, data_dir: str, ym: str | None = None, makers: list[str] | None = None) -> DataFrame:
-    m, now, prev = _two_month_marts(spark, data_dir, ym)
-    return verify.period_variance(now, prev, m, "previous_month", makers or panel.DEFAULT_CLIENT_MAKERS)
+    """Six populations against last month and against the same month last year (one chain over the three months)."""
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    months = [shift_month(m, -12), shift_month(m, -1), m]
+    mart = MonthlyChain.shared(t, months).trade_geo_mart
+    now = mart.filter(F.col("YM") == m)
+    mk = makers or panel.DEFAULT_CLIENT_MAKERS
+    return verify.period_variance(now, mart.filter(F.col("YM") == months[1]), m, "previous_month", mk).unionByName(
+        verify.period_variance(now, mart.filter(F.col("YM") == months[0]), m, "previous_year", mk)
+    )
 
 
 def monthly_verification(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:

@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Upper-casing of product names uses the JVM's own Unicode case mapping
+    # (as String.toUpperCase does) rather than loading ICU's tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 
