@@ -18,6 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradeshare.functions.calendar import is_month
 from tradeshare.operators import company, dictionary, extract, marts, share
 from tradeshare.session import materialize
 from tradeshare.sources.tables import Tables
@@ -36,15 +37,15 @@ def _input_version(tables: Tables) -> tuple:
 
 
 def reporting_month(tables: Tables) -> str:
-    """The latest month present in the invoice lines (a one-row aggregate)."""
-    row = tables.invoice_lines().select(F.max("wr_dt").alias("m")).first()
+    """The latest valid month present in the invoice lines (a one-row aggregate)."""
+    row = tables.invoice_lines().filter(is_month(F.col("wr_dt"))).select(F.max("wr_dt").alias("m")).first()
     return row["m"]
 
 
 def data_months(tables: Tables) -> list[str]:
-    """Every distinct month of the invoice lines, ascending (one small aggregate)."""
-    rows = tables.invoice_lines().select("wr_dt").distinct().orderBy("wr_dt").collect()
-    return [r["wr_dt"] for r in rows if r["wr_dt"] is not None]
+    """Every distinct valid month of the invoice lines, ascending (one small aggregate)."""
+    rows = tables.invoice_lines().filter(is_month(F.col("wr_dt"))).select("wr_dt").distinct().orderBy("wr_dt").collect()
+    return [r["wr_dt"] for r in rows]
 
 
 class MonthlyChain:
