@@ -8,6 +8,8 @@ lazy DataFrame; writing it is up to the caller (see :mod:`tradeshare.sources.io`
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -524,12 +526,14 @@ def keyed_delta(spark: SparkSession, data_dir: str, ym: str | None = None, thres
 
 
 def change_audit(spark: SparkSession, data_dir: str, ym: str | None = None, expected: list[str] | None = None) -> DataFrame:
-    """Audit the share cube against the cube computed without the month's late lines."""
+    """Audit the month's share cube against the cube computed from the lines received by the
+    month's end: menus changed by late lines are reported unless expected."""
     t = Tables(spark, data_dir)
     m = ym or reporting_month(t)
     new = MonthlyChain.shared(t, m).share_cube
-    cutoff = t.invoice_lines().filter(F.col("wr_dt") == m).select(F.max("rcv_ts")).scalar()
-    early = t.with_table("invoice_lines", t.invoice_lines().filter(F.col("rcv_ts") < cutoff))
+    nxt = shift_month(m, 1)
+    cutoff = dt.datetime(int(nxt[:4]), int(nxt[4:]), 1)
+    early = t.with_table("invoice_lines", t.invoice_lines().filter(F.col("rcv_ts") < F.lit(cutoff)))
     old = MonthlyChain(early, m).share_cube
     return verify.change_audit(old, new, expected or [], t.filter_rules(), t.share_menus())
 
