@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from tradeshare.plans import jobs, reference_sql
+from tradeshare.plans import jobs, job_sql
 
 TABLES = [
     "invoice_lines", "liquor_items", "item_dictionary", "filter_rules", "share_menus", "geo_zones",
@@ -18,19 +18,19 @@ TABLES = [
 MONTH = "(SELECT max(wr_dt) FROM invoice_lines)"
 
 CASES = {
-    "latest_buildings": (jobs.latest_buildings, reference_sql.LATEST_BUILDINGS),
-    "effective_menus": (jobs.effective_menus, reference_sql.EFFECTIVE_MENUS),
-    "period_calendar": (jobs.period_calendar, reference_sql.PERIOD_CALENDAR),
-    "market_codes": (jobs.market_codes, reference_sql.MARKET_CODES),
-    "catalogue_export": (jobs.catalogue_export, reference_sql.CATALOGUE_EXPORT_BEER),
-    "menu_catalogue": (jobs.menu_catalogue, reference_sql.MENU_CATALOGUE),
-    "ingest_labels": (jobs.ingest_labels, reference_sql.INGEST_LABELS),
-    "dictionary_publish": (jobs.dictionary_publish, reference_sql.DICTIONARY_PUBLISH),
-    "invoice_intake": (jobs.invoice_intake, reference_sql.INVOICE_INTAKE),
-    "supplier_conformance": (jobs.supplier_conformance, reference_sql.SUPPLIER_CONFORMANCE),
-    "liquor_line_extraction": (jobs.liquor_line_extraction, reference_sql.LIQUOR_LINE_EXTRACTION),
-    "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, reference_sql.STREAM_SUPPLIER_MONTH_TOTALS),
-    "stream_duplicate_lines": (jobs.stream_duplicate_lines, reference_sql.STREAM_DUPLICATE_LINES),
+    "latest_buildings": (jobs.latest_buildings, job_sql.LATEST_BUILDINGS),
+    "effective_menus": (jobs.effective_menus, job_sql.EFFECTIVE_MENUS),
+    "period_calendar": (jobs.period_calendar, job_sql.PERIOD_CALENDAR),
+    "market_codes": (jobs.market_codes, job_sql.MARKET_CODES),
+    "catalogue_export": (jobs.catalogue_export, job_sql.CATALOGUE_EXPORT_BEER),
+    "menu_catalogue": (jobs.menu_catalogue, job_sql.MENU_CATALOGUE),
+    "ingest_labels": (jobs.ingest_labels, job_sql.INGEST_LABELS),
+    "dictionary_publish": (jobs.dictionary_publish, job_sql.DICTIONARY_PUBLISH),
+    "invoice_intake": (jobs.invoice_intake, job_sql.INVOICE_INTAKE),
+    "supplier_conformance": (jobs.supplier_conformance, job_sql.SUPPLIER_CONFORMANCE),
+    "liquor_line_extraction": (jobs.liquor_line_extraction, job_sql.LIQUOR_LINE_EXTRACTION),
+    "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
+    "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }
 
 
