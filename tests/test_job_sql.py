@@ -29,6 +29,9 @@ CASES = {
     "invoice_intake": (jobs.invoice_intake, job_sql.INVOICE_INTAKE),
     "supplier_conformance": (jobs.supplier_conformance, job_sql.SUPPLIER_CONFORMANCE),
     "liquor_line_extraction": (jobs.liquor_line_extraction, job_sql.LIQUOR_LINE_EXTRACTION),
+    "heavy_suppliers": (jobs.heavy_suppliers, job_sql.HEAVY_SUPPLIERS),
+    "roster_replay": (jobs.roster_replay, job_sql.ROSTER_REPLAY),
+    "blocklist_review": (jobs.blocklist_review, job_sql.BLOCKLIST_REVIEW),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

@@ -201,3 +201,79 @@ WHERE coded AND (
   OR (feed = 'inv' AND sup_rgno NOT IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'blocked_supplier'))
 )
 """
+
+
+# Valid lines of every month and the coding tests, conformance per month and supplier.
+_CODED_LINES_ALL_MONTHS = r"""
+WITH v AS (
+  SELECT *, regexp_replace(CASE WHEN trim(item_qt) = '' THEN NULL ELSE item_qt END, '[^0-9.]', '', 'g') AS q
+  FROM invoice_lines
+), valid AS (
+  SELECT * EXCLUDE (q) FROM v
+  WHERE item_nm IS NOT NULL AND trim(item_nm) <> '' AND item_sz IS NOT NULL AND trim(item_sz) <> ''
+    AND item_up IS NOT NULL AND try_cast(q AS DOUBLE) IS NOT NULL AND try_cast(q AS DOUBLE) <> 0
+    AND sup_amt IS NOT NULL AND sup_amt <> 0
+), t AS (
+  SELECT *,
+    length(item_nm) - length(replace(item_nm, ';', '')) AS n_semi,
+    length(item_nm) - length(replace(item_nm, ':', '')) AS n_colon,
+    replace(item_nm, ' ', '') AS nospace
+  FROM valid
+), tests AS (
+  SELECT *,
+    regexp_matches(item_nm, '(\d{0,2}[:;]){2,}') OR regexp_matches(item_nm, '\d{10,};') AS coded,
+    CASE
+      WHEN n_semi BETWEEN 1 AND 6 THEN starts_with(item_nm, ';') OR (
+        length(regexp_replace(split_part(item_nm, ';', 1), '[^0-9]', '', 'g')) >= 10 AND
+        length(regexp_replace(split_part(item_nm, ';', 1), '[^0-9]', '', 'g')) * 0.3 >
+          length(split_part(item_nm, ';', 1)) - length(regexp_replace(split_part(item_nm, ';', 1), '[^0-9]', '', 'g')))
+      WHEN n_colon BETWEEN 2 AND 3 THEN starts_with(item_nm, ':') OR (
+        length(regexp_replace(split_part(item_nm, ':', 1), '[^0-9]', '', 'g')) >= 10 AND
+        length(regexp_replace(split_part(item_nm, ':', 1), '[^0-9]', '', 'g')) * 0.3 >
+          length(split_part(item_nm, ':', 1)) - length(regexp_replace(split_part(item_nm, ':', 1), '[^0-9]', '', 'g')))
+      ELSE false
+    END AS loose,
+    regexp_matches(nospace, '^\s*\d{10,}\s*;\s*\d{0,2}\s*;\s*\d{2}\s*(;|[^\d])')
+      OR regexp_matches(nospace, '^\s*\d{10,}\s*:\s*\d{0,2}\s*:\s*\d{2}\s*(:|[^\d])')
+      OR regexp_matches(nospace, '^;\s*\d{2}\s*;\s*(\s*|\d{2})\s*(;|[^\d])')
+      OR regexp_matches(nospace, '^:\s*\d{2}\s*:\s*(\s*|\d{2})\s*(:|[^\d])') AS strict
+  FROM t
+), conf AS (
+  SELECT wr_dt AS YM, sup_rgno AS SUP_RGNO, count(*) AS VALID_LINES,
+         count(*) FILTER (WHERE loose) AS LOOSE_LINES, count(*) FILTER (WHERE strict) AS STRICT_LINES
+  FROM tests WHERE feed = 'dti' GROUP BY wr_dt, sup_rgno
+)
+"""
+
+
+_LIQUOR_ALL_MONTHS = _CODED_LINES_ALL_MONTHS + """
+, liquor AS (
+  SELECT * FROM tests
+  WHERE coded AND (
+    (feed = 'dti' AND (wr_dt, sup_rgno) IN (
+      SELECT (YM, SUP_RGNO) FROM conf WHERE LOOSE_LINES / VALID_LINES >= 0.5 OR STRICT_LINES >= 1))
+    OR (feed = 'inv' AND sup_rgno NOT IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'blocked_supplier'))
+  )
+)
+"""
+
+HEAVY_SUPPLIERS = _LIQUOR_ALL_MONTHS + """
+SELECT YM, SUP_RGNO, SHARE FROM (
+  SELECT wr_dt AS YM, sup_rgno AS SUP_RGNO,
+         100.0 * count(*) / sum(count(*)) OVER (PARTITION BY wr_dt) AS SHARE
+  FROM liquor GROUP BY wr_dt, sup_rgno
+) WHERE SHARE >= 1.0
+"""
+
+ROSTER_REPLAY = _LIQUOR_ALL_MONTHS + """
+SELECT COM_RGNO, min(ym) AS FIRST_YM FROM (
+  SELECT com_rgno AS COM_RGNO, '000000' AS ym FROM company_lists WHERE list_cd = 'vendor'
+  UNION ALL
+  SELECT sup_rgno, wr_dt FROM liquor
+) GROUP BY COM_RGNO
+"""
+
+BLOCKLIST_REVIEW = _CODED_LINES + """
+SELECT DISTINCT wr_dt AS YM, item_nm AS ITEM_NM FROM tests
+WHERE coded AND sup_rgno IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'blocked_supplier')
+"""
