@@ -32,6 +32,7 @@ CASES = {
     "heavy_suppliers": (jobs.heavy_suppliers, job_sql.HEAVY_SUPPLIERS),
     "roster_replay": (jobs.roster_replay, job_sql.ROSTER_REPLAY),
     "blocklist_review": (jobs.blocklist_review, job_sql.BLOCKLIST_REVIEW),
+    "collection_trend": (jobs.collection_trend, job_sql.COLLECTION_TREND),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

@@ -277,3 +277,24 @@ BLOCKLIST_REVIEW = _CODED_LINES + """
 SELECT DISTINCT wr_dt AS YM, item_nm AS ITEM_NM FROM tests
 WHERE coded AND sup_rgno IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'blocked_supplier')
 """
+
+COLLECTION_TREND = _LIQUOR_ALL_MONTHS + """
+, base_month AS (SELECT CAST(strptime('{ym}' || '01', '%Y%m%d') AS DATE) AS d)
+, months AS (
+  SELECT strftime(d - to_months(k), '%Y%m') AS t FROM base_month, (VALUES (0), (1), (2), (12), (13), (14)) AS v(k)
+)
+, all_lines AS (
+  SELECT wr_dt AS YM, feed AS FEED, count(*) AS ALL_LINES FROM invoice_lines
+  WHERE wr_dt IN (SELECT t FROM months) GROUP BY wr_dt, feed
+)
+, liq AS (
+  SELECT wr_dt AS YM, feed AS FEED, count(*) AS LIQ_LINES, count(DISTINCT sup_rgno) AS SUPPLIERS,
+         count(DISTINCT byr_rgno) AS BUYERS, sum(sup_amt) AS AMT
+  FROM liquor WHERE wr_dt IN (SELECT t FROM months) GROUP BY wr_dt, feed
+)
+SELECT a.YM, a.FEED, a.ALL_LINES, coalesce(l.LIQ_LINES, 0) AS LIQ_LINES,
+       coalesce(l.LIQ_LINES, 0) / a.ALL_LINES AS RATIO,
+       coalesce(l.SUPPLIERS, 0) AS SUPPLIERS, coalesce(l.BUYERS, 0) AS BUYERS, coalesce(l.AMT, 0) AS AMT,
+       CASE WHEN coalesce(l.SUPPLIERS, 0) > 0 THEN l.LIQ_LINES / l.SUPPLIERS END AS LINES_PER_SUPPLIER
+FROM all_lines a LEFT JOIN liq l ON a.YM = l.YM AND a.FEED = l.FEED
+"""
