@@ -33,6 +33,7 @@ CASES = {
     "roster_replay": (jobs.roster_replay, job_sql.ROSTER_REPLAY),
     "blocklist_review": (jobs.blocklist_review, job_sql.BLOCKLIST_REVIEW),
     "collection_trend": (jobs.collection_trend, job_sql.COLLECTION_TREND),
+    "monthly_base_build": (jobs.monthly_base_build, job_sql.MONTHLY_BASE_BUILD),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

@@ -298,3 +298,86 @@ SELECT a.YM, a.FEED, a.ALL_LINES, coalesce(l.LIQ_LINES, 0) AS LIQ_LINES,
        CASE WHEN coalesce(l.SUPPLIERS, 0) > 0 THEN l.LIQ_LINES / l.SUPPLIERS END AS LINES_PER_SUPPLIER
 FROM all_lines a LEFT JOIN liq l ON a.YM = l.YM AND a.FEED = l.FEED
 """
+
+MONTHLY_BASE_BUILD = LIQUOR_LINE_EXTRACTION.replace("\nSELECT iss_id, item_no, feed, sup_rgno", "\n, liq AS (SELECT iss_id, item_no, feed, sup_rgno", 1) + r"""
+)
+, retail AS (
+  SELECT * FROM liq
+  WHERE byr_rgno IS NOT NULL
+    AND byr_rgno NOT IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'vendor')
+    AND byr_rgno NOT IN (SELECT sup_rgno FROM liq)
+)
+, ch AS (
+  SELECT *, replace(replace(item_nm, ':', ';'), ' ', '') || ' ' AS s FROM retail
+)
+, ch2 AS (
+  SELECT *, string_split(s, ';') AS parts FROM ch
+)
+, ch3 AS (
+  SELECT *,
+    CASE
+      WHEN len(parts) = 4 THEN
+        CASE WHEN regexp_matches(
+               CASE WHEN regexp_full_match(parts[1], '0(1|2|3|4)') THEN s ELSE array_to_string(parts[2:], ';') END,
+               '0(1|2|4);\d{0,2};') THEN 'N'
+             WHEN regexp_full_match(s, '[^;]*;[^(03)]{0,2};[^;]{0,2};[^;]*(가정).*') THEN 'N1'
+             ELSE 'Y1' END
+      WHEN len(parts) < 4 THEN CASE WHEN contains(s, ';03;') THEN 'Y2' ELSE 'N' END
+      ELSE CASE WHEN contains(s, ';03;') THEN 'Y3' ELSE 'N' END
+    END AS cls
+  FROM ch2
+)
+, frag AS (
+  SELECT *, string_split(regexp_replace(item_nm, ';+$', ''), ';') AS np,
+         list_filter(
+           string_split(regexp_replace(translate(item_nm, '- ' || chr(12288), ''),
+             '\d{10,}[:;,]|((1|2|3|4|5|6|7|8|9|01|02|03|04|05|06|07|08|09|10|11|12|13|)[:;,]){1,}', '//', 'g'), '//'),
+           lambda x: x <> '' AND regexp_matches(x, '[^0-9]')) AS pieces
+  FROM ch3 WHERE cls IN ('Y1', 'Y2', 'Y3')
+)
+, frag2 AS (
+  SELECT *,
+    CASE WHEN regexp_replace(item_nm, ';+$', '') <> '' AND len(np) = 3 THEN np[3]
+         WHEN regexp_replace(item_nm, ';+$', '') <> '' AND len(np) = 4 THEN np[4]
+         ELSE pieces[1] END AS f
+  FROM frag
+)
+, nm AS (
+  SELECT *,
+    nullif(replace(replace(
+      regexp_replace(
+        upper(regexp_replace(
+          replace(replace(translate(
+            regexp_replace(
+              regexp_replace(regexp_replace(f, '\[|\{|<', '(', 'g'), '\]|\}|>', ')', 'g'),
+              '[★☆▲]|[!#$*/@_+~`^&\-=?\\]+|\(?RFID\)?|\(?(유흥|가정|일반|할인|면세)용?\)?|\([유|가|일|할]\)|^\s+|\s+$', '', 'g'),
+            '˚ℓ入本大中小紙生' || chr(12288), '도L입본대중소지생'), '㎖', 'ML'), 'RFID', ''),
+          '\s+', ' ', 'g')),
+        '^[''"():!#$*./@_+.~`%^&\-=?\\]+|[''"()!#$*/@_+~`^&\-=?\\]+', '', 'g'),
+      'RFID', ''), ' ', ''), '') AS NAME,
+    regexp_extract_all(replace(replace(replace(item_nm, ' ', ''), chr(9), ''), '-', ''), '(\d{13})[:;,]', 1) AS bcs,
+    regexp_extract_all(
+      regexp_replace(replace(replace(CASE WHEN contains(item_nm, ';') THEN item_nm ELSE replace(item_nm, ':', ';') END, ' ', ''), chr(9), ''),
+        '\d{3,}[:;,]', '', 'g'),
+      '(\d{1,2});', 1) AS codes,
+    replace(replace(replace(replace(upper(item_sz), ' ', ''), '리', 'L'), ',', '.'), 'ℓ', 'L') AS szs
+  FROM frag2
+)
+, parsed AS (
+  SELECT *,
+    CASE WHEN len(bcs) > 0 THEN 'R' || array_to_string(bcs, ' ') END AS BARCODE,
+    CASE WHEN len(codes) > 0 AND lpad(codes[len(codes)], 2, '0') IN ('01','02','03','04','05','06','07','08','09','10','11','12','13')
+         THEN lpad(codes[len(codes)], 2, '0') END AS TYPE,
+    try_cast(nullif(regexp_extract(regexp_replace(regexp_replace(szs, '\*[0-9]+', '', 'g'), '-[0-9]+', '', 'g'), '[0-9]*\.?[0-9]+'), '') AS DOUBLE) AS sz_num,
+    regexp_matches(szs, '\dL') AS litre
+  FROM nm
+)
+SELECT iss_id, item_no, feed, sup_rgno, sup_nm, sup_addr, byr_rgno, byr_nm, byr_addr, item_nm, item_sz, item_qt,
+       item_up, sup_amt, tax_amt, wr_dt, date, rcv_ts, NAME, BARCODE, TYPE,
+       CASE WHEN litre OR sz_num <= 30 THEN sz_num * 1000.0 ELSE sz_num END AS SIZE_ML,
+       CASE WHEN sup_amt < 0 THEN -abs(CAST(regexp_replace(item_qt, '[^0-9.]', '', 'g') AS DOUBLE))
+            ELSE abs(CAST(regexp_replace(item_qt, '[^0-9.]', '', 'g') AS DOUBLE)) END AS QTY,
+       abs(item_up) AS UNIT_PRICE, '03' AS CHANNEL
+FROM parsed
+WHERE sz_num IS NOT NULL AND NAME IS NOT NULL
+"""
