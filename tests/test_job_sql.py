@@ -34,6 +34,10 @@ CASES = {
     "blocklist_review": (jobs.blocklist_review, job_sql.BLOCKLIST_REVIEW),
     "collection_trend": (jobs.collection_trend, job_sql.COLLECTION_TREND),
     "monthly_base_build": (jobs.monthly_base_build, job_sql.MONTHLY_BASE_BUILD),
+    "representative_name": (jobs.representative_name, job_sql.REPRESENTATIVE_NAME),
+    "retailer_roster": (jobs.retailer_roster, job_sql.RETAILER_ROSTER),
+    "tagged_base_publish": (jobs.tagged_base_publish, job_sql.TAGGED_BASE_PUBLISH),
+    "strict_channel_lines": (jobs.strict_channel_lines, job_sql.STRICT_CHANNEL_LINES),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

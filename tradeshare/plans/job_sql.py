@@ -381,3 +381,64 @@ SELECT iss_id, item_no, feed, sup_rgno, sup_nm, sup_addr, byr_rgno, byr_nm, byr_
 FROM parsed
 WHERE sz_num IS NOT NULL AND NAME IS NOT NULL
 """
+
+# The parsed base as a CTE named ``base``, for the statements built on it.
+_BASE = MONTHLY_BASE_BUILD.replace(
+    "\nSELECT iss_id, item_no, feed, sup_rgno, sup_nm, sup_addr, byr_rgno, byr_nm, byr_addr, item_nm, item_sz, item_qt,\n"
+    "       item_up, sup_amt, tax_amt, wr_dt, date, rcv_ts, NAME, BARCODE, TYPE,",
+    "\n, base AS (SELECT iss_id, item_no, feed, sup_rgno, sup_nm, sup_addr, byr_rgno, byr_nm, byr_addr, item_nm, item_sz, item_qt,\n"
+    "       item_up, sup_amt, tax_amt, wr_dt, date, rcv_ts, NAME, BARCODE, TYPE,",
+    1,
+) + ")\n"
+
+_PUBLISHED = """
+, gate AS (
+  SELECT count(*) AS bad FROM item_dictionary d
+  WHERE d.item NOT IN (SELECT item_id FROM liquor_items)
+    AND d.item NOT IN ('WINE', 'JAPANESE', 'CHINESE', 'RICEWINE', 'OTHER', '9999')
+     OR trim(coalesce(d.name, '')) = ''
+)
+, published AS (
+  SELECT name, item_sz, item FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY name, item_sz
+      ORDER BY wr_dt DESC, CASE WHEN coalesce(saw, '봄') = '봄' THEN 0 ELSE 1 END, item,
+               amt DESC NULLS LAST, item_up DESC NULLS LAST, barcode NULLS LAST, type NULLS LAST) AS rn
+    FROM item_dictionary
+  ) WHERE rn = 1 AND (SELECT bad FROM gate) = 0
+)
+, tagged AS (
+  SELECT base.*, p.item AS ITEM FROM base LEFT JOIN published p ON p.name = base.NAME AND p.item_sz = base.SIZE_ML
+)
+"""
+
+REPRESENTATIVE_NAME = _BASE + """
+, named AS (
+  SELECT sup_rgno AS c, sup_nm AS n, sup_amt AS a FROM base
+  UNION ALL SELECT byr_rgno, byr_nm, sup_amt FROM base
+), sums AS (SELECT c, n, sum(a) AS a FROM named WHERE c IS NOT NULL AND n IS NOT NULL GROUP BY c, n)
+SELECT c AS COM_RGNO, n AS COM_NM FROM (
+  SELECT *, row_number() OVER (PARTITION BY c ORDER BY a DESC, n) AS rn FROM sums
+) WHERE rn = 1
+"""
+
+RETAILER_ROSTER = _BASE + """
+, roster AS (SELECT DISTINCT com_rgno FROM company_lists WHERE list_cd = 'retailer')
+, vendors AS (
+  SELECT com_rgno FROM company_lists WHERE list_cd = 'vendor' UNION SELECT sup_rgno FROM liq
+)
+, buyers AS (SELECT DISTINCT byr_rgno AS com_rgno FROM base)
+SELECT '{ym}' AS YM, com_rgno AS COM_RGNO,
+  CASE WHEN com_rgno IN (SELECT com_rgno FROM roster) AND com_rgno IN (SELECT com_rgno FROM vendors) THEN 'removed'
+       WHEN com_rgno IN (SELECT com_rgno FROM roster) THEN 'kept' ELSE 'new' END AS STATUS
+FROM (SELECT com_rgno FROM roster UNION SELECT com_rgno FROM buyers)
+"""
+
+TAGGED_BASE_PUBLISH = _BASE + _PUBLISHED + """
+SELECT * FROM tagged
+"""
+
+STRICT_CHANNEL_LINES = _BASE + _PUBLISHED + r"""
+SELECT * FROM tagged
+WHERE regexp_matches(replace(replace(item_nm, ':', ';'), ' ', ''), ';0?3;\d{0,2};|;;\d{0,2};.*유흥|;0?3;\d{1,2}[가-힣a-zA-Z;]')
+"""
