@@ -38,6 +38,9 @@ CASES = {
     "retailer_roster": (jobs.retailer_roster, job_sql.RETAILER_ROSTER),
     "tagged_base_publish": (jobs.tagged_base_publish, job_sql.TAGGED_BASE_PUBLISH),
     "strict_channel_lines": (jobs.strict_channel_lines, job_sql.STRICT_CHANNEL_LINES),
+    "end_buyer_mart": (jobs.end_buyer_mart, job_sql.END_BUYER_MART),
+    "address_evidence": (jobs.address_evidence, job_sql.ADDRESS_EVIDENCE),
+    "labelling_input_build": (jobs.labelling_input_build, job_sql.LABELLING_INPUT_BUILD),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }
