@@ -41,6 +41,8 @@ CASES = {
     "end_buyer_mart": (jobs.end_buyer_mart, job_sql.END_BUYER_MART),
     "address_evidence": (jobs.address_evidence, job_sql.ADDRESS_EVIDENCE),
     "labelling_input_build": (jobs.labelling_input_build, job_sql.LABELLING_INPUT_BUILD),
+    "company_master": (jobs.company_master, job_sql.COMPANY_MASTER),
+    "trade_geo_mart": (jobs.trade_geo_mart, job_sql.TRADE_GEO_MART),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

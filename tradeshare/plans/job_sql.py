@@ -505,3 +505,151 @@ LEFT JOIN bc ON bc.NAME = p.NAME AND bc.SIZE_ML = p.SIZE_ML
 LEFT JOIN ty ON ty.NAME = p.NAME AND ty.SIZE_ML = p.SIZE_ML
 LEFT JOIN dict d ON d.name = p.NAME AND d.item_sz = p.SIZE_ML
 """
+
+COMPANY_MASTER = ADDRESS_EVIDENCE.replace(
+    "\nSELECT ROLE, COM_RGNO, COM_NM, COM_ADDR, CLASS, sum(sup_amt) AS AMT FROM roles GROUP BY ALL\n",
+    "\n, evidence AS (SELECT ROLE, COM_RGNO, COM_NM, COM_ADDR, CLASS, sum(sup_amt) AS AMT FROM roles GROUP BY ALL)\n",
+) + r"""
+, addrs AS (
+  SELECT DISTINCT trim(a) AS addr FROM (SELECT sup_addr AS a FROM base UNION ALL SELECT byr_addr FROM base)
+  WHERE a IS NOT NULL AND trim(a) <> ''
+)
+, keyed AS (SELECT addr, trim(regexp_replace(regexp_replace(addr, '\([^)]*\)', '', 'g'), '\d층', '', 'g')) AS k FROM addrs)
+, page AS (
+  SELECT src_adrs, html FROM (
+    SELECT *, row_number() OVER (PARTITION BY src_adrs ORDER BY fetched_ts DESC) AS rn FROM address_pages WHERE page_no = 1
+  ) WHERE rn = 1
+)
+, page_parts AS (
+  SELECT src_adrs AS k,
+    regexp_extract_all(html, '<li\s+class="hit"\s+data-building_code="([^"]*)"', 1) AS hits,
+    regexp_extract_all(html, '<span\s+class="road"\s+data-building_code="([^"]*)"', 1) AS roads,
+    regexp_extract_all(html, '<span\s+class="lot"\s+data-building_code="([^"]*)"', 1) AS lots,
+    regexp_extract(html, '<p\s+class="alert">([^<]*)</p>', 1) AS alert,
+    coalesce(try_cast(regexp_extract(html, 'data-pagetotal="(\d+)"', 1) AS INTEGER), 0) AS total
+  FROM page
+)
+, resolved AS (
+  SELECT k, CASE WHEN coalesce(hits[1], '') <> '' THEN hits[1] WHEN coalesce(roads[1], '') <> '' THEN roads[1] ELSE coalesce(lots[1], '') END AS code
+  FROM page_parts
+  WHERE total * len(hits) > 0 AND trim(alert) = ''
+    AND len(list_distinct(list_transform(list_filter(hits, lambda x: x <> ''), lambda x: substr(x, 1, 19)))) <= 1
+    AND len(list_distinct(list_transform(list_filter(roads, lambda x: x <> ''), lambda x: substr(x, 1, 19)))) <= 1
+    AND len(list_distinct(list_transform(list_filter(lots, lambda x: x <> ''), lambda x: substr(x, 1, 19)))) <= 1
+)
+, lookups AS (SELECT addr AS src_adrs, code FROM keyed JOIN resolved USING (k))
+, cache AS (
+  SELECT src_adrs, bldng_mgmt_nmb AS code FROM address_cache WHERE src_adrs NOT IN (SELECT src_adrs FROM lookups)
+  UNION ALL SELECT src_adrs, code FROM lookups
+)
+, matched AS (
+  SELECT ROLE, COM_RGNO, COM_NM, CLASS, AMT, coalesce(c.code, '') AS BMN, min(COM_ADDR) AS COM_ADDR,
+         CASE CLASS WHEN 'beer' THEN 1 WHEN 'soju' THEN 2 ELSE 3 END AS RK
+  FROM evidence e LEFT JOIN cache c ON c.src_adrs = e.COM_ADDR GROUP BY ALL
+)
+, rep AS (
+  SELECT COM_RGNO,
+         arg_min(BMN, (RK, -AMT, COM_ADDR, BMN)) AS BMN,
+         arg_min(COM_NM, (RK, -AMT, COM_ADDR, BMN)) FILTER (WHERE COM_NM IS NOT NULL) AS COM_NM,
+         count(DISTINCT BMN) AS LEN
+  FROM matched WHERE BMN <> '' GROUP BY COM_RGNO
+)
+, lb AS (
+  SELECT bd_mng_no AS BD_MNG_NO, substr(bd_mng_no, 1, 19) AS PNU,
+    concat_ws(',', sd_nm, coalesce(sgg_nm, ''), bjd_nm,
+      CASE WHEN jibn_sb_no IS NULL OR jibn_sb_no IN ('', '0') THEN jibn_ma_no ELSE jibn_ma_no || '-' || jibn_sb_no END,
+      rd_nm,
+      CASE WHEN bd_sb_no IS NULL OR bd_sb_no IN ('', '0') THEN bd_ma_no ELSE bd_ma_no || '-' || bd_sb_no END,
+      lpad(zip_cd, 5, '0')) AS A
+  FROM (SELECT *, row_number() OVER (PARTITION BY bd_mng_no ORDER BY updt_time DESC, idx DESC) AS rn FROM building_registry)
+  WHERE rn = 1
+)
+, ba AS (
+  SELECT r.COM_RGNO, r.COM_NM, r.LEN, coalesce(ex.A, pc.A) AS ADDR
+  FROM rep r
+  LEFT JOIN lb ex ON ex.BD_MNG_NO = r.BMN
+  LEFT JOIN (SELECT PNU, arg_min(A, BD_MNG_NO) AS A FROM lb GROUP BY PNU) pc ON pc.PNU = substr(r.BMN, 1, 19)
+  WHERE coalesce(ex.A, pc.A) IS NOT NULL
+)
+, named AS (
+  SELECT sup_rgno AS c, sup_nm AS n, sup_amt AS a FROM base UNION ALL SELECT byr_rgno, byr_nm, sup_amt FROM base
+)
+, rn AS (
+  SELECT c, n FROM (
+    SELECT c, n, row_number() OVER (PARTITION BY c ORDER BY sum(a) DESC, n) AS r
+    FROM named WHERE c IS NOT NULL AND n IS NOT NULL GROUP BY c, n
+  ) WHERE r = 1
+)
+, tok AS (SELECT ba.*, string_split(replace(ADDR, ' ', ','), ',') AS t FROM ba WHERE COM_RGNO NOT IN (SELECT com_rgno FROM company_overrides))
+, comp AS (
+  SELECT COM_RGNO, coalesce(rn.n, tok.COM_NM) AS COM_NM, t[1] AS ADDR1,
+    CASE WHEN len(t) = 8 THEN t[2] || ' ' || t[3] ELSE t[2] END AS ADDR2,
+    t[len(t) - 4] AS ADDR3D, t[len(t) - 2] AS ADDR3R, t[len(t) - 4] || ' ' || t[len(t) - 2] AS ADDR3,
+    t[len(t) - 3] AS DNUM, t[len(t) - 1] AS RNUM, t[len(t)] AS POST_CD, CAST(LEN AS INTEGER) AS LEN
+  FROM tok LEFT JOIN rn ON rn.c = tok.COM_RGNO WHERE len(t) IN (7, 8)
+)
+, ids AS (
+  SELECT sup_rgno AS c FROM base WHERE sup_rgno IS NOT NULL
+  UNION SELECT byr_rgno FROM base WHERE byr_rgno IS NOT NULL
+  UNION SELECT com_rgno FROM company_overrides
+)
+SELECT ids.c AS COM_RGNO,
+  CASE WHEN o.com_rgno IS NOT NULL THEN o.com_nm WHEN comp.COM_RGNO IS NOT NULL THEN comp.COM_NM
+       WHEN p.com_rgno IS NOT NULL THEN coalesce(rn.n, p.com_nm) ELSE rn.n END AS COM_NM,
+  coalesce(CASE WHEN o.com_rgno IS NOT NULL THEN o.addr1 END, CASE WHEN o.com_rgno IS NULL AND comp.COM_RGNO IS NOT NULL THEN comp.ADDR1 END,
+           CASE WHEN o.com_rgno IS NULL AND comp.COM_RGNO IS NULL THEN p.addr1 END) AS ADDR1,
+  CASE WHEN o.com_rgno IS NOT NULL THEN o.addr2 WHEN comp.COM_RGNO IS NOT NULL THEN comp.ADDR2 ELSE p.addr2 END AS ADDR2,
+  CASE WHEN o.com_rgno IS NOT NULL THEN o.addr3d WHEN comp.COM_RGNO IS NOT NULL THEN comp.ADDR3D ELSE p.addr3d END AS ADDR3D,
+  CASE WHEN o.com_rgno IS NOT NULL THEN o.addr3r WHEN comp.COM_RGNO IS NOT NULL THEN comp.ADDR3R ELSE p.addr3r END AS ADDR3R,
+  CASE WHEN o.com_rgno IS NOT NULL THEN o.addr3 WHEN comp.COM_RGNO IS NOT NULL THEN comp.ADDR3 ELSE p.addr3 END AS ADDR3,
+  CASE WHEN o.com_rgno IS NOT NULL THEN o.dnum WHEN comp.COM_RGNO IS NOT NULL THEN comp.DNUM ELSE p.dnum END AS DNUM,
+  CASE WHEN o.com_rgno IS NOT NULL THEN o.rnum WHEN comp.COM_RGNO IS NOT NULL THEN comp.RNUM ELSE p.rnum END AS RNUM,
+  CASE WHEN o.com_rgno IS NOT NULL THEN o.post_cd WHEN comp.COM_RGNO IS NOT NULL THEN comp.POST_CD ELSE p.post_cd END AS POST_CD,
+  CASE WHEN o.com_rgno IS NOT NULL THEN o.len WHEN comp.COM_RGNO IS NOT NULL THEN comp.LEN ELSE p.len END AS LEN,
+  CASE WHEN o.com_rgno IS NOT NULL THEN 'FIX' WHEN comp.COM_RGNO IS NOT NULL THEN 'NEW' ELSE p.addr_type END AS ADDR_TYPE,
+  CASE WHEN o.com_rgno IS NOT NULL OR comp.COM_RGNO IS NOT NULL THEN '{ym}' ELSE p.addr_date END AS ADDR_DATE
+FROM ids
+LEFT JOIN company_overrides o ON o.com_rgno = ids.c
+LEFT JOIN comp ON comp.COM_RGNO = ids.c
+LEFT JOIN (SELECT * FROM company_master_prev WHERE addr1 IS NOT NULL) p ON p.com_rgno = ids.c
+LEFT JOIN rn ON rn.c = ids.c
+"""
+
+# The company master as a CTE named ``master`` (after every CTE of COMPANY_MASTER).
+_MASTER = COMPANY_MASTER.replace("\nSELECT ids.c AS COM_RGNO,", "\n, master AS (SELECT ids.c AS COM_RGNO,", 1) + ")\n"
+
+_END_BUYER = _MASTER + r"""
+, strict AS (
+  SELECT * FROM tagged
+  WHERE regexp_matches(replace(replace(item_nm, ':', ';'), ' ', ''), ';0?3;\d{0,2};|;;\d{0,2};.*유흥|;0?3;\d{1,2}[가-힣a-zA-Z;]')
+)
+, dropped AS (
+  SELECT com_rgno FROM company_lists WHERE list_cd IN ('plant', 'direct_account')
+  UNION SELECT byr_rgno FROM strict WHERE sup_rgno IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'plant')
+)
+, ebm AS (
+  SELECT s.wr_dt AS YM, s.sup_rgno AS SUP_RGNO, s.byr_rgno AS BYR_RGNO, s.ITEM, i.kind AS KIND, i.brnd_nm AS BRND_NM,
+         i.mfg_cd AS MFG_CD, i.vsl_type_cd AS VSL_TYPE_CD, i.vsl_size AS VSL_SIZE, s.QTY, s.QTY * i.vsl_size AS QT, s.sup_amt AS AMT
+  FROM strict s JOIN liquor_items i ON i.item_id = s.ITEM AND i.use_yn = 'Y' AND i.kind IN ('beer', 'soju')
+  WHERE s.byr_rgno NOT IN (SELECT com_rgno FROM dropped WHERE com_rgno IS NOT NULL)
+)
+, tgm AS (
+  SELECT e.YM, e.SUP_RGNO, e.BYR_RGNO, e.ITEM, e.KIND, e.BRND_NM, e.MFG_CD, e.VSL_TYPE_CD, e.VSL_SIZE,
+         sum(e.QTY) AS QTY, sum(e.QT) AS QT, sum(e.AMT) AS AMT,
+         CASE WHEN coalesce(b.ADDR1, '') = '' THEN '전체' ELSE b.ADDR1 END AS ADDR1,
+         CASE WHEN coalesce(b.ADDR2, '') = '' THEN '전체' ELSE b.ADDR2 END AS ADDR2,
+         CASE WHEN coalesce(b.ADDR3D, '') = '' THEN '전체' ELSE b.ADDR3D END AS ADDR3D,
+         CASE WHEN coalesce(b.ADDR3R, '') = '' THEN '전체' ELSE b.ADDR3R END AS ADDR3R,
+         CASE WHEN coalesce(b.POST_CD, '') = '' THEN '전체' ELSE b.POST_CD END AS POST_CD,
+         CASE WHEN coalesce(s.ADDR1, '') = '' THEN '전체' ELSE s.ADDR1 END AS SUP_ADDR1,
+         CASE WHEN coalesce(s.ADDR2, '') = '' THEN '전체' ELSE s.ADDR2 END AS SUP_ADDR2
+  FROM ebm e
+  JOIN master b ON b.COM_RGNO = e.BYR_RGNO AND b.ADDR1 IS NOT NULL AND b.POST_CD IS NOT NULL
+  LEFT JOIN master s ON s.COM_RGNO = e.SUP_RGNO
+  GROUP BY ALL
+)
+"""
+
+TRADE_GEO_MART = _END_BUYER + """
+SELECT * FROM tgm
+"""
