@@ -91,7 +91,8 @@ def segment_membership(rules: DataFrame, items: DataFrame) -> DataFrame:
     r = rules.filter(F.col("item_col_cd").isNotNull()).select(
         "fltr_id", "item_tbl_cd", "item_col_cd", "cnd_opr", "cnd_val"
     ).withColumn("_kind", F.coalesce(*[F.when(F.col("item_tbl_cd") == k, F.lit(v)) for k, v in TABLE_KIND.items()]))
-    n_groups = r.groupBy("fltr_id").agg(F.count_distinct("item_col_cd", "cnd_opr").alias("_n"))
+    # Every group counts, including one with an unknown or missing operator (which no item satisfies).
+    n_groups = r.groupBy("fltr_id").agg(F.count_distinct(F.struct("item_col_cd", "cnd_opr")).alias("_n"))
     attrs = _item_attributes(items)
     evaluated = r.join(attrs, ["_kind", "item_col_cd"]).withColumn(
         "_m", F.coalesce(_rule_match(F.col("cnd_opr"), F.col("_val"), F.col("cnd_val"), F.col("item_col_cd")), F.lit(False))

@@ -653,3 +653,61 @@ _END_BUYER = _MASTER + r"""
 TRADE_GEO_MART = _END_BUYER + """
 SELECT * FROM tgm
 """
+
+_MEMBERSHIP_CTES = """
+, attrs AS (
+  SELECT _item, _kind, item_col_cd, _val FROM (
+    SELECT item_id AS _item, kind AS _kind,
+      CAST(item_id AS VARCHAR) AS item_id, CAST(kind AS VARCHAR) AS kind, CAST(item_nm AS VARCHAR) AS item_nm,
+      CAST(brnd_nm AS VARCHAR) AS brnd_nm, CAST(mfg_cd AS VARCHAR) AS mfg_cd, CAST(mfg_nm AS VARCHAR) AS mfg_nm,
+      CAST(vsl_type_cd AS VARCHAR) AS vsl_type_cd, CAST(vsl_size AS VARCHAR) AS vsl_size, CAST(origin_cd AS VARCHAR) AS origin_cd,
+      CAST(type_cd AS VARCHAR) AS type_cd, CAST(prod_cd AS VARCHAR) AS prod_cd, CAST(prod_nm AS VARCHAR) AS prod_nm,
+      CAST(mkt_ctgy_nm AS VARCHAR) AS mkt_ctgy_nm, CAST(hk_ctgy_nm AS VARCHAR) AS hk_ctgy_nm, CAST(dist_nm AS VARCHAR) AS dist_nm,
+      CAST(barcode AS VARCHAR) AS barcode, CAST(use_yn AS VARCHAR) AS use_yn
+    FROM liquor_items WHERE use_yn = 'Y'
+  ) UNPIVOT INCLUDE NULLS (_val FOR item_col_cd IN (
+    item_id, kind, item_nm, brnd_nm, mfg_cd, mfg_nm, vsl_type_cd, vsl_size, origin_cd, type_cd, prod_cd, prod_nm,
+    mkt_ctgy_nm, hk_ctgy_nm, dist_nm, barcode, use_yn))
+)
+, rules AS (
+  SELECT fltr_id, item_col_cd, cnd_opr, cnd_val, CASE item_tbl_cd WHEN 'BEER' THEN 'beer' WHEN 'SOJU' THEN 'soju' END AS _kind
+  FROM filter_rules WHERE item_col_cd IS NOT NULL
+)
+, evaluated AS (
+  SELECT r.fltr_id, r.item_col_cd, r.cnd_opr, a._item, a._val,
+    coalesce(CASE
+      WHEN r.item_col_cd = 'vsl_size' THEN CASE r.cnd_opr
+        WHEN 'in' THEN try_cast(a._val AS DOUBLE) = try_cast(r.cnd_val AS DOUBLE)
+        WHEN 'not in' THEN try_cast(a._val AS DOUBLE) = try_cast(r.cnd_val AS DOUBLE)
+        WHEN '=' THEN try_cast(a._val AS DOUBLE) = try_cast(r.cnd_val AS DOUBLE)
+        WHEN '!=' THEN try_cast(a._val AS DOUBLE) <> try_cast(r.cnd_val AS DOUBLE)
+        WHEN '>' THEN try_cast(a._val AS DOUBLE) > try_cast(r.cnd_val AS DOUBLE)
+        WHEN '>=' THEN try_cast(a._val AS DOUBLE) >= try_cast(r.cnd_val AS DOUBLE)
+        WHEN '<' THEN try_cast(a._val AS DOUBLE) < try_cast(r.cnd_val AS DOUBLE)
+        WHEN '<=' THEN try_cast(a._val AS DOUBLE) <= try_cast(r.cnd_val AS DOUBLE)
+        WHEN 'like' THEN a._val LIKE r.cnd_val END
+      ELSE CASE r.cnd_opr
+        WHEN 'in' THEN a._val = r.cnd_val WHEN 'not in' THEN a._val = r.cnd_val WHEN '=' THEN a._val = r.cnd_val
+        WHEN '!=' THEN a._val <> r.cnd_val WHEN '>' THEN a._val > r.cnd_val WHEN '>=' THEN a._val >= r.cnd_val
+        WHEN '<' THEN a._val < r.cnd_val WHEN '<=' THEN a._val <= r.cnd_val WHEN 'like' THEN a._val LIKE r.cnd_val END
+    END, false) AS m
+  FROM rules r JOIN attrs a ON a._kind = r._kind AND a.item_col_cd = r.item_col_cd
+)
+, groups_ok AS (
+  SELECT fltr_id, _item FROM (
+    SELECT fltr_id, item_col_cd, cnd_opr, _item, bool_or(m) AS any_m, bool_and(m) AS all_m, bool_or(_val IS NOT NULL) AS has
+    FROM evaluated GROUP BY ALL
+  ) WHERE CASE cnd_opr WHEN 'in' THEN any_m WHEN 'not in' THEN has AND NOT any_m
+                       WHEN '=' THEN all_m WHEN '!=' THEN all_m WHEN '>' THEN all_m WHEN '>=' THEN all_m
+                       WHEN '<' THEN all_m WHEN '<=' THEN all_m WHEN 'like' THEN all_m ELSE false END
+)
+, n_groups AS (SELECT fltr_id, count(DISTINCT (item_col_cd, cnd_opr)) AS n FROM rules GROUP BY fltr_id)
+, membership AS (
+  SELECT g.fltr_id AS FLTR_ID, g._item AS ITEM_ID FROM groups_ok g JOIN n_groups USING (fltr_id)
+  GROUP BY g.fltr_id, g._item, n_groups.n HAVING count(*) = n_groups.n
+)
+"""
+
+SEGMENT_MEMBERSHIP = "WITH _none AS (SELECT 1)" + _MEMBERSHIP_CTES + """
+SELECT FLTR_ID, ITEM_ID FROM membership
+"""
