@@ -44,6 +44,7 @@ CASES = {
     "company_master": (jobs.company_master, job_sql.COMPANY_MASTER),
     "trade_geo_mart": (jobs.trade_geo_mart, job_sql.TRADE_GEO_MART),
     "segment_membership": (jobs.segment_membership, job_sql.SEGMENT_MEMBERSHIP),
+    "menu_share_report": (jobs.menu_share_report, job_sql.MENU_SHARE_REPORT),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

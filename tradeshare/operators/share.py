@@ -211,10 +211,11 @@ def menu_share_cube(mart: DataFrame, menus: DataFrame, membership: DataFrame) ->
         )
     )
     totals = level_totals(per_buyer, ["YM", "MN_ID"], CUBE_LEVELS, ["QT", "AMT", "T_QT", "T_AMT"])
-    no_district = F.col("ADDR2") == ALL_SENTINEL
-    totals = totals.filter(~(F.col("LEVEL").isin("ANVR02", "CITY") & no_district)).filter(
-        ~((F.col("LEVEL") == "CITY") & F.col("CITY").isNull())
-    )
+    # The district level leaves out the province without districts; city rows
+    # come only from two-word districts.
+    no_district = (F.col("LEVEL") == "ANVR02") & (F.col("ADDR2") == ALL_SENTINEL)
+    no_city = (F.col("LEVEL") == "CITY") & F.col("CITY").isNull()
+    totals = totals.filter(~F.coalesce(no_district, F.lit(False)) & ~F.coalesce(no_city, F.lit(False)))
     level = F.when(F.col("LEVEL") == "NATION", F.lit("ANVR01")).when(F.col("LEVEL") == "CITY", F.lit("ANVR02")).otherwise(F.col("LEVEL"))
     addr1 = F.when(F.col("LEVEL") == "NATION", F.lit(NATION)).otherwise(F.col("ADDR1"))
     addr2 = F.when(F.col("LEVEL") == "CITY", F.col("CITY")).otherwise(F.col("ADDR2"))

@@ -711,3 +711,61 @@ _MEMBERSHIP_CTES = """
 SEGMENT_MEMBERSHIP = "WITH _none AS (SELECT 1)" + _MEMBERSHIP_CTES + """
 SELECT FLTR_ID, ITEM_ID FROM membership
 """
+
+MENU_SHARE_REPORT = _END_BUYER + _MEMBERSHIP_CTES + """
+, menus AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY mn_id ORDER BY crtn_ym DESC) AS rn
+    FROM share_menus WHERE use_yn = 'Y' AND crtn_ym <= '{ym}'
+  ) WHERE rn = 1
+)
+, menu_items AS (
+  SELECT m.mn_id AS MN_ID, a.ITEM_ID AS ITEM, (b.ITEM_ID IS NOT NULL) AS IS_T
+  FROM menus m JOIN membership a ON a.FLTR_ID = m.fltr_id1
+  LEFT JOIN membership b ON b.FLTR_ID = m.fltr_id2 AND b.ITEM_ID = a.ITEM_ID
+)
+, per_buyer AS (
+  SELECT t.YM, mi.MN_ID, t.BYR_RGNO, t.ADDR1, t.ADDR2, t.ADDR3D, t.ADDR3R, t.POST_CD,
+         CASE WHEN contains(t.ADDR2, ' ') THEN split_part(t.ADDR2, ' ', 1) END AS CITY,
+         sum(t.QT) AS QT, sum(t.AMT) AS AMT,
+         sum(CASE WHEN mi.IS_T THEN t.QT ELSE 0 END) AS T_QT, sum(CASE WHEN mi.IS_T THEN t.AMT ELSE 0 END) AS T_AMT,
+         bool_or(mi.IS_T) AS IS_T
+  FROM tgm t JOIN menu_items mi ON mi.ITEM = t.ITEM
+  GROUP BY ALL
+)
+, cells AS (
+  SELECT YM, MN_ID, 'ANVR01' AS LEVEL, '전국' AS ADDR1, NULL AS ADDR2, NULL AS ADDR3D, NULL AS ADDR3R, NULL AS POST_CD,
+         sum(QT) AS QT, sum(AMT) AS AMT, sum(T_QT) AS T_QT, sum(T_AMT) AS T_AMT, count(*) AS N, count(*) FILTER (WHERE IS_T) AS N_T
+  FROM per_buyer GROUP BY YM, MN_ID
+  UNION ALL
+  SELECT YM, MN_ID, 'ANVR01', ADDR1, NULL, NULL, NULL, NULL, sum(QT), sum(AMT), sum(T_QT), sum(T_AMT), count(*), count(*) FILTER (WHERE IS_T)
+  FROM per_buyer GROUP BY YM, MN_ID, ADDR1
+  UNION ALL
+  SELECT YM, MN_ID, 'ANVR02', ADDR1, ADDR2, NULL, NULL, NULL, sum(QT), sum(AMT), sum(T_QT), sum(T_AMT), count(*), count(*) FILTER (WHERE IS_T)
+  FROM per_buyer WHERE ADDR2 <> '전체' GROUP BY YM, MN_ID, ADDR1, ADDR2
+  UNION ALL
+  SELECT YM, MN_ID, 'ANVR02', ADDR1, CITY, NULL, NULL, NULL, sum(QT), sum(AMT), sum(T_QT), sum(T_AMT), count(*), count(*) FILTER (WHERE IS_T)
+  FROM per_buyer WHERE ADDR2 <> '전체' AND CITY IS NOT NULL GROUP BY YM, MN_ID, ADDR1, CITY
+  UNION ALL
+  SELECT YM, MN_ID, 'ANVR03', ADDR1, ADDR2, ADDR3D, NULL, NULL, sum(QT), sum(AMT), sum(T_QT), sum(T_AMT), count(*), count(*) FILTER (WHERE IS_T)
+  FROM per_buyer GROUP BY YM, MN_ID, ADDR1, ADDR2, ADDR3D
+  UNION ALL
+  SELECT YM, MN_ID, 'ANVR04', ADDR1, ADDR2, ADDR3D, ADDR3R, NULL, sum(QT), sum(AMT), sum(T_QT), sum(T_AMT), count(*), count(*) FILTER (WHERE IS_T)
+  FROM per_buyer GROUP BY YM, MN_ID, ADDR1, ADDR2, ADDR3D, ADDR3R
+  UNION ALL
+  SELECT YM, MN_ID, 'ANVR05', ADDR1, ADDR2, NULL, NULL, POST_CD, sum(QT), sum(AMT), sum(T_QT), sum(T_AMT), count(*), count(*) FILTER (WHERE IS_T)
+  FROM per_buyer GROUP BY YM, MN_ID, ADDR1, ADDR2, POST_CD
+  UNION ALL
+  SELECT YM, MN_ID, 'ANVR06', ADDR1, ADDR2, ADDR3D, ADDR3R, POST_CD, sum(QT), sum(AMT), sum(T_QT), sum(T_AMT), count(*), count(*) FILTER (WHERE IS_T)
+  FROM per_buyer GROUP BY YM, MN_ID, ADDR1, ADDR2, ADDR3D, ADDR3R, POST_CD
+)
+SELECT YM, MN_ID, LEVEL, ADDR1, ADDR2, ADDR3D, ADDR3R, POST_CD,
+  CASE WHEN N < 3 THEN 0.00 ELSE round_even(CAST(QT AS DECIMAL(38, 10)) * 0.001, 2) END::DECIMAL(18, 2) AS MKT_VOL,
+  CASE WHEN N < 3 THEN 0.00 ELSE round_even(CAST(AMT AS DECIMAL(38, 10)) * 0.00001, 2) END::DECIMAL(18, 2) AS MKT_AMT,
+  CASE WHEN N < 3 THEN 0.00 ELSE N END::DECIMAL(18, 2) AS MKT_BYR,
+  CASE WHEN N < 3 OR QT = 0 THEN 0.00 ELSE round_even(CAST(100 * T_QT / QT AS DECIMAL(38, 10)), 2) END::DECIMAL(18, 2) AS SHR_VOL,
+  CASE WHEN N < 3 OR AMT = 0 THEN 0.00 ELSE round_even(CAST(100 * T_AMT / AMT AS DECIMAL(38, 10)), 2) END::DECIMAL(18, 2) AS SHR_AMT,
+  CASE WHEN N < 3 THEN 0.00 ELSE round_even(CAST(100.0 * N_T / N AS DECIMAL(38, 10)), 2) END::DECIMAL(18, 2) AS SHR_BYR,
+  CASE WHEN N < 3 THEN 'Y' ELSE '' END AS YN
+FROM cells
+"""
