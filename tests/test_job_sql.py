@@ -45,6 +45,8 @@ CASES = {
     "trade_geo_mart": (jobs.trade_geo_mart, job_sql.TRADE_GEO_MART),
     "segment_membership": (jobs.segment_membership, job_sql.SEGMENT_MEMBERSHIP),
     "menu_share_report": (jobs.menu_share_report, job_sql.MENU_SHARE_REPORT),
+    "regroup_districts": (jobs.regroup_districts, job_sql.REGROUP_DISTRICTS),
+    "supplier_zone_share": (jobs.supplier_zone_share, job_sql.SUPPLIER_ZONE_SHARE),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

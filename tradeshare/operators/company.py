@@ -364,9 +364,10 @@ def regroup_districts(master: DataFrame) -> DataFrame:
         .otherwise(a3d)
     )
     moved = F.coalesce(two_word | back, F.lit(False))
-    out = master.withColumn("_moved", moved).withColumn("ADDR2", new_a2).withColumn("ADDR3D", new_a3d)
-    out = out.withColumn("ADDR3", F.when(F.col("_moved"), F.concat(F.col("ADDR3D"), F.lit(" "), F.col("ADDR3R"))).otherwise(F.col("ADDR3")))
-    return out.drop("_moved")
+    # All new values are computed from the original columns in one projection.
+    new_a3 = F.when(moved, F.concat(new_a3d, F.lit(" "), F.col("ADDR3R"))).otherwise(F.col("ADDR3"))
+    replaced = {"ADDR2": new_a2, "ADDR3D": new_a3d, "ADDR3": new_a3}
+    return master.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in master.columns])
 
 
 def master_coverage(ym: str, master: DataFrame) -> DataFrame:

@@ -769,3 +769,66 @@ SELECT YM, MN_ID, LEVEL, ADDR1, ADDR2, ADDR3D, ADDR3R, POST_CD,
   CASE WHEN N < 3 THEN 'Y' ELSE '' END AS YN
 FROM cells
 """
+
+_REGROUPED = r"""
+, rg0 AS (
+  SELECT *,
+    regexp_full_match(coalesce(ADDR2, ''), '\S+ \S+') AND coalesce(ADDR_TYPE, '') <> 'OLD' AS two_word,
+    regexp_extract(coalesce(ADDR3D, ''), '^(\S*구) ', 1) AS ward
+  FROM master
+)
+, regrouped AS (
+  SELECT COM_RGNO, COM_NM, ADDR1,
+    CASE WHEN two_word THEN split_part(ADDR2, ' ', 1)
+         WHEN ADDR_TYPE = 'OLD' AND ward <> '' THEN ADDR2 || ' ' || ward ELSE ADDR2 END AS ADDR2,
+    CASE WHEN two_word THEN split_part(ADDR2, ' ', 2) || ' ' || ADDR3D
+         WHEN ADDR_TYPE = 'OLD' AND ward <> '' THEN substr(ADDR3D, length(ward) + 2) ELSE ADDR3D END AS ADDR3D,
+    ADDR3R, ADDR3, DNUM, RNUM, POST_CD, LEN, ADDR_TYPE, ADDR_DATE, two_word OR (ADDR_TYPE = 'OLD' AND ward <> '') AS moved
+  FROM rg0
+)
+"""
+
+REGROUP_DISTRICTS = _MASTER + _REGROUPED + """
+SELECT COM_RGNO, COM_NM, ADDR1, ADDR2, ADDR3D, ADDR3R,
+       CASE WHEN moved THEN ADDR3D || ' ' || ADDR3R ELSE ADDR3 END AS ADDR3,
+       DNUM, RNUM, POST_CD, LEN, ADDR_TYPE, ADDR_DATE
+FROM regrouped
+"""
+
+SUPPLIER_ZONE_SHARE = _END_BUYER + _REGROUPED + _MEMBERSHIP_CTES + """
+, zones AS (SELECT DISTINCT addr1, addr2, level2w FROM geo_zones)
+, sup_zone AS (SELECT r.COM_RGNO, z.level2w FROM regrouped r JOIN zones z ON z.addr1 = r.ADDR1 AND z.addr2 = r.ADDR2)
+, wmenus AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY mn_id ORDER BY crtn_ym DESC) AS rn
+    FROM share_menus WHERE use_yn = 'Y' AND crtn_ym <= '{ym}'
+  ) WHERE rn = 1 AND mn_type_cd = 'W'
+)
+, wmi AS (
+  SELECT m.mn_id AS MN_ID, m.fltr_id2 AS NUMER_CD, a.ITEM_ID AS ITEM, (b.ITEM_ID IS NOT NULL) AS IS_T
+  FROM wmenus m JOIN membership a ON a.FLTR_ID = m.fltr_id1
+  LEFT JOIN membership b ON b.FLTR_ID = m.fltr_id2 AND b.ITEM_ID = a.ITEM_ID
+)
+, per_sup AS (
+  SELECT e.YM, mi.MN_ID, mi.NUMER_CD, sz.level2w AS LEVEL2W, e.SUP_RGNO,
+         sum(e.QT) AS QT, sum(e.AMT) AS AMT,
+         sum(CASE WHEN mi.IS_T THEN e.QT ELSE 0 END) AS T_QT, sum(CASE WHEN mi.IS_T THEN e.AMT ELSE 0 END) AS T_AMT,
+         bool_or(mi.IS_T) AS IS_T
+  FROM ebm e JOIN sup_zone sz ON sz.COM_RGNO = e.SUP_RGNO JOIN wmi mi ON mi.ITEM = e.ITEM
+  GROUP BY ALL
+)
+, cells AS (
+  SELECT YM, MN_ID, NUMER_CD, LEVEL2W, sum(QT) AS QT, sum(AMT) AS AMT, sum(T_QT) AS T_QT, sum(T_AMT) AS T_AMT,
+         count(*) AS N, count(*) FILTER (WHERE IS_T) AS N_T
+  FROM per_sup GROUP BY ALL
+)
+SELECT YM, MN_ID, NUMER_CD, LEVEL2W,
+  CASE WHEN N BETWEEN 1 AND 2 THEN 0 ELSE floor(QT / 1000.0 * 100 + 0.5) / 100 END::DECIMAL(18, 2) AS MKT_VOL,
+  CASE WHEN N BETWEEN 1 AND 2 THEN 0 ELSE floor(AMT / 100000.0 * 100 + 0.5) / 100 END::DECIMAL(18, 2) AS MKT_AMT,
+  CASE WHEN N BETWEEN 1 AND 2 THEN 0 ELSE N END::DECIMAL(18, 2) AS MKT_SUP,
+  CASE WHEN N BETWEEN 1 AND 2 OR QT = 0 THEN 0 ELSE floor(T_QT * 100.0 / QT * 100 + 0.5) / 100 END::DECIMAL(18, 2) AS SHR_VOL,
+  CASE WHEN N BETWEEN 1 AND 2 OR AMT = 0 THEN 0 ELSE floor(T_AMT * 100.0 / AMT * 100 + 0.5) / 100 END::DECIMAL(18, 2) AS SHR_AMT,
+  CASE WHEN N BETWEEN 1 AND 2 THEN 0 ELSE floor(N_T * 100.0 / N * 100 + 0.5) / 100 END::DECIMAL(18, 2) AS SHR_SUP,
+  CASE WHEN N BETWEEN 1 AND 2 THEN 'Y' ELSE '' END AS YN
+FROM cells
+"""
