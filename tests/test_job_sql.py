@@ -47,6 +47,9 @@ CASES = {
     "menu_share_report": (jobs.menu_share_report, job_sql.MENU_SHARE_REPORT),
     "regroup_districts": (jobs.regroup_districts, job_sql.REGROUP_DISTRICTS),
     "supplier_zone_share": (jobs.supplier_zone_share, job_sql.SUPPLIER_ZONE_SHARE),
+    "outlet_mart": (jobs.outlet_mart, job_sql.OUTLET_MART),
+    "menu_rollup": (jobs.menu_rollup, job_sql.MENU_ROLLUP),
+    "brand_mart": (jobs.brand_mart, job_sql.BRAND_MART),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

@@ -832,3 +832,63 @@ SELECT YM, MN_ID, NUMER_CD, LEVEL2W,
   CASE WHEN N BETWEEN 1 AND 2 THEN 'Y' ELSE '' END AS YN
 FROM cells
 """
+
+_OUTLET = _END_BUYER + _REGROUPED + """
+, outlet AS (
+  SELECT t.wr_dt AS YM, t.sup_rgno AS SUP_RGNO, t.byr_rgno AS BYR_RGNO, t.ITEM, i.kind AS KIND, i.brnd_nm AS BRND_NM,
+         i.mfg_cd AS MFG_CD, i.vsl_type_cd AS VSL_TYPE_CD, i.vsl_size AS VSL_SIZE, t.QTY, t.QTY * i.vsl_size AS QT, t.sup_amt AS AMT,
+         r.ADDR1, r.ADDR2, r.ADDR3D, r.ADDR3R, r.POST_CD
+  FROM tagged t
+  JOIN liquor_items i ON i.item_id = t.ITEM AND i.use_yn = 'Y' AND i.kind IN ('beer', 'whisky')
+  JOIN regrouped r ON r.COM_RGNO = t.byr_rgno
+  WHERE t.byr_rgno NOT IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'wholesaler')
+)
+"""
+
+OUTLET_MART = _OUTLET + """
+SELECT * FROM outlet
+"""
+
+MENU_ROLLUP = _OUTLET + _MEMBERSHIP_CTES + """
+, fmenus AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY mn_id ORDER BY crtn_ym DESC) AS rn FROM share_menus WHERE use_yn = 'Y'
+  ) WHERE rn = 1
+)
+, fmi AS (
+  SELECT m.mn_id AS MN_ID, a.ITEM_ID AS ITEM, (b.ITEM_ID IS NOT NULL) AS IS_T
+  FROM fmenus m JOIN membership a ON a.FLTR_ID = m.fltr_id1
+  LEFT JOIN membership b ON b.FLTR_ID = m.fltr_id2 AND b.ITEM_ID = a.ITEM_ID
+)
+, sided AS (
+  SELECT o.*, mi.MN_ID, 'DENO' AS SIDE FROM outlet o JOIN fmi mi ON mi.ITEM = o.ITEM
+  UNION ALL
+  SELECT o.*, mi.MN_ID, 'NUME' FROM outlet o JOIN fmi mi ON mi.ITEM = o.ITEM AND mi.IS_T
+)
+, placed AS (
+  SELECT *, CASE WHEN coalesce(ADDR1, '') = '' THEN '주소없음' ELSE ADDR1 END AS P1,
+            CASE WHEN coalesce(ADDR2, '') = '' THEN '주소없음' ELSE ADDR2 END AS P2,
+            CASE WHEN coalesce(ADDR3D, '') = '' THEN '주소없음' ELSE ADDR3D END AS P3
+  FROM sided
+)
+SELECT YM, MN_ID, '전국' AS ADDR1, '전체' AS ADDR2, '전체' AS ADDR3, 0 AS ADDR_LVL, SIDE,
+       sum(QT) AS VOL, sum(QTY) AS BOTTLES, sum(AMT) AS AMT, count(DISTINCT BYR_RGNO) AS BYR
+FROM placed GROUP BY YM, MN_ID, SIDE
+UNION ALL
+SELECT YM, MN_ID, P1, '전체', '전체', 0, SIDE, sum(QT), sum(QTY), sum(AMT), count(DISTINCT BYR_RGNO) FROM placed GROUP BY YM, MN_ID, SIDE, P1
+UNION ALL
+SELECT YM, MN_ID, P1, P2, '전체', 1, SIDE, sum(QT), sum(QTY), sum(AMT), count(DISTINCT BYR_RGNO) FROM placed GROUP BY YM, MN_ID, SIDE, P1, P2
+UNION ALL
+SELECT YM, MN_ID, P1, P2, P3, 2, SIDE, sum(QT), sum(QTY), sum(AMT), count(DISTINCT BYR_RGNO) FROM placed GROUP BY YM, MN_ID, SIDE, P1, P2, P3
+"""
+
+BRAND_MART = _END_BUYER + """
+SELECT t.wr_dt AS YM, t.sup_rgno AS SUP_RGNO, t.byr_rgno AS BYR_RGNO, t.ITEM, i.kind AS KIND, i.brnd_nm AS BRND_NM,
+       i.mfg_cd AS MFG_CD, i.vsl_type_cd AS VSL_TYPE_CD, i.vsl_size AS VSL_SIZE, t.QTY, t.QTY * i.vsl_size AS QT, t.sup_amt AS AMT,
+       m.ADDR1, m.ADDR2, m.ADDR3D, m.ADDR3R, m.POST_CD
+FROM tagged t
+JOIN liquor_items i ON i.item_id = t.ITEM AND i.use_yn = 'Y' AND i.kind = 'beer'
+JOIN master m ON m.COM_RGNO = t.byr_rgno AND m.ADDR1 IS NOT NULL
+WHERE t.byr_rgno NOT IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'excluded_chain')
+  AND NOT contains(t.item_nm, ';;05;')
+"""
