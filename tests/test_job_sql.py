@@ -50,6 +50,11 @@ CASES = {
     "outlet_mart": (jobs.outlet_mart, job_sql.OUTLET_MART),
     "menu_rollup": (jobs.menu_rollup, job_sql.MENU_ROLLUP),
     "brand_mart": (jobs.brand_mart, job_sql.BRAND_MART),
+    "match_addresses": (jobs.match_addresses, job_sql.MATCH_ADDRESSES),
+    "representative_building": (jobs.representative_building, job_sql.REPRESENTATIVE_BUILDING),
+    "building_address": (jobs.building_address, job_sql.BUILDING_ADDRESS),
+    "address_components": (jobs.address_components, job_sql.ADDRESS_COMPONENTS),
+    "master_coverage": (jobs.master_coverage, job_sql.MASTER_COVERAGE),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

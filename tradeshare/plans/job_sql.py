@@ -892,3 +892,41 @@ JOIN master m ON m.COM_RGNO = t.byr_rgno AND m.ADDR1 IS NOT NULL
 WHERE t.byr_rgno NOT IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'excluded_chain')
   AND NOT contains(t.item_nm, ';;05;')
 """
+
+MATCH_ADDRESSES = _MASTER + """
+SELECT ROLE, COM_RGNO, COM_NM, COM_ADDR, CLASS, RK AS CLASS_RANK, AMT, BMN FROM matched
+"""
+
+REPRESENTATIVE_BUILDING = _MASTER + """
+SELECT COM_RGNO, COM_NM, BMN, LEN FROM rep
+"""
+
+BUILDING_ADDRESS = _MASTER + """
+SELECT r.COM_RGNO, r.COM_NM, r.BMN, r.LEN, coalesce(ex.A, pc.A) AS ADDR,
+       CASE WHEN ex.A IS NOT NULL THEN 'exact' ELSE 'parcel' END AS MATCH
+FROM rep r
+LEFT JOIN lb ex ON ex.BD_MNG_NO = r.BMN
+LEFT JOIN (SELECT PNU, arg_min(A, BD_MNG_NO) AS A FROM lb GROUP BY PNU) pc ON pc.PNU = substr(r.BMN, 1, 19)
+WHERE coalesce(ex.A, pc.A) IS NOT NULL
+"""
+
+ADDRESS_COMPONENTS = _MASTER + """
+SELECT COM_RGNO, COM_NM, ADDR1, ADDR2, ADDR3D, ADDR3R, ADDR3, DNUM, RNUM, POST_CD, LEN, 'NEW' AS ADDR_TYPE, '{ym}' AS ADDR_DATE
+FROM comp
+"""
+
+MASTER_COVERAGE = _MASTER + """
+, typed AS (
+  SELECT coalesce(ADDR_TYPE, 'NONE') AS TYPE,
+         CASE WHEN ADDR_DATE IS NULL THEN 'none' WHEN ADDR_DATE = '{ym}' THEN 'current' ELSE 'carried' END AS AGE
+  FROM master
+)
+, counted AS (
+  SELECT TYPE, AGE, count(*) AS N FROM typed GROUP BY TYPE, AGE
+  UNION ALL SELECT TYPE, 'ALL', count(*) FROM typed GROUP BY TYPE
+  UNION ALL SELECT 'ALL', 'ALL', count(*) FROM typed
+)
+SELECT '{ym}' AS YM, TYPE, AGE, N,
+       CAST(round(CAST(N AS DECIMAL(38, 6)) * 100 / (SELECT count(*) FROM typed), 1) AS DECIMAL(4, 1)) AS PCT
+FROM counted
+"""
