@@ -55,6 +55,10 @@ CASES = {
     "building_address": (jobs.building_address, job_sql.BUILDING_ADDRESS),
     "address_components": (jobs.address_components, job_sql.ADDRESS_COMPONENTS),
     "master_coverage": (jobs.master_coverage, job_sql.MASTER_COVERAGE),
+    "share_with_status": (jobs.share_with_status, job_sql.SHARE_WITH_STATUS),
+    "top_spend_panel": (jobs.top_spend_panel, job_sql.TOP_SPEND_PANEL),
+    "panel_mart": (jobs.panel_mart, job_sql.PANEL_MART),
+    "retailer_contribution": (jobs.retailer_contribution, job_sql.RETAILER_CONTRIBUTION),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

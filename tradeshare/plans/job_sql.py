@@ -930,3 +930,78 @@ SELECT '{ym}' AS YM, TYPE, AGE, N,
        CAST(round(CAST(N AS DECIMAL(38, 6)) * 100 / (SELECT count(*) FROM typed), 1) AS DECIMAL(4, 1)) AS PCT
 FROM counted
 """
+
+_ROLLUP = MENU_ROLLUP.replace("\nSELECT YM, MN_ID, '전국' AS ADDR1", "\n, rollup AS (SELECT YM, MN_ID, '전국' AS ADDR1", 1) + ")\n"
+
+SHARE_WITH_STATUS = _ROLLUP + """
+, d AS (SELECT * FROM rollup WHERE SIDE = 'DENO')
+, n AS (SELECT * FROM rollup WHERE SIDE = 'NUME')
+SELECT d.YM, d.MN_ID, d.ADDR1, d.ADDR2, d.ADDR3, d.ADDR_LVL,
+  d.VOL AS MKT_VOL, d.BOTTLES AS MKT_BOTTLES, d.AMT AS MKT_AMT, d.BYR AS MKT_BYR,
+  CASE WHEN d.VOL = 0 THEN CASE WHEN coalesce(n.VOL, 0) = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END ELSE 100.0 * coalesce(n.VOL, 0) / d.VOL END AS SOM_VOL,
+  CASE WHEN d.BOTTLES = 0 THEN CASE WHEN coalesce(n.BOTTLES, 0) = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END ELSE 100.0 * coalesce(n.BOTTLES, 0) / d.BOTTLES END AS SOM_BOTTLES,
+  CASE WHEN d.AMT = 0 THEN CASE WHEN coalesce(n.AMT, 0) = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END ELSE 100.0 * coalesce(n.AMT, 0) / d.AMT END AS SOM_AMT,
+  CASE WHEN d.BYR = 0 THEN CASE WHEN coalesce(n.BYR, 0) = 0 THEN 'NaN'::DOUBLE ELSE 'Infinity'::DOUBLE END ELSE 100.0 * coalesce(n.BYR, 0) / d.BYR END AS SOM_BYR
+FROM d LEFT JOIN n ON n.YM = d.YM AND n.MN_ID = d.MN_ID AND n.ADDR1 = d.ADDR1 AND n.ADDR2 = d.ADDR2 AND n.ADDR3 = d.ADDR3 AND n.ADDR_LVL = d.ADDR_LVL
+"""
+
+_PANEL = _END_BUYER + """
+, codes AS (
+
+SELECT item_id AS ITEM_ID, kind AS KIND,
+  CASE WHEN kind = 'beer' THEN
+         CASE WHEN origin_cd = '1' THEN
+                CASE WHEN vsl_type_cd = '3' THEN 'B01'
+                     WHEN vsl_type_cd = '1' AND vsl_size = 330 THEN 'B02'
+                     WHEN vsl_type_cd = '1' AND vsl_size = 500 THEN 'B03'
+                     ELSE 'B04' END
+              WHEN origin_cd = '2' THEN
+                CASE WHEN vsl_type_cd = '3' THEN 'B05'
+                     WHEN vsl_type_cd = '1' AND vsl_size = 330 THEN 'B06'
+                     ELSE 'B07' END
+              ELSE 'B00' END
+       ELSE CASE WHEN type_cd = '4' THEN 'S03' WHEN vsl_size = 360 THEN 'S01' ELSE 'S02' END
+  END AS MKT_CD
+FROM liquor_items
+WHERE use_yn = 'Y' AND kind IN ('beer', 'soju')
+  AND NOT (kind = 'soju' AND coalesce(type_cd, '') IN ('6', '7'))
+)
+, territory AS (SELECT addr1, min(addr1_order) AS o FROM geo_zones GROUP BY addr1)
+, spend AS (
+  SELECT e.BYR_RGNO AS COM_RGNO, sum(e.AMT) AS SPEND FROM ebm e JOIN codes c ON c.ITEM_ID = e.ITEM
+  WHERE c.MKT_CD IN ('B01', 'B02', 'B03', 'B04', 'S01', 'S02', 'S03') GROUP BY e.BYR_RGNO
+)
+, panel AS (
+  SELECT '{ym}' AS YM, CAST(row_number() OVER (ORDER BY s.SPEND DESC, t.o ASC NULLS LAST, s.COM_RGNO) AS INTEGER) AS RANK, s.COM_RGNO, s.SPEND
+  FROM spend s JOIN master m ON m.COM_RGNO = s.COM_RGNO AND m.ADDR_TYPE IN ('NEW', 'FIX') AND m.LEN > 0
+  LEFT JOIN territory t ON t.addr1 = m.ADDR1
+  WHERE s.SPEND > 0
+  QUALIFY RANK <= 200000
+)
+, pmart AS (
+  SELECT e.YM, e.SUP_RGNO, e.BYR_RGNO, e.ITEM, e.MFG_CD, c.MKT_CD, e.QT, e.AMT,
+         e.QT / CASE WHEN starts_with(c.MKT_CD, 'S') THEN 10800.0 ELSE 10000.0 END AS CASES
+  FROM ebm e JOIN codes c ON c.ITEM_ID = e.ITEM WHERE e.BYR_RGNO IN (SELECT COM_RGNO FROM panel)
+)
+"""
+
+TOP_SPEND_PANEL = _PANEL + """
+SELECT YM, RANK, COM_RGNO, SPEND FROM panel
+"""
+
+PANEL_MART = _PANEL + """
+SELECT * FROM pmart
+"""
+
+RETAILER_CONTRIBUTION = _PANEL + """
+, geo AS (SELECT p.*, m.ADDR1 AS PROV FROM pmart p LEFT JOIN master m ON m.COM_RGNO = p.BYR_RGNO)
+, prov AS (SELECT PROV, sum(CASES) AS PC, sum(AMT) AS PA FROM geo GROUP BY PROV)
+SELECT g.YM, g.BYR_RGNO AS COM_RGNO, g.MKT_CD,
+  CAST(round(CAST(p.PC AS DECIMAL(38, 6)), 2) AS DECIMAL(18, 2)) AS QT_TERRITORY,
+  CAST(round(CAST(p.PA AS DECIMAL(38, 6)), 2) AS DECIMAL(18, 2)) AS AMT_TERRITORY,
+  100.0 * sum(g.CASES) / p.PC AS QT_RETAILER_RATIO, 100.0 * sum(g.AMT) / p.PA AS AMT_RETAILER_RATIO,
+  100.0 * sum(CASE WHEN g.MFG_CD = 'M01' THEN g.CASES ELSE 0 END) / p.PC AS QT_CLIENT_RATIO,
+  100.0 * sum(CASE WHEN g.MFG_CD = 'M01' THEN g.AMT ELSE 0 END) / p.PA AS AMT_CLIENT_RATIO
+FROM geo g JOIN prov p ON p.PROV IS NOT DISTINCT FROM g.PROV
+GROUP BY g.YM, g.BYR_RGNO, g.MKT_CD, p.PC, p.PA
+"""
