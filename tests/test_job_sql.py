@@ -59,6 +59,7 @@ CASES = {
     "top_spend_panel": (jobs.top_spend_panel, job_sql.TOP_SPEND_PANEL),
     "panel_mart": (jobs.panel_mart, job_sql.PANEL_MART),
     "retailer_contribution": (jobs.retailer_contribution, job_sql.RETAILER_CONTRIBUTION),
+    "brand_share_report": (jobs.brand_share_report, job_sql.BRAND_SHARE_REPORT),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

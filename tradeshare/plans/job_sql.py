@@ -1005,3 +1005,58 @@ SELECT g.YM, g.BYR_RGNO AS COM_RGNO, g.MKT_CD,
 FROM geo g JOIN prov p ON p.PROV IS NOT DISTINCT FROM g.PROV
 GROUP BY g.YM, g.BYR_RGNO, g.MKT_CD, p.PC, p.PA
 """
+
+_BRAND_MART_CTE = _END_BUYER + """
+, bm AS (
+  SELECT t.ITEM, m.ADDR1, m.ADDR2, t.QTY * i.vsl_size / 1000.0 AS Q, t.sup_amt AS A
+  FROM tagged t
+  JOIN liquor_items i ON i.item_id = t.ITEM AND i.use_yn = 'Y' AND i.kind = 'beer'
+  JOIN master m ON m.COM_RGNO = t.byr_rgno AND m.ADDR1 IS NOT NULL
+  WHERE t.byr_rgno NOT IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'excluded_chain')
+    AND NOT contains(t.item_nm, ';;05;')
+)
+"""
+
+BRAND_SHARE_REPORT = _BRAND_MART_CTE + """
+, lines AS (
+  SELECT bm.ADDR1, bm.ADDR2, i.brnd_nm AS b, i.hk_ctgy_nm AS h, i.mkt_ctgy_nm AS c, bm.Q, bm.A
+  FROM bm JOIN liquor_items i ON i.item_id = bm.ITEM
+)
+, members_of_lines AS (
+  SELECT ADDR1, ADDR2, NULL AS BRNDNM, NULL AS HK, NULL AS MKT, Q, A FROM lines
+  UNION ALL SELECT ADDR1, ADDR2, b, NULL, NULL, Q, A FROM lines
+  UNION ALL SELECT ADDR1, ADDR2, b, h, NULL, Q, A FROM lines WHERE h IS NOT NULL
+  UNION ALL SELECT ADDR1, ADDR2, b, NULL, c, Q, A FROM lines WHERE c IS NOT NULL
+  UNION ALL SELECT ADDR1, ADDR2, b, h, c, Q, A FROM lines WHERE h IS NOT NULL AND c IS NOT NULL
+)
+, sold AS (SELECT ADDR1, ADDR2, BRNDNM, HK, MKT, sum(Q) AS Q, sum(A) AS A FROM members_of_lines GROUP BY ALL)
+, catalogue AS (
+  SELECT DISTINCT * FROM (
+    SELECT NULL AS BRNDNM, NULL AS HK, NULL AS MKT FROM liquor_items WHERE use_yn = 'Y'
+    UNION ALL SELECT brnd_nm, NULL, NULL FROM liquor_items WHERE use_yn = 'Y'
+    UNION ALL SELECT brnd_nm, hk_ctgy_nm, NULL FROM liquor_items WHERE use_yn = 'Y' AND hk_ctgy_nm IS NOT NULL
+    UNION ALL SELECT brnd_nm, NULL, mkt_ctgy_nm FROM liquor_items WHERE use_yn = 'Y' AND mkt_ctgy_nm IS NOT NULL
+    UNION ALL SELECT brnd_nm, hk_ctgy_nm, mkt_ctgy_nm FROM liquor_items WHERE use_yn = 'Y' AND hk_ctgy_nm IS NOT NULL AND mkt_ctgy_nm IS NOT NULL
+  )
+)
+, totals AS (SELECT ADDR1, ADDR2, sum(Q) AS TQ, sum(A) AS TA FROM lines GROUP BY ADDR1, ADDR2)
+, cats AS (SELECT ADDR1, ADDR2, c, sum(Q) AS CQ, sum(A) AS CA FROM lines GROUP BY ADDR1, ADDR2, c)
+, branch AS (SELECT DISTINCT addr1, addr2, branch FROM geo_zones)
+, grid AS (
+  SELECT t.ADDR1, t.ADDR2, k.BRNDNM, k.HK, k.MKT, t.TQ, t.TA, coalesce(s.Q, 0) AS Q, coalesce(s.A, 0) AS A,
+         CASE WHEN k.MKT IS NULL THEN t.TQ ELSE coalesce(ct.CQ, 0) END AS CQ,
+         CASE WHEN k.MKT IS NULL THEN t.TA ELSE coalesce(ct.CA, 0) END AS CA, br.branch AS BRANCH
+  FROM totals t CROSS JOIN catalogue k
+  LEFT JOIN sold s ON s.ADDR1 IS NOT DISTINCT FROM t.ADDR1 AND s.ADDR2 IS NOT DISTINCT FROM t.ADDR2
+    AND s.BRNDNM IS NOT DISTINCT FROM k.BRNDNM AND s.HK IS NOT DISTINCT FROM k.HK AND s.MKT IS NOT DISTINCT FROM k.MKT
+  LEFT JOIN cats ct ON ct.ADDR1 IS NOT DISTINCT FROM t.ADDR1 AND ct.ADDR2 IS NOT DISTINCT FROM t.ADDR2 AND ct.c = k.MKT
+  LEFT JOIN branch br ON br.addr1 IS NOT DISTINCT FROM t.ADDR1 AND br.addr2 IS NOT DISTINCT FROM t.ADDR2
+)
+SELECT '{ym}' AS YM, ADDR1, ADDR2, BRNDNM, HK AS HK_CTGY_NM, MKT AS MKT_CTGY_NM, 'Quantity' AS MEASURE, Q AS VALUE,
+       CASE WHEN TQ = 0 THEN 0 ELSE 100.0 * Q / TQ END AS MKT_SHARE, CASE WHEN CQ = 0 THEN 0 ELSE 100.0 * Q / CQ END AS CTGY_SHARE, BRANCH
+FROM grid
+UNION ALL
+SELECT '{ym}', ADDR1, ADDR2, BRNDNM, HK, MKT, 'Amount', A,
+       CASE WHEN TA = 0 THEN 0 ELSE 100.0 * A / TA END, CASE WHEN CA = 0 THEN 0 ELSE 100.0 * A / CA END, BRANCH
+FROM grid
+"""
