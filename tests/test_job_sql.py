@@ -60,6 +60,9 @@ CASES = {
     "panel_mart": (jobs.panel_mart, job_sql.PANEL_MART),
     "retailer_contribution": (jobs.retailer_contribution, job_sql.RETAILER_CONTRIBUTION),
     "brand_share_report": (jobs.brand_share_report, job_sql.BRAND_SHARE_REPORT),
+    "transaction_feed_delivery": (jobs.transaction_feed_delivery, job_sql.TRANSACTION_FEED_DELIVERY),
+    "retailer_directory": (jobs.retailer_directory, job_sql.RETAILER_DIRECTORY),
+    "dictionary_checks": (jobs.dictionary_checks, job_sql.DICTIONARY_CHECKS),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

@@ -1060,3 +1060,45 @@ SELECT '{ym}', ADDR1, ADDR2, BRNDNM, HK, MKT, 'Amount', A,
        CASE WHEN TA = 0 THEN 0 ELSE 100.0 * A / TA END, CASE WHEN CA = 0 THEN 0 ELSE 100.0 * A / CA END, BRANCH
 FROM grid
 """
+
+TRANSACTION_FEED_DELIVERY = _BASE + _PUBLISHED + """
+, dist AS (
+  SELECT arg_min(dist_nm, (-n, dist_nm)) AS d FROM (
+    SELECT dist_nm, count(*) AS n FROM liquor_items WHERE kind IN ('beer', 'whisky') AND use_yn = 'Y' GROUP BY dist_nm
+  )
+)
+, products AS (
+  SELECT item_id, CASE WHEN kind = 'beer' OR mkt_ctgy_nm IN ('Scotch', 'Bourbon') THEN 'N' ELSE 'L' END AS PTYPE
+  FROM liquor_items WHERE kind IN ('beer', 'whisky') AND dist_nm = (SELECT d FROM dist)
+)
+SELECT t.wr_dt AS YM, t.byr_rgno, t.byr_nm, t.date, t.ITEM, p.PTYPE, '2' AS USE_CD, CAST(trunc(t.QTY) AS BIGINT) AS QTY, t.sup_amt,
+       CAST(row_number() OVER (PARTITION BY t.wr_dt, t.byr_rgno ORDER BY t.date, t.ITEM, t.iss_id, t.item_no, t.rcv_ts) AS INTEGER) AS SEQ
+FROM tagged t JOIN products p ON p.item_id = t.ITEM
+"""
+
+RETAILER_DIRECTORY = RETAILER_CONTRIBUTION.replace(
+    "\nSELECT g.YM, g.BYR_RGNO AS COM_RGNO, g.MKT_CD,", "\n, contrib AS (SELECT g.YM, g.BYR_RGNO AS COM_RGNO, g.MKT_CD,", 1
+) + """)
+SELECT DISTINCT c.YM, c.COM_RGNO, replace(m.COM_NM, '=', '') AS COM_NM,
+  concat_ws(' ', nullif(m.ADDR1, ''), nullif(m.ADDR2, ''), nullif(m.ADDR3D, ''), nullif(m.DNUM, ''), nullif(m.ADDR3R, ''), nullif(m.RNUM, '')) AS ADDRESS,
+  m.LEN, c.QT_TERRITORY, c.AMT_TERRITORY
+FROM contrib c LEFT JOIN master m ON m.COM_RGNO = c.COM_RGNO
+"""
+
+DICTIONARY_CHECKS = LABELLING_INPUT_BUILD.replace(
+    "\nSELECT p.NAME, p.SIZE_ML, p.AMT,", "\n, labelling AS (SELECT p.NAME, p.SIZE_ML, p.AMT,", 1
+) + """)
+, labels AS (
+  SELECT wr_dt, coalesce(name, '') AS name, CAST(item_sz AS DOUBLE) AS item_sz, item FROM item_dictionary
+)
+SELECT 'unknown_label' AS KIND, name AS NAME, item_sz AS SIZE_ML, NULL AS DETAIL FROM labels
+WHERE item NOT IN (SELECT item_id FROM liquor_items) AND item NOT IN ('WINE', 'JAPANESE', 'CHINESE', 'RICEWINE', 'OTHER', '9999')
+UNION ALL
+SELECT DISTINCT 'duplicate_key', name, item_sz, NULL FROM (
+  SELECT wr_dt, name, item_sz FROM labels GROUP BY wr_dt, name, item_sz HAVING count(*) > 1
+)
+UNION ALL
+SELECT 'blank_key', name, item_sz, NULL FROM labels WHERE trim(name) = ''
+UNION ALL
+SELECT 'unlabelled_key', NAME, SIZE_ML, NULL FROM labelling WHERE ITEM IS NULL
+"""
