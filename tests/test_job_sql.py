@@ -63,6 +63,9 @@ CASES = {
     "transaction_feed_delivery": (jobs.transaction_feed_delivery, job_sql.TRANSACTION_FEED_DELIVERY),
     "retailer_directory": (jobs.retailer_directory, job_sql.RETAILER_DIRECTORY),
     "dictionary_checks": (jobs.dictionary_checks, job_sql.DICTIONARY_CHECKS),
+    "address_cache_refresh": (jobs.address_cache_refresh, job_sql.ADDRESS_CACHE_REFRESH),
+    "new_suppliers": (jobs.new_suppliers, job_sql.NEW_SUPPLIERS),
+    "lost_buyers": (jobs.lost_buyers, job_sql.LOST_BUYERS),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

@@ -1102,3 +1102,60 @@ SELECT 'blank_key', name, item_sz, NULL FROM labels WHERE trim(name) = ''
 UNION ALL
 SELECT 'unlabelled_key', NAME, SIZE_ML, NULL FROM labelling WHERE ITEM IS NULL
 """
+
+ADDRESS_CACHE_REFRESH = _MASTER + """
+, fresh AS (
+  SELECT kd.addr AS src_adrs, r.code AS bldng_mgmt_nmb, substr(r.code, 1, 19) AS pnu, CAST(pp.total * len(pp.hits) AS INTEGER) AS srch_rslts_cnt
+  FROM keyed kd JOIN resolved r ON r.k = kd.k JOIN page_parts pp ON pp.k = kd.k
+)
+SELECT src_adrs, bldng_mgmt_nmb, pnu, srch_rslts_cnt FROM address_cache WHERE src_adrs NOT IN (SELECT src_adrs FROM fresh)
+UNION ALL SELECT * FROM fresh
+"""
+
+_LIQUOR_BY_MONTH = _LIQUOR_ALL_MONTHS + """
+, prev_month AS (SELECT strftime(CAST(strptime('{ym}' || '01', '%Y%m%d') AS DATE) - INTERVAL 1 MONTH, '%Y%m') AS p)
+, liq_m AS (SELECT * FROM liquor WHERE wr_dt = '{ym}')
+, liq_p AS (SELECT * FROM liquor WHERE wr_dt = (SELECT p FROM prev_month))
+"""
+
+NEW_SUPPLIERS = _LIQUOR_BY_MONTH + """
+, new AS (SELECT * FROM liq_m WHERE sup_rgno NOT IN (SELECT sup_rgno FROM liq_p))
+, items AS (
+  SELECT sup_rgno, regexp_replace(item_nm, '^[^;:,]*[;:,]', '') AS txt, sum(sup_amt) AS amt FROM new GROUP BY ALL
+)
+, ranked AS (SELECT *, rank() OVER (PARTITION BY sup_rgno ORDER BY amt DESC) AS rk FROM items)
+, tops AS (SELECT sup_rgno, string_agg(txt, ', ' ORDER BY rk, txt) AS TOP_ITEMS FROM ranked WHERE rk <= 3 GROUP BY sup_rgno)
+SELECT '{ym}' AS YM, n.sup_rgno AS SUP_RGNO,
+  max({'a': sup_nm, 'b': sup_addr}).a AS SUP_NM, max({'a': sup_nm, 'b': sup_addr}).b AS SUP_ADDR,
+  sum(sup_amt) AS AMT, any_value(t.TOP_ITEMS) AS TOP_ITEMS,
+  n.sup_rgno NOT IN (SELECT sup_rgno FROM liquor WHERE wr_dt < '{ym}') AS FIRST_EVER
+FROM new n LEFT JOIN tops t ON t.sup_rgno = n.sup_rgno
+GROUP BY n.sup_rgno
+"""
+
+LOST_BUYERS = _LIQUOR_BY_MONTH + """
+, lost AS (SELECT * FROM liq_p WHERE sup_rgno NOT IN (SELECT sup_rgno FROM liq_m))
+, gone AS (
+  SELECT * FROM lost WHERE byr_rgno IS NOT NULL
+    AND byr_rgno NOT IN (SELECT byr_rgno FROM liq_m WHERE byr_rgno IS NOT NULL)
+)
+, names AS (SELECT byr_rgno, max(byr_nm) AS bn FROM liq_p GROUP BY byr_rgno)
+, by_buyer AS (
+  SELECT g.sup_rgno, g.byr_rgno, n.bn, sum(g.sup_amt) AS a FROM gone g LEFT JOIN names n ON n.byr_rgno = g.byr_rgno GROUP BY ALL
+)
+, by_item AS (SELECT sup_rgno, item_nm, sum(sup_amt) AS a FROM gone GROUP BY ALL)
+, tb AS (
+  SELECT sup_rgno, string_agg(bn || ' : ' || CAST(CAST(round(a) AS BIGINT) AS VARCHAR), ', ' ORDER BY rk, bn) AS TOP_BUYERS FROM (
+    SELECT *, rank() OVER (PARTITION BY sup_rgno ORDER BY a DESC) AS rk FROM by_buyer
+  ) WHERE rk <= 5 GROUP BY sup_rgno
+)
+, ti AS (
+  SELECT sup_rgno, string_agg(item_nm || ' : ' || CAST(CAST(round(a) AS BIGINT) AS VARCHAR), ', ' ORDER BY rk, item_nm) AS TOP_ITEMS FROM (
+    SELECT *, rank() OVER (PARTITION BY sup_rgno ORDER BY a DESC) AS rk FROM by_item
+  ) WHERE rk <= 5 GROUP BY sup_rgno
+)
+SELECT '{ym}' AS YM, b.sup_rgno AS SUP_RGNO, count(DISTINCT b.byr_rgno) AS N_BUYERS, sum(b.a) AS AMT,
+       any_value(tb.TOP_BUYERS) AS TOP_BUYERS, any_value(ti.TOP_ITEMS) AS TOP_ITEMS
+FROM by_buyer b LEFT JOIN tb ON tb.sup_rgno = b.sup_rgno LEFT JOIN ti ON ti.sup_rgno = b.sup_rgno
+GROUP BY b.sup_rgno
+"""
