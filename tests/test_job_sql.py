@@ -66,6 +66,10 @@ CASES = {
     "address_cache_refresh": (jobs.address_cache_refresh, job_sql.ADDRESS_CACHE_REFRESH),
     "new_suppliers": (jobs.new_suppliers, job_sql.NEW_SUPPLIERS),
     "lost_buyers": (jobs.lost_buyers, job_sql.LOST_BUYERS),
+    "blocklist_update": (jobs.blocklist_update, job_sql.BLOCKLIST_UPDATE),
+    "report_dimensions": (jobs.report_dimensions, job_sql.REPORT_DIMENSIONS),
+    "new_supplier_samples": (jobs.new_supplier_samples, job_sql.NEW_SUPPLIER_SAMPLES),
+    "supplier_drilldown": (jobs.supplier_drilldown, job_sql.SUPPLIER_DRILLDOWN),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

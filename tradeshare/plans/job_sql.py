@@ -1159,3 +1159,53 @@ SELECT '{ym}' AS YM, b.sup_rgno AS SUP_RGNO, count(DISTINCT b.byr_rgno) AS N_BUY
 FROM by_buyer b LEFT JOIN tb ON tb.sup_rgno = b.sup_rgno LEFT JOIN ti ON ti.sup_rgno = b.sup_rgno
 GROUP BY b.sup_rgno
 """
+
+BLOCKLIST_UPDATE = """
+SELECT DISTINCT 'blocked_supplier' AS LIST_CD, com_rgno AS COM_RGNO FROM company_lists WHERE list_cd = 'blocked_supplier'
+"""
+
+REPORT_DIMENSIONS = """
+WITH m AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY mn_id ORDER BY crtn_ym DESC) AS rn
+    FROM share_menus WHERE use_yn = 'Y' AND crtn_ym <= '{ym}'
+  ) WHERE rn = 1
+), d AS (SELECT fltr_id, max(fltr_desc_txt) AS txt FROM filter_rules GROUP BY fltr_id)
+SELECT m.mn_id AS MN_ID, m.mn_nm AS MN_NM, m.mn_type_cd AS MN_TYPE_CD, m.fltr_id1 AS FLTR_ID1, d1.txt AS DESC1,
+       m.fltr_id2 AS FLTR_ID2, d2.txt AS DESC2
+FROM m LEFT JOIN d d1 ON d1.fltr_id = m.fltr_id1 LEFT JOIN d d2 ON d2.fltr_id = m.fltr_id2
+"""
+
+NEW_SUPPLIER_SAMPLES = _LIQUOR_BY_MONTH + """
+, coded_m AS (
+  SELECT * FROM tests WHERE wr_dt = '{ym}' AND coded
+    AND sup_rgno NOT IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'blocked_supplier')
+    AND sup_rgno NOT IN (SELECT sup_rgno FROM tests WHERE wr_dt = (SELECT p FROM prev_month))
+)
+, firsts AS (
+  SELECT sup_rgno, string_agg(item_nm, ' | ' ORDER BY item_nm) AS SAMPLES FROM (
+    SELECT DISTINCT sup_rgno, item_nm FROM coded_m
+    QUALIFY row_number() OVER (PARTITION BY sup_rgno ORDER BY item_nm) <= 3
+  ) GROUP BY sup_rgno
+)
+, names AS (SELECT sup_rgno, max(sup_nm) AS n FROM invoice_lines WHERE wr_dt = '{ym}' GROUP BY sup_rgno)
+SELECT '{ym}' AS YM, c.sup_rgno AS SUP_RGNO, any_value(nm.n) AS SUP_NM, count(DISTINCT c.item_nm) AS N_ITEMS, any_value(f.SAMPLES) AS SAMPLES
+FROM coded_m c LEFT JOIN firsts f ON f.sup_rgno = c.sup_rgno LEFT JOIN names nm ON nm.sup_rgno = c.sup_rgno
+GROUP BY c.sup_rgno
+"""
+
+SUPPLIER_DRILLDOWN = _LIQUOR_BY_MONTH + """
+, s AS (SELECT arg_min(sup_rgno, (-n, sup_rgno)) AS s FROM (SELECT sup_rgno, count(*) AS n FROM liq_p GROUP BY sup_rgno))
+, former AS (
+  SELECT byr_rgno, sum(sup_amt) AS AMT_PREV FROM liq_p WHERE sup_rgno = (SELECT s FROM s) AND byr_rgno IS NOT NULL GROUP BY byr_rgno
+)
+, now AS (
+  SELECT byr_rgno, sum(sup_amt) AS AMT_NOW, sum(CASE WHEN sup_rgno = (SELECT s FROM s) THEN sup_amt ELSE 0 END) AS AMT_NOW_S
+  FROM liq_m GROUP BY byr_rgno
+)
+SELECT '{ym}' AS YM, (SELECT s FROM s) AS SUP_RGNO, f.byr_rgno AS BYR_RGNO, f.AMT_PREV,
+  f.byr_rgno IN (SELECT byr_rgno FROM invoice_lines WHERE wr_dt = '{ym}' AND byr_rgno IS NOT NULL) AS IN_RAW,
+  n.byr_rgno IS NOT NULL AS IN_LIQUOR, coalesce(n.AMT_NOW, 0) AS AMT_NOW, coalesce(n.AMT_NOW_S, 0) AS AMT_NOW_S,
+  n.byr_rgno IS NULL AS "LEFT"
+FROM former f LEFT JOIN now n ON n.byr_rgno = f.byr_rgno
+"""
