@@ -70,6 +70,8 @@ CASES = {
     "report_dimensions": (jobs.report_dimensions, job_sql.REPORT_DIMENSIONS),
     "new_supplier_samples": (jobs.new_supplier_samples, job_sql.NEW_SUPPLIER_SAMPLES),
     "supplier_drilldown": (jobs.supplier_drilldown, job_sql.SUPPLIER_DRILLDOWN),
+    "stream_liquor_lines": (jobs.stream_liquor_lines, job_sql.STREAM_LIQUOR_LINES),
+    "composite_menus": (jobs.composite_menus, job_sql.MENU_ROLLUP),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

@@ -1209,3 +1209,9 @@ SELECT '{ym}' AS YM, (SELECT s FROM s) AS SUP_RGNO, f.byr_rgno AS BYR_RGNO, f.AM
   n.byr_rgno IS NULL AS "LEFT"
 FROM former f LEFT JOIN now n ON n.byr_rgno = f.byr_rgno
 """
+
+STREAM_LIQUOR_LINES = _LIQUOR_ALL_MONTHS + """
+SELECT iss_id, item_no, feed, sup_rgno, sup_nm, sup_addr, byr_rgno, byr_nm, byr_addr, item_nm, item_sz, item_qt,
+       item_up, sup_amt, tax_amt, wr_dt, date, rcv_ts
+FROM liquor
+"""
