@@ -72,6 +72,7 @@ CASES = {
     "supplier_drilldown": (jobs.supplier_drilldown, job_sql.SUPPLIER_DRILLDOWN),
     "stream_liquor_lines": (jobs.stream_liquor_lines, job_sql.STREAM_LIQUOR_LINES),
     "composite_menus": (jobs.composite_menus, job_sql.MENU_ROLLUP),
+    "share_gap": (jobs.share_gap, job_sql.SHARE_GAP),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

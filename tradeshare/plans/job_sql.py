@@ -1215,3 +1215,22 @@ SELECT iss_id, item_no, feed, sup_rgno, sup_nm, sup_addr, byr_rgno, byr_nm, byr_
        item_up, sup_amt, tax_amt, wr_dt, date, rcv_ts
 FROM liquor
 """
+
+_PREVIOUS_MONTH = "strftime(CAST(strptime('{ym}' || '01', '%Y%m%d') AS DATE) - INTERVAL 1 MONTH, '%Y%m')"
+
+
+def _gap(m: str) -> str:
+    ok = (
+        f"isfinite(c.SOM_{m}) AND c.SOM_{m} BETWEEN 0 AND 100 AND c.MKT_{m} >= 0 AND "
+        f"isfinite(p.SOM_{m}) AND p.SOM_{m} BETWEEN 0 AND 100 AND p.MKT_{m} >= 0"
+    )
+    return f"CASE WHEN {ok} THEN c.SOM_{m} - p.SOM_{m} END AS GAP_{m}"
+
+
+SHARE_GAP = (
+    "SELECT c.YM, c.MN_ID, c.ADDR1, c.ADDR2, c.ADDR3, c.ADDR_LVL, "
+    + ", ".join(_gap(m) for m in ("VOL", "BOTTLES", "AMT", "BYR"))
+    + "\nFROM (" + SHARE_WITH_STATUS + ") c\nLEFT JOIN ("
+    + SHARE_WITH_STATUS.replace("'{ym}'", "(" + _PREVIOUS_MONTH + ")")
+    + ") p ON p.MN_ID = c.MN_ID AND p.ADDR1 = c.ADDR1 AND p.ADDR2 = c.ADDR2 AND p.ADDR3 = c.ADDR3 AND p.ADDR_LVL = c.ADDR_LVL\n"
+)
