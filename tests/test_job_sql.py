@@ -73,6 +73,8 @@ CASES = {
     "stream_liquor_lines": (jobs.stream_liquor_lines, job_sql.STREAM_LIQUOR_LINES),
     "composite_menus": (jobs.composite_menus, job_sql.MENU_ROLLUP),
     "share_gap": (jobs.share_gap, job_sql.SHARE_GAP),
+    "maker_mix_shift": (jobs.maker_mix_shift, job_sql.MAKER_MIX_SHIFT),
+    "panel_continuity": (jobs.panel_continuity, job_sql.PANEL_CONTINUITY),
     "stream_supplier_month_totals": (jobs.stream_supplier_month_totals, job_sql.STREAM_SUPPLIER_MONTH_TOTALS),
     "stream_duplicate_lines": (jobs.stream_duplicate_lines, job_sql.STREAM_DUPLICATE_LINES),
 }

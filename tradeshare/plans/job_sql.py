@@ -1234,3 +1234,31 @@ SHARE_GAP = (
     + SHARE_WITH_STATUS.replace("'{ym}'", "(" + _PREVIOUS_MONTH + ")")
     + ") p ON p.MN_ID = c.MN_ID AND p.ADDR1 = c.ADDR1 AND p.ADDR2 = c.ADDR2 AND p.ADDR3 = c.ADDR3 AND p.ADDR_LVL = c.ADDR_LVL\n"
 )
+
+_TGM_NOW = "(" + TRADE_GEO_MART + ")"
+_TGM_PREV = "(" + TRADE_GEO_MART.replace("'{ym}'", "(" + _PREVIOUS_MONTH + ")") + ")"
+
+MAKER_MIX_SHIFT = f"""
+WITH now AS (SELECT MFG_CD, QT FROM {_TGM_NOW}), prev AS (SELECT MFG_CD, QT FROM {_TGM_PREV}),
+tn AS (SELECT sum(QT) AS t FROM now), tp AS (SELECT sum(QT) AS t FROM prev),
+sn AS (SELECT MFG_CD, 100.0 * sum(QT) / (SELECT t FROM tn) AS s FROM now GROUP BY MFG_CD),
+sp AS (SELECT MFG_CD, 100.0 * sum(QT) / (SELECT t FROM tp) AS s FROM prev GROUP BY MFG_CD)
+SELECT '{{ym}}' AS YM, coalesce(sn.MFG_CD, sp.MFG_CD) AS MFG_CD, coalesce(sn.s, 0) AS SHARE_NOW, coalesce(sp.s, 0) AS SHARE_PREV,
+       coalesce(sn.s, 0) - coalesce(sp.s, 0) AS DIFF
+FROM sn FULL JOIN sp ON sn.MFG_CD = sp.MFG_CD
+"""
+
+PANEL_CONTINUITY = f"""
+WITH now AS (SELECT SUP_RGNO, BYR_RGNO, MFG_CD, QT FROM {_TGM_NOW}), prev AS (SELECT SUP_RGNO, BYR_RGNO, MFG_CD, QT FROM {_TGM_PREV}),
+common AS (SELECT DISTINCT BYR_RGNO FROM now WHERE BYR_RGNO IN (SELECT BYR_RGNO FROM prev))
+SELECT '{{ym}}' AS YM,
+  (SELECT count(DISTINCT SUP_RGNO) FROM now WHERE SUP_RGNO IN (SELECT SUP_RGNO FROM prev)) * 1.0
+    / nullif((SELECT count(DISTINCT SUP_RGNO) FROM now), 0) AS SUP_KEPT,
+  (SELECT sum(QT) FROM now WHERE BYR_RGNO IN (SELECT * FROM common)) / nullif((SELECT sum(QT) FROM now), 0) AS BYR_COMMON_SHARE,
+  (SELECT sum(QT) FROM now WHERE BYR_RGNO IN (SELECT * FROM common))
+    / nullif((SELECT sum(QT) FROM prev WHERE BYR_RGNO IN (SELECT * FROM common)), 0) AS RATIO_ALL,
+  (SELECT sum(QT) FROM now WHERE BYR_RGNO IN (SELECT * FROM common) AND MFG_CD = 'M01')
+    / nullif((SELECT sum(QT) FROM prev WHERE BYR_RGNO IN (SELECT * FROM common) AND MFG_CD = 'M01'), 0) AS RATIO_CLIENT,
+  (SELECT sum(QT) FROM now WHERE BYR_RGNO IN (SELECT * FROM common) AND MFG_CD <> 'M01')
+    / nullif((SELECT sum(QT) FROM prev WHERE BYR_RGNO IN (SELECT * FROM common) AND MFG_CD <> 'M01'), 0) AS RATIO_OTHER
+"""
