@@ -13,7 +13,7 @@ def test_stages_keep_what_they_should(spark, tmp_path):
     rows = [(k, t, "en", f"s{k % 7 // 3}", len(t)) for k, t in enumerate(texts[:60])]
     rows += [(100, texts[0], "en", "s0", 0), (101, texts[1].replace(" ", "  "), "en", "s0", 0), (102, texts[2].upper(), "en", "s0", 0)]
     rows += [(200 + k, f"{texts[60 + k]} you idiot {k}", "en", "s1", 0) for k in range(20)]
-    rows += [(300, None, None, None, None), (5, texts[5], "en", "s2", 1), (301, "", None, None, None)]
+    rows += [(300, None, None, None, None), (5, texts[5], "en", "s1", 1), (301, "", None, None, None)]
     spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     labels = [(k, int(k >= 200)) for k in [*range(40), *range(200, 215)]]
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
