@@ -34,7 +34,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     windows = materialize(found.select("doc_id", "text_hash", *hashes, F.col("w.at").alias("covers")), "line-windows")
 
     place = F.struct("doc_id", "text_hash", "covers")
-    first = windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Written, so that the join below shuffles both sides and can split a window that very many documents have.
+    first = materialize(windows.groupBy("a", "b").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "line-firsts")
     later = windows.join(first, ["a", "b"]).where(~place.eqNullSafe(F.col("first")))
     covered = later.select("doc_id", "text_hash", F.explode("covers").alias("at")).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("gone"))
     covered = covered.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "gone")

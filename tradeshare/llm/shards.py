@@ -99,7 +99,7 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 16, **facts: Co
 
     # Each group's ranks are cut into one interval per shard.
     so_far = F.sum("n").over(Window.partitionBy("link").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0))
-    cuts = placed.withColumn("stop", so_far).select(F.col("link").alias("_link"), "shard", "stop", (F.col("stop") - F.col("n")).alias("begin"))
+    cuts = materialize(placed.withColumn("stop", so_far).select(F.col("link").alias("_link"), "shard", "stop", (F.col("stop") - F.col("n")).alias("begin")), "shard-cuts")
     groups = placed.select(F.col("link").alias("_link")).distinct()
     together = materialize(rows.join(groups, rows.link == F.col("_link"), "left_semi"), "linked-rows")
     ranked = gapless_rank(together, ["link"], F.xxhash64("row"), total, "rank")
