@@ -2,9 +2,9 @@
 
 Panel selection ranks eligible retailers globally. Instead of funnelling all
 candidates through one task, :func:`global_rank` range-partitions them by the
-ranking order, counts each partition (a table with one row per partition)
-and numbers rows as partition offset + position, so ranking stays spread
-over the cluster and exact.
+ranking order, writes them once, counts each partition (a table with one row
+per partition) and numbers rows as partition offset + position, so ranking
+stays spread over the cluster and exact.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeshare.session import materialize
 
 SOJU_CASE_ML = 10800.0
 OTHER_CASE_ML = 10000.0
@@ -42,10 +43,12 @@ def market_codes(items: DataFrame, curated: DataFrame | None = None) -> DataFram
 def global_rank(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Exact 1-based RANK over a total order, computed without a single-task sort.
 
-    ``order`` must be a total order (end it with a unique key).
+    ``order`` must be a total order (end it with a unique key). The ranges are
+    written before they are used: planned twice, their sampled bounds could
+    differ between the counts and the positions.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()), "rank-ranges")
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid", (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
