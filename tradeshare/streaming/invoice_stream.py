@@ -5,23 +5,21 @@ ago. Each stream writes every micro-batch to a staging table under
 ``batch=<id>`` with overwrite, so a batch replayed after a restart replaces
 its own earlier attempt instead of adding to it; together with the stream's
 checkpoint (in the shared checkpoint folder) that gives exactly-once
-results. The published view is then recomputed from the staging table only
-for the months a batch touched (dynamic partition overwrite), which is how
-late lines turn into corrections of an earlier month.
+results. The published view is then recomputed only for the months a batch
+touched, which is how late lines turn into corrections of an earlier month.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tradeshare.operators import extract
-from tradeshare.session import materialize, scratch_path
+from tradeshare.session import scratch_path
 from tradeshare.sources.tables import INVOICE_LINES, Tables
 
-LATE_DAYS = 200
+_WITH_BATCH = StructType([*INVOICE_LINES.fields, StructField("batch", IntegerType())])
 
 
 def invoice_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -42,7 +40,7 @@ def _run(stream: DataFrame, work: str, handle) -> None:
     """Run ``handle(batch_df, batch_id)`` over everything available, then stop."""
     q = (
         stream.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", os.path.join(work, "checkpoint"))
+        .option("checkpointLocation", f"{work}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
@@ -50,31 +48,60 @@ def _run(stream: DataFrame, work: str, handle) -> None:
 
 
 def _stage_batch(df: DataFrame, staging: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(os.path.join(staging, f"batch={batch_id}"))
+    df.write.mode("overwrite").parquet(f"{staging}/batch={batch_id}")
+
+
+class MonthView:
+    """A table of invoice lines that batches rewrite month by month.
+
+    Every batch writes its months whole, with the list of these months, under
+    its own id. A month's rows are those of the last batch that touched it, so
+    a month may also become empty, and a batch that runs again replaces itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.rows, self.months = spark, f"{path}/rows", f"{path}/months"
+        self.write(-1, spark.createDataFrame([], INVOICE_LINES), [])
+
+    def write(self, batch_id: int, lines: DataFrame, months: list[str | None]) -> None:
+        _stage_batch(lines.select(*extract.INVOICE_COLUMNS), self.rows, batch_id)
+        _stage_batch(self.spark.createDataFrame([(m,) for m in months], "month string"), self.months, batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current lines, or those before a batch."""
+        touched = self.spark.read.schema("month string, batch int").parquet(self.months)
+        if before is not None:
+            touched = touched.filter(F.col("batch") < before)
+        last = touched.groupBy("month").agg(F.max("batch").alias("last"))
+        rows = self.spark.read.schema(_WITH_BATCH).parquet(self.rows)
+        current = F.col("wr_dt").eqNullSafe(F.col("month")) & (F.col("batch") == F.col("last"))
+        return rows.join(F.broadcast(last), current, "left_semi").select(*extract.INVOICE_COLUMNS)
+
+
+def _months(batch: DataFrame) -> list[str | None]:
+    return [r["wr_dt"] for r in batch.select("wr_dt").distinct().collect()]
 
 
 def liquor_lines_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Maintain each month's liquor lines while lines arrive; returns the published view.
 
     A supplier's qualification depends on all its lines of a month, so a
-    month touched by a batch is re-derived from every staged line of that
-    month and its partition of the view replaced.
+    month touched by a batch is derived anew from every staged line of that
+    month, which are kept by month, and replaces what the view had.
     """
     work = work or scratch_path(spark, "stream-liquor")
-    staging, view = os.path.join(work, "staging"), os.path.join(work, "view")
+    staging, view = f"{work}/staging", MonthView(spark, f"{work}/view")
     lists = Tables(spark, data_dir).company_lists()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _stage_batch(batch, staging, batch_id)
-        months = [r["wr_dt"] for r in batch.select("wr_dt").distinct().collect()]
-        if not months:
-            return
-        staged = spark.read.schema(INVOICE_LINES).parquet(staging)
-        liquor = extract.liquor_lines(extract.valid_lines(staged, months), lists)
-        liquor.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("wr_dt").parquet(view)
+        batch.write.mode("overwrite").partitionBy("wr_dt").option("partitionOverwriteMode", "static").parquet(f"{staging}/batch={batch_id}")
+        months = _months(batch)
+        staged = spark.read.schema(_WITH_BATCH).parquet(staging).filter(F.col("batch") <= batch_id)
+        liquor = extract.liquor_lines(extract.valid_lines(staged, [m for m in months if m]), lists)
+        view.write(batch_id, liquor, months)
 
     _run(invoice_stream(spark, data_dir), work, handle)
-    return spark.read.schema(INVOICE_LINES).parquet(view).select(*extract.INVOICE_COLUMNS)
+    return view.read()
 
 
 def supplier_month_totals_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
@@ -85,7 +112,7 @@ def supplier_month_totals_stream(spark: SparkSession, data_dir: str, work: str |
     replaying a batch never double counts.
     """
     work = work or scratch_path(spark, "stream-totals")
-    partials, pairs = os.path.join(work, "partials"), os.path.join(work, "pairs")
+    partials, pairs = f"{work}/partials", f"{work}/pairs"
     key = ["wr_dt", "feed", "sup_rgno"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -132,29 +159,18 @@ def latest_versions(lines: DataFrame) -> DataFrame:
 def duplicate_free_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Drop resent copies and keep the latest amendment of each invoice line.
 
-    The published view, partitioned by month, holds one row per key. Each
-    batch merges into the months it touches: the latest version of (the
-    month's current rows and the batch's rows) replaces those month
-    partitions. Taking the latest version is idempotent, so a batch replayed
-    after a restart changes nothing. The state is the view itself, one row
-    per key; a month more than ``LATE_DAYS`` days past its end is no longer
-    touched by new batches, so its partition is final and needs no further
-    reads.
+    The published view holds one row per key. Each batch merges into the months
+    it touches: the latest versions among the month's current rows and the
+    batch's rows replace the month.
     """
     work = work or scratch_path(spark, "stream-dedup")
-    view = os.path.join(work, "view")
+    view = MonthView(spark, f"{work}/view")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = [r["wr_dt"] for r in batch.select("wr_dt").distinct().collect()]
-        if not months:
-            return
-        merged = batch.select(*extract.INVOICE_COLUMNS)
-        if os.path.exists(os.path.join(view, "_SUCCESS")):
-            current = spark.read.schema(INVOICE_LINES).parquet(view).filter(F.col("wr_dt").isin(months))
-            merged = current.select(*extract.INVOICE_COLUMNS).unionByName(merged)
-        # Written aside first: the view's partitions are read and replaced here.
-        latest = materialize(latest_versions(merged), f"dedup-batch-{batch_id}")
-        latest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("wr_dt").parquet(view)
+        months = _months(batch)
+        touched = F.coalesce("wr_dt", F.lit("")).isin([m or "" for m in months])
+        merged = view.read(before=batch_id).filter(touched).unionByName(batch.select(*extract.INVOICE_COLUMNS))
+        view.write(batch_id, latest_versions(merged), months)
 
     _run(invoice_stream(spark, data_dir), work, handle)
-    return spark.read.schema(INVOICE_LINES).parquet(view).select(*extract.INVOICE_COLUMNS)
+    return view.read()
