@@ -12,7 +12,6 @@ folder and read back (see ``stage_outputs``).
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -27,15 +26,6 @@ from tradeshare.sources.tables import Tables
 _SHARED: dict[tuple, "MonthlyChain"] = {}
 
 
-def _input_version(tables: Tables) -> tuple:
-    """Identifies the input folder's current contents (paths and modification times)."""
-    out = []
-    for name in ("invoice_lines", "item_dictionary", "company_master_prev", "company_lists", "address_cache"):
-        p = tables.path(name)
-        out.append((p, os.path.getmtime(p) if os.path.exists(p) else None))
-    return tuple(out)
-
-
 def reporting_month(tables: Tables) -> str:
     """The latest valid month present in the invoice lines (a one-row aggregate)."""
     row = tables.invoice_lines().filter(is_month(F.col("wr_dt"))).select(F.max("wr_dt").alias("m")).first()
@@ -76,7 +66,7 @@ class MonthlyChain:
 
     @classmethod
     def shared(cls, tables: Tables, months: str | list[str]) -> "MonthlyChain":
-        """The chain for these tables and months, built once per session.
+        """The chain for these tables and months, built once per session and state of the tables.
 
         Reports of one monthly run read the same stages; sharing the chain
         means each stage is computed and written once, however many reports
@@ -85,7 +75,7 @@ class MonthlyChain:
         ms = (months,) if isinstance(months, str) else tuple(months)
         if tables.overrides:
             return cls(tables, list(ms))
-        key = (tables.spark.sparkContext.applicationId, os.path.abspath(tables.root), ms, _input_version(tables))
+        key = (tables.spark.sparkContext.applicationId, tables.root, ms, tables.version())
         if key not in _SHARED:
             _SHARED[key] = cls(tables, list(ms))
         return _SHARED[key]

@@ -78,7 +78,7 @@ def chain_violations(c: MonthlyChain) -> DataFrame:
 def month_end_to_end(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     """Month ``ym`` from raw lines to the published share cube with every gate enforced."""
     t = Tables(spark, data_dir)
-    c = MonthlyChain.shared(t, ym or reporting_month(t))
+    c = MonthlyChain(t, ym or reporting_month(t))
     return dictionary.gate(c.share_cube, chain_violations(c))
 
 

@@ -10,6 +10,7 @@ scan.
 from __future__ import annotations
 
 import os
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,26 +88,6 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
-# Tables whose rows carry per-row text parsing before their first shuffle.
-FACT_TABLES = {"invoice_lines"}
-
-
-def spread_fact_scan(df: DataFrame) -> DataFrame:
-    """Spread a fact scan that yields fewer splits than the cluster has cores.
-
-    A file with one large row group is read by a single task, which would
-    then run all per-row parsing alone. Only in that case the scan is
-    re-balanced round-robin; Catalyst still pushes filters and column
-    pruning below the exchange, so only the needed rows and columns move.
-    At scale the scan already has far more splits than cores and is left
-    untouched.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 @dataclass
 class Tables:
     """The input tables of one data folder, each ``<folder>/<name>.parquet``.
@@ -126,8 +107,18 @@ class Tables:
     def table(self, name: str) -> DataFrame:
         if name in self.overrides:
             return self.overrides[name]
-        df = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        return spread_fact_scan(df) if name in FACT_TABLES else df
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+
+    def version(self) -> str:
+        """The files of all tables with size and time of change, as the tables' own file system reports them."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        found = []
+        for name in SCHEMAS:
+            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            files = path.getFileSystem(conf).globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}{{,/*}}"))
+            found.append(jvm.org.apache.commons.lang3.ArrayUtils.toString(files))
+        return re.sub(r"access_time=\d+", "", "\n".join(found))  # reading changes nothing
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         return Tables(self.spark, self.root, {**self.overrides, name: df})
