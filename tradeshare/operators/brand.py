@@ -85,10 +85,10 @@ def brand_share(ym: str, mart: DataFrame, items: DataFrame, zones: DataFrame) ->
 
 
 def report_sections(report: DataFrame) -> DataFrame:
-    """Label each brand-report row with its section: Total, Draught, Normal or Others."""
+    """Label each brand-report row with its section: Total (no market category), Draught, Normal or Others."""
     cat = F.col("HK_CTGY_NM")
     section = (
-        F.when(F.col("BRNDNM").isNull(), F.lit("Total"))
+        F.when(F.col("MKT_CTGY_NM").isNull(), F.lit("Total"))
         .when(cat.contains("Draught"), F.lit("Draught"))
         .when(cat.contains("Normal") | cat.contains("Core"), F.lit("Normal"))
         .otherwise(F.lit("Others"))
@@ -105,9 +105,10 @@ def nonpositive_markets(ym: str, mart: DataFrame, items: DataFrame, report: Data
     n_bad = bad.select(F.count(F.lit(1))).scalar()
     attrs = F.broadcast(items.select(F.col("item_id").alias("ITEM"), F.col("mkt_ctgy_nm").alias("MKT_CTGY_NM")))
     lines = mart.select("ITEM", "ADDR1", "ADDR2", "SUP_RGNO", "BYR_RGNO", "AMT").join(attrs, "ITEM", "left")
-    d = lines.groupBy("ADDR1", "ADDR2").agg(F.sum("AMT").alias("_d"))
+    d = lines.groupBy(F.col("ADDR1").alias("_d1"), F.col("ADDR2").alias("_d2")).agg(F.sum("AMT").alias("_d"))
     dc = lines.groupBy(F.col("ADDR1").alias("_a1"), F.col("ADDR2").alias("_a2"), F.col("MKT_CTGY_NM").alias("_mc")).agg(F.sum("AMT").alias("_dc"))
-    neg = lines.filter(F.col("AMT") < 0).join(d, ["ADDR1", "ADDR2"]).join(
+    district = F.col("ADDR1").eqNullSafe(F.col("_d1")) & F.col("ADDR2").eqNullSafe(F.col("_d2"))
+    neg = lines.filter(F.col("AMT") < 0).join(d, district).join(
         dc,
         F.col("ADDR1").eqNullSafe(F.col("_a1")) & F.col("ADDR2").eqNullSafe(F.col("_a2")) & F.col("MKT_CTGY_NM").eqNullSafe(F.col("_mc")),
         "left",

@@ -363,11 +363,14 @@ def dictionary_checks(labels: DataFrame, items: DataFrame, labelling: DataFrame,
 
 
 def dictionary_progress(ym: str, labelling: DataFrame, previous: DataFrame) -> DataFrame:
-    """Entries per review state this month against last month's dictionary, and the reviewed share."""
-    cur = labelling.groupBy(F.coalesce(F.col("SAW"), F.lit(REVIEWED)).alias("SAW")).agg(F.count(F.lit(1)).alias("N_NOW"))
-    prev = newest_per_key(previous).groupBy(F.coalesce(F.col("saw"), F.lit(REVIEWED)).alias("SAW")).agg(
-        F.count(F.lit(1)).alias("N_PREV")
-    )
+    """Entries per review state in the cumulative dictionary, with the month's new keys, against last month's."""
+    state = F.coalesce(F.col("SAW"), F.lit(REVIEWED)).alias("SAW")
+    entries = newest_per_key(previous).select(F.col("name").alias("NAME"), F.col("item_sz").alias("SIZE_ML"), F.col("saw").alias("SAW"))
+    same = F.col("NAME").eqNullSafe(F.col("_name")) & F.col("SIZE_ML").eqNullSafe(F.col("_size"))
+    known = entries.select(F.col("NAME").alias("_name"), F.col("SIZE_ML").alias("_size"))
+    added = labelling.select("NAME", "SIZE_ML", "SAW").join(known, same, "left_anti")
+    cur = entries.unionByName(added).groupBy(state).agg(F.count(F.lit(1)).alias("N_NOW"))
+    prev = entries.groupBy(state).agg(F.count(F.lit(1)).alias("N_PREV"))
     total = F.sum("N_NOW").over(Window.partitionBy())
     return (
         cur.join(prev, "SAW", "full")

@@ -1,9 +1,9 @@
 """Predicting canonical items for unreviewed product keys.
 
-The model is learned from reviewed dictionary entries and from the active
-item master (each catalogue row is a labelled example: its barcode, brand
-and vessel size name its item id), as three lookup tables built with Spark aggregations and applied with
-equi-joins (no pairwise comparison of keys):
+The model is learned from reviewed dictionary entries; for items among their
+labels, the active item master adds barcode, brand and vessel size. It is three
+lookup tables built with Spark aggregations and applied with equi-joins (no
+pairwise comparison of keys):
 
 1. barcode -> item, the majority item of reviewed keys with that barcode,
    completed by the item master's own barcodes;
@@ -60,9 +60,9 @@ def _majority(df: DataFrame, key: list[str]) -> DataFrame:
 
 
 def fit(train: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
-    """Learn the three lookup tables."""
+    """Learn the three lookup tables; the master only describes items that are training labels."""
     t = train.withColumn("_bc", _first_barcode(F.col("BARCODE"))).withColumn("_bk", brand_key(F.col("NAME")))
-    master = items.filter(F.col("use_yn") == "Y")
+    master = items.filter(F.col("use_yn") == "Y").join(t.select(F.col("ITEM").alias("item_id")).distinct(), "item_id", "left_semi")
     by_barcode = _majority(
         t.filter(F.col("_bc").isNotNull()).select("_bc", "ITEM").unionByName(
             master.select(F.col("barcode").alias("_bc"), F.col("item_id").alias("ITEM"))

@@ -34,6 +34,11 @@ def active_items(items: DataFrame, kinds: list[str]) -> DataFrame:
     )
 
 
+def _of_items(lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Only the lines of these items, decided before anything is shuffled."""
+    return lines.join(F.broadcast(items.select("ITEM")), "ITEM", "left_semi")
+
+
 def _line_mart(lines: DataFrame, items: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return lines.join(items, "ITEM").select(
         F.col("wr_dt").alias("YM"),
@@ -62,8 +67,9 @@ def end_buyer_mart(strict: DataFrame, items: DataFrame, lists: DataFrame) -> Dat
     plant_customers = (
         strict.join(plants.withColumnRenamed("com_rgno", "sup_rgno"), "sup_rgno", "left_semi").select("wr_dt", "byr_rgno").distinct()
     )
-    lines = strict.join(excluded, "byr_rgno", "left_anti").join(plant_customers, ["wr_dt", "byr_rgno"], "left_anti")
-    return _line_mart(lines, active_items(items, ["beer", "soju"])).select(*MART_COLUMNS)
+    sold = active_items(items, ["beer", "soju"])
+    lines = _of_items(strict, sold).join(excluded, "byr_rgno", "left_anti").join(plant_customers, ["wr_dt", "byr_rgno"], "left_anti")
+    return _line_mart(lines, sold).select(*MART_COLUMNS)
 
 
 def _filled(c: Column) -> Column:
@@ -105,16 +111,18 @@ def outlet_mart(tagged: DataFrame, items: DataFrame, lists: DataFrame, regrouped
     """Line-level beer and whisky mart without wholesaler buyers, on regrouped geography."""
     wholesalers = company_set(lists, "wholesaler").withColumnRenamed("com_rgno", "byr_rgno")
     geo = regrouped.select(F.col("YM").alias("wr_dt"), F.col("COM_RGNO").alias("byr_rgno"), *GEO)
-    lines = tagged.join(wholesalers, "byr_rgno", "left_anti").join(geo, ["wr_dt", "byr_rgno"])
-    return _line_mart(lines, active_items(items, ["beer", "whisky"]), GEO)
+    sold = active_items(items, ["beer", "whisky"])
+    lines = _of_items(tagged, sold).join(wholesalers, "byr_rgno", "left_anti").join(geo, ["wr_dt", "byr_rgno"])
+    return _line_mart(lines, sold, GEO)
 
 
 def brand_mart(tagged: DataFrame, items: DataFrame, lists: DataFrame, master: DataFrame, excluded_buyer: str | None = None) -> DataFrame:
     """Line-level beer mart without one named buyer, excluded chains or home-use
     coded lines; the buyer needs a province."""
     chains = company_set(lists, "excluded_chain").withColumnRenamed("com_rgno", "byr_rgno")
-    lines = tagged.join(chains, "byr_rgno", "left_anti").filter(~F.col("item_nm").contains(";;05;"))
+    sold = active_items(items, ["beer"])
+    lines = _of_items(tagged, sold).join(chains, "byr_rgno", "left_anti").filter(~F.col("item_nm").contains(";;05;"))
     if excluded_buyer is not None:
         lines = lines.filter(F.col("byr_rgno") != excluded_buyer)
     geo = master.filter(F.col("ADDR1").isNotNull()).select(F.col("YM").alias("wr_dt"), F.col("COM_RGNO").alias("byr_rgno"), *GEO)
-    return _line_mart(lines.join(geo, ["wr_dt", "byr_rgno"]), active_items(items, ["beer"]), GEO)
+    return _line_mart(lines.join(geo, ["wr_dt", "byr_rgno"]), sold, GEO)

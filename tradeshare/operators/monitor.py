@@ -97,29 +97,32 @@ def lost_supplier_impact(ym: str, raw_m: DataFrame, liq_m: DataFrame, liq_p: Dat
 
     Per lost supplier: still present in the raw feed, its amount and buyers
     last month, those buyers' liquor spend with any supplier last month and
-    this month, how many are retained, and both ratios.
+    this month, how many are retained, both ratios, and its three largest
+    items. Lines without a buyer count towards its amount, not its buyers.
     """
     lost = liq_p.select("sup_rgno").distinct().join(liq_m.select("sup_rgno").distinct(), "sup_rgno", "left_anti")
     in_raw = raw_m.select("sup_rgno").distinct().withColumn("IN_RAW", F.lit(True))
-    prev = liq_p.join(lost, "sup_rgno").filter(F.col("byr_rgno").isNotNull())
+    prev = liq_p.join(lost, "sup_rgno")
     bridge = prev.groupBy("sup_rgno", "byr_rgno").agg(F.sum("sup_amt").alias("_amt"))
+    top_items = _ranked_list(prev, ["sup_rgno"], F.col("item_nm"), F.col("sup_amt"), 3, _amount_text).withColumnRenamed("_list", "TOP_ITEMS")
     spend_p = liq_p.groupBy("byr_rgno").agg(F.sum("sup_amt").alias("_sp"))
     spend_m = liq_m.groupBy("byr_rgno").agg(F.sum("sup_amt").alias("_sm"))
     j = bridge.join(spend_p, "byr_rgno", "left").join(spend_m, "byr_rgno", "left")
     agg = j.groupBy("sup_rgno").agg(
         F.sum("_amt").alias("PREV_AMT"),
-        F.count(F.lit(1)).alias("PREV_BUYERS"),
-        F.sum("_sp").alias("BUYERS_AMT_PREV"),
+        F.count("byr_rgno").alias("PREV_BUYERS"),
+        F.coalesce(F.sum("_sp"), F.lit(0.0)).alias("BUYERS_AMT_PREV"),
         F.sum(F.coalesce("_sm", F.lit(0.0))).alias("BUYERS_AMT_NOW"),
         F.count_if(F.col("_sm").isNotNull()).alias("RETAINED"),
     )
-    return agg.join(in_raw, "sup_rgno", "left").select(
+    return agg.join(in_raw, "sup_rgno", "left").join(top_items, "sup_rgno", "left").select(
         F.lit(ym).alias("YM"),
         F.col("sup_rgno").alias("SUP_RGNO"),
         F.coalesce("IN_RAW", F.lit(False)).alias("IN_RAW"),
         "PREV_AMT", "PREV_BUYERS", "BUYERS_AMT_PREV", "BUYERS_AMT_NOW", "RETAINED",
         F.try_divide(F.col("RETAINED"), F.col("PREV_BUYERS")).alias("RETAINED_RATIO"),
         F.try_divide(F.col("BUYERS_AMT_NOW"), F.col("BUYERS_AMT_PREV")).alias("AMT_RATIO"),
+        "TOP_ITEMS",
     )
 
 

@@ -38,7 +38,7 @@ def panel_continuity(now: DataFrame, prev: DataFrame, ym: str, makers: list[str]
     is_c, is_now = F.col("_c").isNotNull(), F.col("_now")
 
     def qsum(cond: Column) -> Column:
-        return F.sum(F.when(cond, F.col("QT")))
+        return F.coalesce(F.sum(F.when(cond, F.col("QT"))), F.lit(0.0))
 
     return c.agg(
         F.lit(ym).alias("YM"),

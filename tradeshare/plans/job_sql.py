@@ -1254,11 +1254,11 @@ common AS (SELECT DISTINCT BYR_RGNO FROM now WHERE BYR_RGNO IN (SELECT BYR_RGNO
 SELECT '{{ym}}' AS YM,
   (SELECT count(DISTINCT SUP_RGNO) FROM now WHERE SUP_RGNO IN (SELECT SUP_RGNO FROM prev)) * 1.0
     / nullif((SELECT count(DISTINCT SUP_RGNO) FROM now), 0) AS SUP_KEPT,
-  (SELECT sum(QT) FROM now WHERE BYR_RGNO IN (SELECT * FROM common)) / nullif((SELECT sum(QT) FROM now), 0) AS BYR_COMMON_SHARE,
-  (SELECT sum(QT) FROM now WHERE BYR_RGNO IN (SELECT * FROM common))
+  (SELECT coalesce(sum(QT), 0) FROM now WHERE BYR_RGNO IN (SELECT * FROM common)) / nullif((SELECT sum(QT) FROM now), 0) AS BYR_COMMON_SHARE,
+  (SELECT coalesce(sum(QT), 0) FROM now WHERE BYR_RGNO IN (SELECT * FROM common))
     / nullif((SELECT sum(QT) FROM prev WHERE BYR_RGNO IN (SELECT * FROM common)), 0) AS RATIO_ALL,
-  (SELECT sum(QT) FROM now WHERE BYR_RGNO IN (SELECT * FROM common) AND MFG_CD = 'M01')
+  (SELECT coalesce(sum(QT), 0) FROM now WHERE BYR_RGNO IN (SELECT * FROM common) AND MFG_CD = 'M01')
     / nullif((SELECT sum(QT) FROM prev WHERE BYR_RGNO IN (SELECT * FROM common) AND MFG_CD = 'M01'), 0) AS RATIO_CLIENT,
-  (SELECT sum(QT) FROM now WHERE BYR_RGNO IN (SELECT * FROM common) AND MFG_CD <> 'M01')
+  (SELECT coalesce(sum(QT), 0) FROM now WHERE BYR_RGNO IN (SELECT * FROM common) AND MFG_CD <> 'M01')
     / nullif((SELECT sum(QT) FROM prev WHERE BYR_RGNO IN (SELECT * FROM common) AND MFG_CD <> 'M01'), 0) AS RATIO_OTHER
 """
