@@ -51,15 +51,15 @@ def exact_copies(docs: DataFrame, **digests: Column) -> DataFrame:
         "copy-rows",
     )
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
-    groups = rows.where("full IS NOT NULL").groupBy("full").agg(first, F.count("*").alias("n")).where("n > 1")
-    return rows.join(groups, "full", "left").select(
-        "doc_id",
-        "text_hash",
-        F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("keep_id"),
-        F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
-        F.coalesce(F.col("row") == F.col("first.row"), F.lit(True)).alias("kept"),
-        *digests,
-    )
+    hashed = rows.where("full IS NOT NULL")
+    # Written, so that the join shuffles both sides and a very large group can be split.
+    groups = materialize(hashed.groupBy("full").agg(first, F.count("*").alias("n")).where("n > 1"), "copy-groups")
+    found = hashed.join(groups, "full", "left")
+    keep_id = F.when(F.col("n").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    kept = F.coalesce(F.col("row") == F.col("first.row"), F.lit(True))
+    found = found.select("doc_id", "text_hash", keep_id.alias("keep_id"), F.coalesce("n", F.lit(1)).cast("long").alias("group_size"), kept.alias("kept"), *digests)
+    alone = rows.where("full IS NULL").select("doc_id", "text_hash", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), *digests)
+    return found.unionByName(alone)
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
