@@ -24,14 +24,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    """Equality of the keys where null equals null."""
-    condition = F.lit(True)
-    for key in keys:
-        condition = condition & left[key].eqNullSafe(right[key])
-    return condition
-
-
 def gapless_rank(df: DataFrame, keys: list[str], spread: Column, rows: int, name: str) -> DataFrame:
     """Add ``name``, a rank from 0 without gaps within ``keys``, in the pseudo-random order of ``spread``.
 

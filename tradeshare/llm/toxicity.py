@@ -12,7 +12,7 @@ labelled documents.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -198,7 +198,7 @@ def add_toxicity(docs: DataFrame, model: Model, name: str = "score") -> DataFram
     schema = StructType([f for f in docs.schema if f.name != name] + [StructField(name, DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cached: dict[bytes, float] = defaultdict()
+        cached: dict[bytes, float] = {}
         for batch in batches:
             scores = []
             for text in batch.column(batch.schema.get_field_index("text")).to_pylist():
