@@ -8,7 +8,6 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tradeshare.functions import text
 from tradeshare.plans import jobs
 from tradeshare.sources.tables import Tables
 
@@ -26,9 +25,24 @@ def inputs(spark, sf001):
     return c, tagged, items, lists, master
 
 
+def on_trade(item_text):
+    """A channel field 3 before a short type or a type run into the name; or an empty one, then 유흥 after the type."""
+    fields = item_text.replace(":", ";").replace(" ", "").split(";")
+    for i in range(1, len(fields) - 1):
+        following, closed = fields[i + 1], i + 2 < len(fields)
+        short = closed and len(following) <= 2 and (following == "" or following.isdecimal())
+        digits = len(following) - len(following.lstrip("0123456789"))
+        run_in = digits in (1, 2) and following[digits : digits + 1].isalpha()
+        if fields[i] in ("3", "03") and (short or run_in):
+            return True
+        if fields[i] == "" and short and "유흥" in ";".join(fields[i + 2 :]):
+            return True
+    return False
+
+
 def test_trade_geo_mart(spark, sf001, inputs):
     c, tagged, items, lists, master = inputs
-    strict = [r for r in tagged if re.search(text.RECHECK_PATTERN, r["item_nm"].replace(":", ";").replace(" ", ""), re.ASCII)]
+    strict = [r for r in tagged if on_trade(r["item_nm"])]
     plant_customers = {r["byr_rgno"] for r in strict if r["sup_rgno"] in lists["plant"]}
     drop = lists["plant"] | lists["direct_account"] | plant_customers
     sums = defaultdict(lambda: [0.0, 0.0, 0.0])

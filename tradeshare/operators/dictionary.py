@@ -249,55 +249,31 @@ def barcode_consensus(tagged: DataFrame) -> DataFrame:
     )
 
 
-# Out-of-scope classes and their name keywords, checked in this order. The
-# keywords are Korean (and a few Latin) spellings of wine styles and houses,
-# Japanese sake brands, Chinese spirits, rice wine, and other spirits.
+# Out-of-scope classes in the order they are tried, each with the general words
+# for its drinks. Brand names belong in the caller's own list.
 DEFAULT_KEYWORD_CLASSES: list[tuple[str, list[str]]] = [
-    ("WINE", [
-        "소비뇽", "쇼비뇽", "샤또", "까쇼", "DOC", "IGT", "VDT", "클라시코", "리제르바", "세코", "비앙코", "돌체",
-        "레드와인", "화이트와인", "피노누아", "홉노브", "까르메네", "몽블랑", "롱독", "템프라", "세구라", "케이머스",
-        "까바", "프론테라", "타파스", "빌라엠",
-        "캔달잭슨", "켄달잭슨", "샤도네이", "샤르도네", "샴페인", "루이로드레",
-    ]),
-    ("JAPANESE", [
-        "사케", "쥰마이", "준마이", "송죽매", "오제끼", "후쿠쥬", "오니고로", "간바레", "요하찌", "하쿠쯔", "히카리",
-        "핫카이", "하쿠시", "탄레이", "키쿠마", "쿠보타", "쿠로마", "카라탄", "카라구", "텐구", "오토코야", "아마구치",
-        "센노유", "상선", "무진구", "반슈니", "죠센", "나마죠", "월계관", "다이긴",
-    ]),
-    ("CHINESE", [
-        "공부가", "연태", "고려촌", "고량주", "이과두", "이과도", "금화천", "노주탄", "소홍주", "소흥주", "수정방",
-        "대만죽엽", "만만춘", "양하대곡", "마오타이", "천진",
-    ]),
-    ("RICEWINE", ["막걸리"]),
-    ("OTHER", [
-        "브랜디", "VSOP", "헤네시", "레미마",
-        "베일리스", "코인트", "볼스크림", "볼스멜론", "볼스트리", "큐라소", "애플퍼커", "애플파커", "아구아", "아그와",
-        "코인트로", "드람브", "디사론", "디카이퍼", "아마레또", "깔루아", "말리부", "미도리", "힙노틱", "트리플섹",
-        "크림드", "엑스레",
-        "고든스", "고든진", "마티니드라이", "마티니엑스트라", "비피터", "탕크레이", "탱거레이", "탱커레이", "탱그레이",
-        "탱크레이",
-        "앱솔", "엡솔", "압솔", "버젤페터", "압생트", "핀란디아", "넵머이", "레퍼드레어",
-        "더럼", "바카디", "화이트럼", "하바나클", "아뇨스",
-        "테남파", "호세", "시에라데",
-        "매실원", "미림",
-    ]),
+    ("WINE", ["와인", "샴페인", "wine"]),
+    ("JAPANESE", ["사케", "일본주", "sake"]),
+    ("CHINESE", ["고량주", "백주", "중국술"]),
+    ("RICEWINE", ["막걸리", "탁주", "동동주"]),
+    ("OTHER", ["리큐르", "브랜디", "보드카", "데킬라", "과실주"]),
 ]
 
 
 def keyword_category(name: Column, classes: list[tuple[str, list[str]]] = DEFAULT_KEYWORD_CLASSES) -> Column:
-    out = None
-    for cls, words in classes:
-        cond = None
-        for w in words:
-            c = name.contains(w.upper())
-            cond = c if cond is None else cond | c
-        if cond is None:
-            continue
-        out = F.when(cond, F.lit(cls)) if out is None else out.when(cond, F.lit(cls))
-    return out if out is not None else F.lit(None).cast("string")
+    """The first class with a word that occurs in the upper-case name, else null."""
+    return F.coalesce(
+        F.lit(None).cast("string"),
+        *[
+            F.when(F.exists(F.array(*[F.lit(w.upper()) for w in words]), lambda word: name.contains(word)), cls)
+            for cls, words in classes
+            if words
+        ],
+    )
 
 
 def keyword_categories(labelling: DataFrame, classes: list[tuple[str, list[str]]] = DEFAULT_KEYWORD_CLASSES) -> DataFrame:
+    """Unreviewed product keys with their out-of-scope class."""
     return labelling.filter(F.col("SAW") == UNREVIEWED).select(
         "NAME", "SIZE_ML", keyword_category(F.col("NAME"), classes).alias("CATEGORY")
     )

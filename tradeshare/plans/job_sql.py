@@ -144,6 +144,28 @@ SELECT iss_id, item_no, feed, sup_rgno, sup_nm, sup_addr, byr_rgno, byr_nm, byr_
 FROM l
 """
 
+# The coding tests of every row of ``valid``. The loose test reads the first
+# field; the strict one must hold with ';' or, both separators swapped, with ':'.
+_CODING_TESTS = """), first_fields AS (
+  SELECT *, CASE WHEN len(string_split(item_nm, ';')) BETWEEN 2 AND 7 THEN string_split(item_nm, ';')[1]
+                 WHEN len(string_split(item_nm, ':')) BETWEEN 3 AND 4 THEN string_split(item_nm, ':')[1] END AS first_field
+  FROM valid
+), first_digits AS (
+  SELECT *, len(regexp_extract_all(first_field, '[0-9]')) AS n_digits FROM first_fields
+), tests AS (
+  SELECT * EXCLUDE (first_field, n_digits),
+    regexp_matches(item_nm, '[:;][0-9]{0,2}[:;]|[0-9]{10};') AS coded,
+    coalesce(first_field = '' OR (n_digits >= 10 AND 3 * n_digits > 10 * (length(first_field) - n_digits)), false) AS loose,
+    len(list_filter([translate(item_nm, ' ', ''), translate(item_nm, ';: ', ':;')],
+                    lambda x: regexp_matches(x, '^([0-9]{10,};[0-9]{0,2};[0-9]{2}|;[0-9]{2};([0-9]{2})?)[^0-9]'))) > 0 AS strict
+  FROM first_digits
+"""
+
+# The on-trade recheck of an item text.
+_RECHECK = """(
+  regexp_matches(translate(item_nm, ': ', ';'), ';0?3;([0-9]{0,2};|[0-9]{1,2}[가-힣a-zA-Z])')
+  OR regexp_matches(translate(item_nm, ': ', ';'), ';;[0-9]{0,2};.*유흥'))"""
+
 # Valid lines of the month and the three coding tests, shared by the next two statements.
 _CODED_LINES = r"""
 WITH v AS (
@@ -154,32 +176,7 @@ WITH v AS (
   WHERE item_nm IS NOT NULL AND trim(item_nm) <> '' AND item_sz IS NOT NULL AND trim(item_sz) <> ''
     AND item_up IS NOT NULL AND try_cast(q AS DOUBLE) IS NOT NULL AND try_cast(q AS DOUBLE) <> 0
     AND sup_amt IS NOT NULL AND sup_amt <> 0
-), t AS (
-  SELECT *,
-    length(item_nm) - length(replace(item_nm, ';', '')) AS n_semi,
-    length(item_nm) - length(replace(item_nm, ':', '')) AS n_colon,
-    replace(item_nm, ' ', '') AS nospace
-  FROM valid
-), tests AS (
-  SELECT *,
-    regexp_matches(item_nm, '(\d{0,2}[:;]){2,}') OR regexp_matches(item_nm, '\d{10,};') AS coded,
-    CASE
-      WHEN n_semi BETWEEN 1 AND 6 THEN starts_with(item_nm, ';') OR (
-        length(regexp_replace(split_part(item_nm, ';', 1), '[^0-9]', '', 'g')) >= 10 AND
-        length(regexp_replace(split_part(item_nm, ';', 1), '[^0-9]', '', 'g')) * 0.3 >
-          length(split_part(item_nm, ';', 1)) - length(regexp_replace(split_part(item_nm, ';', 1), '[^0-9]', '', 'g')))
-      WHEN n_colon BETWEEN 2 AND 3 THEN starts_with(item_nm, ':') OR (
-        length(regexp_replace(split_part(item_nm, ':', 1), '[^0-9]', '', 'g')) >= 10 AND
-        length(regexp_replace(split_part(item_nm, ':', 1), '[^0-9]', '', 'g')) * 0.3 >
-          length(split_part(item_nm, ':', 1)) - length(regexp_replace(split_part(item_nm, ':', 1), '[^0-9]', '', 'g')))
-      ELSE false
-    END AS loose,
-    regexp_matches(nospace, '^\s*\d{10,}\s*;\s*\d{0,2}\s*;\s*\d{2}\s*(;|[^\d])')
-      OR regexp_matches(nospace, '^\s*\d{10,}\s*:\s*\d{0,2}\s*:\s*\d{2}\s*(:|[^\d])')
-      OR regexp_matches(nospace, '^;\s*\d{2}\s*;\s*(\s*|\d{2})\s*(;|[^\d])')
-      OR regexp_matches(nospace, '^:\s*\d{2}\s*:\s*(\s*|\d{2})\s*(:|[^\d])') AS strict
-  FROM t
-), conf AS (
+""" + _CODING_TESTS + r"""), conf AS (
   SELECT wr_dt AS YM, sup_rgno AS SUP_RGNO, count(*) AS VALID_LINES,
          count(*) FILTER (WHERE loose) AS LOOSE_LINES, count(*) FILTER (WHERE strict) AS STRICT_LINES
   FROM tests WHERE feed = 'dti' GROUP BY wr_dt, sup_rgno
@@ -213,32 +210,7 @@ WITH v AS (
   WHERE item_nm IS NOT NULL AND trim(item_nm) <> '' AND item_sz IS NOT NULL AND trim(item_sz) <> ''
     AND item_up IS NOT NULL AND try_cast(q AS DOUBLE) IS NOT NULL AND try_cast(q AS DOUBLE) <> 0
     AND sup_amt IS NOT NULL AND sup_amt <> 0
-), t AS (
-  SELECT *,
-    length(item_nm) - length(replace(item_nm, ';', '')) AS n_semi,
-    length(item_nm) - length(replace(item_nm, ':', '')) AS n_colon,
-    replace(item_nm, ' ', '') AS nospace
-  FROM valid
-), tests AS (
-  SELECT *,
-    regexp_matches(item_nm, '(\d{0,2}[:;]){2,}') OR regexp_matches(item_nm, '\d{10,};') AS coded,
-    CASE
-      WHEN n_semi BETWEEN 1 AND 6 THEN starts_with(item_nm, ';') OR (
-        length(regexp_replace(split_part(item_nm, ';', 1), '[^0-9]', '', 'g')) >= 10 AND
-        length(regexp_replace(split_part(item_nm, ';', 1), '[^0-9]', '', 'g')) * 0.3 >
-          length(split_part(item_nm, ';', 1)) - length(regexp_replace(split_part(item_nm, ';', 1), '[^0-9]', '', 'g')))
-      WHEN n_colon BETWEEN 2 AND 3 THEN starts_with(item_nm, ':') OR (
-        length(regexp_replace(split_part(item_nm, ':', 1), '[^0-9]', '', 'g')) >= 10 AND
-        length(regexp_replace(split_part(item_nm, ':', 1), '[^0-9]', '', 'g')) * 0.3 >
-          length(split_part(item_nm, ':', 1)) - length(regexp_replace(split_part(item_nm, ':', 1), '[^0-9]', '', 'g')))
-      ELSE false
-    END AS loose,
-    regexp_matches(nospace, '^\s*\d{10,}\s*;\s*\d{0,2}\s*;\s*\d{2}\s*(;|[^\d])')
-      OR regexp_matches(nospace, '^\s*\d{10,}\s*:\s*\d{0,2}\s*:\s*\d{2}\s*(:|[^\d])')
-      OR regexp_matches(nospace, '^;\s*\d{2}\s*;\s*(\s*|\d{2})\s*(;|[^\d])')
-      OR regexp_matches(nospace, '^:\s*\d{2}\s*:\s*(\s*|\d{2})\s*(:|[^\d])') AS strict
-  FROM t
-), conf AS (
+""" + _CODING_TESTS + r"""), conf AS (
   SELECT wr_dt AS YM, sup_rgno AS SUP_RGNO, count(*) AS VALID_LINES,
          count(*) FILTER (WHERE loose) AS LOOSE_LINES, count(*) FILTER (WHERE strict) AS STRICT_LINES
   FROM tests WHERE feed = 'dti' GROUP BY wr_dt, sup_rgno
@@ -307,70 +279,52 @@ MONTHLY_BASE_BUILD = LIQUOR_LINE_EXTRACTION.replace("\nSELECT iss_id, item_no, f
     AND byr_rgno NOT IN (SELECT com_rgno FROM company_lists WHERE list_cd = 'vendor')
     AND byr_rgno NOT IN (SELECT sup_rgno FROM liq)
 )
-, ch AS (
-  SELECT *, replace(replace(item_nm, ':', ';'), ' ', '') || ' ' AS s FROM retail
+, fields AS (
+  SELECT *, string_split(translate(item_nm, ': ', ';'), ';') AS f, string_split(rtrim(item_nm, ';'), ';') AS named
+  FROM retail
 )
-, ch2 AS (
-  SELECT *, string_split(s, ';') AS parts FROM ch
+, on_trade AS (
+  SELECT * FROM fields
+  WHERE CASE WHEN len(f) <> 4 THEN list_contains(f[2:len(f) - 1], '03')
+             WHEN f[1] IN ('01', '02', '04') AND regexp_full_match(f[2], '[0-9]{0,2}') THEN false
+             WHEN right(f[2], 2) IN ('01', '02', '04') AND regexp_full_match(f[3], '[0-9]{0,2}') THEN false
+             ELSE NOT (contains(f[4], '가정') AND length(f[3]) <= 2 AND regexp_full_match(f[2], '[^03()]{0,2}')) END
 )
-, ch3 AS (
+, fragments AS (
   SELECT *,
-    CASE
-      WHEN len(parts) = 4 THEN
-        CASE WHEN regexp_matches(
-               CASE WHEN regexp_full_match(parts[1], '0(1|2|3|4)') THEN s ELSE array_to_string(parts[2:], ';') END,
-               '0(1|2|4);\d{0,2};') THEN 'N'
-             WHEN regexp_full_match(s, '[^;]*;[^(03)]{0,2};[^;]{0,2};[^;]*(가정).*') THEN 'N1'
-             ELSE 'Y1' END
-      WHEN len(parts) < 4 THEN CASE WHEN contains(s, ';03;') THEN 'Y2' ELSE 'N' END
-      ELSE CASE WHEN contains(s, ';03;') THEN 'Y3' ELSE 'N' END
-    END AS cls
-  FROM ch2
-)
-, frag AS (
-  SELECT *, string_split(regexp_replace(item_nm, ';+$', ''), ';') AS np,
-         list_filter(
-           string_split(regexp_replace(translate(item_nm, '- ' || chr(12288), ''),
-             '\d{10,}[:;,]|((1|2|3|4|5|6|7|8|9|01|02|03|04|05|06|07|08|09|10|11|12|13|)[:;,]){1,}', '//', 'g'), '//'),
-           lambda x: x <> '' AND regexp_matches(x, '[^0-9]')) AS pieces
-  FROM ch3 WHERE cls IN ('Y1', 'Y2', 'Y3')
-)
-, frag2 AS (
+    CASE WHEN len(named) IN (3, 4) THEN named[len(named)]
+         ELSE list_filter(
+           string_split_regex(translate(item_nm, '- ' || chr(12288), ''), '([0-9]{10,}|1[0-3]|0?[1-9])?[:;,]'),
+           lambda x: regexp_matches(x, '[^0-9]'))[1] END AS fragment
+  FROM on_trade
+)
+, names AS (
   SELECT *,
-    CASE WHEN regexp_replace(item_nm, ';+$', '') <> '' AND len(np) = 3 THEN np[3]
-         WHEN regexp_replace(item_nm, ';+$', '') <> '' AND len(np) = 4 THEN np[4]
-         ELSE pieces[1] END AS f
-  FROM frag
+    regexp_replace(
+      upper(replace(translate(trim(fragment),
+        '[{<]}>˚ℓ入本大中小紙生★☆▲!#$*/@_+~`^&-=?\' || chr(12288), '((()))도L입본대중소지생'), '㎖', 'ML')),
+      '(유흥|가정|일반|할인|면세)용?|\([유가일할]\)|RFID', '', 'g') AS unmarked
+  FROM fragments
 )
-, nm AS (
+, codes AS (
   SELECT *,
-    nullif(replace(replace(
-      regexp_replace(
-        upper(regexp_replace(
-          replace(replace(translate(
-            regexp_replace(
-              regexp_replace(regexp_replace(f, '\[|\{|<', '(', 'g'), '\]|\}|>', ')', 'g'),
-              '[★☆▲]|[!#$*/@_+~`^&\-=?\\]+|\(?RFID\)?|\(?(유흥|가정|일반|할인|면세)용?\)?|\([유|가|일|할]\)|^\s+|\s+$', '', 'g'),
-            '˚ℓ入本大中小紙生' || chr(12288), '도L입본대중소지생'), '㎖', 'ML'), 'RFID', ''),
-          '\s+', ' ', 'g')),
-        '^[''"():!#$*./@_+.~`%^&\-=?\\]+|[''"()!#$*/@_+~`^&\-=?\\]+', '', 'g'),
-      'RFID', ''), ' ', ''), '') AS NAME,
-    regexp_extract_all(replace(replace(replace(item_nm, ' ', ''), chr(9), ''), '-', ''), '(\d{13})[:;,]', 1) AS bcs,
-    regexp_extract_all(
-      regexp_replace(replace(replace(CASE WHEN contains(item_nm, ';') THEN item_nm ELSE replace(item_nm, ':', ';') END, ' ', ''), chr(9), ''),
-        '\d{3,}[:;,]', '', 'g'),
-      '(\d{1,2});', 1) AS codes,
-    replace(replace(replace(replace(upper(item_sz), ' ', ''), '리', 'L'), ',', '.'), 'ℓ', 'L') AS szs
-  FROM frag2
+    nullif(regexp_replace(ltrim(unmarked, '''"():.%'), '[''"()\s]', '', 'g'), '') AS NAME,
+    'R' || nullif(array_to_string(regexp_extract_all(regexp_replace(item_nm, '[ \t-]', '', 'g'), '([0-9]{13})[:;,]', 1), ' '), '') AS BARCODE,
+    -- the number at the end of every closed field, if it has one or two digits
+    list_filter(
+      list_transform(string_split(regexp_replace(
+        CASE WHEN contains(item_nm, ';') THEN item_nm ELSE replace(item_nm, ':', ';') END, '[ \t]', '', 'g'), ';')[:-2],
+        lambda x: regexp_extract(x, '[0-9]*$')),
+      lambda x: length(x) IN (1, 2)) AS closing,
+    translate(upper(item_sz), '리ℓ, ', 'LL.') AS size_text
+  FROM names
 )
 , parsed AS (
   SELECT *,
-    CASE WHEN len(bcs) > 0 THEN 'R' || array_to_string(bcs, ' ') END AS BARCODE,
-    CASE WHEN len(codes) > 0 AND lpad(codes[len(codes)], 2, '0') IN ('01','02','03','04','05','06','07','08','09','10','11','12','13')
-         THEN lpad(codes[len(codes)], 2, '0') END AS TYPE,
-    try_cast(nullif(regexp_extract(regexp_replace(regexp_replace(szs, '\*[0-9]+', '', 'g'), '-[0-9]+', '', 'g'), '[0-9]*\.?[0-9]+'), '') AS DOUBLE) AS sz_num,
-    regexp_matches(szs, '\dL') AS litre
-  FROM nm
+    CASE WHEN CAST(closing[len(closing)] AS INTEGER) BETWEEN 1 AND 13 THEN lpad(closing[len(closing)], 2, '0') END AS TYPE,
+    try_cast(nullif(regexp_extract(regexp_replace(size_text, '[*-][0-9]+', '', 'g'), '[0-9]*\.?[0-9]+'), '') AS DOUBLE) AS sz_num,
+    regexp_matches(size_text, '[0-9]L') AS litre
+  FROM codes
 )
 SELECT iss_id, item_no, feed, sup_rgno, sup_nm, sup_addr, byr_rgno, byr_nm, byr_addr, item_nm, item_sz, item_qt,
        item_up, sup_amt, tax_amt, wr_dt, date, rcv_ts, NAME, BARCODE, TYPE,
@@ -440,13 +394,13 @@ SELECT * FROM tagged
 
 STRICT_CHANNEL_LINES = _BASE + _PUBLISHED + r"""
 SELECT * FROM tagged
-WHERE regexp_matches(replace(replace(item_nm, ':', ';'), ' ', ''), ';0?3;\d{0,2};|;;\d{0,2};.*유흥|;0?3;\d{1,2}[가-힣a-zA-Z;]')
+WHERE """ + _RECHECK + r"""
 """
 
 _STRICT = _BASE + _PUBLISHED + r"""
 , strict AS (
   SELECT * FROM tagged
-  WHERE regexp_matches(replace(replace(item_nm, ':', ';'), ' ', ''), ';0?3;\d{0,2};|;;\d{0,2};.*유흥|;0?3;\d{1,2}[가-힣a-zA-Z;]')
+  WHERE """ + _RECHECK + r"""
 )
 """
 
@@ -621,7 +575,7 @@ _MASTER = COMPANY_MASTER.replace("\nSELECT ids.c AS COM_RGNO,", "\n, master AS (
 _END_BUYER = _MASTER + r"""
 , strict AS (
   SELECT * FROM tagged
-  WHERE regexp_matches(replace(replace(item_nm, ':', ';'), ' ', ''), ';0?3;\d{0,2};|;;\d{0,2};.*유흥|;0?3;\d{1,2}[가-힣a-zA-Z;]')
+  WHERE """ + _RECHECK + r"""
 )
 , dropped AS (
   SELECT com_rgno FROM company_lists WHERE list_cd IN ('plant', 'direct_account')
