@@ -110,6 +110,41 @@ def tag_lines(base: DataFrame, dictionary: DataFrame) -> DataFrame:
     return base.join(d, ["NAME", "SIZE_ML"], "left").select(*BASE_COLUMNS, "ITEM")
 
 
+def supplier_corrections(tagged: DataFrame, items: DataFrame) -> DataFrame:
+    """Where a supplier's own barcodes all name one other item than the tagged one.
+
+    Only lines with a single barcode count, and only barcodes that exactly one
+    active item of the master has.
+    """
+    named = (
+        items.where((F.col("use_yn") == "Y") & F.col("barcode").rlike(r"^\d{13}\z"))
+        .groupBy(F.concat(F.lit("R"), "barcode").alias("BARCODE"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("item_id").alias("_named"))
+        .where(F.col("_n") == 1)
+    )
+    return (
+        tagged.where(F.col("ITEM").isNotNull())
+        .join(F.broadcast(named), "BARCODE")
+        .groupBy(F.col("sup_rgno").alias("SUP_RGNO"), "NAME", "SIZE_ML", F.col("ITEM").alias("OLD_ITEM"))
+        .agg(F.min("_named").alias("NEW_ITEM"), F.max("_named").alias("_other"))
+        .where((F.col("NEW_ITEM") == F.col("_other")) & (F.col("NEW_ITEM") != F.col("OLD_ITEM")))
+        .drop("_other")
+    )
+
+
+def correct_items(tagged: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Tagged lines with corrected items; ``OLD_ITEM`` keeps the item before.
+
+    ``corrections`` has one row per supplier, name, size and old item, so no
+    line is multiplied.
+    """
+    lines = tagged.select(*BASE_COLUMNS, F.col("ITEM").alias("OLD_ITEM"))
+    keyed = corrections.withColumnRenamed("SUP_RGNO", "sup_rgno")
+    return lines.join(keyed, ["sup_rgno", "NAME", "SIZE_ML", "OLD_ITEM"], "left").select(
+        *BASE_COLUMNS, F.coalesce("NEW_ITEM", "OLD_ITEM").alias("ITEM"), "OLD_ITEM"
+    )
+
+
 def regional_retag(tagged: DataFrame, master: DataFrame, rules: DataFrame) -> DataFrame:
     """Resolve placeholder items by whether the buyer's province is in a group.
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeshare.functions import text
+from tradeshare.functions.calendar import is_month
 from tradeshare.functions.text import try_cast
 
 INVOICE_COLUMNS = [
@@ -191,6 +192,26 @@ def blocklist_review(ym: str, valid: DataFrame, lists: DataFrame, known_non_liqu
     )
 
 
+def nonliquor_items(ym: str, lines: DataFrame, lists: DataFrame, liquor_texts: DataFrame, new_blocked: DataFrame) -> DataFrame:
+    """Item texts known as non-liquor by month ``ym``, with the month in which each joined.
+
+    A text joins in the first month in which a blocked supplier sells it under
+    a coded text, unless it is confirmed as liquor (``item_nm``). All texts of
+    newly blocked suppliers (``sup_rgno``) join in ``ym``, confirmed or not.
+    """
+    blocked = company_set(lists, "blocked_supplier").withColumnRenamed("com_rgno", "sup_rgno")
+    seen = (
+        valid_lines(lines.where(is_month(F.col("wr_dt")) & (F.col("wr_dt") <= ym)), None)
+        .where(text.is_coded(F.col("item_nm")))
+        .join(blocked, "sup_rgno", "left_semi")
+        .join(liquor_texts, "item_nm", "left_anti")
+    )
+    added = months_of(lines, ym).where(F.col("item_nm").isNotNull()).join(new_blocked, "sup_rgno", "left_semi")
+    return seen.select("item_nm", "wr_dt").unionByName(added.select("item_nm", "wr_dt")).groupBy(
+        F.col("item_nm").alias("ITEM_NM")
+    ).agg(F.min("wr_dt").alias("FIRST_YM"))
+
+
 def new_supplier_samples(ym: str, valid_m: DataFrame, valid_p: DataFrame, lists: DataFrame, raw_m: DataFrame, n: int = 3) -> DataFrame:
     """Unblocked suppliers new this month, with their first item texts by name.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeshare.functions.calendar import is_month, shift_month
+
 
 def collection_trend(lines: DataFrame, liquor: DataFrame, months: list[str]) -> DataFrame:
     """Per month and feed: all lines, liquor lines, ratio, suppliers, buyers, amount, lines per supplier."""
@@ -166,3 +168,46 @@ def heavy_suppliers(liquor: DataFrame, threshold_pct: float = 1.0) -> DataFrame:
     return per.join(tot, "wr_dt").select(
         F.col("wr_dt").alias("YM"), F.col("sup_rgno").alias("SUP_RGNO"), (F.col("n") * 100.0 / F.col("t")).alias("SHARE")
     ).filter(F.col("SHARE") >= threshold_pct)
+
+
+def month_completeness(ym: str, lines: DataFrame) -> DataFrame:
+    """How complete each month's invoices are at the end of ``ym``, per feed.
+
+    Earlier months show by what factor the lines received within k months of
+    writing grow in the month after. A month's expected lines are those it has
+    times the factors still ahead of it. Lines are counted once, in the month
+    of their earliest copy; after that, all tables are as small as the calendar.
+    """
+    last = int(ym[:4]) * 12 + int(ym[4:])
+    received_by = F.to_timestamp_ntz(F.lit(shift_month(ym, 1)), F.lit("yyyyMM"))
+
+    def number(month: Column) -> Column:
+        return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 5, 2).cast("int")
+
+    known = lines.where(is_month(F.col("wr_dt")) & (F.col("wr_dt") <= ym) & (F.col("rcv_ts") < received_by))
+    first = known.groupBy("feed", "iss_id", "item_no").agg(F.min(F.struct("rcv_ts", "wr_dt")).alias("_first"))
+    written, received = F.col("_first.wr_dt"), F.col("_first.rcv_ts")
+    counts = (
+        first.groupBy(
+            F.col("feed").alias("FEED"),
+            written.alias("YM"),
+            (F.lit(last) - number(written)).alias("AGE"),
+            F.greatest(F.year(received) * 12 + F.month(received) - number(written), F.lit(0)).alias("_lag"),
+        )
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    # Lines with this lag or less count before step k (lag k) and after it (lag k + 1).
+    before = F.when(F.col("_k") >= F.col("_lag"), F.col("_n"))
+    after = F.when(F.col("_k") + 1 >= F.col("_lag"), F.col("_n"))
+    growth = (
+        counts.where(F.col("AGE") > 0)
+        .withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("AGE") - 1)))
+        .groupBy("FEED", "_k")
+        .agg(F.coalesce(F.sum(after) / F.nullif(F.sum(before), F.lit(0)), F.lit(1.0)).alias("_factor"))
+    )
+    months = counts.groupBy("YM", "FEED", "AGE").agg(F.sum("_n").alias("LINES"))
+    ahead = months.alias("m").join(growth.alias("g"), (F.col("m.FEED") == F.col("g.FEED")) & (F.col("_k") >= F.col("AGE")), "left")
+    expected = F.col("LINES") * F.coalesce(F.product("_factor"), F.lit(1.0))
+    return ahead.groupBy("YM", "m.FEED", "AGE", "LINES").agg(expected.alias("EXPECTED_LINES")).select(
+        "YM", "FEED", "AGE", "LINES", "EXPECTED_LINES", (F.col("LINES") * 100.0 / F.col("EXPECTED_LINES")).alias("COMPLETE_PCT")
+    )

@@ -65,6 +65,39 @@ def maker_mix_shift(now: DataFrame, prev: DataFrame, ym: str) -> DataFrame:
     )
 
 
+def maker_switching(now: DataFrame, prev: DataFrame, ym: str) -> DataFrame:
+    """Litres that moved from one maker to another since last month, per kind of drink.
+
+    Only buyers with purchases of the kind in both months count. Each buyer's
+    losses are dealt over its gains in proportion, so no more volume moves
+    than the smaller of both. A buyer's changes fit one row, because there are
+    no more of them than makers in the item master.
+    """
+    cols = ["KIND", "BYR_RGNO", "MFG_CD", (F.col("QT") / 1000.0).alias("_litres")]
+    rows = now.select(*cols, F.lit(1).alias("_sign")).unionByName(prev.select(*cols, F.lit(-1).alias("_sign")))
+    changes = rows.groupBy("KIND", "BYR_RGNO", "MFG_CD").agg(
+        F.sum(F.col("_litres") * F.col("_sign")).alias("_change"), F.max("_sign").alias("_last"), F.min("_sign").alias("_first")
+    )
+    change = F.struct(F.col("MFG_CD").alias("maker"), F.abs("_change").alias("litres"))
+    buyers = (
+        changes.groupBy("KIND", "BYR_RGNO")
+        .agg(
+            F.collect_list(F.when(F.col("_change") <= -0.001, change)).alias("_falls"),
+            F.collect_list(F.when(F.col("_change") >= 0.001, change)).alias("_rises"),
+            F.sum(F.when(F.col("_change") <= -0.001, -F.col("_change"))).alias("_fall"),
+            F.sum(F.when(F.col("_change") >= 0.001, F.col("_change"))).alias("_rise"),
+            F.max("_last").alias("_last"),
+            F.min("_first").alias("_first"),
+        )
+        .where((F.col("_last") == 1) & (F.col("_first") == -1))
+    )
+    moves = buyers.withColumn("_from", F.explode("_falls")).withColumn("_to", F.explode("_rises"))
+    moved = F.col("_from.litres") * F.col("_to.litres") / F.greatest("_fall", "_rise")
+    return moves.groupBy("KIND", F.col("_from.maker").alias("FROM_MFG"), F.col("_to.maker").alias("TO_MFG")).agg(
+        F.sum(moved).alias("VOL"), F.count(F.lit(1)).alias("BUYERS")
+    ).select(F.lit(ym).alias("YM"), "KIND", "FROM_MFG", "TO_MFG", "VOL", "BUYERS")
+
+
 def rule_coverage(rules: DataFrame, items: DataFrame, membership: DataFrame) -> DataFrame:
     """Items no filter of their kind selects, filters selecting nothing, single rule values matching no item."""
     null = F.lit(None).cast("string")

@@ -9,6 +9,7 @@ lazy DataFrame; writing it is up to the caller (see :mod:`tradeshare.sources.io`
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +65,23 @@ def blocklist_review(spark: SparkSession, data_dir: str, ym: str | None = None,
     return extract.blocklist_review(c.ym, c.valid, c.tables.company_lists(), known)
 
 
+def nonliquor_item_list(
+    spark: SparkSession, data_dir: str, ym: str | None = None, liquor_texts: list[str] | None = None, new_blocked: list[str] | None = None
+) -> DataFrame:
+    """Item texts known as non-liquor, carried from month to month."""
+    t = Tables(spark, data_dir)
+    confirmed = spark.createDataFrame([(x,) for x in liquor_texts or []], "item_nm string")
+    blocked = spark.createDataFrame([(x,) for x in new_blocked or []], "sup_rgno string")
+    return extract.nonliquor_items(ym or reporting_month(t), t.invoice_lines(), t.company_lists(), confirmed, blocked)
+
+
+def supplier_item_correction(spark: SparkSession, data_dir: str, ym: str | None = None, corrections: DataFrame | None = None) -> DataFrame:
+    """Tagged lines whose item follows the supplier's own barcodes, or the given corrections."""
+    c = chain(spark, data_dir, ym)
+    found = corrections if corrections is not None else dictionary.supplier_corrections(c.tagged, c.tables.liquor_items())
+    return dictionary.correct_items(c.tagged, found)
+
+
 def new_supplier_samples(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     c = chain(spark, data_dir, ym)
     prev = extract.valid_lines(c.tables.invoice_lines(), shift_month(c.ym, -1))
@@ -455,9 +473,26 @@ def supplier_drilldown(spark: SparkSession, data_dir: str, ym: str | None = None
     return monitor.supplier_drilldown(m, s, extract.months_of(t.invoice_lines(), m), _liquor_of(t, m), liq_p)
 
 
+def month_completeness(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    """How complete each month's invoices are, to decide which months can be published."""
+    t = Tables(spark, data_dir)
+    return monitor.month_completeness(ym or reporting_month(t), t.invoice_lines())
+
+
+def _pack(parts: dict[str, DataFrame]) -> DataFrame:
+    """Several reports in one table: PART names the report, ROW holds its row as JSON."""
+    rows = [df.select(F.lit(name).alias("PART"), F.to_json(F.struct("*")).alias("ROW")) for name, df in parts.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def collection_monitoring(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    """The monitoring pack's headline table: the collection trend."""
-    return collection_trend(spark, data_dir, ym)
+    """The monitoring pack: trend, new suppliers, lost suppliers' impact and lost buyers."""
+    return _pack({
+        "collection_trend": collection_trend(spark, data_dir, ym),
+        "new_suppliers": new_suppliers(spark, data_dir, ym),
+        "lost_supplier_impact": lost_supplier_impact(spark, data_dir, ym),
+        "lost_buyers": lost_buyers(spark, data_dir, ym),
+    })
 
 
 def heavy_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -505,9 +540,21 @@ def period_variance(spark: SparkSession, data_dir: str, ym: str | None = None, m
     )
 
 
+def maker_switching(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    """From which makers each maker won volume since last month."""
+    m, now, prev = _two_month_marts(spark, data_dir, ym)
+    return verify.maker_switching(now, prev, m)
+
+
 def monthly_verification(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    """The verification pack's headline table: period variance against last month."""
-    return period_variance(spark, data_dir, ym)
+    """The verification pack: variance, continuity, maker mix, rule coverage and non-positive markets."""
+    return _pack({
+        "period_variance": period_variance(spark, data_dir, ym),
+        "panel_continuity": panel_continuity(spark, data_dir, ym),
+        "maker_mix_shift": maker_mix_shift(spark, data_dir, ym),
+        "rule_coverage": rule_coverage(spark, data_dir),
+        "nonpositive_markets": nonpositive_markets(spark, data_dir, ym),
+    })
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
