@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tradeshare.operators import dictionary, extract, monitor, verify
-from tradeshare.plans import jobs
+from tradeshare.plans import jobs, runs
 from tradeshare.sources.tables import Tables
 
 
@@ -134,3 +134,13 @@ def test_packs_hold_every_part(spark, sf0001):
     assert {"collection_trend", "lost_supplier_impact", "lost_buyers"} <= monitoring
     checks = {r["PART"] for r in jobs.monthly_verification(spark, sf0001).select("PART").distinct().collect()}
     assert {"period_variance", "panel_continuity", "maker_mix_shift", "rule_coverage"} <= checks
+
+
+def test_client_reports_are_delivered_once(spark, sf0001, tmp_path):
+    first = {r["REPORT"]: (r["N_ROWS"], r["N_MASKED"]) for r in runs.client_reports_run(spark, sf0001, out_dir=str(tmp_path)).collect()}
+    again = {r["REPORT"]: (r["N_ROWS"], r["N_MASKED"]) for r in runs.client_reports_run(spark, sf0001, out_dir=str(tmp_path)).collect()}
+    assert len(first) == 7 and again == first
+    cube = jobs.menu_share_report(spark, sf0001)
+    assert first["menu_share_report"] == (cube.count(), cube.where("YN = 'Y'").count())
+    assert spark.read.parquet(str(tmp_path / "menu_share_report_202212")).count() == cube.count()
+    assert len(jobs.fiscal_flat_view(spark, sf0001).columns) == 18

@@ -236,15 +236,14 @@ def fiscal_presentation(history: DataFrame, menus: DataFrame) -> DataFrame:
 
 
 def fiscal_flat_view(presented: DataFrame) -> DataFrame:
-    """18-column flat report; ADDRESS is the place name at the row's own level."""
+    """The client's 18 columns: period, menu, level, place, and market, share and gap of every measure.
+
+    ADDRESS is the place's name at the row's own level.
+    """
     address = (
         F.when(F.col("ADDR_LVL") == 2, F.col("ADDR3"))
-        .when(F.col("ADDR_LVL") == 1, F.col("ADDR2"))
         .when(F.col("ADDR2") == ALL_SENTINEL, F.col("ADDR1"))
         .otherwise(F.col("ADDR2"))
     )
-    return presented.select(
-        "FISCAL_PERIOD", "MN_ID", "ADDR_LVL", address.alias("ADDRESS"), "ADDR1", "ADDR2", "ADDR3",
-        "MKT_VOL", "MKT_AMT", "MKT_BYR", "SOM_VOL", "SOM_AMT", "SOM_BYR", "GAP_VOL", "GAP_AMT", "GAP_BYR",
-        "SOM_BOTTLES", "GAP_BOTTLES",
-    )
+    figures = [f"{kind}_{measure}" for measure in MEASURES for kind in ("MKT", "SOM", "GAP")]
+    return presented.select("FISCAL_PERIOD", "MN_ID", "ADDR_LVL", address.alias("ADDRESS"), "ADDR1", "ADDR2", *figures)

@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeshare.functions.calendar import shift_month
 from tradeshare.operators import company, dictionary
+from tradeshare.plans import jobs
 from tradeshare.plans.monthly import MonthlyChain, data_months, reporting_month
 from tradeshare.session import materialize, scratch_path
+from tradeshare.sources import io
 from tradeshare.sources.tables import Tables
 
 CUBE_MEASURES = ["MKT_VOL", "MKT_AMT", "MKT_BYR", "SHR_VOL", "SHR_AMT", "SHR_BYR"]
@@ -205,6 +208,41 @@ def client_marts_build(spark: SparkSession, data_dir: str, ym: str | None = None
     return c.trade_geo_mart
 
 
+def client_reports_run(spark: SparkSession, data_dir: str, ym: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write every client report of the month once and list them with their rows and masked rows.
+
+    With ``out_dir``, the marts and reports go there and a rerun replaces them;
+    otherwise they are only staged in the shared folder.
+    """
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    client_marts_build(spark, data_dir, m, out_dir)
+    reports = {
+        "fiscal_presentation": jobs.fiscal_presentation,
+        "menu_share_report": jobs.menu_share_report,
+        "supplier_zone_share": jobs.supplier_zone_share,
+        "retailer_contribution": jobs.retailer_contribution,
+        "brand_pack_share": jobs.brand_pack_share,
+        "brand_share_report": jobs.brand_share_report,
+        "transaction_feed_delivery": jobs.transaction_feed_delivery,
+    }
+    manifest = []
+    for name, report in reports.items():
+        rows = materialize(report(spark, data_dir, m), name)
+        if out_dir:
+            io.write_snapshot(rows, os.path.join(out_dir, f"{name}_{m}"), overwrite=True)
+        if name == "fiscal_presentation":
+            masked = F.col("MKT_BYR") == "-"
+        else:
+            masked = F.col("YN") == "Y" if "YN" in rows.columns else F.lit(False)
+        manifest.append(
+            rows.agg(F.count(F.lit(1)).alias("N_ROWS"), F.count_if(masked).alias("N_MASKED")).select(
+                F.lit(m).alias("YM"), F.lit(name).alias("REPORT"), "N_ROWS", "N_MASKED"
+            )
+        )
+    return reduce(DataFrame.unionByName, manifest)
+
+
 def company_master_build(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     """Month ``ym``'s company master with its month column, ready to publish."""
     t = Tables(spark, data_dir)
