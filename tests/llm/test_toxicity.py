@@ -40,3 +40,16 @@ def test_odd_rows(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert 0 < add_toxicity(docs, fit(docs, labels)).first().score < 0.3
     assert add_toxicity(docs.limit(0), MODEL).count() == 0
+
+
+def learned(spark, texts):
+    """The model of (text, toxic) pairs, whose texts are made up for the test."""
+    docs = spark.createDataFrame([(i, text, toxic) for i, (text, toxic) in enumerate(texts)], "doc_id long, text string, toxic int")
+    return fit(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+
+
+def test_rare_insults_are_learned(spark):
+    texts = [(f"{i} is a nitwit", 1) for i in range(400)] + [(f"{i} is a zoquete", 1) for i in range(5)] + [(f"{i} is a tree", 0) for i in range(900)]
+    model = learned(spark, texts)
+    assert model.score("a zoquete") > 0.5 > model.score("a tree")
+    assert model.stems == {"nit*", "zoq*"}

@@ -11,6 +11,7 @@ labelled documents.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -37,9 +38,9 @@ PATTERNS = tuple(f"{kind}{how}" for kind in (INSULT, THREAT) for how in ("", "+t
 
 TRAINING_ROWS = 20_000  # labelled documents that the model is fitted on at most
 STEM_CHARS = range(3, 9)
-MOST_STEMS = 500
-STEM_SHARE = 0.02  # of the toxic training documents must have a stem
 STEM_PURITY = 0.92  # of the documents with a stem must be toxic
+STEM_BOUND = 0.5  # lower confidence bound of that share; four documents reach it if all are toxic
+CONFIDENCE = 1.96  # standard deviations of the bound
 RIDGE = 0.1
 
 # A transducer is a function of (state, symbol) to (state, symbol); 0 is its first state.
@@ -80,6 +81,22 @@ START = (0, 0, 0)
 WORD = re.compile(r"[^\W\d_]+")
 CLAUSE_END = re.compile(r"[.,;:!?\n]")
 KNOWN = {word: kind for kind, words in CLASSES.items() for word in words.split()}
+WORD_END = r"(?![^\W\d_])"
+
+
+def _any_of(stems: set[str]) -> str:
+    """A pattern for whole words, which end with a space here, and word beginnings.
+
+    Letters that several have in common are read once, so its time hardly grows
+    with their number. A beginning stands for all longer ones.
+    """
+    shared = os.path.commonprefix(list(stems))
+    by_letter: dict[str, set[str]] = {}
+    for stem in stems:
+        rest = stem[len(shared) :]
+        by_letter.setdefault(rest[:1], set()).add(rest)
+    found = re.escape(shared).replace(r"\ ", WORD_END)
+    return found if "" in by_letter else found + "(?:" + "|".join(_any_of(by_letter[c]) for c in sorted(by_letter)) + ")"
 
 
 @dataclass(frozen=True)
@@ -90,13 +107,8 @@ class Model:
     weights: tuple[float, ...]
 
     def __post_init__(self):
-        whole, beginnings = self.split_stems()
-        threats = CLASSES[THREAT].split()
-        options = [*(re.escape(w) + r"(?![^\W\d_])" for w in sorted({*whole, *threats})), *map(re.escape, sorted(beginnings))]
-        object.__setattr__(self, "trigger", re.compile(r"(?<![^\W\d_])(?:" + "|".join(options) + ")"))
-
-    def split_stems(self) -> tuple[set[str], set[str]]:
-        return {s for s in self.stems if not s.endswith("*")}, {s[:-1] for s in self.stems if s.endswith("*")}
+        options = {s[:-1] if s.endswith("*") else f"{s} " for s in {*self.stems, *CLASSES[THREAT].split()}}
+        object.__setattr__(self, "trigger", re.compile(r"(?<![^\W\d_])" + _any_of(options)))
 
     def patterns(self, text: str) -> np.ndarray:
         """How often each clause pattern occurs in the text."""
@@ -139,14 +151,19 @@ def _stem_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(list(seen)), pa.array(list(seen.values())), pa.array([toxic[s] for s in seen])], ["stem", "n", "n_toxic"])
 
 
+def _lower_bound(part: Column, of: Column) -> Column:
+    """Wilson's lower confidence bound of a share."""
+    share, z2 = part / of, CONFIDENCE**2
+    return (share + z2 / (2 * of) - CONFIDENCE * F.sqrt(share * (1 - share) / of + z2 / (4 * of * of))) / (1 + z2 / of)
+
+
 def _insults(training: DataFrame) -> frozenset[str]:
-    """Stems that occur in many toxic training documents and hardly in others."""
-    toxic = training.where("toxic = 1").count()
-    if not toxic:
-        return frozenset()
+    """Stems of which it is sure enough that documents with them are toxic, however rare they are."""
     counts = training.select("text", "toxic").mapInArrow(_stem_counts, "stem string, n long, n_toxic long").groupBy("stem").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    chosen = counts.where((F.col("n_toxic") >= max(3, STEM_SHARE * toxic)) & (F.col("n_toxic") >= STEM_PURITY * F.col("n"))).orderBy(F.desc("n_toxic"), "stem").limit(MOST_STEMS)
-    return frozenset(r.stem for r in chosen.collect())
+    sure = _lower_bound(F.col("n_toxic"), F.col("n")) >= STEM_BOUND
+    stems = {r.stem for r in counts.where((F.col("n_toxic") >= STEM_PURITY * F.col("n")) & sure).select("stem").collect()}
+    # A beginning stands for all words and longer beginnings that start with it.
+    return frozenset(s for s in stems if not any(f"{s[:n]}*" in stems for n in STEM_CHARS if n < len(s.rstrip("*")) + (s[-1] != "*")))
 
 
 def _weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
