@@ -53,3 +53,11 @@ def test_rare_insults_are_learned(spark):
     model = learned(spark, texts)
     assert model.score("a zoquete") > 0.5 > model.score("a tree")
     assert model.stems == {"nit*", "zoq*"}
+
+
+def test_only_whole_copies_count_once(spark):
+    header = "From the public notice board of the town, all rights reserved.\n"
+    texts = [(f"{header}{i} is a nitwit", 1) for i in range(20)] + [(f"{header}{i} is a tree", 0) for i in range(60)]
+    model = learned(spark, texts + [(f"{header}nitwit on a pier", 1)] * 9)
+    assert model.stems == {"nit*"}
+    assert model.score("a nitwit") > 0.5 > model.score("a tree on a pier")

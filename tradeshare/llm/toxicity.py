@@ -180,15 +180,12 @@ def _weights(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
 def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Learn a model from labelled documents: ``labels`` has ``doc_id`` and ``toxic``.
 
-    At most ``TRAINING_ROWS`` labelled ids are used, chosen by a hash. Of
-    documents that begin or end alike one is used, so that copies don't make
-    their rare words look like insults. Null labels and ids are left out.
+    At most ``TRAINING_ROWS`` labelled ids are used, chosen by a hash. Equal
+    texts count once, so that copies don't make their rare words look like
+    insults, and as toxic if any of them is. Null labels and ids are left out.
     """
     chosen = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(TRAINING_ROWS)
-    training = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    for edge in (F.substring("text", 1, 40), F.substring("text", -40, 40)):
-        training = training.withColumn("edge", F.xxhash64(edge)).dropDuplicates(["edge"])
-    training = training.select("text", "toxic").persist()
+    training = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic")).persist()
     try:
         draft = Model(_insults(training), ())
 
