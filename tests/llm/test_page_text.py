@@ -23,6 +23,14 @@ PAGES = {
     "<dl><dt>t<dd>d<dt>u<dd>e</dl>": "t\nd\nu\ne",
     "<table><caption>Cap</caption><tr><td><table><tr><td>in<td>ner</table><td>out</table>": "Cap\nin  ner  out",
     "<div>" * 5000 + "deep": "deep",
+    '<a title="The hidden valley">a</a> <b class="menu hidden wide">b</b> <i aria-hidden=true>c</i> <i data-x="style=display:none">d</i>': "a b c d",
+    "<p>a<b class=x hidden>no</b><b HIDDEN=''>no</b><b style=display:none>no</b>": "a",
+    "<svg><title>no</title><desc>no</desc><defs/><text x=1>a</text><text>b</text></svg><math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>no</annotation></math>": "a b x=1",
+    "Size <select><option>S<option selected>M<option>L</select>, <select><option>one<option>two</select>": "Size M , one",
+    "<select multiple><option>S<option>M</select>": "S M",
+    "<head><meta charset=utf-8><title>no</title>\nplain <b>bold</b>": "plain bold",
+    "<head><title>no</title><b>bold</b> plain": "bold plain",
+    "<head><template><div>no</div></template></head>yes": "yes",
     "<meta charset=utf-8><title>no</title><p>body without tags": "body without tags",
 }
 

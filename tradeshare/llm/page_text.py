@@ -19,11 +19,15 @@ from pyspark.sql import DataFrame
 from tradeshare.llm.text import columns_of
 
 TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-HIDING = re.compile(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|type\s*=\s*["']?hidden|style\s*=\s*(?:"[^"]*|'[^']*|\S*)(?:display\s*:\s*none|visibility\s*:\s*hidden))""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'][^\s]*)))?""")
+HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 SPACE = re.compile(r"[ \t\r\n\f]+")
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}  # hold text, not tags
-UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "math", "select", "datalist", "title", "audio", "video", "canvas"}
+UNSEEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "datalist", "title", "audio", "video", "canvas"}
+UNDRAWN = {"defs", "desc", "metadata", "symbol", "annotation", "annotation-xml"}  # not shown inside of drawings and formulas
+IN_HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
+APART = {"option", "text"}  # inline, but never joined with the words around
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure"}  # set off by an empty line
 BLOCKS = SPACED | {"html", "body", "address", "article", "aside", "dd", "details", "div", "dt", "fieldset", "figcaption", "footer", "form", "header", "hr", "li", "main", "nav", "section", "summary", "caption", "tr", "legend"}
@@ -51,29 +55,65 @@ class Node:
     tag: str
     seen: bool = True
     children: list[Node | str] = field(default_factory=list)
+    attributes: dict[str, str] = field(default_factory=dict)
+
+
+def _attributes(text: str) -> dict[str, str]:
+    """Values by name; of repeated names the first counts."""
+    return {name.lower(): unescape("".join(value)) for name, *value in reversed(ATTRIBUTE.findall(text))}
+
+
+def _add_text(stack: list[Node], text: str) -> None:
+    """Add text to the open element; a head can't hold any, so it ends there."""
+    if stack[-1].tag == "head" and text.strip():
+        stack.pop()
+    stack[-1].children.append(unescape(text))
+
+
+def _options(node: Node) -> list[Node]:
+    below = [c for c in node.children if isinstance(c, Node)]
+    return [o for c in below for o in ([c] if c.tag == "option" else _options(c))]
+
+
+def _show_choice(select: Node) -> None:
+    """Hide what a closed drop-down list doesn't show: all options but the chosen one."""
+    if "multiple" in select.attributes or select.attributes.get("size", "1").strip() not in ("", "0", "1"):
+        return
+    options = _options(select)
+    chosen = [o for o in options if "selected" in o.attributes][-1:] or [o for o in options if "disabled" not in o.attributes][:1]
+    for option in options:
+        option.seen = option.seen and any(option is c for c in chosen)
 
 
 def parse(html: str) -> Node:
     """The element tree of a page; unclosed and misplaced tags are repaired."""
     root = Node("html")
-    stack, at = [root], 0
+    stack, at, selects = [root], 0, []
     while hit := TOKEN.search(html, at):
         if hit.start() > at:
-            stack[-1].children.append(unescape(html[at : hit.start()]))
+            _add_text(stack, html[at : hit.start()])
         at = hit.end()
-        closing, tag, attributes = hit[1], (hit[2] or "").lower(), hit[3] or ""
+        closing, tag = hit[1], (hit[2] or "").lower()
         if not tag or tag == "html":
             continue
         if closing:
             _close(stack, {tag}, {"table"} - {tag} if tag not in ("body",) else set())
             continue
+        if stack[-1].tag == "head" and tag not in IN_HEAD:
+            stack.pop()
         if tag in BLOCKS and tag not in ("tr", "li"):
             _close(stack, {"p"}, {"td", "th", "li", "table", "div", "article", "section"})
-            if tag != "head" and tag != "body":
-                _close(stack, {"head"}, {"body"})
         if tag in ENDS:
             _close(stack, *ENDS[tag])
-        node = Node(tag, stack[-1].seen and tag not in UNSEEN and not (attributes and HIDING.search(attributes)))
+        attributes = _attributes(hit[3]) if hit[3] else {}
+        drawn = (tag in UNDRAWN or hit[3].endswith("/")) and any(n.tag in ("svg", "math") for n in stack)
+        hidden = tag in UNSEEN or (drawn and tag in UNDRAWN) or "hidden" in attributes or HIDING.search(attributes.get("style", ""))
+        node = Node(tag, stack[-1].seen and not hidden, attributes=attributes)
+        if tag == "select":
+            selects.append(node)
+        if drawn and hit[3].endswith("/"):  # only there, a slash ends an element
+            stack[-1].children.append(node)
+            continue
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
             text, at = html[at : end.start() if end else len(html)], end.end() if end else len(html)
@@ -83,7 +123,9 @@ def parse(html: str) -> Node:
         stack[-1].children.append(node)
         if tag not in VOID and len(stack) < DEEPEST:
             stack.append(node)
-    stack[-1].children.append(unescape(html[at:]))
+    _add_text(stack, html[at:])
+    for select in selects:
+        _show_choice(select)
     return root
 
 
@@ -160,6 +202,10 @@ def _render(node: Node, page: Page) -> None:
             around()
             _render(child, page)
             around()
+        elif child.tag in APART:
+            page.text(" ")
+            _render(child, page)
+            page.text(" ")
         else:
             _render(child, page)
 
