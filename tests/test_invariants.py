@@ -335,3 +335,15 @@ def test_streams_replayed_from_scratch_checkpoint_do_not_double_count(spark, sf0
     again = sorted(map(tuple, st.duplicate_free_stream(spark, sf0001, work).collect()))
     t2 = sorted(map(tuple, st.supplier_month_totals_stream(spark, sf0001, totals_work).collect()))
     assert first == again and t1 == t2
+
+
+def test_amendment_in_a_later_file_may_change_the_month(spark, sf0001, tmp_path):
+    from tradeshare.streaming import invoice_stream as st
+    lines = spark.read.parquet(f"{sf0001}/invoice_lines.parquet")
+    month = lines.agg(F.min("wr_dt")).first()[0]
+    first = st.latest_versions(lines.where(F.col("wr_dt") == month)).orderBy("feed", "iss_id", "item_no").limit(20).localCheckpoint()
+    amended = first.limit(1).withColumn("wr_dt", F.lit("209901")).withColumn("rcv_ts", F.col("rcv_ts") + F.expr("INTERVAL 1 DAY"))
+    for part in (first, amended):
+        part.coalesce(1).write.mode("append").parquet(str(tmp_path / "invoice_lines.parquet"))
+    months = [r.wr_dt for r in st.duplicate_free_stream(spark, str(tmp_path)).collect()]
+    assert sorted(months) == [month] * 19 + ["209901"]

@@ -11,7 +11,9 @@ touched, which is how late lines turn into corrections of an earlier month.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -136,6 +138,7 @@ def supplier_month_totals_stream(spark: SparkSession, data_dir: str, work: str |
     )
 
 
+LINE_KEY = ["feed", "iss_id", "item_no"]
 # After arrival time, amount and item text, the remaining columns only break
 # ties between otherwise equal copies, so the kept row is deterministic.
 TIE_BREAK_COLUMNS = ["item_up", "tax_amt", "item_qt", "item_sz", "sup_nm", "sup_addr", "byr_rgno", "byr_nm", "byr_addr", "date"]
@@ -152,7 +155,7 @@ def latest_versions(lines: DataFrame) -> DataFrame:
 
     Groups are the copies of one invoice line, so the window is tiny.
     """
-    w = Window.partitionBy("feed", "iss_id", "item_no").orderBy(*_latest_version_order())
+    w = Window.partitionBy(*LINE_KEY).orderBy(*_latest_version_order())
     return lines.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
@@ -160,16 +163,20 @@ def duplicate_free_stream(spark: SparkSession, data_dir: str, work: str | None =
     """Drop resent copies and keep the latest amendment of each invoice line.
 
     The published view holds one row per key. Each batch merges into the months
-    it touches: the latest versions among the month's current rows and the
-    batch's rows replace the month.
+    it touches and those that hold its keys, as an amendment may change a line's
+    month: the latest versions among their current rows and the batch's rows
+    replace these months.
     """
     work = work or scratch_path(spark, "stream-dedup")
     view = MonthView(spark, f"{work}/view")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        months = _months(batch)
+        current = view.read(before=batch_id)
+        keys = batch.select(*[F.col(k).alias(f"_{k}") for k in LINE_KEY]).distinct()
+        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in LINE_KEY])
+        months = list({*_months(batch), *_months(current.join(keys, same, "left_semi"))})
         touched = F.coalesce("wr_dt", F.lit("")).isin([m or "" for m in months])
-        merged = view.read(before=batch_id).filter(touched).unionByName(batch.select(*extract.INVOICE_COLUMNS))
+        merged = current.filter(touched).unionByName(batch.select(*extract.INVOICE_COLUMNS))
         view.write(batch_id, latest_versions(merged), months)
 
     _run(invoice_stream(spark, data_dir), work, handle)
