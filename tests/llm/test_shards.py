@@ -40,6 +40,8 @@ def test_groups_stay_together(spark):
 def test_all_rows_linked(spark):
     placed(spark, ["same"] * 50)
     placed(spark, [f"pair {i // 2}" for i in range(130)])
+    where = placed(spark, [f"pair {i // 2}" for i in range(4800)])
+    assert sum(len(c) > 1 for c in where.values()) < 16  # at most one at each border of the 16 shards
 
 
 def test_small_and_null_inputs(spark):

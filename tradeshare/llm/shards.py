@@ -8,7 +8,28 @@ from pyspark.sql import functions as F
 from tradeshare.llm.text import RANK_BLOCK_ROWS, gapless_rank
 from tradeshare.session import materialize
 
-ROUNDS = 8
+
+def _even(rows: int, shards: int) -> dict[int, int]:
+    """Sizes of the shards that differ by one at most."""
+    return {s: rows // shards + (s < rows % shards) for s in range(shards)}
+
+
+def _in_order(groups: DataFrame, shards: int, blocks: int) -> DataFrame:
+    """Cells of groups that stand one after another, in a hashed order, and are cut into even shards.
+
+    Only the groups at a border and those larger than a shard are cut.
+    """
+    dealt = groups.withColumn("block", F.pmod(F.xxhash64("link"), F.lit(blocks)))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = dealt.groupBy("block").agg(F.sum("n").alias("s")).withColumn("earlier", F.coalesce(F.sum("s").over(before), F.lit(0))).drop("s")
+    inside = Window.partitionBy("block").orderBy("link").rowsBetween(Window.unboundedPreceding, -1)
+    placed = dealt.withColumn("taken", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(earlier, "block").withColumn("begin", F.col("earlier") + F.col("taken"))
+    parts, stop = [], 0
+    for s, size in _even(groups.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0], shards).items():
+        start, stop = stop, stop + size
+        n = F.least(F.col("begin") + F.col("n"), F.lit(stop)) - F.greatest("begin", F.lit(start))
+        parts.append(F.struct(F.lit(s).alias("shard"), n.cast("long").alias("n")))
+    return placed.select("link", F.inline(F.filter(F.array(*parts), lambda part: part["n"] > 0)))
 
 
 def _rooms(room: dict[int, int], shard: str) -> Column:
@@ -51,13 +72,14 @@ def cut_links(cells: DataFrame) -> int:
 
 
 def propagate(cells: DataFrame, room_of: dict[int, int], blocks: int) -> DataFrame:
-    """Move rows of linked groups between shards until nothing moves or ``ROUNDS`` have passed.
+    """Move rows of linked groups between shards as long as that cuts fewer links.
 
     ``cells`` has ``link, shard, n``: how many rows of a group lie in a shard.
     In each round, the rows of a group want to go where most of their
     neighbours are, as far as the shard's quota ``room_of`` allows.
     """
-    for _ in range(ROUNDS):
+    cut = cut_links(cells)
+    while cut:
         held = {r.shard: r.n for r in cells.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
         room = {s: quota - held.get(s, 0) for s, quota in room_of.items()}
         wants = materialize(_targets(cells, room), "shard-wishes")
@@ -67,16 +89,21 @@ def propagate(cells: DataFrame, room_of: dict[int, int], blocks: int) -> DataFra
         out = moved.select("link", "shard", (-F.col("moved")).alias("n"))
         into = moved.select("link", F.col("target").alias("shard"), F.col("moved").alias("n"))
         after = wants.select("link", "shard", "n").unionByName(out).unionByName(into)
-        cells = materialize(after.groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "shard-cells")
+        after = materialize(after.groupBy("link", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "shard-cells")
+        before, cut = cut, cut_links(after)
+        if cut >= before:
+            break
+        cells = after
     return cells
 
 
 def balanced_shards(docs: DataFrame, link: Column, shards: int = 16, **facts: Column) -> DataFrame:
     """Deal rows into ``shards`` whose sizes differ by one at most, and keep linked rows together.
 
-    Rows with the same ``link`` are neighbours. They start in hashed shards;
-    in every round they move to the shard where most of their neighbours are,
-    under the shards' quotas. Rows without neighbours then fill the rest. Only
+    Rows with the same ``link`` are neighbours. They start side by side, so that
+    few groups are cut even if all rows have neighbours; in every round they
+    move to the shard where most of their neighbours are, under the shards'
+    quotas. Rows without neighbours then fill the rest. Only
     counts per group and shard take part, so a group may hold any share of the
     rows; one that is larger than a shard spreads over as few as have room.
 
@@ -85,17 +112,13 @@ def balanced_shards(docs: DataFrame, link: Column, shards: int = 16, **facts: Co
     link are linked to each other; repeated rows and ids are placed one by one.
     """
     read = docs.select("doc_id", *[c.alias(k) for k, c in facts.items()], F.coalesce(link, F.lit(0)).alias("link"))
-    read = materialize(read.withColumn("row", F.monotonically_increasing_id()), "shard-rows")
-    total = read.count()
+    rows = materialize(read.withColumn("row", F.monotonically_increasing_id()), "shard-rows")
+    total = rows.count()
     blocks = max(1, total // RANK_BLOCK_ROWS)
-    quota = {s: total // shards + (s < total % shards) for s in range(shards)}
-
-    start = (F.col("rank") % shards).cast("int")  # fills every shard to its quota
-    rows = materialize(gapless_rank(read, [], F.xxhash64("row"), total, "rank").withColumn("start", start).drop("rank"), "shard-start")
-    cells = rows.groupBy("link", F.col("start").alias("shard")).agg(F.count("*").alias("n")).withColumn("size", F.sum("n").over(Window.partitionBy("link")))
-    linked = materialize(cells.where("size > 1").drop("size"), "shard-cells")
-    rows = rows.drop("start")
-    placed = propagate(linked, quota, blocks)
+    quota = _even(total, shards)
+
+    linked = materialize(rows.groupBy("link").agg(F.count("*").alias("n")).where("n > 1"), "shard-groups")
+    placed = propagate(materialize(_in_order(linked, shards, blocks), "shard-cells"), quota, blocks)
 
     # Each group's ranks are cut into one interval per shard.
     so_far = F.sum("n").over(Window.partitionBy("link").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0))
