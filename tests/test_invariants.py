@@ -347,3 +347,11 @@ def test_amendment_in_a_later_file_may_change_the_month(spark, sf0001, tmp_path)
         part.coalesce(1).write.mode("append").parquet(str(tmp_path / "invoice_lines.parquet"))
     months = [r.wr_dt for r in st.duplicate_free_stream(spark, str(tmp_path)).collect()]
     assert sorted(months) == [month] * 19 + ["209901"]
+
+
+def test_all_client_marts_are_built(spark, sf0001):
+    built = runs.client_marts_build(spark, sf0001)
+    rows = {r.PART: r["count"] for r in built.groupBy("PART").count().collect()}
+    marts = {name: getattr(jobs, name)(spark, sf0001).count() for name in ("end_buyer_mart", "trade_geo_mart", "outlet_mart", "brand_mart")}
+    assert rows == {name: n for name, n in marts.items() if n}
+    assert len(rows) == 4

@@ -479,7 +479,7 @@ def month_completeness(spark: SparkSession, data_dir: str, ym: str | None = None
     return monitor.month_completeness(ym or reporting_month(t), t.invoice_lines())
 
 
-def _pack(parts: dict[str, DataFrame]) -> DataFrame:
+def pack(parts: dict[str, DataFrame]) -> DataFrame:
     """Several reports in one table: PART names the report, ROW holds its row as JSON."""
     rows = [df.select(F.lit(name).alias("PART"), F.to_json(F.struct("*")).alias("ROW")) for name, df in parts.items()]
     return reduce(DataFrame.unionByName, rows)
@@ -487,7 +487,7 @@ def _pack(parts: dict[str, DataFrame]) -> DataFrame:
 
 def collection_monitoring(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     """The monitoring pack: trend, new suppliers, lost suppliers' impact and lost buyers."""
-    return _pack({
+    return pack({
         "collection_trend": collection_trend(spark, data_dir, ym),
         "new_suppliers": new_suppliers(spark, data_dir, ym),
         "lost_supplier_impact": lost_supplier_impact(spark, data_dir, ym),
@@ -548,7 +548,7 @@ def maker_switching(spark: SparkSession, data_dir: str, ym: str | None = None) -
 
 def monthly_verification(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     """The verification pack: variance, continuity, maker mix, rule coverage and non-positive markets."""
-    return _pack({
+    return pack({
         "period_variance": period_variance(spark, data_dir, ym),
         "panel_continuity": panel_continuity(spark, data_dir, ym),
         "maker_mix_shift": maker_mix_shift(spark, data_dir, ym),

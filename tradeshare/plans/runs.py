@@ -198,14 +198,15 @@ def dictionary_snapshot_resolve(spark: SparkSession, data_dir: str, ym: str | No
 def client_marts_build(spark: SparkSession, data_dir: str, ym: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Build the month's four client marts; when ``out_dir`` is given, write each there.
 
-    Returns the geographic trade mart, the one the share reports read.
+    Returns all four in one table: PART names the mart and ROW holds its row as JSON.
     """
     t = Tables(spark, data_dir)
     c = MonthlyChain.shared(t, ym or reporting_month(t))
+    built = {name: getattr(c, name) for name in ("end_buyer_mart", "trade_geo_mart", "outlet_mart", "brand_mart")}
     if out_dir:
-        for name in ("end_buyer_mart", "trade_geo_mart", "outlet_mart", "brand_mart"):
-            getattr(c, name).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YM").parquet(os.path.join(out_dir, name))
-    return c.trade_geo_mart
+        for name, mart in built.items():
+            mart.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("YM").parquet(os.path.join(out_dir, name))
+    return jobs.pack(built)
 
 
 def client_reports_run(spark: SparkSession, data_dir: str, ym: str | None = None, out_dir: str | None = None) -> DataFrame:
