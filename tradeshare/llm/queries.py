@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradeshare.llm import toxicity
 from tradeshare.llm.bpe import round_trip_digests
 from tradeshare.llm.exact_copies import exact_copies
+from tradeshare.llm.lexical_ranking import ranked_search
 from tradeshare.llm.line_windows import drop_repeated_lines
 from tradeshare.llm.mixture import read_mixture
 from tradeshare.llm.page_text import extract_text
@@ -96,3 +97,8 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of equal texts, the one that stays, and the digest of the normal text."""
     found = exact_copies(read_table(spark, data_dir, "documents"), text_sha256=F.sha2("normal_text", 256))
     return found.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the 20 documents that rank highest for its text."""
+    return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 20)
