@@ -19,6 +19,8 @@ from tradeshare.llm.shards import balanced_shards
 from tradeshare.llm.simhash import near_duplicates
 from tradeshare.llm.text import word_count
 from tradeshare.llm.top_products import top_products
+from tradeshare.llm.web_archives import read_archives, write_archives
+from tradeshare.session import scratch_path
 
 SHARDS = 16
 REPETITION_LIMIT = 2.0
@@ -102,3 +104,12 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every benchmark item, the 20 documents that rank highest for its text."""
     return ranked_search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 20)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all web pages to archives, read these back, and list every page's record."""
+    records = read_archives(write_archives(read_table(spark, data_dir, "pages"), scratch_path(spark, "page-archives")))
+    page = lambda name: F.regexp_extract(name, r"(\d*)$", 1).try_cast("long")
+    return records.where("record_type IN ('response', 'revisit')").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
+    )
