@@ -29,7 +29,7 @@ VERSION = b"WARC/1."
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_NAME = "urn:x-page:"
 FILE_BYTES = 1 << 30  # an archive ends after the record that passes this size
-RANGE_BYTES = 64 << 20
+RANGE_BYTES = 128 << 20
 READ_BYTES = 1 << 20
 DECODE_BYTES = 1 << 13
 BATCH_BYTES = 16 << 20
@@ -255,4 +255,5 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     ranges = files.where("length > 0").select("path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))).alias("start"))
-    return ranges.repartition("path", "start").mapInArrow(run, RECORDS)
+    # A stated number of partitions stays as it is: these rows are tiny, but each one is a task's work.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(run, RECORDS)
