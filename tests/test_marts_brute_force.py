@@ -124,14 +124,7 @@ def test_brand_share_report(spark, sf001, inputs):
 
     def members(it):
         b, h, m = it["brnd_nm"], it["hk_ctgy_nm"], it["mkt_ctgy_nm"]
-        out = [(None, None, None), (b, None, None)]
-        if h is not None:
-            out.append((b, h, None))
-        if m is not None:
-            out.append((b, None, m))
-        if h is not None and m is not None:
-            out.append((b, h, m))
-        return out
+        return {("Total", "Total", "Total"), (b, "Total", "Total"), (b, h, "Total"), (b, "Total", m), (b, h, m)}
 
     catalogue = {mem for it in items.values() for mem in members(it)}
     totals, cats, sold = defaultdict(lambda: [0.0, 0.0]), defaultdict(lambda: [0.0, 0.0]), defaultdict(lambda: [0.0, 0.0])
@@ -152,7 +145,7 @@ def test_brand_share_report(spark, sf001, inputs):
         for mem in catalogue:
             for i, measure in enumerate(("Quantity", "Amount")):
                 v = sold.get((a1, a2, *mem), [0.0, 0.0])[i]
-                ct = tot[i] if mem[2] is None else cats.get((a1, a2, mem[2]), [0.0, 0.0])[i]
+                ct = tot[i] if mem[2] in (None, "Total") else cats.get((a1, a2, mem[2]), [0.0, 0.0])[i]
                 expected[(a1, a2, *mem, measure)] = (round(v, 4), round(share(v, tot[i]), 4), round(share(v, ct), 4), zones.get((a1, a2)))
     got = {
         (r["ADDR1"], r["ADDR2"], r["BRNDNM"], r["HK_CTGY_NM"], r["MKT_CTGY_NM"], r["MEASURE"]): (round(r["VALUE"], 4), round(r["MKT_SHARE"], 4), round(r["CTGY_SHARE"], 4), r["BRANCH"])

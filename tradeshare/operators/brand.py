@@ -8,73 +8,58 @@ of every container and size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeshare.operators.share import CUBE_LEVELS, PLACE, level_totals, mask_small_cells, round_half_even, share
 
 MEMBER_KEYS = ["BRNDNM", "HK_CTGY_NM", "MKT_CTGY_NM"]
+TOTAL = "Total"
 
 
-def _members(df: DataFrame) -> DataFrame:
-    """The five member sets of each row: total; brand; brand × client category;
-    brand × market category; all three (absent parts null)."""
-    b, h, m = F.col("_b"), F.col("_h"), F.col("_c")
-    null = F.lit(None).cast("string")
-    members = F.array(
-        F.struct(null.alias("BRNDNM"), null.alias("HK_CTGY_NM"), null.alias("MKT_CTGY_NM"), F.lit(0).alias("SET")),
-        F.struct(b.alias("BRNDNM"), null.alias("HK_CTGY_NM"), null.alias("MKT_CTGY_NM"), F.lit(1).alias("SET")),
-        F.struct(b.alias("BRNDNM"), h.alias("HK_CTGY_NM"), null.alias("MKT_CTGY_NM"), F.lit(2).alias("SET")),
-        F.struct(b.alias("BRNDNM"), null.alias("HK_CTGY_NM"), m.alias("MKT_CTGY_NM"), F.lit(3).alias("SET")),
-        F.struct(b.alias("BRNDNM"), h.alias("HK_CTGY_NM"), m.alias("MKT_CTGY_NM"), F.lit(4).alias("SET")),
-    )
-    out = df.withColumn("_m", F.explode(members)).select("*", "_m.*").drop("_m", "_b", "_h", "_c")
-    # A member whose category is absent would repeat a coarser member's key.
-    dup = (F.col("SET").isin(3, 4) & F.col("MKT_CTGY_NM").isNull()) | (F.col("SET").isin(2, 4) & F.col("HK_CTGY_NM").isNull())
-    return out.filter(~dup)
+def _members(b: Column, h: Column, m: Column) -> Column:
+    """The members that an item belongs to: all, its brand, and the brand with its client category,
+    its market category and both. Parts that a member doesn't use read 'Total'; a null part is the item's own."""
+    names = lambda *parts: F.struct(*[p.alias(k) for p, k in zip(parts, MEMBER_KEYS, strict=True)])
+    total = F.lit(TOTAL)
+    return F.array(names(total, total, total), names(b, total, total), names(b, h, total), names(b, total, m), names(b, h, m))
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
+    """Join on columns that may be null on both sides (a missing district is still a district)."""
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
+    cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols]
+    return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
 
 
 def brand_share(ym: str, mart: DataFrame, items: DataFrame, zones: DataFrame) -> DataFrame:
-    """Every catalogued brand member's share of its district's market and category."""
-    attrs = F.broadcast(
-        items.select(F.col("item_id").alias("ITEM"), "brnd_nm", "hk_ctgy_nm", "mkt_ctgy_nm")
-    )
-    lines = mart.select("ITEM", "ADDR1", "ADDR2", "QT", "AMT").join(attrs, "ITEM").select(
-        "ADDR1", "ADDR2", F.col("brnd_nm").alias("_b"), F.col("hk_ctgy_nm").alias("_h"), F.col("mkt_ctgy_nm").alias("_c"),
-        (F.col("QT") / 1000.0).alias("Q"), F.col("AMT").alias("A"),
-    )
+    """Every catalogued brand member's share of its district's market and category.
+
+    Lines are summed per district and item before they fan out to the five
+    members of an item. The catalogue is the fixed-size item master, and each
+    district with sales gets every active member, so unsold ones show zero.
+    """
+    parts = [F.col("brnd_nm"), F.col("hk_ctgy_nm"), F.col("mkt_ctgy_nm")]
+    attrs = F.broadcast(items.select(F.col("item_id").alias("ITEM"), *parts))
     district = ["ADDR1", "ADDR2"]
-    sold = _members(lines).groupBy(*district, *MEMBER_KEYS, "SET").agg(F.sum("Q").alias("Q"), F.sum("A").alias("A"))
-    totals = lines.groupBy(*district).agg(F.sum("Q").alias("TQ"), F.sum("A").alias("TA"))
-    cats = lines.groupBy(*district, F.col("_c").alias("MKT_CTGY_NM")).agg(F.sum("Q").alias("CQ"), F.sum("A").alias("CA"))
-    # The catalogue is the fixed-size item master; each district with sales
-    # gets every member, so unsold brands show with zero.
-    active = items.filter(F.col("use_yn") == "Y").select(
-        F.col("brnd_nm").alias("_b"), F.col("hk_ctgy_nm").alias("_h"), F.col("mkt_ctgy_nm").alias("_c")
-    )
-    catalogue = _members(active).select(*MEMBER_KEYS, "SET").distinct()
-    members_arr = catalogue.select(F.collect_list(F.struct(*MEMBER_KEYS, "SET"))).scalar()
-    spine = totals.select(*district, F.explode(members_arr).alias("_m")).select(*district, "_m.*")
-    key = [*district, *MEMBER_KEYS, "SET"]
-    def null_safe(left: DataFrame, right: DataFrame, cols: list[str], how: str) -> DataFrame:
-        """Join on columns that may be null on both sides (a missing district is still a district)."""
-        r = right.select(*[F.col(c).alias(f"_r_{c}") for c in cols], *[c for c in right.columns if c not in cols])
-        cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in cols]
-        return left.join(r, cond, how).drop(*[f"_r_{c}" for c in cols])
-
-    j = (
-        spine.join(sold, [spine[k].eqNullSafe(sold[k]) for k in key], "left")
-        .select(*[spine[k] for k in key], sold["Q"], sold["A"])
-    )
-    j = null_safe(j, totals, district, "inner")
-    j = null_safe(j, cats, [*district, "MKT_CTGY_NM"], "left")
+    sums = [F.sum("Q").alias("Q"), F.sum("A").alias("A")]
+    per_item = mart.groupBy(*district, "ITEM").agg((F.sum("QT") / 1000.0).alias("Q"), F.sum("AMT").alias("A")).join(attrs, "ITEM")
+    sold = per_item.select(*district, "Q", "A", F.inline(_members(*parts))).groupBy(*district, *MEMBER_KEYS).agg(*sums)
+    totals = per_item.groupBy(*district).agg(F.sum("Q").alias("TQ"), F.sum("A").alias("TA"))
+    cats = per_item.groupBy(*district, F.col("mkt_ctgy_nm").alias("MKT_CTGY_NM")).agg(F.sum("Q").alias("CQ"), F.sum("A").alias("CA"))
+
+    catalogue = items.filter(F.col("use_yn") == "Y").select(F.inline(_members(*parts))).distinct()
+    spine = totals.select(*district, F.explode(catalogue.select(F.collect_list(F.struct(*MEMBER_KEYS))).scalar()).alias("_m")).select(*district, "_m.*")
+    j = _null_safe_join(spine, sold, [*district, *MEMBER_KEYS], "left")
+    j = _null_safe_join(j, totals, district, "inner")
+    j = _null_safe_join(j, cats, [*district, "MKT_CTGY_NM"], "left")
     branch = F.broadcast(zones.select(F.col("addr1").alias("ADDR1"), F.col("addr2").alias("ADDR2"), F.col("branch").alias("BRANCH")).distinct())
-    j = null_safe(j, branch, district, "left")
-    has_cat = F.col("MKT_CTGY_NM").isNotNull()
+    j = _null_safe_join(j, branch, district, "left")
+    whole_market = F.col("MKT_CTGY_NM").isNull() | (F.col("MKT_CTGY_NM") == TOTAL)
     rows = []
     for measure, v, t, c in (("Quantity", "Q", "TQ", "CQ"), ("Amount", "A", "TA", "CA")):
         value = F.coalesce(F.col(v), F.lit(0.0))
-        cat_total = F.when(has_cat, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(t))
+        cat_total = F.when(whole_market, F.col(t)).otherwise(F.coalesce(F.col(c), F.lit(0.0)))
         rows.append(
             j.select(
                 F.lit(ym).alias("YM"), *district, *MEMBER_KEYS, F.lit(measure).alias("MEASURE"), value.alias("VALUE"),
@@ -85,24 +70,16 @@ def brand_share(ym: str, mart: DataFrame, items: DataFrame, zones: DataFrame) ->
 
 
 def report_sections(report: DataFrame) -> DataFrame:
-    """Label each brand-report row with its section: Total (no market category), Draught, Normal or Others."""
-    cat = F.col("HK_CTGY_NM")
-    section = (
-        F.when(F.col("MKT_CTGY_NM").isNull(), F.lit("Total"))
-        .when(cat.contains("Draught"), F.lit("Draught"))
-        .when(cat.contains("Normal") | cat.contains("Core"), F.lit("Normal"))
-        .otherwise(F.lit("Others"))
-    )
-    return report.withColumn("SECTION", section)
+    """Label each brand-report row with its section: its market category, 'Total', or 'None' for items without a category."""
+    return report.withColumn("SECTION", F.coalesce("MKT_CTGY_NM", F.lit("None")))
 
 
 def nonpositive_markets(ym: str, mart: DataFrame, items: DataFrame, report: DataFrame) -> DataFrame:
     """Negative lines lying in districts or district categories whose amount market is <= 0.
 
-    Fails (raises at evaluation) if the brand report has a null value or share.
+    Fails (raises at evaluation) if the brand report has a null value or share, also when no line is listed.
     """
     bad = report.filter(F.col("VALUE").isNull() | F.col("MKT_SHARE").isNull() | F.col("CTGY_SHARE").isNull())
-    n_bad = bad.select(F.count(F.lit(1))).scalar()
     attrs = F.broadcast(items.select(F.col("item_id").alias("ITEM"), F.col("mkt_ctgy_nm").alias("MKT_CTGY_NM")))
     lines = mart.select("ITEM", "ADDR1", "ADDR2", "SUP_RGNO", "BYR_RGNO", "AMT").join(attrs, "ITEM", "left")
     d = lines.groupBy(F.col("ADDR1").alias("_d1"), F.col("ADDR2").alias("_d2")).agg(F.sum("AMT").alias("_d"))
@@ -117,8 +94,10 @@ def nonpositive_markets(ym: str, mart: DataFrame, items: DataFrame, report: Data
     out = neg.select(
         F.lit(ym).alias("YM"), "ADDR1", "ADDR2", "MKT_CTGY_NM", "SUP_RGNO", "BYR_RGNO", "ITEM", "AMT", reason.alias("REASON")
     ).filter(F.col("REASON").isNotNull())
-    gate = F.when(n_bad == 0, F.lit(True)).otherwise(F.raise_error(F.lit("brand report has null values or shares")))
-    return out.filter(gate)
+    # The count always has one row, so the gate is evaluated even when there are no lines; it adds none.
+    failed = F.raise_error(F.lit("brand report has null values or shares")).cast("boolean")
+    gate = bad.agg(F.count(F.lit(1)).alias("n")).filter(F.when(F.col("n") > 0, failed).otherwise(F.lit(False)))
+    return out.unionByName(gate.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in out.schema]))
 
 
 PACK_LEVELS = [(name, cols) for name, cols in CUBE_LEVELS if name != "CITY"]

@@ -43,10 +43,10 @@ def ingest_labels(labels: DataFrame) -> DataFrame:
 def _newest_entry_order() -> list[Column]:
     reviewed_first = F.when(F.coalesce(F.col("saw"), F.lit(REVIEWED)) == REVIEWED, 0).otherwise(1)
     # Rows still tied (same key, month, state and item) are copies but for
-    # the figures; the larger amount wins so the choice is deterministic.
+    # the figures; the greatest value of each decides, so the choice is deterministic.
     return [
         F.col("wr_dt").desc(), reviewed_first, F.col("item").asc_nulls_last(),
-        F.col("amt").desc_nulls_last(), F.col("item_up").desc_nulls_last(), F.col("barcode").asc_nulls_last(), F.col("type").asc_nulls_last(),
+        F.col("amt").desc_nulls_last(), F.col("item_up").desc_nulls_last(), F.col("barcode").desc_nulls_last(), F.col("type").desc_nulls_last(),
     ]
 
 

@@ -59,10 +59,10 @@ def _majority(df: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def fit(train: DataFrame, items: DataFrame) -> dict[str, DataFrame]:
-    """Learn the three lookup tables; the master only describes items that are training labels."""
+def fit(train: DataFrame, items: DataFrame, known: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Learn the three lookup tables; the master only describes the items of ``known`` labels, by default the training labels."""
     t = train.withColumn("_bc", _first_barcode(F.col("BARCODE"))).withColumn("_bk", brand_key(F.col("NAME")))
-    master = items.filter(F.col("use_yn") == "Y").join(t.select(F.col("ITEM").alias("item_id")).distinct(), "item_id", "left_semi")
+    master = items.filter(F.col("use_yn") == "Y").join((t if known is None else known).select(F.col("ITEM").alias("item_id")).distinct(), "item_id", "left_semi")
     by_barcode = _majority(
         t.filter(F.col("_bc").isNotNull()).select("_bc", "ITEM").unionByName(
             master.select(F.col("barcode").alias("_bc"), F.col("item_id").alias("ITEM"))
@@ -107,12 +107,20 @@ def holdout_split(train: DataFrame, fraction_pct: int = 20) -> tuple[DataFrame,
 
 
 def holdout_accuracy(dictionary: DataFrame, items: DataFrame) -> DataFrame:
-    """Top-1 accuracy on the held-out labelled keys (one row: N, CORRECT, ACCURACY)."""
+    """Top-1 accuracy on the held-out labelled keys (one row: N, N_SEEN, CORRECT, ACCURACY).
+
+    Which item a held-out key has stays hidden. The item master describes all
+    items that the dictionary uses, as it does for new keys, so items whose
+    keys are all held out can be found too; ``N_SEEN`` counts the keys whose
+    item other keys show in training.
+    """
     labelled = training_labels(dictionary)
     fit_part, held = holdout_split(labelled)
-    pred = predict(fit(fit_part, items), held).withColumnRenamed("PRED_ITEM", "_p")
-    scored = held.join(pred, ["NAME", "SIZE_ML"])
+    pred = predict(fit(fit_part, items, known=labelled), held).withColumnRenamed("PRED_ITEM", "_p")
+    seen = fit_part.select("ITEM").distinct().withColumn("_seen", F.lit(True))
+    scored = held.join(pred, ["NAME", "SIZE_ML"]).join(seen, "ITEM", "left")
     return scored.agg(
         F.count(F.lit(1)).alias("N"),
+        F.count_if("_seen").alias("N_SEEN"),
         F.count_if(F.col("_p") == F.col("ITEM")).alias("CORRECT"),
     ).withColumn("ACCURACY", F.col("CORRECT") / F.col("N"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tradeshare.functions.text import try_cast
 
-from tradeshare.operators.company import ALL_SENTINEL, NATION
+from tradeshare.operators.company import NATION
 
 RULE_ATTRIBUTES = [
     "item_id", "kind", "item_nm", "brnd_nm", "mfg_cd", "mfg_nm", "vsl_type_cd", "vsl_size", "origin_cd",
@@ -189,10 +189,11 @@ def share(part: Column, whole: Column) -> Column:
     return F.when(whole == 0, F.lit(0.0)).otherwise(F.try_divide(part * 100.0, whole))
 
 
-def menu_share_cube(mart: DataFrame, menus: DataFrame, membership: DataFrame) -> DataFrame:
+def menu_share_cube(mart: DataFrame, menus: DataFrame, membership: DataFrame, zones: DataFrame) -> DataFrame:
     """Market size and target share per month and menu at six geographic levels, small cells masked.
 
-    ``menus`` are the menus in force per month (:func:`menus_in_force`).
+    ``menus`` are the menus in force per month (:func:`menus_in_force`);
+    ``zones`` tell which province has no districts.
     """
     mi = menu_items(menus, membership)
     # Drop the supplier before fanning rows out to menus: one row per
@@ -213,7 +214,9 @@ def menu_share_cube(mart: DataFrame, menus: DataFrame, membership: DataFrame) ->
     totals = level_totals(per_buyer, ["YM", "MN_ID"], CUBE_LEVELS, ["QT", "AMT", "T_QT", "T_AMT"])
     # The district level leaves out the province without districts; city rows
     # come only from two-word districts.
-    no_district = (F.col("LEVEL") == "ANVR02") & (F.col("ADDR2") == ALL_SENTINEL)
+    undivided = zones.groupBy(F.col("addr1").alias("ADDR1")).agg((F.max("addr2") == "").alias("_undivided")).filter("_undivided")
+    totals = totals.join(F.broadcast(undivided), "ADDR1", "left")
+    no_district = (F.col("LEVEL") == "ANVR02") & F.col("_undivided")
     no_city = (F.col("LEVEL") == "CITY") & F.col("CITY").isNull()
     totals = totals.filter(~F.coalesce(no_district, F.lit(False)) & ~F.coalesce(no_city, F.lit(False)))
     level = F.when(F.col("LEVEL") == "NATION", F.lit("ANVR01")).when(F.col("LEVEL") == "CITY", F.lit("ANVR02")).otherwise(F.col("LEVEL"))
@@ -251,10 +254,13 @@ def mask_small_cells(df: DataFrame, count_col: str, measures: list[str], roundin
     return out
 
 
-def supplier_zone_share(ebm: DataFrame, regrouped: DataFrame, zones: DataFrame, menus: DataFrame, membership: DataFrame) -> DataFrame:
-    """Per month, wholesale zone and W-type menu: market and target share counting suppliers."""
+def supplier_zone_share(ebm: DataFrame, master: DataFrame, zones: DataFrame, menus: DataFrame, membership: DataFrame) -> DataFrame:
+    """Per month, wholesale zone and W-type menu: market and target share counting suppliers.
+
+    A supplier's zone is that of its province and full district in the company ``master``.
+    """
     z = F.broadcast(zones.select(F.col("addr1").alias("ADDR1"), F.col("addr2").alias("ADDR2"), F.col("level2w").alias("LEVEL2W")).distinct())
-    sup_zone = regrouped.select("YM", F.col("COM_RGNO").alias("SUP_RGNO"), "ADDR1", "ADDR2").join(z, ["ADDR1", "ADDR2"]).select("YM", "SUP_RGNO", "LEVEL2W")
+    sup_zone = master.select("YM", F.col("COM_RGNO").alias("SUP_RGNO"), "ADDR1", F.coalesce("ADDR2", F.lit("")).alias("ADDR2")).join(z, ["ADDR1", "ADDR2"]).select("YM", "SUP_RGNO", "LEVEL2W")
     wm = menus.filter(F.col("mn_type_cd") == "W")
     mi = menu_items(wm, membership)
     by_sup_item = ebm.groupBy("YM", "SUP_RGNO", "ITEM").agg(F.sum("QT").alias("QT"), F.sum("AMT").alias("AMT"))

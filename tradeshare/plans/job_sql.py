@@ -104,7 +104,7 @@ FROM (
   SELECT *, row_number() OVER (
     PARTITION BY name, item_sz
     ORDER BY wr_dt DESC, CASE WHEN coalesce(saw, '봄') = '봄' THEN 0 ELSE 1 END, item,
-             amt DESC NULLS LAST, item_up DESC NULLS LAST, barcode NULLS LAST, type NULLS LAST) AS rn
+             amt DESC NULLS LAST, item_up DESC NULLS LAST, barcode DESC NULLS LAST, type DESC NULLS LAST) AS rn
   FROM item_dictionary
 ) WHERE rn = 1 AND (SELECT bad FROM gate) = 0
 """
@@ -121,9 +121,9 @@ SELECT iss_id, item_no, feed, sup_rgno, sup_nm, sup_addr, byr_rgno, byr_nm, byr_
 FROM (
   SELECT *, row_number() OVER (
     PARTITION BY feed, iss_id, item_no ORDER BY rcv_ts DESC, sup_amt DESC, item_nm DESC NULLS LAST,
-      item_up DESC NULLS LAST, tax_amt DESC NULLS LAST, item_qt DESC NULLS LAST, item_sz DESC NULLS LAST,
-      sup_nm DESC NULLS LAST, sup_addr DESC NULLS LAST, byr_rgno DESC NULLS LAST, byr_nm DESC NULLS LAST,
-      byr_addr DESC NULLS LAST, date DESC NULLS LAST) AS rn
+      sup_rgno DESC NULLS LAST, sup_nm DESC NULLS LAST, sup_addr DESC NULLS LAST, byr_rgno DESC NULLS LAST,
+      byr_nm DESC NULLS LAST, byr_addr DESC NULLS LAST, item_sz DESC NULLS LAST, item_qt DESC NULLS LAST,
+      item_up DESC NULLS LAST, tax_amt DESC NULLS LAST, wr_dt DESC NULLS LAST, date DESC NULLS LAST) AS rn
   FROM invoice_lines
 ) WHERE rn = 1
 """
@@ -357,7 +357,7 @@ _PUBLISHED = """
     SELECT *, row_number() OVER (
       PARTITION BY name, item_sz
       ORDER BY wr_dt DESC, CASE WHEN coalesce(saw, '봄') = '봄' THEN 0 ELSE 1 END, item,
-               amt DESC NULLS LAST, item_up DESC NULLS LAST, barcode NULLS LAST, type NULLS LAST) AS rn
+               amt DESC NULLS LAST, item_up DESC NULLS LAST, barcode DESC NULLS LAST, type DESC NULLS LAST) AS rn
     FROM item_dictionary
   ) WHERE rn = 1 AND (SELECT bad FROM gate) = 0
 )
@@ -446,7 +446,7 @@ LABELLING_INPUT_BUILD = _BASE + """
     SELECT *, row_number() OVER (
       PARTITION BY name, item_sz
       ORDER BY wr_dt DESC, CASE WHEN coalesce(saw, '봄') = '봄' THEN 0 ELSE 1 END, item,
-               amt DESC NULLS LAST, item_up DESC NULLS LAST, barcode NULLS LAST, type NULLS LAST) AS rn
+               amt DESC NULLS LAST, item_up DESC NULLS LAST, barcode DESC NULLS LAST, type DESC NULLS LAST) AS rn
     FROM item_dictionary
   ) WHERE rn = 1
 )
@@ -696,10 +696,10 @@ MENU_SHARE_REPORT = _END_BUYER + _MEMBERSHIP_CTES + """
   FROM per_buyer GROUP BY YM, MN_ID, ADDR1
   UNION ALL
   SELECT YM, MN_ID, 'ANVR02', ADDR1, ADDR2, NULL, NULL, NULL, sum(QT), sum(AMT), sum(T_QT), sum(T_AMT), count(*), count(*) FILTER (WHERE IS_T)
-  FROM per_buyer WHERE ADDR2 <> '전체' GROUP BY YM, MN_ID, ADDR1, ADDR2
+  FROM per_buyer WHERE ADDR1 NOT IN (SELECT addr1 FROM geo_zones GROUP BY addr1 HAVING max(addr2) = '') GROUP BY YM, MN_ID, ADDR1, ADDR2
   UNION ALL
   SELECT YM, MN_ID, 'ANVR02', ADDR1, CITY, NULL, NULL, NULL, sum(QT), sum(AMT), sum(T_QT), sum(T_AMT), count(*), count(*) FILTER (WHERE IS_T)
-  FROM per_buyer WHERE ADDR2 <> '전체' AND CITY IS NOT NULL GROUP BY YM, MN_ID, ADDR1, CITY
+  FROM per_buyer WHERE ADDR1 NOT IN (SELECT addr1 FROM geo_zones GROUP BY addr1 HAVING max(addr2) = '') AND CITY IS NOT NULL GROUP BY YM, MN_ID, ADDR1, CITY
   UNION ALL
   SELECT YM, MN_ID, 'ANVR03', ADDR1, ADDR2, ADDR3D, NULL, NULL, sum(QT), sum(AMT), sum(T_QT), sum(T_AMT), count(*), count(*) FILTER (WHERE IS_T)
   FROM per_buyer GROUP BY YM, MN_ID, ADDR1, ADDR2, ADDR3D
@@ -749,9 +749,9 @@ SELECT COM_RGNO, COM_NM, ADDR1, ADDR2, ADDR3D, ADDR3R,
 FROM regrouped
 """
 
-SUPPLIER_ZONE_SHARE = _END_BUYER + _REGROUPED + _MEMBERSHIP_CTES + """
+SUPPLIER_ZONE_SHARE = _END_BUYER + _MEMBERSHIP_CTES + """
 , zones AS (SELECT DISTINCT addr1, addr2, level2w FROM geo_zones)
-, sup_zone AS (SELECT r.COM_RGNO, z.level2w FROM regrouped r JOIN zones z ON z.addr1 = r.ADDR1 AND z.addr2 = r.ADDR2)
+, sup_zone AS (SELECT r.COM_RGNO, z.level2w FROM master r JOIN zones z ON z.addr1 = r.ADDR1 AND z.addr2 = coalesce(r.ADDR2, ''))
 , wmenus AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY mn_id ORDER BY crtn_ym DESC) AS rn
@@ -900,7 +900,7 @@ FROM d LEFT JOIN n ON n.YM = d.YM AND n.MN_ID = d.MN_ID AND n.ADDR1 = d.ADDR1 AN
 """
 
 _PANEL = _END_BUYER + """
-, codes AS (
+, market_codes AS (
 
 SELECT item_id AS ITEM_ID, kind AS KIND,
   CASE WHEN kind = 'beer' THEN
@@ -922,7 +922,7 @@ WHERE use_yn = 'Y' AND kind IN ('beer', 'soju')
 )
 , territory AS (SELECT addr1, min(addr1_order) AS o FROM geo_zones GROUP BY addr1)
 , spend AS (
-  SELECT e.BYR_RGNO AS COM_RGNO, sum(e.AMT) AS SPEND FROM ebm e JOIN codes c ON c.ITEM_ID = e.ITEM
+  SELECT e.BYR_RGNO AS COM_RGNO, sum(e.AMT) AS SPEND FROM ebm e JOIN market_codes c ON c.ITEM_ID = e.ITEM
   WHERE c.MKT_CD IN ('B01', 'B02', 'B03', 'B04', 'S01', 'S02', 'S03') GROUP BY e.BYR_RGNO
 )
 , panel AS (
@@ -935,7 +935,7 @@ WHERE use_yn = 'Y' AND kind IN ('beer', 'soju')
 , pmart AS (
   SELECT e.YM, e.SUP_RGNO, e.BYR_RGNO, e.ITEM, e.MFG_CD, c.MKT_CD, e.QT, e.AMT,
          e.QT / CASE WHEN starts_with(c.MKT_CD, 'S') THEN 10800.0 ELSE 10000.0 END AS CASES
-  FROM ebm e JOIN codes c ON c.ITEM_ID = e.ITEM WHERE e.BYR_RGNO IN (SELECT COM_RGNO FROM panel)
+  FROM ebm e JOIN market_codes c ON c.ITEM_ID = e.ITEM WHERE e.BYR_RGNO IN (SELECT COM_RGNO FROM panel)
 )
 """
 
@@ -977,29 +977,27 @@ BRAND_SHARE_REPORT = _BRAND_MART_CTE + """
   FROM bm JOIN liquor_items i ON i.item_id = bm.ITEM
 )
 , members_of_lines AS (
-  SELECT ADDR1, ADDR2, NULL AS BRNDNM, NULL AS HK, NULL AS MKT, Q, A FROM lines
-  UNION ALL SELECT ADDR1, ADDR2, b, NULL, NULL, Q, A FROM lines
-  UNION ALL SELECT ADDR1, ADDR2, b, h, NULL, Q, A FROM lines WHERE h IS NOT NULL
-  UNION ALL SELECT ADDR1, ADDR2, b, NULL, c, Q, A FROM lines WHERE c IS NOT NULL
-  UNION ALL SELECT ADDR1, ADDR2, b, h, c, Q, A FROM lines WHERE h IS NOT NULL AND c IS NOT NULL
+  SELECT ADDR1, ADDR2, 'Total' AS BRNDNM, 'Total' AS HK, 'Total' AS MKT, Q, A FROM lines
+  UNION ALL SELECT ADDR1, ADDR2, b, 'Total', 'Total', Q, A FROM lines
+  UNION ALL SELECT ADDR1, ADDR2, b, h, 'Total', Q, A FROM lines
+  UNION ALL SELECT ADDR1, ADDR2, b, 'Total', c, Q, A FROM lines
+  UNION ALL SELECT ADDR1, ADDR2, b, h, c, Q, A FROM lines
 )
 , sold AS (SELECT ADDR1, ADDR2, BRNDNM, HK, MKT, sum(Q) AS Q, sum(A) AS A FROM members_of_lines GROUP BY ALL)
 , catalogue AS (
-  SELECT DISTINCT * FROM (
-    SELECT NULL AS BRNDNM, NULL AS HK, NULL AS MKT FROM liquor_items WHERE use_yn = 'Y'
-    UNION ALL SELECT brnd_nm, NULL, NULL FROM liquor_items WHERE use_yn = 'Y'
-    UNION ALL SELECT brnd_nm, hk_ctgy_nm, NULL FROM liquor_items WHERE use_yn = 'Y' AND hk_ctgy_nm IS NOT NULL
-    UNION ALL SELECT brnd_nm, NULL, mkt_ctgy_nm FROM liquor_items WHERE use_yn = 'Y' AND mkt_ctgy_nm IS NOT NULL
-    UNION ALL SELECT brnd_nm, hk_ctgy_nm, mkt_ctgy_nm FROM liquor_items WHERE use_yn = 'Y' AND hk_ctgy_nm IS NOT NULL AND mkt_ctgy_nm IS NOT NULL
-  )
+  SELECT 'Total' AS BRNDNM, 'Total' AS HK, 'Total' AS MKT FROM liquor_items WHERE use_yn = 'Y'
+  UNION SELECT brnd_nm, 'Total', 'Total' FROM liquor_items WHERE use_yn = 'Y'
+  UNION SELECT brnd_nm, hk_ctgy_nm, 'Total' FROM liquor_items WHERE use_yn = 'Y'
+  UNION SELECT brnd_nm, 'Total', mkt_ctgy_nm FROM liquor_items WHERE use_yn = 'Y'
+  UNION SELECT brnd_nm, hk_ctgy_nm, mkt_ctgy_nm FROM liquor_items WHERE use_yn = 'Y'
 )
 , totals AS (SELECT ADDR1, ADDR2, sum(Q) AS TQ, sum(A) AS TA FROM lines GROUP BY ADDR1, ADDR2)
 , cats AS (SELECT ADDR1, ADDR2, c, sum(Q) AS CQ, sum(A) AS CA FROM lines GROUP BY ADDR1, ADDR2, c)
 , branch AS (SELECT DISTINCT addr1, addr2, branch FROM geo_zones)
 , grid AS (
   SELECT t.ADDR1, t.ADDR2, k.BRNDNM, k.HK, k.MKT, t.TQ, t.TA, coalesce(s.Q, 0) AS Q, coalesce(s.A, 0) AS A,
-         CASE WHEN k.MKT IS NULL THEN t.TQ ELSE coalesce(ct.CQ, 0) END AS CQ,
-         CASE WHEN k.MKT IS NULL THEN t.TA ELSE coalesce(ct.CA, 0) END AS CA, br.branch AS BRANCH
+         CASE WHEN coalesce(k.MKT, 'Total') = 'Total' THEN t.TQ ELSE coalesce(ct.CQ, 0) END AS CQ,
+         CASE WHEN coalesce(k.MKT, 'Total') = 'Total' THEN t.TA ELSE coalesce(ct.CA, 0) END AS CA, br.branch AS BRANCH
   FROM totals t CROSS JOIN catalogue k
   LEFT JOIN sold s ON s.ADDR1 IS NOT DISTINCT FROM t.ADDR1 AND s.ADDR2 IS NOT DISTINCT FROM t.ADDR2
     AND s.BRNDNM IS NOT DISTINCT FROM k.BRNDNM AND s.HK IS NOT DISTINCT FROM k.HK AND s.MKT IS NOT DISTINCT FROM k.MKT

@@ -255,7 +255,7 @@ def menu_share_report(spark: SparkSession, data_dir: str, ym: str | None = None)
 
 def supplier_zone_share(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     c = chain(spark, data_dir, ym)
-    return share.supplier_zone_share(c.end_buyer_mart, c.regrouped_master, c.tables.geo_zones(), c.menus, c.membership)
+    return share.supplier_zone_share(c.end_buyer_mart, c.company_master, c.tables.geo_zones(), c.menus, c.membership)
 
 
 def report_dimensions(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:

@@ -213,4 +213,4 @@ class MonthlyChain:
 
     @cached_property
     def share_cube(self) -> DataFrame:
-        return share.menu_share_cube(self.trade_geo_mart, self.menus, self.membership)
+        return share.menu_share_cube(self.trade_geo_mart, self.menus, self.membership, self.tables.geo_zones())

@@ -65,7 +65,7 @@ def publish_company_master(c: MonthlyChain, out_dir: str) -> None:
 def publish_share_cube(c: MonthlyChain, out_dir: str, feed_name: str = "dti") -> None:
     """Share cube, zone shares, dimension tables and client TSV files."""
     cube = c.share_cube
-    zones = share.supplier_zone_share(c.end_buyer_mart, c.regrouped_master, c.tables.geo_zones(), c.menus, c.membership)
+    zones = share.supplier_zone_share(c.end_buyer_mart, c.company_master, c.tables.geo_zones(), c.menus, c.membership)
     io.write_months(cube, os.path.join(out_dir, "share_cube"))
     io.write_months(zones, os.path.join(out_dir, "zone_share"))
     dims = share.report_dimensions(share.effective_menus(c.tables.share_menus(), c.ym), c.tables.filter_rules())
@@ -78,7 +78,7 @@ def publish_share_cube(c: MonthlyChain, out_dir: str, feed_name: str = "dti") ->
 
 
 def publish_brand_report(c: MonthlyChain, out_dir: str) -> None:
-    """The brand report split into sorted Total, Draught, Normal and Others sections."""
+    """The brand report split into sorted sections, one for each market category and one for the totals."""
     report = brand.report_sections(brand.brand_share(c.ym, c.brand_mart, c.tables.liquor_items(), c.tables.geo_zones()))
     io.write_sections(report, os.path.join(out_dir, f"brand_report_{c.ym}"), sort=["ADDR1", "ADDR2", "BRNDNM", "MEASURE"])
 

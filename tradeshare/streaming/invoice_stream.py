@@ -139,19 +139,18 @@ def supplier_month_totals_stream(spark: SparkSession, data_dir: str, work: str |
 
 
 LINE_KEY = ["feed", "iss_id", "item_no"]
-# After arrival time, amount and item text, the remaining columns only break
-# ties between otherwise equal copies, so the kept row is deterministic.
-TIE_BREAK_COLUMNS = ["item_up", "tax_amt", "item_qt", "item_sz", "sup_nm", "sup_addr", "byr_rgno", "byr_nm", "byr_addr", "date"]
+# Of equal keys, the latest arrival counts, then the greatest amount and item
+# text; the remaining columns, in their order, only decide between copies.
+VERSION_ORDER = ["rcv_ts", "sup_amt", "item_nm"]
 
 
-def _latest_version_order() -> list:
-    return [F.col("rcv_ts").desc(), F.col("sup_amt").desc(), F.col("item_nm").desc_nulls_last()] + [
-        F.col(c).desc_nulls_last() for c in TIE_BREAK_COLUMNS
-    ]
+def _latest_version_order() -> list[Column]:
+    rest = [c for c in extract.INVOICE_COLUMNS if c not in LINE_KEY + VERSION_ORDER]
+    return [F.col(c).desc_nulls_last() for c in VERSION_ORDER + rest]
 
 
 def latest_versions(lines: DataFrame) -> DataFrame:
-    """One row per (feed, iss_id, item_no): latest arrival, then larger amount, then larger text.
+    """One row per (feed, iss_id, item_no): latest arrival, then the greatest amount, text and other columns.
 
     Groups are the copies of one invoice line, so the window is tiny.
     """
