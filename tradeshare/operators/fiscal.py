@@ -142,15 +142,19 @@ HISTORY_COLUMNS = [
 ]
 
 
-def fiscal_history(ym: str, status: DataFrame, gaps: DataFrame) -> DataFrame:
+def with_gaps(status: DataFrame) -> DataFrame:
+    """Each month's shares with their change from the month before, if ``status`` holds that month."""
+    key = ["YM", "MN_ID", *PLACE_KEY]
+    return status.join(share_gap(status, status), key, "left").select(*HISTORY_COLUMNS)
+
+
+def fiscal_history(ym: str, rows: DataFrame) -> DataFrame:
     """The fiscal-year history up to ``ym``, plus null rows for older menu-places absent from it.
 
-    ``status`` and ``gaps`` cover every month of the data up to ``ym``.
+    ``rows`` are the shares and gaps of every month of the data up to ``ym``.
     """
     fy_months = calendar.fiscal_year_months(ym)
-    key = ["YM", "MN_ID", "ADDR1", "ADDR2", "ADDR3", "ADDR_LVL"]
     place = ["MN_ID", "ADDR1", "ADDR2", "ADDR3", "ADDR_LVL"]
-    rows = status.join(gaps, key, "left")
     in_year = rows.filter(F.col("YM").isin(fy_months))
     older = rows.filter(F.col("YM") < fy_months[0]).select(*place).distinct()
     missing = older.join(in_year.select(*place).distinct(), place, "left_anti")

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from tradeshare.functions import calendar
 from tradeshare.functions.calendar import shift_month
 from tradeshare.operators import brand, company, dictionary, extract, feed, fiscal, labels, monitor, panel, share, verify
+from tradeshare.plans.fiscal_store import FiscalStore, fiscal_rollup, load_fiscal_year, month_shares
 from tradeshare.plans.monthly import MonthlyChain, data_months, reporting_month
+from tradeshare.session import scratch_path
 from tradeshare.sources.tables import Tables
 from tradeshare.streaming import invoice_stream
 
@@ -281,28 +283,23 @@ def _months_up_to(spark: SparkSession, data_dir: str, ym: str | None, back: int
 # -- fiscal share tracking --------------------------------------------------------
 
 
-def _fiscal_rollup(c: MonthlyChain) -> DataFrame:
-    menus = share.menus_in_force(c.tables.share_menus(), c.months, check_creation=False)
-    return fiscal.menu_rollup(c.outlet_mart, menus, c.membership)
-
-
 def menu_rollup(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return _fiscal_rollup(chain(spark, data_dir, ym))
+    return fiscal_rollup(chain(spark, data_dir, ym))
 
 
 def composite_menus(spark: SparkSession, data_dir: str, ym: str | None = None, triples: list[tuple[str, str, str]] | None = None) -> DataFrame:
-    return fiscal.composite_menus(_fiscal_rollup(chain(spark, data_dir, ym)), triples or [])
+    return fiscal.composite_menus(fiscal_rollup(chain(spark, data_dir, ym)), triples or [])
 
 
 def share_with_status(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return fiscal.share_with_status(_fiscal_rollup(chain(spark, data_dir, ym)))
+    return fiscal.share_with_status(fiscal_rollup(chain(spark, data_dir, ym)))
 
 
 def _status_two_months(spark: SparkSession, data_dir: str, ym: str | None) -> tuple[MonthlyChain, DataFrame]:
     t = Tables(spark, data_dir)
     m = ym or reporting_month(t)
     c = MonthlyChain.shared(t, [shift_month(m, -1), m])
-    return c, c._stage("status", fiscal.share_with_status(_fiscal_rollup(c)))
+    return c, c._stage("status", fiscal.share_with_status(fiscal_rollup(c)))
 
 
 def share_gap(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
@@ -311,25 +308,33 @@ def share_gap(spark: SparkSession, data_dir: str, ym: str | None = None) -> Data
     return fiscal.share_gap(cur, status.filter(F.col("YM") == c.months[0]))
 
 
-def _history(spark: SparkSession, data_dir: str, ym: str | None) -> tuple[str, DataFrame]:
+def _history(spark: SparkSession, data_dir: str, ym: str | None, store: str | None = None) -> DataFrame:
+    """The fiscal history of a month: computed from the lines, or read from the results stored in the folder ``store``."""
     t, m, months = _months_up_to(spark, data_dir, ym)
-    c = MonthlyChain.shared(t, months)
-    status = c._stage("status", fiscal.share_with_status(_fiscal_rollup(c)))
-    gaps = fiscal.share_gap(status, status)
-    return m, fiscal.fiscal_history(m, status, gaps)
+    if store is not None:
+        return FiscalStore(spark, store).history_up_to(t, m)
+    return fiscal.fiscal_history(m, month_shares(t, months))
+
+
+def fiscal_history(spark: SparkSession, data_dir: str, ym: str | None = None, store: str | None = None) -> DataFrame:
+    return _history(spark, data_dir, ym, store)
+
 
+def fiscal_json_view(spark: SparkSession, data_dir: str, ym: str | None = None, store: str | None = None) -> DataFrame:
+    return fiscal.fiscal_json_view(_history(spark, data_dir, ym, store))
 
-def fiscal_history(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return _history(spark, data_dir, ym)[1]
 
+def fiscal_presentation(spark: SparkSession, data_dir: str, ym: str | None = None, store: str | None = None) -> DataFrame:
+    return fiscal.fiscal_presentation(_history(spark, data_dir, ym, store), Tables(spark, data_dir).share_menus())
 
-def fiscal_json_view(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return fiscal.fiscal_json_view(_history(spark, data_dir, ym)[1])
 
+def fiscal_result_load(spark: SparkSession, data_dir: str, ym: str | None = None, store: str | None = None) -> DataFrame:
+    """Load the fiscal year's results month by month into the stored tables, rerun the last load and audit the row counts.
 
-def fiscal_presentation(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    Without ``store``, the tables start empty in a new folder.
+    """
     t = Tables(spark, data_dir)
-    return fiscal.fiscal_presentation(_history(spark, data_dir, ym)[1], t.share_menus())
+    return load_fiscal_year(spark, t, ym or reporting_month(t), store or scratch_path(spark, "fiscal-results"))
 
 
 def fiscal_flat_view(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
