@@ -349,6 +349,40 @@ def company_master(
     return out.select("YM", "COM_RGNO", *[pick(c) for c in payload])
 
 
+def company_master_history(months: list[str], base: DataFrame, components: DataFrame, names: DataFrame, overrides: DataFrame, previous: DataFrame) -> DataFrame:
+    """The masters of consecutive ``months``, each carrying the one before, in one plan.
+
+    A company's address is its override, its newly resolved one, or the last
+    one resolved since it began to appear every month; ``previous`` is what the
+    first month carries. Its name is that of the same row, replaced by later
+    months' representative names. The result equals building one month's master
+    after another (:func:`company_master`).
+    """
+    nothing = previous.limit(0)
+    own = company_master(months, base, components, names, overrides, nothing)
+    place = F.element_at(F.create_map(*[F.lit(x) for pair in zip(months, range(len(months)), strict=True) for x in pair]), F.col("YM"))
+    resolved = components.select("YM", "COM_RGNO", F.lit(True).alias("_resolved"))
+    fixed = overrides.select(F.col("com_rgno").alias("COM_RGNO"), F.lit(True).alias("_fixed")).distinct()
+    first = upper_cols(previous).filter(F.col("ADDR1").isNotNull()).select(
+        F.lit(months[0]).alias("YM"), "COM_RGNO", F.struct(*MASTER_COLUMNS[1:]).alias("_seed")
+    )
+    rows = own.join(resolved, ["YM", "COM_RGNO"], "left").join(fixed, "COM_RGNO", "left").join(first, ["YM", "COM_RGNO"], "left")
+    # A month that a company misses ends its run: months minus their rank are equal within a run.
+    by_month = Window.partitionBy("COM_RGNO").orderBy("YM")
+    rows = rows.withColumn("_run", place - F.row_number().over(by_month))
+    own_address = F.col("_resolved").isNotNull() | F.col("_fixed").isNotNull()
+    source = F.when(own_address, F.struct(*MASTER_COLUMNS[1:])).when(F.col("_seed").isNotNull(), F.col("_seed"))
+    in_run = Window.partitionBy("COM_RGNO", "_run").orderBy("YM").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("_source", source).withColumn("_since", F.count("_source").over(in_run)).withColumn("_from", F.last("_source", ignorenulls=True).over(in_run))
+    since = Window.partitionBy("COM_RGNO", "_run", "_since").orderBy("YM").rowsBetween(Window.unboundedPreceding, 0)
+    # Months without an address of their own have the month's representative name, if any.
+    name = F.when(own_address, F.col("COM_NM")).otherwise(F.coalesce("COM_NM", "_seed.COM_NM"))
+    carries = ~own_address & F.col("_from.ADDR1").isNotNull()
+    name = F.when(carries, F.last(name, ignorenulls=True).over(since)).otherwise(F.col("COM_NM"))
+    carried = [F.when(carries, F.col(f"_from.{c}")).otherwise(F.col(c)).alias(c) for c in MASTER_COLUMNS[2:]]
+    return rows.select("YM", "COM_RGNO", name.alias("COM_NM"), *carried)
+
+
 def regroup_districts(master: DataFrame) -> DataFrame:
     """Fiscal-report geography: a two-word district keeps its city and the ward
     moves into the neighbourhood; legacy rows get the reverse move."""

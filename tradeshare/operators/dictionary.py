@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeshare.functions import calendar
 from tradeshare.functions.text import try_cast
-
 from tradeshare.operators.extract import BASE_COLUMNS
 
 REVIEWED = "봄"  # review state "seen"
@@ -50,13 +50,13 @@ def _newest_entry_order() -> list[Column]:
     ]
 
 
-def newest_per_key(labels: DataFrame) -> DataFrame:
-    """One row per (name, item_sz): newest month, reviewed first, smallest item.
+def newest_per_key(labels: DataFrame, *also: str) -> DataFrame:
+    """One row per (name, item_sz) and the columns ``also``: newest month, reviewed first, smallest item.
 
     Groups are the few versions of one key, so the window never concentrates
     much data in a task.
     """
-    w = Window.partitionBy("name", "item_sz").orderBy(*_newest_entry_order())
+    w = Window.partitionBy("name", "item_sz", *also).orderBy(*_newest_entry_order())
     return labels.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
@@ -110,6 +110,32 @@ def tag_lines(base: DataFrame, dictionary: DataFrame) -> DataFrame:
     return base.join(d, ["NAME", "SIZE_ML"], "left").select(*BASE_COLUMNS, "ITEM")
 
 
+def entries_in_force(labels: DataFrame) -> DataFrame:
+    """Each entry that was ever in force, with the first month in which it was and the first in which it no longer was.
+
+    A key's entry of a month holds until the key's next month, so later rows never displace it for earlier months.
+    """
+    later = F.lead("wr_dt").over(Window.partitionBy("name", "item_sz").orderBy("wr_dt"))
+    return newest_per_key(labels, "wr_dt").select(
+        F.col("name").alias("NAME"), F.col("item_sz").cast("double").alias("SIZE_ML"), F.col("item").alias("ITEM"), F.col("wr_dt").alias("DICT_YM"), later.alias("UNTIL_YM")
+    )
+
+
+def tag_lines_as_of(base: DataFrame, labels: DataFrame, inv_lag: int = 2) -> DataFrame:
+    """Base lines of any months with ``ITEM`` and ``DICT_YM`` of the dictionary in force for their month and feed.
+
+    The inv feed borrows the dictionary of ``inv_lag`` months before. One join
+    on name, size and the entries' periods tags the whole history; a key's
+    periods don't overlap, so no line is multiplied.
+    """
+    entries = entries_in_force(labels)
+    as_of = F.when(F.col("feed") == "inv", calendar.month_col_shift(F.col("wr_dt"), -inv_lag)).otherwise(F.col("wr_dt"))
+    lines = base.withColumn("_as_of", as_of)
+    in_force = (lines["_as_of"] >= entries["DICT_YM"]) & (entries["UNTIL_YM"].isNull() | (lines["_as_of"] < entries["UNTIL_YM"]))
+    same_key = (lines["NAME"] == entries["NAME"]) & (lines["SIZE_ML"] == entries["SIZE_ML"])
+    return lines.join(entries, same_key & in_force, "left").select(*[lines[c] for c in BASE_COLUMNS], "ITEM", "DICT_YM")
+
+
 def supplier_corrections(tagged: DataFrame, items: DataFrame) -> DataFrame:
     """Where a supplier's own barcodes all name one other item than the tagged one.
 

@@ -119,12 +119,16 @@ class MonthlyChain:
     def labelling(self) -> DataFrame:
         return dictionary.labelling_input(self.ym, self.base, self.tables.item_dictionary())
 
-    @cached_property
-    def tagged(self) -> DataFrame:
-        tagged = dictionary.tag_lines(self.base, self.dictionary)
+    def tag(self, base: DataFrame) -> DataFrame:
+        """Base lines with their canonical items."""
+        tagged = dictionary.tag_lines(base, self.dictionary)
         if self.regional_rules is not None:
             tagged = dictionary.regional_retag(tagged, self.company_master, self.regional_rules)
-        return self._stage("tagged", tagged)
+        return tagged
+
+    @cached_property
+    def tagged(self) -> DataFrame:
+        return self._stage("tagged", self.tag(self.base))
 
     # -- addresses and company master ------------------------------------------
     @cached_property

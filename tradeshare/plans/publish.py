@@ -9,13 +9,15 @@ check fails and return the violations instead.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tradeshare.operators import brand, company, dictionary, extract, feed, share
 from tradeshare.plans.monthly import MonthlyChain
 from tradeshare.sources import io
+from tradeshare.sources.stored import StoredTable
 
 
 def publish_intake(c: MonthlyChain, out_dir: str) -> None:
@@ -50,11 +52,25 @@ def publish_dictionary(c: MonthlyChain, out_dir: str) -> DataFrame:
     return violations
 
 
+def _publish_lines(base: DataFrame, tag: Callable[[DataFrame], DataFrame], table: StoredTable, months: list[str]) -> bool:
+    """Tag and store lines in one pass; they stay unseen unless each base line came through exactly once."""
+    lines = Observation()
+    tagged = tag(base.observe(lines, F.count(F.lit(1)).alias("rows")))
+    return table.replace(tagged.withColumn("YM", F.col("wr_dt")), months, accept=lambda stored: stored == lines.get["rows"]) is not None
+
+
 def publish_tagged(c: MonthlyChain, out_dir: str) -> DataFrame:
-    """Write base_tagged when its row count equals the base's; returns lines still holding a placeholder."""
-    if c.tagged.count() == c.base.count():
-        io.write_months(c.tagged.withColumn("YM", F.col("wr_dt")), os.path.join(out_dir, "base_tagged"))
-    return c.tagged.filter(F.col("ITEM") == dictionary.PLACEHOLDER_ITEM)
+    """Store the month's tagged lines if their number is the base's; returns lines still holding a placeholder."""
+    table = StoredTable(c.tables.spark, os.path.join(out_dir, "base_tagged"), "YM")
+    if not _publish_lines(c.base, c.tag, table, c.months):
+        return c.tagged.limit(0)
+    return table.read().where(F.col("YM").isin(c.months) & (F.col("ITEM") == dictionary.PLACEHOLDER_ITEM)).drop("YM")
+
+
+def publish_tagged_history(c: MonthlyChain, out_dir: str) -> bool:
+    """Store all months' lines by month and feed, each tagged with the dictionary in force then; False if the check failed."""
+    table = StoredTable(c.tables.spark, os.path.join(out_dir, "history_tagged"), "YM", "feed")
+    return _publish_lines(c.base, lambda base: dictionary.tag_lines_as_of(base, c.tables.item_dictionary()), table, c.months)
 
 
 def publish_company_master(c: MonthlyChain, out_dir: str) -> None:
@@ -83,12 +99,15 @@ def publish_brand_report(c: MonthlyChain, out_dir: str) -> None:
     io.write_sections(report, os.path.join(out_dir, f"brand_report_{c.ym}"), sort=["ADDR1", "ADDR2", "BRNDNM", "MEASURE"])
 
 
-def publish_feed(c: MonthlyChain, feed_table: DataFrame | None, distributor: str) -> DataFrame:
-    """The feed table with this period replaced by the month's numbered lines (never appended twice)."""
-    rows = feed.sequenced_feed(c.tagged, feed.feed_products(c.tables.liquor_items(), distributor))
-    if feed_table is None:
-        return rows
-    return io.replace_period(feed_table, rows, "YM", [c.ym])
+def publish_feed(c: MonthlyChain, out_dir: str, distributor: str) -> DataFrame:
+    """Put the month's numbered lines in the feed table, replacing the month, and compare the counts.
+
+    Returns the month with the rows to deliver and the rows found in the table.
+    """
+    table = StoredTable(c.tables.spark, os.path.join(out_dir, "transaction_feed"), "YM")
+    delivered = table.replace(feed.sequenced_feed(c.tagged, feed.feed_products(c.tables.liquor_items(), distributor)), c.months)
+    found = table.read().where(F.col("YM").isin(c.months)).count()
+    return c.tables.spark.createDataFrame([(c.ym, delivered, found)], "YM string, SOURCE_ROWS bigint, TARGET_ROWS bigint")
 
 
 def publish_address_cache(c: MonthlyChain, out_dir: str) -> None:

@@ -131,28 +131,16 @@ def month_chain_restart(spark: SparkSession, data_dir: str, ym: str | None = Non
 
 
 def company_master_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the company master month by month, each month carrying the previous one.
+    """The company masters of all months, each carrying the one before, in one plan."""
+    t = Tables(spark, data_dir)
+    c = MonthlyChain.shared(t, data_months(t))
+    return company.company_master_history(c.months, c.base, c.components, c.rep_name, t.company_overrides(), t.company_master_prev())
 
-    Everything that does not depend on the carried master (base, address
-    resolution, names) is computed for all months in one plan; only the
-    final priority merge is iterated, and each month's master is written to
-    the shared folder before the next month reads it, so lineage stays one
-    month long.
-    """
+
+def feed_dictionary_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The base lines of all months, tagged with the dictionary in force for their month and feed."""
     t = Tables(spark, data_dir)
-    months = data_months(t)
-    c = MonthlyChain.shared(t, months)
-    prev = t.company_master_prev()
-    out = None
-    for m in months:
-        base_m = c.base.filter(F.col("wr_dt") == m)
-        master = company.company_master(
-            [m], base_m, c.components.filter(F.col("YM") == m), c.rep_name.filter(F.col("YM") == m), t.company_overrides(), prev
-        )
-        master = materialize(master, f"replay-{m}")
-        prev = master.drop("YM").toDF(*[x.lower() for x in master.drop("YM").columns])
-        out = master if out is None else out.unionByName(master)
-    return out
+    return dictionary.tag_lines_as_of(MonthlyChain.shared(t, data_months(t)).base, t.item_dictionary())
 
 
 def approx_buyer_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:

@@ -62,8 +62,8 @@ class StoredTable:
     later one fails.
     """
 
-    def __init__(self, spark: SparkSession, path: str, by: str):
-        self.spark, self.by = spark, by
+    def __init__(self, spark: SparkSession, path: str, by: str, *within: str):
+        self.spark, self.by, self.within = spark, by, within  # columns that divide a label's rows into folders
         self.store = Store(spark, path)
 
     def version(self) -> int:
@@ -98,7 +98,7 @@ class StoredTable:
         number, manifest, part = self.version(), self._manifest(None), uuid.uuid4().hex
         counted = Observation()
         found = rows.where(F.col(self.by).isin(labels)).observe(counted, F.count(F.lit(1)).alias("rows"))
-        found.write.partitionBy(self.by).parquet(f"{self.store.path}/parts/{part}")
+        found.write.partitionBy(self.by, *self.within).parquet(f"{self.store.path}/parts/{part}")
         stored = counted.get.get("rows", 0)
         if accept is not None and not accept(stored):
             return None
