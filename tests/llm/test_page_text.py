@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 import pytest
 
@@ -32,6 +33,17 @@ PAGES = {
     "<head><title>no</title><b>bold</b> plain": "bold plain",
     "<head><template><div>no</div></template></head>yes": "yes",
     "<meta charset=utf-8><title>no</title><p>body without tags": "body without tags",
+    "<div>" * 250 + "<p hidden>secret</p>shown": "shown",
+    "<div hidden>" + "<div>" * 250 + "secret" + "</div>" * 251 + "shown": "shown",
+    "<table><tr><td colspan=2>Wide title<td>c<tr><td>a<td>b<td>d</table>": "Wide title  c\na  b        d",
+    "<table><tr><th rowspan=2>Beer<td>can<td>1<tr><td>keg<td>20<tr><th>Soju<td>pet<td>3</table>": "Beer  can  1\n      keg  20\nSoju  pet  3",
+    "<p style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</p>": "yes",
+    "<p hidden style='display:block'>yes</p><p style='display:none'><b style='visibility:visible'>no</b>": "yes",
+    "<form>Name <input value=Kim> <input type=submit value='Send it'> <input type=hidden value=no><input type=submit></form>": "Name Kim Send it Submit",
+    "<ol start=3><li>c<li>d<li value=9>i<li>j</ol>": "3. c\n4. d\n9. i\n10. j",
+    "<ol reversed><li>b<li>a</ol>": "2. b\n1. a",
+    "<p title=don't>a</p> 1 <2 </ b": "a\n\n1 <2 </ b",
+    "seen <a href='never closed>gone": "seen",
 }
 
 
@@ -40,6 +52,17 @@ def test_worked_pages(html):
     assert visible_text(html) == PAGES[html]
 
 
+BROKEN = ["<a ", "<div>", "<ul><li>", "<table><tr><td>", "<b><table><i>", "</b>", "<p x='", "<tr><td rowspan=99>x", "<td colspan=999>x", "<!-", "<select><option>"]
+
+
+@pytest.mark.parametrize("piece", BROKEN)
+def test_long_broken_pages_take_seconds(piece):
+    """A megabyte of one broken piece, made up for the test, in any place of a page."""
+    start = time.process_time()
+    text = visible_text("first " + piece * (1_000_000 // len(piece)) + "<i>" * 1000 + "</b>" * 50_000 + "last")
+    assert text.startswith("first") and time.process_time() - start < 60
+
+
 def test_no_visible_word_is_lost():
     rng = random.Random(6)
     tags = ["p", "div", "li", "ul", "ol", "table", "tr", "td", "th", "b", "h1", "br", "dl", "dd", "pre", "span", "a", "caption", "tbody", "body"]

@@ -9,7 +9,8 @@ cells of a table line up in columns.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame
 
 from tradeshare.llm.text import columns_of
 
-TOKEN = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
-ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'][^\s]*)))?""")
-HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+# One tag from its start: name, attributes, end. Nothing is tried twice, so a tag without an end costs one pass.
+TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>]*+))?+)*+)>""")
+ATTRIBUTE = re.compile(r"""([^\s/][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s]*+)))?+""")
+STYLE = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]+)", re.I)
 SPACE = re.compile(r"[ \t\r\n\f]+")
 
 RAW = {"script", "style", "textarea", "title", "noscript", "iframe", "xmp"}  # hold text, not tags
@@ -47,32 +49,73 @@ ENDS = {
     "body": ({"head"}, set()),
 }
 CELL_GAP = "  "
-DEEPEST = 200  # deeper elements join their parent, which keeps their text
+WIDEST = 80  # longer cells don't widen their column
+ROWS_DOWN = 100  # rows that a cell reaches down at most
+NESTED = 20  # lists and tables nested deeper are rendered as plain blocks
+BUTTONS = {"submit": "Submit", "reset": "Reset", "button": ""}  # and what they say without a value
+FIELDS = {"", "text", "search", "email", "url", "tel", "number"}  # show their value, or what they ask for
 
 
 @dataclass
 class Node:
     tag: str
-    seen: bool = True
+    seen: bool = True  # takes part in the layout
+    lit: bool = True  # its own text is visible; elements inside may differ
     children: list[Node | str] = field(default_factory=list)
     attributes: dict[str, str] = field(default_factory=dict)
 
 
+class OpenElements:
+    """The elements that are open, with the places of each tag, so that ends are found at once at any depth."""
+
+    def __init__(self, root: Node):
+        self.nodes = [root]
+        self.places: dict[str, list[int]] = {}
+
+    @property
+    def last(self) -> Node:
+        return self.nodes[-1]
+
+    def push(self, node: Node) -> None:
+        self.places.setdefault(node.tag, []).append(len(self.nodes))
+        self.nodes.append(node)
+
+    def cut(self, place: int) -> None:
+        while len(self.nodes) > place:
+            self.places[self.nodes.pop().tag].pop()
+
+    def close(self, tags: set[str], boundary: set[str]) -> None:
+        """End an open element of these kinds above the nearest boundary, and all inside it.
+
+        Of one kind the innermost ends, of several the outermost.
+        """
+        floor = max((self.places[t][-1] for t in boundary if self.places.get(t)), default=0)
+        found = [p[-1] if len(tags) == 1 else p[bisect_right(p, floor)] for t in tags if (p := self.places.get(t)) and p[-1] > floor]
+        if found:
+            self.cut(min(found))
+
+    def text(self, text: str) -> None:
+        """Add text to the open element; a head can't hold any, so it ends there."""
+        if self.last.tag == "head" and text.strip():
+            self.cut(len(self.nodes) - 1)
+        self.last.children.append(unescape(text))
+
+
 def _attributes(text: str) -> dict[str, str]:
     """Values by name; of repeated names the first counts."""
     return {name.lower(): unescape("".join(value)) for name, *value in reversed(ATTRIBUTE.findall(text))}
 
 
-def _add_text(stack: list[Node], text: str) -> None:
-    """Add text to the open element; a head can't hold any, so it ends there."""
-    if stack[-1].tag == "head" and text.strip():
-        stack.pop()
-    stack[-1].children.append(unescape(text))
-
-
-def _options(node: Node) -> list[Node]:
-    below = [c for c in node.children if isinstance(c, Node)]
-    return [o for c in below for o in ([c] if c.tag == "option" else _options(c))]
+def _options(select: Node) -> list[Node]:
+    found, waiting = [], select.children[::-1]
+    while waiting:
+        node = waiting.pop()
+        if isinstance(node, Node):
+            if node.tag == "option":
+                found.append(node)
+            else:
+                waiting += node.children[::-1]
+    return found
 
 
 def _show_choice(select: Node) -> None:
@@ -85,62 +128,93 @@ def _show_choice(select: Node) -> None:
         option.seen = option.seen and any(option is c for c in chosen)
 
 
+def _says(attributes: dict[str, str]) -> str:
+    """What a form field or button shows."""
+    kind = attributes.get("type", "").strip().lower()
+    if kind in BUTTONS:
+        return attributes.get("value", BUTTONS[kind])
+    return (attributes.get("value") or attributes.get("placeholder", "")) if kind in FIELDS else ""
+
+
+def _element(tag: str, text: str, parent: Node, drawn: bool) -> Node:
+    """An element with its attributes; whether it is seen depends on its kind, its style and its parent."""
+    attributes = _attributes(text) if text else {}
+    style = {name.lower(): value.lower() for name, value in STYLE.findall(attributes.get("style", ""))}
+    hidden = style.get("display", "none" if "hidden" in attributes else "") == "none"
+    gone = hidden or tag in UNSEEN or (drawn and tag in UNDRAWN)
+    lit = style["visibility"] == "visible" if "visibility" in style else parent.lit
+    return Node(tag, parent.seen and not gone, lit, attributes=attributes)
+
+
 def parse(html: str) -> Node:
-    """The element tree of a page; unclosed and misplaced tags are repaired."""
+    """The element tree of a page; unclosed and misplaced tags are repaired.
+
+    The page is read once from start to end. As in a browser, a tag or comment
+    that never ends hides what follows it.
+    """
     root = Node("html")
-    stack, at, selects = [root], 0, []
-    while hit := TOKEN.search(html, at):
-        if hit.start() > at:
-            _add_text(stack, html[at : hit.start()])
-        at = hit.end()
-        closing, tag = hit[1], (hit[2] or "").lower()
-        if not tag or tag == "html":
+    stack, selects = OpenElements(root), []
+    start = at = 0  # text since start, read up to at
+    ends: dict[str, re.Pattern] = {}
+    while (at := html.find("<", at)) >= 0:
+        if html.startswith(("<!", "<?"), at):
+            stack.text(html[start:at])
+            mark = "-->" if html.startswith("<!--", at) else ">"
+            end = html.find(mark, at + 2)
+            start = at = end + len(mark) if end >= 0 else len(html)
+            continue
+        if not (html[at + 1 : at + 2].isalpha() or (html.startswith("</", at) and html[at + 2 : at + 3].isalpha())):
+            at += 1
+            continue
+        stack.text(html[start:at])
+        hit = TAG.match(html, at)
+        if not hit:
+            start = len(html)
+            break
+        start = at = hit.end()
+        closing, tag = hit[1], hit[2].lower()
+        if tag == "html":
             continue
         if closing:
-            _close(stack, {tag}, {"table"} - {tag} if tag not in ("body",) else set())
+            stack.close({tag}, {"table"} - {tag} if tag != "body" else set())
             continue
-        if stack[-1].tag == "head" and tag not in IN_HEAD:
-            stack.pop()
+        if stack.last.tag == "head" and tag not in IN_HEAD:
+            stack.close({"head"}, set())
         if tag in BLOCKS and tag not in ("tr", "li"):
-            _close(stack, {"p"}, {"td", "th", "li", "table", "div", "article", "section"})
+            stack.close({"p"}, {"td", "th", "li", "table", "div", "article", "section"})
         if tag in ENDS:
-            _close(stack, *ENDS[tag])
-        attributes = _attributes(hit[3]) if hit[3] else {}
-        drawn = (tag in UNDRAWN or hit[3].endswith("/")) and any(n.tag in ("svg", "math") for n in stack)
-        hidden = tag in UNSEEN or (drawn and tag in UNDRAWN) or "hidden" in attributes or HIDING.search(attributes.get("style", ""))
-        node = Node(tag, stack[-1].seen and not hidden, attributes=attributes)
+            stack.close(*ENDS[tag])
+        drawn = bool(stack.places.get("svg") or stack.places.get("math"))
+        node = _element(tag, hit[3], stack.last, drawn)
+        stack.last.children.append(node)
         if tag == "select":
             selects.append(node)
+        elif tag == "input" and (says := _says(node.attributes)):
+            node.children.append(says)
         if drawn and hit[3].endswith("/"):  # only there, a slash ends an element
-            stack[-1].children.append(node)
             continue
         if tag in RAW:
-            end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            text, at = html[at : end.start() if end else len(html)], end.end() if end else len(html)
+            end = ends.setdefault(tag, re.compile(rf"</{tag}\s*+>", re.I)).search(html, at)
+            text = html[at : end.start() if end else len(html)]
+            start = at = end.end() if end else len(html)
             node.children.append(unescape(text) if tag == "textarea" else text)
-            stack[-1].children.append(node)
-            continue
-        stack[-1].children.append(node)
-        if tag not in VOID and len(stack) < DEEPEST:
-            stack.append(node)
-    _add_text(stack, html[at:])
+        elif tag not in VOID:
+            stack.push(node)
+    stack.text(html[start:])
     for select in selects:
         _show_choice(select)
     return root
 
 
-def _close(stack: list[Node], tags: set[str], boundary: set[str]) -> None:
-    """End the outermost open element of these kinds below the boundary, and all inside it."""
-    found = None
-    for depth in range(len(stack) - 1, 0, -1):
-        if stack[depth].tag in boundary:
-            break
-        if stack[depth].tag in tags:
-            found = depth
-            if len(tags) == 1:
-                break
-    if found:
-        del stack[found:]
+def _run(steps: Generator) -> None:
+    """Run nested steps with a stack of their own, so that no depth of a page is too deep."""
+    stack = [steps]
+    while stack:
+        step = next(stack[-1], None)
+        if step is None:
+            stack.pop()
+        else:
+            stack.append(step)
 
 
 class Page:
@@ -173,85 +247,143 @@ class Page:
         return self.lines
 
 
-def _render(node: Node, page: Page) -> None:
-    number = 0
+def _number(node: Node, name: str, default: int, least: int = -(10**6), most: int = 10**6) -> int:
+    text = node.attributes.get(name, "").strip()
+    return max(least, min(most, int(text))) if re.fullmatch(r"-?[0-9]{1,7}", text) else default
+
+
+def _render(node: Node, page: Page, level: int = 0) -> Generator:
+    """Write an element's content to a page; ``level`` counts the lists and tables around it."""
+    step = -1 if "reversed" in node.attributes else 1
+    items = sum(isinstance(c, Node) and c.tag == "li" for c in node.children) if step < 0 else 1
+    number = _number(node, "start", items) - step
     for child in node.children:
         if isinstance(child, str):
-            page.text(child)
+            if node.lit:
+                page.text(child)
         elif not child.seen:
             continue
         elif child.tag == "br":
             page.end_line(always=True)
-        elif child.tag == "table":
+        elif child.tag == "table" and level < NESTED:
             page.gap()
-            page.lines += _table(child)
+            yield _table(child, page, level + 1)
             page.gap()
         elif child.tag == "pre":
             page.gap()
-            page.lines += _plain(child).strip("\n").split("\n")
+            parts: list[str] = []
+            yield _plain(child, parts)
+            page.lines += "".join(parts).strip("\n").split("\n")
             page.gap()
-        elif child.tag == "li":
-            number += 1
+        elif child.tag == "li" and level < NESTED:
+            number = _number(child, "value", number + step)
             inner = Page()
-            _render(child, inner)
+            yield _render(child, inner, level + 1)
             marker = f"{number}. " if node.tag == "ol" else "- "
             page.end_line()
             page.lines += [(marker if k == 0 else " " * len(marker)) + line if line else "" for k, line in enumerate(inner.done())]
         elif child.tag in BLOCKS:
             around = page.gap if child.tag in SPACED and node.tag != "li" else page.end_line
             around()
-            _render(child, page)
+            yield _render(child, page, level)
             around()
         elif child.tag in APART:
             page.text(" ")
-            _render(child, page)
+            yield _render(child, page, level)
             page.text(" ")
         else:
-            _render(child, page)
+            yield _render(child, page, level)
 
 
-def _plain(node: Node) -> str:
-    return "".join(c if isinstance(c, str) else "\n" if c.tag == "br" else _plain(c) for c in node.children if isinstance(c, str) or c.seen)
+def _plain(node: Node, parts: list[str]) -> Generator:
+    """The text of an element as it stands."""
+    for child in node.children:
+        if isinstance(child, str):
+            parts.append(child if node.lit else "")
+        elif child.tag == "br":
+            parts.append("\n")
+        elif child.seen:
+            yield _plain(child, parts)
 
 
-def _rows(node: Node, rows: list[list[str]], above: list[str]) -> None:
-    """Collect a table's cells row by row; captions and stray text go above it."""
+def _rows(node: Node, rows: list[list[tuple[str, int, int]]], above: list[str], level: int) -> Generator:
+    """Collect a table's cells row by row, with the columns and rows they span; captions and stray text go above it."""
     for child in node.children:
         if isinstance(child, str):
-            if child.strip():
+            if child.strip() and node.lit:
                 above.append(SPACE.sub(" ", child).strip(" "))
         elif not child.seen:
             continue
         elif child.tag == "tr":
             rows.append([])
-            _rows(child, rows, above)
+            yield _rows(child, rows, above, level)
         elif child.tag in ("td", "th"):
             inner = Page()
-            _render(child, inner)
+            yield _render(child, inner, level)
             if not rows:
                 rows.append([])
-            rows[-1].append(" ".join(line.strip() for line in inner.done() if line))
+            text = " ".join(line.strip() for line in inner.done() if line)
+            rows[-1].append((text, _number(child, "colspan", 1, 1, 1000), _number(child, "rowspan", 1, 1, ROWS_DOWN)))
         elif child.tag in ("thead", "tbody", "tfoot", "form"):
-            _rows(child, rows, above)
+            yield _rows(child, rows, above, level)
         else:
             inner = Page()
-            _render(Node("div", children=[child]), inner)
+            yield _render(Node("div", children=[child]), inner, level)
             above += inner.done()
 
 
-def _table(node: Node) -> list[str]:
-    rows: list[list[str]] = []
-    above: list[str] = []
-    _rows(node, rows, above)
-    rows = [r for r in rows if any(r)]
-    widths = [max(len(r[k]) for r in rows if k < len(r)) for k in range(max(map(len, rows), default=0))]
-    return above + [CELL_GAP.join(c.ljust(w) for c, w in zip(r, widths, strict=False)).rstrip() for r in rows]
+def _place(rows: list[list[tuple[str, int, int]]]) -> list[list[tuple[int, int, str]]]:
+    """The first column, the column behind and the text of each cell, beside the cells that reach down from above."""
+    reaching: list[tuple[int, int, int]] = []  # first column, column behind, first row free again
+    placed = []
+    for r, row in enumerate(rows):
+        reaching = sorted(x for x in reaching if x[2] > r)
+        column, k, cells, new = 0, 0, [], []
+        for text, across, down in row:
+            while k < len(reaching) and reaching[k][0] <= column:
+                column, k = max(column, reaching[k][1]), k + 1
+            cells.append((column, column + across, text))
+            if down > 1:
+                new.append((column, column + across, r + down))
+            column += across
+        reaching += new
+        placed.append(cells)
+    return placed
+
+
+def _table(node: Node, page: Page, level: int) -> Generator:
+    """Write a table with its columns aligned; rows without text are left out."""
+    rows: list[list[tuple[str, int, int]]] = []
+    yield _rows(node, rows, page.lines, level)
+    placed = [r for r in _place(rows) if any(text for *_, text in r)]
+    edges = sorted({c for row in placed for first, behind, _ in row for c in (first, behind)})  # other columns hold nothing of their own
+    place = {c: k for k, c in enumerate(edges)}
+    widths = [0] * len(edges)
+    for row in placed:
+        for first, behind, text in row:
+            if place[behind] == place[first] + 1:
+                widths[place[first]] = max(widths[place[first]], min(len(text), WIDEST))
+    for row in placed:
+        for first, behind, text in row:  # a cell over several columns widens the last of them, if it must
+            across = widths[place[first] : place[behind]]
+            room = sum(w + len(CELL_GAP) for w in across if w) - len(CELL_GAP)
+            if len(across) > 1 and min(len(text), WIDEST) > room:
+                widths[place[behind] - 1] += min(len(text), WIDEST) - max(room, 0)
+    starts = [0]
+    for width in widths:
+        starts.append(starts[-1] + (width + len(CELL_GAP) if width else 0))
+    for row in placed:
+        line = ""
+        for first, _, text in row:
+            if text:
+                line = (line + CELL_GAP if line else "").ljust(starts[place[first]]) + text
+        page.lines.append(line)
 
 
 def visible_text(html: str) -> str:
     """The text that a reader of the page sees."""
     page = Page()
-    _render(parse(html), page)
+    _run(_render(parse(html), page))
     return "\n".join(page.done())
 
 
