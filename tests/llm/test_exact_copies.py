@@ -34,6 +34,11 @@ def test_one_row_stays_of_repeated_rows_and_null_ids(spark):
     assert sorted((r.doc_id or -1, r.text, r.kept) for r in drop_exact_copies(docs).collect()) == [(-1, "c", "clash"), (4, "a", "clash"), (4, "b", "clash")]
 
 
+def test_columns_with_any_names_stay(spark):
+    docs = spark.createDataFrame([(1, "a", 5, 6, "x"), (2, "a", 7, 8, "y")], "doc_id long, text string, kept_id int, _hash int, kept_n string")
+    assert [tuple(r) for r in drop_exact_copies(docs).collect()] == [(1, "a", 5, 6, "x")]
+
+
 def test_empty_table(spark):
     docs = frame(spark, [])
     assert exact_copies(docs).count() == 0

@@ -47,6 +47,13 @@ def test_entropy_target(spark):
     assert temperature(sources, entropy=2.0) == 0
 
 
+def test_columns_with_any_names_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", "s", 5, 6, 7), (2, "a", "t", 8, 9, 10)], "doc_id long, text string, source string, plan_full int, stop int, place int")
+    read = read_mixture(docs, place="position")
+    assert read.columns == [*docs.columns, "reading", "position"]
+    assert {tuple(r)[:6] for r in read.collect()} == {tuple(r) for r in docs.collect()}
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, None, "a", 0), (1, "", None, 0), (None, "x", "b", 0), (None, "x", "b", 0)], SCHEMA)
     assert read_mixture(docs).count() == 4

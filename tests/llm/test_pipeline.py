@@ -34,3 +34,25 @@ def test_stages_keep_what_they_should(spark, tmp_path):
     ids = corpus_pipeline.run(spark, str(tmp_path))
     assert sorted(r.doc_id for r in ids.collect()) == kept[3]
     assert ids.where("n_tokens <> size(ids)").count() == 0
+
+
+CLASHES = ["_id", "_hash", "full", "stop", "_source", "place", "reading", "_toxicity", "toxicity", "kept_id"]
+
+
+def test_stages_leave_other_columns_alone(spark, tmp_path):
+    """Columns named like those that the stages use inside, a very long text and an empty one, all made up for the test."""
+    texts = ["long text " * 30_000, "", *[f"short text number {k} of many" for k in range(30)], "you idiot", "what an idiot"]
+    rows = [(k, t, "en", "s", k, *range(len(CLASHES))) for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"`{c}` int" for c in CLASHES))
+    spark.createDataFrame([(k, int(k > 31)) for k in range(34)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        after = stage(spark, docs, str(tmp_path))
+        assert after.columns == docs.columns
+        kept = [tuple(r) for r in after.collect()]
+        assert kept and set(kept) <= set(rows)
+
+
+def test_empty_table(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeshare.llm.text import free_names
 from tradeshare.session import materialize
 
 PREFIX_CHARS = 256
@@ -20,9 +21,9 @@ def normal_text(text: Column) -> Column:
 def exact_copies(docs: DataFrame, **digests: Column) -> DataFrame:
     """Group documents whose normal texts are identical and name the row that stays.
 
-    Documents are grouped by text length, groups of two or more by the hash of
-    their first ``PREFIX_CHARS`` characters, and only what is still together
-    has its whole text hashed (SHA-256). Counts and smallest ids are partial
+    Documents are grouped by text length, within a length by the hash of their
+    first ``PREFIX_CHARS`` characters, and only what is still together has its
+    whole text hashed (SHA-256). Counts and smallest ids are partial
     aggregates, so a group may hold any share of the rows.
 
     Returns ``doc_id, text_hash, keep_id, group_size, kept`` and the
@@ -35,8 +36,8 @@ def exact_copies(docs: DataFrame, **digests: Column) -> DataFrame:
     read = docs.select("doc_id", "text", normal_text(F.col("text")).alias("normal_text"))
     keys = {"size": F.length("normal_text"), "head": F.xxhash64(F.substring("normal_text", 1, PREFIX_CHARS))}
     probe = materialize(read.select(*[c.alias(k) for k, c in keys.items()]), "copy-probe")
-    lengths = probe.groupBy("size").count().where("count > 1").select("size")
-    heads = probe.join(lengths, "size", "left_semi").groupBy("size", "head").count().where("count > 1").select("size", "head", F.lit(True).alias("open"))
+    # Counted together, so that texts cut at one length don't meet in one task.
+    heads = probe.groupBy("size", "head").count().where("count > 1").select("size", "head", F.lit(True).alias("open"))
 
     rows = materialize(
         read.withColumns(keys)
@@ -69,10 +70,11 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     number of rows that share both. Such repeated rows count as one document,
     so one of them stays.
     """
-    pairs = materialize(kept.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("n").alias("_n")), "kept-pairs")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
-    once = docs.join(pairs.where("_n = 1"), same, "left_semi")
-    repeated = pairs.where("_n > 1")
+    doc_id, text_hash, n = free_names(docs, "kept_id", "kept_hash", "kept_n")
+    pairs = materialize(kept.select(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash), F.col("n").alias(n)), "kept-pairs")
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.xxhash64("text") == F.col(text_hash))
+    once = docs.join(pairs.where(F.col(n) == 1), same, "left_semi")
+    repeated = pairs.where(F.col(n) > 1)
     if repeated.isEmpty():
         return once
     return once.unionByName(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

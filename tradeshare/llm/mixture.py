@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeshare.llm.text import RANK_BLOCK_ROWS, word_count
+from tradeshare.llm.text import RANK_BLOCK_ROWS, free_names, word_count
 from tradeshare.session import materialize
 
 STEPS = 20
@@ -72,7 +72,7 @@ def _plan(docs: DataFrame, repetition_limit: float | None, entropy: float | None
     return materialize(stops.groupBy("_source", "full").agg(F.min("place").alias("stop")), "mixture-plan")
 
 
-def read_mixture(docs: DataFrame, repetition_limit: float | None = 2.0, entropy: float | None = None) -> DataFrame:
+def read_mixture(docs: DataFrame, repetition_limit: float | None = 2.0, entropy: float | None = None, reading: str = "reading", place: str = "place") -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as the mixture reads it.
 
     Token shares of the sources are raised to the power that ``temperature``
@@ -81,17 +81,18 @@ def read_mixture(docs: DataFrame, repetition_limit: float | None = 2.0, entropy:
     share are read again. The last reading of a source takes its documents in
     the order of its permutation while their tokens fit. Words count as tokens.
 
-    Adds ``reading``, from 1, and ``place``, the position in the permutation;
-    columns with these names are replaced. Rows with a null source are a source
-    of their own, sources without words are read once, and rows equal in id and
-    text are read equally often.
+    Adds the columns named by ``reading``, from 1, and ``place``, the position
+    in the permutation; columns of ``docs`` with these names are replaced. Rows
+    with a null source are a source of their own, sources without words are
+    read once, and rows equal in id and text are read equally often.
     """
     plan = _plan(docs, repetition_limit, entropy)
+    kept = [c for c in docs.columns if c.lower() not in (place.lower(), reading.lower())]
+    placed = docs.select(*[F.col(f"`{c}`") for c in kept], _place().alias(place))
     readings = F.lit(1)
-    placed = docs.withColumn("place", _place())
     if plan is not None:
-        own = placed.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("place", "reading")], "place")
-        placed = own.join(plan, F.col("source").eqNullSafe(F.col("_source")), "left")
-        readings = F.coalesce(F.col("full") + F.when(F.col("place") < F.col("stop"), 1).otherwise(0), F.lit(1)).cast("int")
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("place", "reading")]
-    return placed.select(*kept, F.explode(F.sequence(F.lit(1), readings)).alias("reading"), "place")
+        of, full, stop = free_names(placed, "plan_source", "plan_full", "plan_stop")
+        plan = plan.select(F.col("_source").alias(of), F.col("full").alias(full), F.col("stop").alias(stop))
+        placed = placed.join(plan, F.col("source").eqNullSafe(F.col(of)), "left")
+        readings = F.coalesce(F.col(full) + F.when(F.col(place) < F.col(stop), 1).otherwise(0), F.lit(1)).cast("int")
+    return placed.select(*[F.col(f"`{c}`") for c in kept], F.explode(F.sequence(F.lit(1), readings)).alias(reading), place)
