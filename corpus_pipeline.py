@@ -17,13 +17,15 @@ from tradeshare.llm.exact_copies import drop_exact_copies
 from tradeshare.llm.mixture import read_mixture
 from tradeshare.llm.queries import REPETITION_LIMIT, TOXIC_SCORE, read_table, tokenizer_file
 from tradeshare.llm.simhash import drop_near_duplicates
+from tradeshare.llm.text import free_names
 from tradeshare.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity is below the threshold; all labels are used for training."""
     model = toxicity.fit(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.add_toxicity(docs, model, "_toxicity").where(F.col("_toxicity") < TOXIC_SCORE).drop("_toxicity")
+    [score] = free_names(docs, "toxicity")
+    return toxicity.add_toxicity(docs, model, score).where(F.col(score) < TOXIC_SCORE).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every document as often as the mixture reads it: at least once, small sources up to twice."""
-    return read_mixture(docs, REPETITION_LIMIT).select(*[F.col(f"`{c}`") for c in docs.columns])
+    reading, place = free_names(docs, "reading", "place")
+    return read_mixture(docs, REPETITION_LIMIT, reading=reading, place=place).drop(reading, place)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
