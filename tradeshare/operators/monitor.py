@@ -97,34 +97,47 @@ def lost_buyers(ym: str, liq_m: DataFrame, liq_p: DataFrame) -> DataFrame:
 def lost_supplier_impact(ym: str, raw_m: DataFrame, liq_m: DataFrame, liq_p: DataFrame) -> DataFrame:
     """Suppliers gone this month and how their former buyers' spend moved.
 
-    Per lost supplier: still present in the raw feed, its amount and buyers
-    last month, those buyers' liquor spend with any supplier last month and
-    this month, how many are retained, both ratios, and its three largest
-    items. Lines without a buyer count towards its amount, not its buyers.
+    Tells gaps in the collected data from real losses: whether the supplier and
+    its buyers still occur in the raw feed, and what the buyers spend on liquor
+    from any supplier in both months, with the three largest items of each.
+    Lines without a buyer count towards the supplier's amount, not its buyers.
     """
-    lost = liq_p.select("sup_rgno").distinct().join(liq_m.select("sup_rgno").distinct(), "sup_rgno", "left_anti")
-    in_raw = raw_m.select("sup_rgno").distinct().withColumn("IN_RAW", F.lit(True))
-    prev = liq_p.join(lost, "sup_rgno")
-    bridge = prev.groupBy("sup_rgno", "byr_rgno").agg(F.sum("sup_amt").alias("_amt"))
-    top_items = _ranked_list(prev, ["sup_rgno"], F.col("item_nm"), F.col("sup_amt"), 3, _amount_text).withColumnRenamed("_list", "TOP_ITEMS")
-    spend_p = liq_p.groupBy("byr_rgno").agg(F.sum("sup_amt").alias("_sp"))
-    spend_m = liq_m.groupBy("byr_rgno").agg(F.sum("sup_amt").alias("_sm"))
-    j = bridge.join(spend_p, "byr_rgno", "left").join(spend_m, "byr_rgno", "left")
-    agg = j.groupBy("sup_rgno").agg(
-        F.sum("_amt").alias("PREV_AMT"),
-        F.count("byr_rgno").alias("PREV_BUYERS"),
-        F.coalesce(F.sum("_sp"), F.lit(0.0)).alias("BUYERS_AMT_PREV"),
-        F.sum(F.coalesce("_sm", F.lit(0.0))).alias("BUYERS_AMT_NOW"),
-        F.count_if(F.col("_sm").isNotNull()).alias("RETAINED"),
-    )
-    return agg.join(in_raw, "sup_rgno", "left").join(top_items, "sup_rgno", "left").select(
+    lost = liq_p.join(liq_m.select("sup_rgno").distinct(), "sup_rgno", "left_anti")
+    stats = lost.groupBy("sup_rgno").agg(F.min("sup_nm").alias("SUP_NM"), F.sum("sup_amt").alias("AMT_PREV"))
+    in_raw = raw_m.select("sup_rgno").distinct().withColumn("_raw", F.lit(True))
+    buyers = lost.where(F.col("byr_rgno").isNotNull()).select("sup_rgno", "byr_rgno").distinct()
+
+    figures = buyers.join(raw_m.select("byr_rgno").distinct().withColumn("_seen", F.lit(True)), "byr_rgno", "left")
+    items = {}
+    for when, lines in (("PREV", liq_p), ("NOW", liq_m)):
+        # One row for each buyer and item before buyers fan out to their lost suppliers.
+        spent = lines.groupBy("byr_rgno", item_text_tail(F.col("item_nm")).alias("_item")).agg(F.sum("sup_amt").alias("_a"))
+        figures = figures.join(spent.groupBy("byr_rgno").agg(F.sum("_a").alias(f"_{when}")), "byr_rgno", "left")
+        top = _ranked_list(buyers.join(spent, "byr_rgno"), ["sup_rgno"], F.col("_item"), F.col("_a"), 3, lambda lbl, amt: lbl)
+        items[when] = top.withColumnRenamed("_list", f"_items_{when}")
+    counts = figures.groupBy("sup_rgno").agg(
+        F.count("*").alias("_buyers"), F.count("_NOW").alias("_now"), F.count("_seen").alias("_in_raw"), F.sum("_PREV").alias("_amt_prev"), F.sum("_NOW").alias("_amt_now")
+    )
+    j = stats.join(counts, "sup_rgno", "left").join(in_raw, "sup_rgno", "left")
+    for top in items.values():
+        j = j.join(top, "sup_rgno", "left")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    amount = lambda c: F.coalesce(c, F.lit(0.0))
+    return j.select(
         F.lit(ym).alias("YM"),
         F.col("sup_rgno").alias("SUP_RGNO"),
-        F.coalesce("IN_RAW", F.lit(False)).alias("IN_RAW"),
-        "PREV_AMT", "PREV_BUYERS", "BUYERS_AMT_PREV", "BUYERS_AMT_NOW", "RETAINED",
-        F.try_divide(F.col("RETAINED"), F.col("PREV_BUYERS")).alias("RETAINED_RATIO"),
-        F.try_divide(F.col("BUYERS_AMT_NOW"), F.col("BUYERS_AMT_PREV")).alias("AMT_RATIO"),
-        "TOP_ITEMS",
+        "SUP_NM",
+        F.coalesce("_raw", F.lit(False)).alias("IN_RAW"),
+        "AMT_PREV",
+        count("_buyers").alias("BUYERS_PREV"),
+        count("_now").alias("BUYERS_NOW"),
+        count("_in_raw").alias("BUYERS_RAW"),
+        amount("_amt_prev").alias("BUYER_AMT_PREV"),
+        amount("_amt_now").alias("BUYER_AMT_NOW"),
+        F.try_divide(count("_now"), count("_buyers")).alias("BUYER_RATIO"),
+        F.try_divide(amount("_amt_now"), amount("_amt_prev")).alias("AMT_RATIO"),
+        F.coalesce("_items_PREV", F.lit("")).alias("ITEMS_PREV"),
+        F.coalesce("_items_NOW", F.lit("")).alias("ITEMS_NOW"),
     )
 
 

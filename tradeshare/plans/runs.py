@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeshare.functions.calendar import shift_month
-from tradeshare.operators import company, dictionary
+from tradeshare.operators import company, dictionary, movement, share
 from tradeshare.plans import jobs
 from tradeshare.plans.monthly import MonthlyChain, data_months, reporting_month
 from tradeshare.session import materialize, scratch_path
@@ -143,6 +143,21 @@ def feed_dictionary_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     return dictionary.tag_lines_as_of(MonthlyChain.shared(t, data_months(t)).base, t.item_dictionary())
 
 
+def returns_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All months' sales, with returned goods counted against the month in which they were sold."""
+    t = Tables(spark, data_dir)
+    return movement.returns_by_sale_month(MonthlyChain.shared(t, data_months(t)).tagged, t.liquor_items())
+
+
+def share_change_drivers(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    """How much each supplier moved the menus' provincial volume shares since the month before."""
+    t = Tables(spark, data_dir)
+    m = ym or reporting_month(t)
+    previous = shift_month(m, -1)
+    c = MonthlyChain.shared(t, [previous, m])
+    return movement.share_change_drivers(m, previous, c.trade_geo_mart, share.menus_in_force(t.share_menus(), [m]), c.membership)
+
+
 def approx_buyer_reach(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct buyers per month, product filter and province (HyperLogLog++)."""
     t = Tables(spark, data_dir)
