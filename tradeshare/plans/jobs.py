@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradeshare.functions import calendar
 from tradeshare.functions.calendar import shift_month
-from tradeshare.operators import brand, company, dictionary, extract, feed, fiscal, labels, monitor, panel, share, verify
+from tradeshare.operators import brand, company, dictionary, disclosure, extract, feed, fiscal, labels, monitor, panel, share, verify
 from tradeshare.plans.fiscal_store import FiscalStore, fiscal_rollup, load_fiscal_year, month_shares
 from tradeshare.plans.monthly import MonthlyChain, data_months, reporting_month
 from tradeshare.session import scratch_path
@@ -255,6 +255,12 @@ def menu_share_report(spark: SparkSession, data_dir: str, ym: str | None = None)
     return chain(spark, data_dir, ym).share_cube
 
 
+def share_disclosure_audit(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+    """The masked cells of the month's share report that its published cells give away."""
+    c = chain(spark, data_dir, ym)
+    return disclosure.disclosed_cells(c.share_cube, c.tables.geo_zones())
+
+
 def supplier_zone_share(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     c = chain(spark, data_dir, ym)
     return share.supplier_zone_share(c.end_buyer_mart, c.company_master, c.tables.geo_zones(), c.menus, c.membership)
