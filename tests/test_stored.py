@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tradeshare.sources.io import list_stage_folders
 from tradeshare.sources.stored import Store, StoredTable
 
 
@@ -52,3 +53,11 @@ def test_a_version_is_taken_once(spark, tmp_path):
     with pytest.raises(Exception, match="exists"):
         store.publish_text("x.json", "second")
     assert store.read_text("x.json") == "first"
+
+
+def test_finished_stages_are_found_on_any_file_system(spark, tmp_path):
+    for name in ("b", "a"):
+        spark.range(1).write.parquet(f"{tmp_path}/{name}")
+    (tmp_path / "stopped").mkdir()
+    assert list_stage_folders(spark, f"file:{tmp_path}") == ["a", "b"]
+    assert list_stage_folders(spark, f"{tmp_path}/none") == []

@@ -20,6 +20,7 @@ from tradeshare.plans import jobs
 from tradeshare.plans.monthly import MonthlyChain, data_months, reporting_month
 from tradeshare.session import materialize, scratch_path
 from tradeshare.sources import io
+from tradeshare.sources.stored import Store
 from tradeshare.sources.tables import Tables
 
 CUBE_MEASURES = ["MKT_VOL", "MKT_AMT", "MKT_BYR", "SHR_VOL", "SHR_AMT", "SHR_BYR"]
@@ -104,7 +105,7 @@ class RestartableRun:
         self.spark = tables.spark
 
     def _done(self, name: str) -> bool:
-        return os.path.exists(os.path.join(self.out_dir, name, "_SUCCESS"))
+        return Store(self.spark, self.out_dir).exists(f"{name}/_SUCCESS")
 
     def stage(self, name: str) -> DataFrame:
         path = os.path.join(self.out_dir, name)

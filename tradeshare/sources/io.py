@@ -8,12 +8,12 @@ present in the written DataFrame.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tradeshare.sources.stored import Store
+
 INV_MONTH_OFFSET = 700000  # inv-feed share reports label months ym + 700000
 
 
@@ -99,8 +99,7 @@ def write_sections(df: DataFrame, path: str, section_col: str = "SECTION", sort:
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(section_col).parquet(path)
 
 
-def list_stage_folders(root: str) -> list[str]:
-    """Completed stage folders under a run folder (those with a _SUCCESS marker)."""
-    if not os.path.isdir(root):
-        return []
-    return sorted(d for d in os.listdir(root) if os.path.exists(os.path.join(root, d, "_SUCCESS")))
+def list_stage_folders(spark: SparkSession, root: str) -> list[str]:
+    """Completed stage folders under a run folder (those with a _SUCCESS marker), on any file system."""
+    store = Store(spark, root)
+    return [d for d in store.names("") if store.exists(f"{d}/_SUCCESS")]

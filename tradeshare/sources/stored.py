@@ -22,7 +22,7 @@ class Store:
         self.files = self.hadoop.Path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def at(self, name: str):
-        return self.hadoop.Path(f"{self.path}/{name}")
+        return self.hadoop.Path(f"{self.path}/{name}".rstrip("/"))
 
     def exists(self, name: str) -> bool:
         return self.files.exists(self.at(name))
