@@ -86,3 +86,14 @@ def test_feed_delivery_replaces_its_month(spark, sf0001, tmp_path):
     distributor = t.liquor_items().where("kind = 'beer'").first().dist_nm
     audits = [tuple(publish.publish_feed(c, str(tmp_path), distributor).first()) for _ in range(2)]
     assert audits[0] == audits[1] and audits[0][1] == audits[0][2] > 0
+
+
+def test_progress_counts_entries_and_checks(spark):
+    """Two known keys and a new one, and a log that checked two of them; made up for the test."""
+    schema = "wr_dt string, barcode string, type string, name string, item_sz double, item_up double, amt double, item string, saw string"
+    entries = spark.createDataFrame([("202211", None, "01", n, 500.0, 1.0, 1.0, "I1", saw) for n, saw in [("a", None), ("b", "안봄")]], schema)
+    keys = spark.createDataFrame([("a", 500.0, "봄"), ("c", 500.0, "안봄")], "NAME string, SIZE_ML double, SAW string")
+    log = [("202212", "b", 500.0, None, "1"), ("202212", "b", 500.0, "2", None), ("202212", "c", 500.0, "1", None), ("202211", "a", 500.0, "1", "1"), ("202212", "x", 500.0, "1", "1")]
+    reviews = spark.createDataFrame(log, "ym string, name string, item_sz double, category_idx string, predict_label string")
+    got = {r.SAW: tuple(r)[2:] for r in dictionary.dictionary_progress("202212", keys, entries, reviews).collect()}
+    assert got == {"봄": (1, 1, 0, pytest.approx(100 / 3), 0, 0), "안봄": (2, 1, 1, pytest.approx(200 / 3), 1, 1)}

@@ -399,18 +399,28 @@ def dictionary_checks(labels: DataFrame, items: DataFrame, labelling: DataFrame,
     return unknown.unionByName(dup).unionByName(blank).unionByName(unlabelled).unionByName(row_count)
 
 
-def dictionary_progress(ym: str, labelling: DataFrame, previous: DataFrame) -> DataFrame:
-    """Entries per review state in the cumulative dictionary, with the month's new keys, against last month's."""
+def dictionary_progress(ym: str, labelling: DataFrame, previous: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Entries per review state in the cumulative dictionary, with the month's new keys, against last month's.
+
+    ``reviews`` is the log of checks. The month's checked keys are counted with
+    the state they have now: as automatic where the prediction model gave the
+    label, else as manual.
+    """
     state = F.coalesce(F.col("SAW"), F.lit(REVIEWED)).alias("SAW")
     entries = newest_per_key(previous).select(F.col("name").alias("NAME"), F.col("item_sz").alias("SIZE_ML"), F.col("saw").alias("SAW"))
     same = F.col("NAME").eqNullSafe(F.col("_name")) & F.col("SIZE_ML").eqNullSafe(F.col("_size"))
     known = entries.select(F.col("NAME").alias("_name"), F.col("SIZE_ML").alias("_size"))
     added = labelling.select("NAME", "SIZE_ML", "SAW").join(known, same, "left_anti")
+    checked = reviews.where(F.col("ym") == ym).groupBy(F.col("name").alias("_name"), F.col("item_sz").alias("_size"))
+    checked = checked.agg(F.coalesce(F.bool_or(F.col("predict_label") == "1"), F.lit(False)).alias("_auto"))
+    now = entries.unionByName(added).join(checked, same, "left")
+    checks = now.groupBy(state).agg(F.count_if("_auto").alias("N_AUTOMATIC"), F.count_if(~F.col("_auto")).alias("N_MANUAL"))
     cur = entries.unionByName(added).groupBy(state).agg(F.count(F.lit(1)).alias("N_NOW"))
     prev = entries.groupBy(state).agg(F.count(F.lit(1)).alias("N_PREV"))
     total = F.sum("N_NOW").over(Window.partitionBy())
     return (
-        cur.join(prev, "SAW", "full")
+        cur.join(checks, "SAW")
+        .join(prev, "SAW", "full")
         .fillna(0, ["N_NOW", "N_PREV"])
         .select(
             F.lit(ym).alias("YM"),
@@ -419,6 +429,8 @@ def dictionary_progress(ym: str, labelling: DataFrame, previous: DataFrame) -> D
             "N_PREV",
             (F.col("N_NOW") - F.col("N_PREV")).alias("CHANGE"),
             F.try_divide(F.col("N_NOW") * 100.0, total).alias("PCT_NOW"),
+            "N_AUTOMATIC",
+            "N_MANUAL",
         )
     )
 

@@ -161,7 +161,7 @@ def dictionary_checks(spark: SparkSession, data_dir: str, ym: str | None = None)
 
 def dictionary_progress(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
     c = chain(spark, data_dir, ym)
-    return dictionary.dictionary_progress(c.ym, c.labelling, c.tables.item_dictionary())
+    return dictionary.dictionary_progress(c.ym, c.labelling, c.tables.item_dictionary(), c.tables.label_reviews())
 
 
 def dictionary_replay(spark: SparkSession, data_dir: str) -> DataFrame:

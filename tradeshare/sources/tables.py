@@ -72,6 +72,8 @@ COMPANY_OVERRIDES = _schema(*_MASTER_COLS)
 
 COMPANY_LISTS = _schema(("list_cd", S), ("com_rgno", S), ("ym", S), ("reg_dt", TS))
 
+LABEL_REVIEWS = _schema(("ym", S), ("name", S), ("item_sz", D), ("category_idx", S), ("predict_label", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "invoice_lines": INVOICE_LINES,
     "liquor_items": LIQUOR_ITEMS,
@@ -85,6 +87,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "company_master_prev": COMPANY_MASTER_PREV,
     "company_overrides": COMPANY_OVERRIDES,
     "company_lists": COMPANY_LISTS,
+    "label_reviews": LABEL_REVIEWS,
 }
 
 
@@ -159,3 +162,6 @@ class Tables:
 
     def company_lists(self) -> DataFrame:
         return self.table("company_lists")
+
+    def label_reviews(self) -> DataFrame:
+        return self.table("label_reviews")
