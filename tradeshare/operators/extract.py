@@ -67,6 +67,11 @@ def company_set(lists: DataFrame, list_cd: str) -> DataFrame:
     return lists.filter(F.col("list_cd") == list_cd).select(F.col("com_rgno")).distinct()
 
 
+def qualifies() -> Column:
+    """Whether a supplier passes the coding test, from its counts of lines."""
+    return (F.col("LOOSE_LINES") / F.col("VALID_LINES") >= 0.5) | (F.col("STRICT_LINES") >= 1)
+
+
 def supplier_conformance(valid: DataFrame) -> DataFrame:
     """Per month and dti supplier: how consistently its valid lines are coded."""
     item = F.col("item_nm")
@@ -79,10 +84,20 @@ def supplier_conformance(valid: DataFrame) -> DataFrame:
             F.count_if(text.is_strict(item)).alias("STRICT_LINES"),
         )
         .withColumn("LOOSE_SHARE", F.col("LOOSE_LINES") / F.col("VALID_LINES"))
-        .withColumn("QUALIFIES", (F.col("LOOSE_SHARE") >= 0.5) | (F.col("STRICT_LINES") >= 1))
+        .withColumn("QUALIFIES", qualifies())
     )
 
 
+def coded_lines(valid: DataFrame) -> DataFrame:
+    return valid.filter(text.is_coded(F.col("item_nm")))
+
+
+def inv_liquor_lines(coded: DataFrame, lists: DataFrame) -> DataFrame:
+    """Coded inv lines of suppliers that aren't blocklisted."""
+    blocked = company_set(lists, "blocked_supplier").withColumnRenamed("com_rgno", "sup_rgno")
+    return coded.filter(F.col("feed") == "inv").join(blocked, ["sup_rgno"], "left_anti").select(*INVOICE_COLUMNS)
+
+
 def liquor_lines(valid: DataFrame, lists: DataFrame) -> DataFrame:
     """Valid, coded lines of qualifying suppliers.
 
@@ -92,16 +107,14 @@ def liquor_lines(valid: DataFrame, lists: DataFrame) -> DataFrame:
     execution broadcasts it; the line side is never shuffled by a hot
     supplier.
     """
-    coded = valid.filter(text.is_coded(F.col("item_nm")))
+    coded = coded_lines(valid)
     qualified = (
         supplier_conformance(valid)
         .filter("QUALIFIES")
         .select(F.col("YM").alias("wr_dt"), F.col("SUP_RGNO").alias("sup_rgno"))
     )
     dti = coded.filter(F.col("feed") == "dti").join(qualified, ["wr_dt", "sup_rgno"], "left_semi")
-    blocked = company_set(lists, "blocked_supplier").withColumnRenamed("com_rgno", "sup_rgno")
-    inv = coded.filter(F.col("feed") == "inv").join(blocked, ["sup_rgno"], "left_anti")
-    return dti.unionByName(inv).select(*INVOICE_COLUMNS)
+    return dti.select(*INVOICE_COLUMNS).unionByName(inv_liquor_lines(coded, lists))
 
 
 def vendors(liquor: DataFrame, lists: DataFrame) -> DataFrame:
@@ -126,15 +139,17 @@ def parsed_columns() -> list[Column]:
     ]
 
 
-def base_lines(liquor: DataFrame, lists: DataFrame) -> DataFrame:
+def base_lines(liquor: DataFrame, lists: DataFrame, suppliers: DataFrame | None = None) -> DataFrame:
     """On-trade retail lines with parsed name, codes and measures.
 
     Purchases by vendors are dropped: companies on the carried vendor list,
     and anyone who supplied liquor lines in the same month. Works for any
-    number of months at once (the month is part of the vendor key).
+    number of months at once (the month is part of the vendor key). When
+    ``liquor`` holds only some of the months' lines, ``suppliers`` (wr_dt,
+    sup_rgno) names the suppliers of all of them.
     """
     listed = company_set(lists, "vendor").withColumnRenamed("com_rgno", "byr_rgno")
-    month_suppliers = liquor.select("wr_dt", F.col("sup_rgno").alias("byr_rgno")).distinct()
+    month_suppliers = (liquor if suppliers is None else suppliers).select("wr_dt", F.col("sup_rgno").alias("byr_rgno")).distinct()
     retail = (
         liquor.filter(F.col("byr_rgno").isNotNull())
         .join(listed, ["byr_rgno"], "left_anti")

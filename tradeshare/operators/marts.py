@@ -76,6 +76,16 @@ def _filled(c: Column) -> Column:
     return F.when(c.isNull() | (c == ""), F.lit(ALL_SENTINEL)).otherwise(c)
 
 
+def supplier_places(master: DataFrame) -> DataFrame:
+    """Province and district of every company of the master, as a supplier."""
+    return master.select(
+        "YM",
+        F.col("COM_RGNO").alias("SUP_RGNO"),
+        _filled(F.col("ADDR1")).alias("SUP_ADDR1"),
+        _filled(F.col("ADDR2")).alias("SUP_ADDR2"),
+    )
+
+
 def trade_geo_mart(ebm: DataFrame, master: DataFrame) -> DataFrame:
     """End-buyer mart summed per supplier × buyer × item with geography.
 
@@ -89,15 +99,9 @@ def trade_geo_mart(ebm: DataFrame, master: DataFrame) -> DataFrame:
     buyer = master.filter(F.col("ADDR1").isNotNull() & F.col("POST_CD").isNotNull()).select(
         "YM", F.col("COM_RGNO").alias("BYR_RGNO"), *[_filled(F.col(c)).alias(c) for c in GEO]
     )
-    supplier = master.select(
-        "YM",
-        F.col("COM_RGNO").alias("SUP_RGNO"),
-        _filled(F.col("ADDR1")).alias("SUP_ADDR1"),
-        _filled(F.col("ADDR2")).alias("SUP_ADDR2"),
-    )
     return (
         summed.join(buyer, ["YM", "BYR_RGNO"])
-        .join(supplier, ["YM", "SUP_RGNO"], "left")
+        .join(supplier_places(master), ["YM", "SUP_RGNO"], "left")
         .select(
             *MART_COLUMNS,
             *GEO,

@@ -18,9 +18,10 @@ from tradeshare.functions.calendar import shift_month
 from tradeshare.operators import company, dictionary, movement, share
 from tradeshare.plans import jobs
 from tradeshare.plans.monthly import MonthlyChain, data_months, reporting_month
+from tradeshare.plans.restate import RestatedMonths, late_months
 from tradeshare.session import materialize, scratch_path
 from tradeshare.sources import io
-from tradeshare.sources.stored import Store
+from tradeshare.sources.stored import Store, StoredTable
 from tradeshare.sources.tables import Tables
 
 CUBE_MEASURES = ["MKT_VOL", "MKT_AMT", "MKT_BYR", "SHR_VOL", "SHR_AMT", "SHR_BYR"]
@@ -46,17 +47,26 @@ def _default_cutoff(t: Tables) -> dt.datetime:
     return dt.datetime(int(nxt[:4]), int(nxt[4:]), 1)
 
 
-def late_line_restatement(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None) -> DataFrame:
-    """Share-cube cells that change once lines received after ``cutoff`` are included."""
+def late_line_restatement(spark: SparkSession, data_dir: str, cutoff: dt.datetime | None = None, store: str | None = None) -> DataFrame:
+    """Share-cube cells that change once lines received after ``cutoff`` are included.
+
+    With ``store``, the stored share cube there gets the restated months; its other months stay as they are.
+    """
     t = Tables(spark, data_dir)
     c = cutoff or _default_cutoff(t)
     lines = t.invoice_lines()
-    months = [r["wr_dt"] for r in lines.filter(F.col("rcv_ts") > F.lit(c)).select("wr_dt").distinct().orderBy("wr_dt").collect()]
+    in_time = F.coalesce(F.col("rcv_ts") <= F.lit(c), F.lit(False))
+    months = late_months(lines.filter(F.col("rcv_ts") > F.lit(c)))
     empty = spark.createDataFrame([], "YM string, MN_ID string, LEVEL string, ADDR1 string, ADDR2 string, ADDR3D string, ADDR3R string, POST_CD string, CHANGE string, OLD_SHR_VOL decimal(18,2), NEW_SHR_VOL decimal(18,2), OLD_MKT_BYR decimal(18,2), NEW_MKT_BYR decimal(18,2), OLD_YN string, NEW_YN string")
     if not months:
         return empty
-    early = MonthlyChain(t.with_table("invoice_lines", lines.filter(F.col("rcv_ts") <= F.lit(c))), months).share_cube
-    full = MonthlyChain.shared(t, months).share_cube
+    published = MonthlyChain(t.with_table("invoice_lines", lines.filter(in_time)), months)
+    early = published.share_cube
+    full = RestatedMonths(published, lines.filter(~in_time)).share_cube
+    if store is not None:
+        cube = StoredTable(spark, f"{store}/share_cube", "YM")
+        cube.replace(full, months)
+        full = cube.read().filter(F.col("YM").isin(months))
     o = early.select(*CUBE_KEY, *[F.col(m).alias(f"O_{m}") for m in CUBE_MEASURES], F.col("YN").alias("O_YN"), F.lit(True).alias("_o"))
     n = full.select(*CUBE_KEY, *[F.col(m).alias(f"N_{m}") for m in CUBE_MEASURES], F.col("YN").alias("N_YN"), F.lit(True).alias("_n"))
     j = o.join(n, [o[k].eqNullSafe(n[k]) for k in CUBE_KEY], "full")
