@@ -44,6 +44,22 @@ def test_client_tsv_round_trip_with_inv_month_labels(spark):
     assert sorted((r["K"], r["V"]) for r in back if r["K"] is not None) == [("x", "1.5")]
 
 
+def test_sorted_delivery_in_parts(spark):
+    """The parts, read in order, are the sorted table, and no part holds it all. A second delivery replaces the first."""
+    rows = spark.range(20_000).select(F.lit("202212").alias("YM"), F.format_string("%05d", F.pmod(F.xxhash64("id"), F.lit(9000))).alias("K"), "id")
+    path = os.path.join(_tmp(), "tsv")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for _ in range(2):
+            io.deliver_tsv(rows, path, ["K", "id"], sort=["K", "id"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = [[tuple(r) for r in spark.read.csv(p, sep="\t", header=True).collect()] for p in io.delivered_parts(spark, path)]
+    assert [r for part in parts for r in part] == [tuple(r) for r in io.client_tsv(rows, ["K", "id"], sort=["K", "id"]).collect()]
+    assert len(parts) > 4 and max(map(len, parts)) < 10_000
+    assert spark.read.csv(path, sep="\t", header=True).count() == 20_000
+
+
 def test_keyed_upsert_and_replace_period_are_idempotent(spark):
     old = spark.createDataFrame([("202212", "a", 1.0), ("202212", "b", 2.0)], SCHEMA)
     new = spark.createDataFrame([("202212", "b", 9.0), ("202212", "c", 3.0)], SCHEMA)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeshare.operators.company import NATION
 from tradeshare.operators.share import CUBE_LEVELS, PLACE, level_totals, mask_small_cells, round_half_even, share
 
 MEMBER_KEYS = ["BRNDNM", "HK_CTGY_NM", "MKT_CTGY_NM"]
@@ -112,7 +113,30 @@ def brand_pack_share(mart: DataFrame, provinces: list[str] | None = None) -> Dat
     have one place each, so counts are reduced before the level expansion.
     """
     rows = mart if not provinces else mart.filter(F.col("ADDR1").isin(provinces))
-    market = ["YM", "VSL_TYPE_CD", "VSL_SIZE"]
+    return _pack_shares(rows, ["YM", "VSL_TYPE_CD", "VSL_SIZE"])
+
+
+def brand_pack_report(mart: DataFrame, areas: dict[str, list[str]] | None = None) -> DataFrame:
+    """Brand-pack shares of sales areas, with a total for each area.
+
+    ``areas`` names the provinces of each area; by default one area holds all
+    provinces. A province may lie in several areas and counts in each. Beer and
+    soju of one size are separate markets. The total of an area has LEVEL
+    'AREA' and the area's name as its province. An area without sales has no rows.
+    """
+    if areas is None:
+        rows = mart.withColumn("AREA", F.lit(NATION))
+    else:
+        pairs = [(area, province) for area, provinces in areas.items() for province in provinces]
+        of_area = mart.sparkSession.createDataFrame(pairs, "AREA string, ADDR1 string").distinct()
+        rows = mart.join(F.broadcast(of_area), "ADDR1")
+    cube = _pack_shares(rows, ["AREA", "YM", "KIND", "VSL_TYPE_CD", "VSL_SIZE"])
+    total = F.col("LEVEL") == "NATION"
+    return cube.withColumn("ADDR1", F.when(total, F.col("AREA")).otherwise(F.col("ADDR1"))).withColumn("LEVEL", F.when(total, "AREA").otherwise(F.col("LEVEL")))
+
+
+def _pack_shares(rows: DataFrame, market: list[str]) -> DataFrame:
+    """Shares of each maker and brand in the markets that the ``market`` columns define, at all levels."""
     per_buyer_mkt = rows.groupBy(*market, "BYR_RGNO", *PLACE).agg(F.sum("QT").alias("QT"), F.sum("AMT").alias("AMT")).withColumn(
         "IS_TARGET_UNIT", F.lit(True)
     )

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradeshare.session import materialize
+
 
 def _ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
@@ -131,25 +133,53 @@ def rule_coverage(rules: DataFrame, items: DataFrame, membership: DataFrame) ->
     return unselected.unionByName(empty).unionByName(unmatched)
 
 
+DIGEST_BUCKETS = 65_536  # the digests of a snapshot are at most this many short rows, however large it is
+
+
+def _digests(rows: DataFrame, name: str) -> DataFrame:
+    """Row count and order-free digest of every bucket. Two sums of 64-bit hashes, so that repeated rows don't cancel out."""
+    sums = [F.sum(F.col(h).cast("decimal(20,0)")).alias(h) for h in ("_h1", "_h2")]
+    return rows.groupBy("_bucket").agg(F.struct(F.count(F.lit(1)).alias("n"), *sums).alias(name))
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame, exclude: list[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Compare two snapshots on their common columns.
 
     Returns (summary, only_old, only_new); rows compare as distinct tuples
-    with nulls equal (``subtract`` semantics).
+    with nulls equal (``subtract`` semantics). Rows fall into buckets by their
+    hash, and each bucket is first compared by a digest. Only rows of buckets
+    that differ are shuffled, so two large snapshots with few differences cost
+    little more than reading them.
     """
     exclude = set(exclude or [])
     cols = [c for c in old.columns if c in new.columns and c not in exclude]
-    o, n = old.select(*cols), new.select(*cols)
+    common = old.select(*cols).unionByName(new.select(*cols)).schema  # equal values of different types must hash alike
+    values = [x for c in cols for x in (F.col(c), F.col(c).isNull())]
+    hashes = [F.xxhash64(*values).alias("_h1"), F.xxhash64(F.lit(1), *values).alias("_h2")]
+    hashed = [
+        df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in common]).select(*cols, *hashes).withColumn("_bucket", F.pmod("_h1", F.lit(DIGEST_BUCKETS)))
+        for df in (old, new)
+    ]
+    digests = materialize(_digests(hashed[0], "_old").join(_digests(hashed[1], "_new"), "_bucket", "full"), "snapshot-digests")
+    differing = F.broadcast(digests.filter(~F.col("_old").eqNullSafe(F.col("_new"))).select("_bucket"))
+    o, n = (df.join(differing, "_bucket", "left_semi").select(*cols) for df in hashed)
     only_old, only_new = o.subtract(n), n.subtract(o)
-    summary = o.agg(
-        F.count(F.lit(1)).alias("N_OLD"),
-        F.first(n.select(F.count(F.lit(1))).scalar()).alias("N_NEW"),
-        F.first(only_old.select(F.count(F.lit(1))).scalar()).alias("ONLY_OLD"),
-        F.first(only_new.select(F.count(F.lit(1))).scalar()).alias("ONLY_NEW"),
+    rows = lambda side: F.coalesce(F.sum(f"{side}.n"), F.lit(0))
+    summary = digests.agg(rows("_old").alias("N_OLD"), rows("_new").alias("N_NEW")).select(
+        "N_OLD",
+        "N_NEW",
+        only_old.select(F.count(F.lit(1))).scalar().alias("ONLY_OLD"),
+        only_new.select(F.count(F.lit(1))).scalar().alias("ONLY_NEW"),
     )
     return summary, only_old, only_new
 
 
+def differences_per_item(only_old: DataFrame, only_new: DataFrame, item: str = "ITEM") -> DataFrame:
+    """How many rows of each item are found in the old snapshot only and in the new one only."""
+    sides = only_old.select(item, F.lit(True).alias("_old")).unionByName(only_new.select(item, F.lit(False).alias("_old")))
+    return sides.groupBy(item).agg(F.count_if("_old").alias("ONLY_OLD"), F.count_if(~F.col("_old")).alias("ONLY_NEW"))
+
+
 def keyed_delta(old: DataFrame, new: DataFrame, keys: list[str], measures: list[str], threshold: float) -> DataFrame:
     """Old minus new per key and measure where values differ; OVER flags |diff| > threshold."""
     o = old.select(*keys, *[F.col(m).cast("double").alias(f"o_{m}") for m in measures])

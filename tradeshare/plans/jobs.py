@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tradeshare.functions import calendar
 from tradeshare.functions.calendar import shift_month
 from tradeshare.operators import brand, company, dictionary, disclosure, extract, feed, fiscal, labels, monitor, panel, share, verify
+from tradeshare.plans.differences import write_differences
 from tradeshare.plans.fiscal_store import FiscalStore, fiscal_rollup, load_fiscal_year, month_shares
 from tradeshare.plans.monthly import MonthlyChain, data_months, reporting_month
 from tradeshare.session import scratch_path
@@ -370,9 +371,9 @@ def brand_pack_share(spark: SparkSession, data_dir: str, ym: str | None = None,
     return brand.brand_pack_share(chain(spark, data_dir, ym).trade_geo_mart, provinces)
 
 
-def brand_pack_report(spark: SparkSession, data_dir: str, ym: str | None = None, provinces: list[str] | None = None) -> DataFrame:
-    """Brand-pack shares plus a beer area total (the whole market of the chosen provinces)."""
-    return brand_pack_share(spark, data_dir, ym, provinces)
+def brand_pack_report(spark: SparkSession, data_dir: str, ym: str | None = None, areas: dict[str, list[str]] | None = None) -> DataFrame:
+    """Brand-pack shares of the given sales areas (name: provinces) with a total for each area."""
+    return brand.brand_pack_report(chain(spark, data_dir, ym).trade_geo_mart, areas)
 
 
 # -- retailer panels --------------------------------------------------------------
@@ -568,11 +569,14 @@ def monthly_verification(spark: SparkSession, data_dir: str, ym: str | None = No
     })
 
 
-def snapshot_diff(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    """Compare last month's company master with this month's."""
+def snapshot_diff(spark: SparkSession, data_dir: str, ym: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Compare last month's company master with this month's.
+
+    The rows found in one of them only are written to ``out_dir``, by default a new folder.
+    """
     t = Tables(spark, data_dir)
     new = company.upper_cols(chain(spark, data_dir, ym).company_master.drop("YM"))
-    return verify.snapshot_diff(company.upper_cols(t.company_master_prev()), new)[0]
+    return write_differences(company.upper_cols(t.company_master_prev()), new, out_dir or scratch_path(spark, "snapshot-diff"))
 
 
 def keyed_delta(spark: SparkSession, data_dir: str, ym: str | None = None, threshold: float = 0.0) -> DataFrame:

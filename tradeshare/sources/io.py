@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from tradeshare.sources.stored import Store
 
+PARTS = "_parts"  # readers of the folder skip names that begin with an underscore
 INV_MONTH_OFFSET = 700000  # inv-feed share reports label months ym + 700000
 
 
@@ -55,8 +56,21 @@ def client_tsv(df: DataFrame, columns: list[str], feed: str | None = None, month
 
 
 def deliver_tsv(df: DataFrame, path: str, columns: list[str], feed: str | None = None, sort: list[str] | None = None) -> None:
-    """Write the client TSV; empty strings and nulls are both written bare."""
-    write_delimited(client_tsv(df, columns, feed, sort=sort), path, sep="\t", header=True, single_file=sort is not None)
+    """Write the client TSV; empty strings and nulls are both written bare.
+
+    A sorted delivery is written by many tasks, each a range of the order. Its
+    file ``_parts`` lists the parts in order; read one after the other (each
+    has a header), they are the sorted table.
+    """
+    write_delimited(client_tsv(df, columns, feed, sort=sort), path, sep="\t", header=True)
+    if sort:
+        store = Store(df.sparkSession, path)
+        store.publish_text(PARTS, "\n".join(n for n in store.names("") if n.startswith("part-")))
+
+
+def delivered_parts(spark: SparkSession, path: str) -> list[str]:
+    """The paths of a sorted delivery's parts, in order."""
+    return [f"{path.rstrip('/')}/{name}" for name in Store(spark, path).read_text(PARTS).split("\n") if name]
 
 
 def keyed_upsert(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
