@@ -172,14 +172,14 @@ def correct_items(tagged: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def regional_retag(tagged: DataFrame, master: DataFrame, rules: DataFrame) -> DataFrame:
-    """Resolve placeholder items by whether the buyer's province is in a group.
+    """Resolve placeholder items by whether the buyer's province of the month is in a group.
 
     ``rules`` has columns PLACEHOLDER, PROVINCES (array of provinces), INSIDE
     and OUTSIDE; it is a small parameter table and is broadcast.
     """
-    buyer = master.select(F.col("COM_RGNO").alias("byr_rgno"), F.col("ADDR1").alias("_addr1"), F.lit(True).alias("_known"))
+    buyer = master.select(F.col("YM").alias("wr_dt"), F.col("COM_RGNO").alias("byr_rgno"), F.col("ADDR1").alias("_addr1"), F.lit(True).alias("_known"))
     r = F.broadcast(rules.withColumnRenamed("PLACEHOLDER", "ITEM"))
-    joined = tagged.join(r, "ITEM", "left").join(buyer, "byr_rgno", "left")
+    joined = tagged.join(r, "ITEM", "left").join(buyer, ["wr_dt", "byr_rgno"], "left")
     inside = F.coalesce(F.array_contains(F.col("PROVINCES"), F.col("_addr1")), F.lit(False))
     new_item = (
         F.when(F.col("INSIDE").isNull() | F.col("_known").isNull(), F.col("ITEM"))
@@ -340,6 +340,38 @@ def keyword_categories(labelling: DataFrame, classes: list[tuple[str, list[str]]
     )
 
 
+def _character_groups(text: Column, longest: int) -> Column:
+    """The distinct groups of up to ``longest`` neighbouring characters."""
+    starts = F.sequence(F.lit(1), F.length(text))
+    return F.array_distinct(F.flatten(F.transform(starts, lambda i: F.transform(F.sequence(F.lit(1), F.least(F.lit(longest), F.length(text) - i + 1)), lambda n: F.substring(text, i, n)))))
+
+
+def categories_by_words(labelling: DataFrame, words: DataFrame, group: int = 3) -> DataFrame:
+    """Unreviewed product keys with the class of the first word that their name contains.
+
+    ``words`` (PLACE, CATEGORY, WORD) may be large; classes are tried in the
+    order of PLACE, of equal places the smaller CATEGORY wins. Words are matched
+    in upper case; null and empty ones match nothing. Each word is looked up by
+    the one of its character groups that the fewest names have, and only names
+    with that group are searched for the whole word.
+    """
+    keys = labelling.filter(F.col("SAW") == UNREVIEWED).select("NAME", "SIZE_ML")
+    names = keys.select("NAME").filter(F.length("NAME") > 0).distinct()
+    in_names = names.select("NAME", F.explode(_character_groups(F.col("NAME"), group)).alias("_group"))
+    sought = words.select("PLACE", "CATEGORY", F.upper("WORD").alias("_word")).filter(F.length("_word") > 0).distinct()
+    full_length = F.least(F.lit(group), F.length("_word"))
+    in_words = sought.select("_word", full_length.alias("_n")).distinct().select("_word", "_n", F.explode(_character_groups(F.col("_word"), group)).alias("_group"))
+    common = in_names.groupBy("_group").agg(F.count(F.lit(1)).alias("_names"))
+    # A word with a group that no name has can't occur, so its count of zero rules it out.
+    rarest = in_words.filter(F.length("_group") == F.col("_n")).join(common, "_group", "left").groupBy("_word").agg(
+        F.min(F.struct(F.coalesce("_names", F.lit(0)).alias("_names"), "_group")).alias("_best")
+    )
+    keyed = sought.join(rarest.filter("_best._names > 0").select("_word", "_best._group"), "_word")
+    hits = in_names.join(keyed, "_group").filter(F.col("NAME").contains(F.col("_word")))
+    found = hits.groupBy("NAME").agg(F.min(F.struct("PLACE", "CATEGORY")).alias("_first"))
+    return keys.join(found, "NAME", "left").select("NAME", "SIZE_ML", F.col("_first.CATEGORY").alias("CATEGORY"))
+
+
 def review_queue(draft: DataFrame, items: DataFrame, keywords: list[str] | None = None) -> DataFrame:
     """Flag unreviewed entries for human review (amount, size band, keyword,
     whisky label, whisky type, unusual type and size)."""

@@ -20,6 +20,7 @@ from tradeshare.operators import brand, company, dictionary, disclosure, extract
 from tradeshare.plans.differences import write_differences
 from tradeshare.plans.fiscal_store import FiscalStore, fiscal_rollup, load_fiscal_year, month_shares
 from tradeshare.plans.monthly import MonthlyChain, data_months, reporting_month
+from tradeshare.plans.supplier_history import SupplierHistory
 from tradeshare.session import scratch_path
 from tradeshare.sources.tables import Tables
 from tradeshare.streaming import invoice_stream
@@ -150,8 +151,10 @@ def barcode_consensus(spark: SparkSession, data_dir: str, ym: str | None = None)
     return dictionary.barcode_consensus(chain(spark, data_dir, ym).tagged)
 
 
-def keyword_categories(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
-    return dictionary.keyword_categories(chain(spark, data_dir, ym).labelling)
+def keyword_categories(spark: SparkSession, data_dir: str, ym: str | None = None, words: DataFrame | None = None) -> DataFrame:
+    """Unreviewed product keys with their out-of-scope class, by general words or by a table of ``words``."""
+    labelling = chain(spark, data_dir, ym).labelling
+    return dictionary.keyword_categories(labelling) if words is None else dictionary.categories_by_words(labelling, words)
 
 
 def dictionary_checks(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
@@ -455,9 +458,16 @@ def _liquor_of(t: Tables, months) -> DataFrame:
     return extract.liquor_lines(extract.valid_lines(t.invoice_lines(), months), t.company_lists())
 
 
-def new_suppliers(spark: SparkSession, data_dir: str, ym: str | None = None) -> DataFrame:
+def new_suppliers(spark: SparkSession, data_dir: str, ym: str | None = None, store: str | None = None) -> DataFrame:
+    """Suppliers with liquor lines in the month but none in the month before.
+
+    With ``store``, a folder that keeps the suppliers of earlier months, only the month's own lines are read.
+    """
     t = Tables(spark, data_dir)
     m = ym or reporting_month(t)
+    if store is not None:
+        earlier = SupplierHistory(t, store).before(m)
+        return monitor.new_suppliers(m, _liquor_of(t, m), earlier.filter(F.col("YM") == shift_month(m, -1)), earlier)
     before = t.invoice_lines().filter(F.col("wr_dt") < m)
     liq_before = extract.liquor_lines(extract.valid_lines(before, None), t.company_lists())
     return monitor.new_suppliers(m, _liquor_of(t, m), _liquor_of(t, shift_month(m, -1)), liq_before)
