@@ -4,6 +4,8 @@ Vectors are stored in ranges of similar ones, and ranges in small blocks. For
 every query, the blocks of a range are ordered by a bound on their scores, the
 sum over the terms of the query's weight times the block's extreme value.
 Blocks are scored in that order until the next bound falls below the k-th score.
+The k-th score in the range that holds the query itself, among similar vectors,
+is known to all other ranges, so most of their blocks are never scored.
 """
 
 from __future__ import annotations
@@ -23,6 +25,8 @@ BLOCK = 128  # vectors that share a bound
 SCALE = 1024
 CODE_TERMS = 16
 EXACT = 2.0**53
+NONE = np.iinfo(np.int64).min  # the score of a missing row
+PACKED = "ids array<long>, floors array<long>, terms array<long>, width long"
 
 
 def integer_terms(vector: Column) -> Column:
@@ -48,20 +52,29 @@ def _matrix(rows: pa.Array) -> np.ndarray:
 
 
 def _ranges(size: int):
+    """Up to ``size`` rows as one: the vectors as a matrix, each other column as a list."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, terms in columns_of(batches, "vec_id", "terms"):
+        for ids, terms, floors in columns_of(batches, "vec_id", "terms", "floor"):
             for k in range(0, len(ids), size):
                 part = _matrix(terms[k : k + size])
-                yield pa.RecordBatch.from_arrays([pa.array([ids[k : k + size].to_pylist()]), pa.array([part.ravel()]), pa.array([part.shape[1]])], ["ids", "terms", "width"])
+                lists = [pa.array([column[k : k + size].to_pylist()], pa.list_(pa.int64())) for column in (ids, floors)]
+                yield pa.RecordBatch.from_arrays([*lists, pa.array([part.ravel()]), pa.array([part.shape[1]])], ["ids", "floors", "terms", "width"])
 
     return run
 
 
-def search_range(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids and scores of each query's ``k`` best rows; -1 with the least integer where there are fewer."""
+def search_range(
+    ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and scores of each query's ``k`` best rows; -1 with the least integer where there are fewer.
+
+    Rows that score below a query's floor may be left out.
+    """
     width = min(rows.shape[1], queries.shape[1])
     rows, queries = rows[:, :width], queries[:, :width]
-    none = np.iinfo(np.int64).min
+    none = NONE
+    floors = np.full(len(queries), none) if floors is None else floors
     best, names = np.full((len(queries), k), none), np.full((len(queries), k), -1, np.int64)
     if not width:
         rows, queries = np.zeros((len(rows), 1), np.int64), np.zeros((len(queries), 1), np.int64)
@@ -73,7 +86,7 @@ def search_range(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
     order = np.argsort(-bounds, axis=1)
     for turn in range(len(starts)):
         block = order[:, turn]
-        open_queries = np.flatnonzero(bounds[np.arange(len(queries)), block] >= best[:, -1])
+        open_queries = np.flatnonzero(bounds[np.arange(len(queries)), block] >= np.maximum(best[:, -1], floors))
         if not len(open_queries):
             break
         for b in np.unique(block[open_queries]):
@@ -91,19 +104,34 @@ def search_range(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queri
 
 def _search(k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in columns_of(batches, "ids", "terms", "width", "query_ids", "query_terms", "query_width"):
-            for ids, terms, width, query_ids, query_terms, query_width in zip(*columns, strict=True):
+        for columns in columns_of(batches, "ids", "terms", "width", "query_ids", "query_floors", "query_terms", "query_width"):
+            for ids, terms, width, query_ids, query_floors, query_terms, query_width in zip(*columns, strict=True):
                 rows = terms.values.to_numpy().reshape(len(ids.values), width.as_py())
                 queries = query_terms.values.to_numpy().reshape(len(query_ids.values), query_width.as_py())
-                asked = query_ids.values.to_numpy()
-                names, scores = search_range(ids.values.to_numpy(), rows, asked, queries, k)
-                real = scores.ravel() != np.iinfo(np.int64).min
+                asked, floors = query_ids.values.to_numpy(), query_floors.values.to_numpy()
+                names, scores = search_range(ids.values.to_numpy(), rows, asked, queries, k, floors)
+                real = ((scores != NONE) & (scores >= floors[:, None])).ravel()
                 out = [np.repeat(asked, k)[real], names.ravel()[real], scores.ravel()[real]]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in out], ["query_id", "vec_id", "score"])
 
     return run
 
 
+def _own_range(k: int):
+    """The k-th score of each query in the one range that it is grouped with."""
+
+    def run(asked: pa.Table, ranges: pa.Table) -> pa.Table:
+        floors = np.full(len(asked), NONE)
+        if len(asked):
+            queries = _matrix(asked["terms"].combine_chunks())
+            for ids, terms, width in zip(*(ranges[c] for c in ("ids", "terms", "width")), strict=True):
+                rows = terms.values.to_numpy().reshape(len(ids.values), width.as_py())
+                floors = search_range(ids.values.to_numpy(), rows, asked["vec_id"].to_numpy(), queries, k)[1][:, -1]
+        return pa.table({"vec_id": asked["vec_id"], "terms": asked["terms"], "floor": floors})
+
+    return run
+
+
 def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """The ``k`` other vectors with the largest integer inner product for every query.
 
@@ -122,14 +150,18 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     code = sum(sign[1:], sign[0])
     parts = max(1, -(-vectors.count() // RANGE))
     near = terms.repartitionByRange(parts, code, "vec_id").sortWithinPartitions(code, "vec_id").select("vec_id", "terms")
-    ranges = materialize(near.mapInArrow(_ranges(RANGE), "ids array<long>, terms array<long>, width long"), "vector-ranges")
-    asked = terms.where("asks").dropDuplicates(["vec_id"]).select("vec_id", "terms")
-    queries = materialize(asked.mapInArrow(_ranges(RANGE), "ids array<long>, terms array<long>, width long").select(F.monotonically_increasing_id().alias("part"), *[F.col(c).alias(f"query_{c}") for c in ("ids", "terms", "width")]), "query-ranges")
+    pack = lambda rows: rows.mapInArrow(_ranges(RANGE), PACKED).withColumn("part", F.monotonically_increasing_id())
+    ranges = materialize(pack(near.withColumn("floor", F.lit(NONE))).drop("floors"), "vector-ranges")
+    asked = materialize(terms.where("asks").dropDuplicates(["vec_id"]).select("vec_id", "terms"), "queries")
+    # A range holds at most RANGE ids, so no more queries than that meet in one group.
+    home = ranges.select("part", F.explode("ids").alias("vec_id")).join(asked, "vec_id").groupBy("vec_id").agg(F.min("part").alias("part"), F.first("terms").alias("terms"))
+    with_floor = home.groupBy("part").cogroup(ranges.groupBy("part")).applyInArrow(_own_range(k), "vec_id long, terms array<long>, floor long")
+    queries = materialize(pack(with_floor).select("part", *[F.col(c).alias(f"query_{c}") for c in ("ids", "floors", "terms", "width")]), "query-ranges")
 
     found = None
     for row in queries.select("part").collect():
         one = queries.where(F.col("part") == row.part).drop("part")  # at most RANGE queries, so its size has a bound
-        hits = ranges.crossJoin(F.broadcast(one)).mapInArrow(_search(k), "query_id long, vec_id long, score long")
+        hits = ranges.drop("part").crossJoin(F.broadcast(one)).mapInArrow(_search(k), "query_id long, vec_id long, score long")
         found = hits if found is None else found.unionByName(hits)
     if found is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
