@@ -156,7 +156,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     # A range holds at most RANGE ids, so no more queries than that meet in one group.
     home = ranges.select("part", F.explode("ids").alias("vec_id")).join(asked, "vec_id").groupBy("vec_id").agg(F.min("part").alias("part"), F.first("terms").alias("terms"))
     with_floor = home.groupBy("part").cogroup(ranges.groupBy("part")).applyInArrow(_own_range(k), "vec_id long, terms array<long>, floor long")
-    queries = materialize(pack(with_floor).select("part", *[F.col(c).alias(f"query_{c}") for c in ("ids", "floors", "terms", "width")]), "query-ranges")
+    blocks = max(1, -(-asked.count() // RANGE))  # full blocks, so that the ranges are read as few times as possible
+    queries = materialize(pack(with_floor.repartition(blocks)).select("part", *[F.col(c).alias(f"query_{c}") for c in ("ids", "floors", "terms", "width")]), "query-ranges")
 
     found = None
     for row in queries.select("part").collect():
