@@ -41,6 +41,13 @@ def test_streams_over_several_files_equal_one_batch(spark, sf0001, in_files, nam
     assert again == want  # a restart without new files changes nothing
 
 
+@pytest.mark.parametrize("name", ["duplicate_free_stream"])
+def test_a_month_is_published_once_for_all_its_new_files(spark, in_files, name, tmp_path):
+    getattr(invoice_stream, name)(spark, in_files, f"{tmp_path}/work")
+    written = [p.name for p in (tmp_path / "work/view/months").glob("batch=*") if p.name != "batch=-1"]
+    assert len(list((tmp_path / "work/staging").glob("batch=*"))) == 3 and len(written) == 1
+
+
 def test_changed_tables_are_not_answered_from_old_stages(spark, sf0001, tmp_path):
     tables = Tables(spark, str(tmp_path))
     spark.read.parquet(f"{sf0001}/liquor_items.parquet").write.parquet(f"{tmp_path}/liquor_items.parquet")

@@ -5,8 +5,10 @@ ago. Each stream writes every micro-batch to a staging table under
 ``batch=<id>`` with overwrite, so a batch replayed after a restart replaces
 its own earlier attempt instead of adding to it; together with the stream's
 checkpoint (in the shared checkpoint folder) that gives exactly-once
-results. The published view is then recomputed only for the months a batch
-touched, which is how late lines turn into corrections of an earlier month.
+results. Once everything available has arrived, the published view is
+recomputed for the months that the new batches touched, each month once however
+many batches brought its lines. That is how late lines turn into corrections of
+an earlier month.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tradeshare.operators import extract
 from tradeshare.session import scratch_path
+from tradeshare.sources.stored import Store
 from tradeshare.sources.tables import INVOICE_LINES, Tables
 
 _WITH_BATCH = StructType([*INVOICE_LINES.fields, StructField("batch", IntegerType())])
@@ -54,55 +57,75 @@ def _stage_batch(df: DataFrame, staging: str, batch_id: int) -> None:
 
 
 class MonthView:
-    """A table of invoice lines that batches rewrite month by month.
+    """A table of invoice lines that is published month by month.
 
-    Every batch writes its months whole, with the list of these months, under
-    its own id. A month's rows are those of the last batch that touched it, so
-    a month may also become empty, and a batch that runs again replaces itself.
+    Every publication writes its months whole, with the list of these months
+    and the last staged batch that it covers, under its own number. A month's
+    rows are those of the last publication that touched it, so a month may also
+    become empty. The list is written last: a publication that stopped early
+    doesn't count, and the next one replaces it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.rows, self.months = spark, f"{path}/rows", f"{path}/months"
-        self.write(-1, spark.createDataFrame([], INVOICE_LINES), [])
-
-    def write(self, batch_id: int, lines: DataFrame, months: list[str | None]) -> None:
-        _stage_batch(lines.select(*extract.INVOICE_COLUMNS), self.rows, batch_id)
-        _stage_batch(self.spark.createDataFrame([(m,) for m in months], "month string"), self.months, batch_id)
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current lines, or those before a batch."""
-        touched = self.spark.read.schema("month string, batch int").parquet(self.months)
-        if before is not None:
-            touched = touched.filter(F.col("batch") < before)
-        last = touched.groupBy("month").agg(F.max("batch").alias("last"))
+        self._write(-1, spark.createDataFrame([], INVOICE_LINES), [], -1)
+
+    def _write(self, number: int, lines: DataFrame, months: list[str | None], covers: int) -> None:
+        _stage_batch(lines.select(*extract.INVOICE_COLUMNS), self.rows, number)
+        _stage_batch(self.spark.createDataFrame([(m, covers) for m in months], "month string, covers int"), self.months, number)
+
+    def _published(self) -> DataFrame:
+        return self.spark.read.schema("month string, covers int, batch int").parquet(self.months)
+
+    def state(self) -> tuple[int, int]:
+        """The number of the last publication and the last staged batch it covers; -1 before the first."""
+        found = self._published().agg(F.max("batch"), F.max("covers")).first()
+        return tuple(-1 if x is None else x for x in found)
+
+    def publish(self, lines: DataFrame, months: list[str | None], covers: int) -> None:
+        self._write(self.state()[0] + 1, lines, months, covers)
+
+    def read(self) -> DataFrame:
+        """The current lines."""
+        last = self._published().groupBy("month").agg(F.max("batch").alias("last"))
         rows = self.spark.read.schema(_WITH_BATCH).parquet(self.rows)
         current = F.col("wr_dt").eqNullSafe(F.col("month")) & (F.col("batch") == F.col("last"))
         return rows.join(F.broadcast(last), current, "left_semi").select(*extract.INVOICE_COLUMNS)
 
 
-def _months(batch: DataFrame) -> list[str | None]:
-    return [r["wr_dt"] for r in batch.select("wr_dt").distinct().collect()]
+def _months(lines: DataFrame) -> list[str | None]:
+    return [r["wr_dt"] for r in lines.select("wr_dt").distinct().collect()]
+
+
+def _stage_arrivals(spark: SparkSession, data_dir: str, work: str, view: MonthView, *within: str) -> tuple[DataFrame, list[int]]:
+    """Stage every line that has arrived, by batch and the columns ``within``; returns all staged lines and the batches not yet in the view."""
+    staging, arrived = f"{work}/staging", set()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy(*within).option("partitionOverwriteMode", "static").parquet(f"{staging}/batch={batch_id}")
+        arrived.add(batch_id)
+
+    _run(invoice_stream(spark, data_dir), work, handle)
+    staged = [int(name.removeprefix("batch=")) for name in Store(spark, work).names("staging") if name.startswith("batch=")]
+    covered = view.state()[1]
+    new = sorted(arrived | {n for n in staged if n > covered})
+    return spark.read.schema(_WITH_BATCH).parquet(staging) if staged else spark.createDataFrame([], _WITH_BATCH), new
 
 
 def liquor_lines_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Maintain each month's liquor lines while lines arrive; returns the published view.
 
-    A supplier's qualification depends on all its lines of a month, so a
-    month touched by a batch is derived anew from every staged line of that
-    month, which are kept by month, and replaces what the view had.
+    A supplier's qualification depends on all its lines of a month, so the
+    months of new lines are derived anew from every staged line of these months,
+    which are kept by month, and replace what the view had.
     """
     work = work or scratch_path(spark, "stream-liquor")
-    staging, view = f"{work}/staging", MonthView(spark, f"{work}/view")
-    lists = Tables(spark, data_dir).company_lists()
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("wr_dt").option("partitionOverwriteMode", "static").parquet(f"{staging}/batch={batch_id}")
-        months = _months(batch)
-        staged = spark.read.schema(_WITH_BATCH).parquet(staging).filter(F.col("batch") <= batch_id)
-        liquor = extract.liquor_lines(extract.valid_lines(staged, [m for m in months if m]), lists)
-        view.write(batch_id, liquor, months)
-
-    _run(invoice_stream(spark, data_dir), work, handle)
+    view = MonthView(spark, f"{work}/view")
+    staged, new = _stage_arrivals(spark, data_dir, work, view, "wr_dt")
+    if new:
+        months = _months(staged.filter(F.col("batch").isin(new)))
+        liquor = extract.liquor_lines(extract.valid_lines(staged, [m for m in months if m]), Tables(spark, data_dir).company_lists())
+        view.publish(liquor, months, new[-1])
     return view.read()
 
 
@@ -161,22 +184,23 @@ def latest_versions(lines: DataFrame) -> DataFrame:
 def duplicate_free_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
     """Drop resent copies and keep the latest amendment of each invoice line.
 
-    The published view holds one row per key. Each batch merges into the months
-    it touches and those that hold its keys, as an amendment may change a line's
-    month: the latest versions among their current rows and the batch's rows
+    The published view holds one row per key. New lines merge into their months
+    and those that hold their keys, as an amendment may change a line's month:
+    the latest versions among these months' current rows and the new lines
     replace these months.
     """
     work = work or scratch_path(spark, "stream-dedup")
     view = MonthView(spark, f"{work}/view")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current = view.read(before=batch_id)
-        keys = batch.select(*[F.col(k).alias(f"_{k}") for k in LINE_KEY]).distinct()
-        same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in LINE_KEY])
-        months = list({*_months(batch), *_months(current.join(keys, same, "left_semi"))})
-        touched = F.coalesce("wr_dt", F.lit("")).isin([m or "" for m in months])
-        merged = current.filter(touched).unionByName(batch.select(*extract.INVOICE_COLUMNS))
-        view.write(batch_id, latest_versions(merged), months)
-
-    _run(invoice_stream(spark, data_dir), work, handle)
+    staged, new = _stage_arrivals(spark, data_dir, work, view)
+    if new:
+        lines = staged.filter(F.col("batch").isin(new)).select(*extract.INVOICE_COLUMNS)
+        months = set(_months(lines))
+        if view.state()[0] >= 0:
+            current = view.read()
+            keys = lines.select(*[F.col(k).alias(f"_{k}") for k in LINE_KEY])
+            same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in LINE_KEY])
+            months |= set(_months(current.join(keys, same, "left_semi")))
+            touched = F.coalesce("wr_dt", F.lit("")).isin([m or "" for m in months])
+            lines = current.filter(touched).unionByName(lines)
+        view.publish(latest_versions(lines), list(months), new[-1])
     return view.read()
