@@ -41,7 +41,7 @@ def test_streams_over_several_files_equal_one_batch(spark, sf0001, in_files, nam
     assert again == want  # a restart without new files changes nothing
 
 
-@pytest.mark.parametrize("name", ["duplicate_free_stream"])
+@pytest.mark.parametrize("name", ["liquor_lines_stream", "duplicate_free_stream"])
 def test_a_month_is_published_once_for_all_its_new_files(spark, in_files, name, tmp_path):
     getattr(invoice_stream, name)(spark, in_files, f"{tmp_path}/work")
     written = [p.name for p in (tmp_path / "work/view/months").glob("batch=*") if p.name != "batch=-1"]
