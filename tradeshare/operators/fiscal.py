@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tradeshare.functions import calendar
 from tradeshare.operators.company import ALL_SENTINEL, NATION, NO_ADDRESS
-from tradeshare.operators.share import level_totals, menu_items, round_java
+from tradeshare.operators.share import dealt_by_buyer, level_totals, menu_items, round_java
 
 PLACE_KEY = ["ADDR1", "ADDR2", "ADDR3", "ADDR_LVL"]
 MEASURES = ["VOL", "BOTTLES", "AMT", "BYR"]
@@ -42,7 +42,7 @@ def menu_rollup(outlet: DataFrame, menus: DataFrame, membership: DataFrame) -> D
     mi = menu_items(menus, membership)
     sides = F.when(F.col("IS_TARGET"), F.array(F.lit("DENO"), F.lit("NUME"))).otherwise(F.array(F.lit("DENO")))
     # Lines are summed per (buyer, item, place) before meeting the menus.
-    by_buyer_item = outlet.groupBy("YM", "BYR_RGNO", "ITEM", "ADDR1", "ADDR2", "ADDR3D").agg(
+    by_buyer_item = dealt_by_buyer(outlet).groupBy("YM", "BYR_RGNO", "ITEM", "ADDR1", "ADDR2", "ADDR3D").agg(
         F.sum("QT").alias("QT"), F.sum("QTY").alias("QTY"), F.sum("AMT").alias("AMT")
     )
     per_buyer = (
