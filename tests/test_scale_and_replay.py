@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tradeshare.operators import fiscal
+from tradeshare.operators import fiscal, share
 from tradeshare.operators.panel import global_rank
 from tradeshare.plans.monthly import MonthlyChain
 from tradeshare.sources.tables import Tables
@@ -66,6 +66,14 @@ def test_fiscal_menus_meet_sales_where_their_buyer_is(spark, two_menus):
     assert len(by_buyer) == 1 and "REPARTITION_BY_NUM" in by_buyer[0]
 
 
+def test_cube_menus_meet_sales_where_their_buyer_is(spark, two_menus):
+    place = ", ".join(f"{c} string" for c in share.PLACE)
+    mart = spark.createDataFrame([("202201", b, "I1", 1.0, 2.0, *"abcde") for b in "xy"], f"YM string, BYR_RGNO string, ITEM string, QT double, AMT double, {place}")
+    zones = spark.createDataFrame([("a", "b")], "addr1 string, addr2 string")
+    by_buyer = shuffles_by_buyer(share.menu_share_cube(mart, *two_menus, zones))
+    assert len(by_buyer) == 1 and "REPARTITION_BY_NUM" in by_buyer[0]
+
+
 def test_changed_tables_are_not_answered_from_old_stages(spark, sf0001, tmp_path):
     tables = Tables(spark, str(tmp_path))
     spark.read.parquet(f"{sf0001}/liquor_items.parquet").write.parquet(f"{tmp_path}/liquor_items.parquet")

@@ -216,7 +216,7 @@ def menu_share_cube(mart: DataFrame, menus: DataFrame, membership: DataFrame, zo
     mi = menu_items(menus, membership)
     # Drop the supplier before fanning rows out to menus: one row per
     # (buyer, item, place) meets each menu that contains the item.
-    by_buyer_item = mart.groupBy("YM", "BYR_RGNO", "ITEM", *PLACE).agg(F.sum("QT").alias("QT"), F.sum("AMT").alias("AMT"))
+    by_buyer_item = dealt_by_buyer(mart).groupBy("YM", "BYR_RGNO", "ITEM", *PLACE).agg(F.sum("QT").alias("QT"), F.sum("AMT").alias("AMT"))
     per_buyer = (
         by_buyer_item.join(mi, ["YM", "ITEM"])
         .withColumn("CITY", F.when(F.col("ADDR2").contains(" "), F.substring_index("ADDR2", " ", 1)))
