@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tradeshare.operators import fiscal, share
 from tradeshare.operators.panel import global_rank
+from tradeshare.plans import jobs
 from tradeshare.plans.monthly import MonthlyChain
 from tradeshare.sources.tables import Tables
 from tradeshare.streaming import invoice_stream
@@ -49,6 +50,13 @@ def test_a_month_is_published_once_for_all_its_new_files(spark, in_files, name,
     assert len(list((tmp_path / "work/staging").glob("batch=*"))) == 3 and len(written) == 1
 
 
+@pytest.mark.parametrize("name", ["stream_liquor_lines", "stream_duplicate_lines"])
+def test_the_files_of_a_backlog_are_staged_together(spark, in_files, name, tmp_path, monkeypatch):
+    monkeypatch.setattr(invoice_stream, "scratch_path", lambda spark, label: f"{tmp_path}/work")
+    assert getattr(jobs, name)(spark, in_files).count() > 0
+    assert len(list((tmp_path / "work/staging").glob("batch=*"))) == 1
+
+
 def shuffles_by_buyer(df):
     return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line and "BYR_RGNO" in line]
 

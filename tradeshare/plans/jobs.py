@@ -641,7 +641,7 @@ def review_queue(spark: SparkSession, data_dir: str, ym: str | None = None, keyw
 
 
 def stream_liquor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoice_stream.liquor_lines_stream(spark, data_dir)
+    return invoice_stream.liquor_lines_stream(spark, data_dir, files_per_batch=invoice_stream.BACKLOG_FILES)
 
 
 def stream_supplier_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -649,4 +649,4 @@ def stream_supplier_month_totals(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return invoice_stream.duplicate_free_stream(spark, data_dir)
+    return invoice_stream.duplicate_free_stream(spark, data_dir, files_per_batch=invoice_stream.BACKLOG_FILES)

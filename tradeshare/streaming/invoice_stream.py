@@ -26,6 +26,9 @@ from tradeshare.sources.tables import INVOICE_LINES, Tables
 
 _WITH_BATCH = StructType([*INVOICE_LINES.fields, StructField("batch", IntegerType())])
 
+# Files of a backlog that are staged together: one after another, each would keep a single task busy.
+BACKLOG_FILES = 1000
+
 
 def invoice_stream(spark: SparkSession, data_dir: str, files_per_batch: int = 1) -> DataFrame:
     """The invoice lines as a stream of files, read with the declared schema.
@@ -97,7 +100,9 @@ def _months(lines: DataFrame) -> list[str | None]:
     return [r["wr_dt"] for r in lines.select("wr_dt").distinct().collect()]
 
 
-def _stage_arrivals(spark: SparkSession, data_dir: str, work: str, view: MonthView, *within: str) -> tuple[DataFrame, list[int]]:
+def _stage_arrivals(
+    spark: SparkSession, data_dir: str, work: str, view: MonthView, *within: str, files_per_batch: int = 1
+) -> tuple[DataFrame, list[int]]:
     """Stage every line that has arrived, by batch and the columns ``within``; returns all staged lines and the batches not yet in the view."""
     staging, arrived = f"{work}/staging", set()
 
@@ -105,14 +110,14 @@ def _stage_arrivals(spark: SparkSession, data_dir: str, work: str, view: MonthVi
         batch.write.mode("overwrite").partitionBy(*within).option("partitionOverwriteMode", "static").parquet(f"{staging}/batch={batch_id}")
         arrived.add(batch_id)
 
-    _run(invoice_stream(spark, data_dir), work, handle)
+    _run(invoice_stream(spark, data_dir, files_per_batch), work, handle)
     staged = [int(name.removeprefix("batch=")) for name in Store(spark, work).names("staging") if name.startswith("batch=")]
     covered = view.state()[1]
     new = sorted(arrived | {n for n in staged if n > covered})
     return spark.read.schema(_WITH_BATCH).parquet(staging) if staged else spark.createDataFrame([], _WITH_BATCH), new
 
 
-def liquor_lines_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def liquor_lines_stream(spark: SparkSession, data_dir: str, work: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Maintain each month's liquor lines while lines arrive; returns the published view.
 
     A supplier's qualification depends on all its lines of a month, so the
@@ -121,7 +126,7 @@ def liquor_lines_stream(spark: SparkSession, data_dir: str, work: str | None = N
     """
     work = work or scratch_path(spark, "stream-liquor")
     view = MonthView(spark, f"{work}/view")
-    staged, new = _stage_arrivals(spark, data_dir, work, view, "wr_dt")
+    staged, new = _stage_arrivals(spark, data_dir, work, view, "wr_dt", files_per_batch=files_per_batch)
     if new:
         months = _months(staged.filter(F.col("batch").isin(new)))
         liquor = extract.liquor_lines(extract.valid_lines(staged, [m for m in months if m]), Tables(spark, data_dir).company_lists())
@@ -181,7 +186,7 @@ def latest_versions(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def duplicate_free_stream(spark: SparkSession, data_dir: str, work: str | None = None) -> DataFrame:
+def duplicate_free_stream(spark: SparkSession, data_dir: str, work: str | None = None, files_per_batch: int = 1) -> DataFrame:
     """Drop resent copies and keep the latest amendment of each invoice line.
 
     The published view holds one row per key. New lines merge into their months
@@ -191,7 +196,7 @@ def duplicate_free_stream(spark: SparkSession, data_dir: str, work: str | None =
     """
     work = work or scratch_path(spark, "stream-dedup")
     view = MonthView(spark, f"{work}/view")
-    staged, new = _stage_arrivals(spark, data_dir, work, view)
+    staged, new = _stage_arrivals(spark, data_dir, work, view, files_per_batch=files_per_batch)
     if new:
         lines = staged.filter(F.col("batch").isin(new)).select(*extract.INVOICE_COLUMNS)
         months = set(_months(lines))
