@@ -61,6 +61,13 @@ def shuffles_by_buyer(df):
     return [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line and "BYR_RGNO" in line]
 
 
+def test_buyers_of_a_place_are_dealt_to_few_parts(spark):
+    sales = spark.range(2000).select(F.lit("202201").alias("YM"), F.col("id").cast("string").alias("BYR_RGNO"), F.lit("a").alias("P1"))
+    parts = share.dealt_by_buyer(sales, ["P1"]).select(F.spark_partition_id().alias("part"), "BYR_RGNO")
+    assert parts.rdd.getNumPartitions() > share.BUYER_GROUPS
+    assert 1 < parts.select("part").distinct().count() <= share.BUYER_GROUPS
+
+
 @pytest.fixture(scope="module")
 def two_menus(spark):
     """Two menus with one item, made up for the test."""

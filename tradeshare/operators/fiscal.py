@@ -42,16 +42,14 @@ def menu_rollup(outlet: DataFrame, menus: DataFrame, membership: DataFrame) -> D
     mi = menu_items(menus, membership)
     sides = F.when(F.col("IS_TARGET"), F.array(F.lit("DENO"), F.lit("NUME"))).otherwise(F.array(F.lit("DENO")))
     # Lines are summed per (buyer, item, place) before meeting the menus.
-    by_buyer_item = dealt_by_buyer(outlet).groupBy("YM", "BYR_RGNO", "ITEM", "ADDR1", "ADDR2", "ADDR3D").agg(
+    place = {"P1": _part(F.col("ADDR1")), "P2": _part(F.col("ADDR2")), "P3": _part(F.col("ADDR3D"))}
+    by_buyer_item = dealt_by_buyer(outlet.withColumns(place), [*place]).groupBy("YM", "BYR_RGNO_GROUP", "BYR_RGNO", "ITEM", *place).agg(
         F.sum("QT").alias("QT"), F.sum("QTY").alias("QTY"), F.sum("AMT").alias("AMT")
     )
     per_buyer = (
         by_buyer_item.join(mi, ["YM", "ITEM"])
         .withColumn("SIDE", F.explode(sides))
-        .groupBy(
-            "YM", "MN_ID", "SIDE", "BYR_RGNO",
-            _part(F.col("ADDR1")).alias("P1"), _part(F.col("ADDR2")).alias("P2"), _part(F.col("ADDR3D")).alias("P3"),
-        )
+        .groupBy("YM", "MN_ID", "SIDE", "BYR_RGNO_GROUP", "BYR_RGNO", *place)
         .agg(F.sum("QT").alias("VOL"), F.sum("QTY").alias("BOTTLES"), F.sum("AMT").alias("AMT"))
         .withColumn("IS_TARGET_UNIT", F.lit(True))
     )

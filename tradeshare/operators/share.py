@@ -136,17 +136,20 @@ def menu_items(menus: DataFrame, membership: DataFrame) -> DataFrame:
 
 
 PARTS_BY_BUYER = 4
+BUYER_GROUPS = 8
 
 
-def dealt_by_buyer(sales: DataFrame) -> DataFrame:
-    """Sales dealt by month and buyer, so that a buyer's menus are summed where its sales are.
+def dealt_by_buyer(sales: DataFrame, place: list[str]) -> DataFrame:
+    """Sales dealt by month, place and group of buyers (BYR_RGNO_GROUP), so that a buyer's menus are summed where its sales are.
 
     A sale meets all menus with its item. Sums per menu and buyer therefore
     never travel, and parts are smaller than other shuffles' so that they fit
-    in memory once the menus are joined.
+    in memory once the menus are joined. Neighbours stay together: a place's
+    sums then travel once per group of its buyers, not once per task.
     """
     n = PARTS_BY_BUYER * int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sales.repartition(n, "YM", "BYR_RGNO")
+    grouped = sales.withColumn("BYR_RGNO_GROUP", F.pmod(F.xxhash64("BYR_RGNO"), F.lit(BUYER_GROUPS)))
+    return grouped.repartition(n, "YM", *place, "BYR_RGNO_GROUP")
 
 
 # Geographic levels of the share cube: name -> place columns (R8).
@@ -216,11 +219,13 @@ def menu_share_cube(mart: DataFrame, menus: DataFrame, membership: DataFrame, zo
     mi = menu_items(menus, membership)
     # Drop the supplier before fanning rows out to menus: one row per
     # (buyer, item, place) meets each menu that contains the item.
-    by_buyer_item = dealt_by_buyer(mart).groupBy("YM", "BYR_RGNO", "ITEM", *PLACE).agg(F.sum("QT").alias("QT"), F.sum("AMT").alias("AMT"))
+    by_buyer_item = dealt_by_buyer(mart, ["ADDR1", "ADDR2", "ADDR3D"]).groupBy("YM", "BYR_RGNO_GROUP", "BYR_RGNO", "ITEM", *PLACE).agg(
+        F.sum("QT").alias("QT"), F.sum("AMT").alias("AMT")
+    )
     per_buyer = (
         by_buyer_item.join(mi, ["YM", "ITEM"])
         .withColumn("CITY", F.when(F.col("ADDR2").contains(" "), F.substring_index("ADDR2", " ", 1)))
-        .groupBy("YM", "MN_ID", "BYR_RGNO", *PLACE, "CITY")
+        .groupBy("YM", "MN_ID", "BYR_RGNO_GROUP", "BYR_RGNO", *PLACE, "CITY")
         .agg(
             F.sum("QT").alias("QT"),
             F.sum("AMT").alias("AMT"),
