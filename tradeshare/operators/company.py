@@ -30,6 +30,15 @@ NATION = "전국"  # "nationwide"
 NO_ADDRESS = "주소없음"  # "no address"
 
 
+def by_key(df: DataFrame) -> DataFrame:
+    """One side of a join that grows with the data: it is met by key and never collected to be sent to every task.
+
+    Such tables are small when compressed or cut to a few columns, so that
+    Spark would otherwise collect several of them in a single job.
+    """
+    return df.hint("merge")
+
+
 def upper_cols(df: DataFrame) -> DataFrame:
     return df.toDF(*[c.upper() for c in df.columns])
 
@@ -144,7 +153,7 @@ def month_lookups(base: DataFrame, pages: DataFrame) -> DataFrame:
     return (
         month_addresses(base)
         .withColumn("search_key", search_key(F.col("addr")))
-        .join(page_results(pages), "search_key")
+        .join(by_key(page_results(pages)), "search_key")
         .filter(F.col("resolved"))
         .select(
             "YM",
@@ -159,7 +168,7 @@ def month_lookups(base: DataFrame, pages: DataFrame) -> DataFrame:
 def address_cache_refresh(lookups: DataFrame, cache: DataFrame) -> DataFrame:
     """The address cache after upserting one month's lookups (keyed by raw address)."""
     new = lookups.drop("YM")
-    kept = cache.select("src_adrs", "bldng_mgmt_nmb", "pnu", "srch_rslts_cnt").join(new.select("src_adrs"), "src_adrs", "left_anti")
+    kept = cache.select("src_adrs", "bldng_mgmt_nmb", "pnu", "srch_rslts_cnt").join(by_key(new.select("src_adrs")), "src_adrs", "left_anti")
     return kept.unionByName(new)
 
 
@@ -173,8 +182,8 @@ def match_addresses(evidence: DataFrame, lookups: DataFrame, cache: DataFrame) -
     old = cache.select(F.col("src_adrs").alias("COM_ADDR"), F.col("bldng_mgmt_nmb").alias("_old"))
     rank = F.when(F.col("CLASS") == "beer", 1).when(F.col("CLASS") == "soju", 2).otherwise(3)
     return (
-        evidence.join(new, ["YM", "COM_ADDR"], "left")
-        .join(old, "COM_ADDR", "left")
+        evidence.join(by_key(new), ["YM", "COM_ADDR"], "left")
+        .join(by_key(old), "COM_ADDR", "left")
         .withColumn("BMN", F.coalesce(F.col("_new"), F.col("_old"), F.lit("")))
         .groupBy("YM", "ROLE", "COM_RGNO", "COM_NM", "CLASS", "AMT", "BMN")
         .agg(F.min("COM_ADDR").alias("COM_ADDR"))
@@ -208,8 +217,8 @@ def building_address(rep: DataFrame, buildings: DataFrame) -> DataFrame:
     parcel = b.groupBy(F.col("PNU").alias("_pnu")).agg(F.min_by("_addr", "BD_MNG_NO").alias("_parcel"))
     return (
         rep.withColumn("_pnu", F.substring("BMN", 1, 19))
-        .join(exact, "BMN", "left")
-        .join(parcel, "_pnu", "left")
+        .join(by_key(exact), "BMN", "left")
+        .join(by_key(parcel), "_pnu", "left")
         .filter(F.col("_exact").isNotNull() | F.col("_parcel").isNotNull())
         .select(
             "YM",
@@ -255,9 +264,9 @@ def address_components(addresses: DataFrame, names: DataFrame, overrides: DataFr
     ovr = overrides.select(F.col("com_rgno").alias("COM_RGNO"))
     rn = names.select("YM", "COM_RGNO", F.col("COM_NM").alias("_rep_nm"))
     return (
-        addresses.join(ovr, "COM_RGNO", "left_anti")
+        addresses.join(by_key(ovr), "COM_RGNO", "left_anti")
         .filter((n == 7) | (n == 8))
-        .join(rn, ["YM", "COM_RGNO"], "left")
+        .join(by_key(rn), ["YM", "COM_RGNO"], "left")
         .select(
             "YM",
             "COM_RGNO",
@@ -309,7 +318,9 @@ def company_master(
     )
     prev = upper_cols(previous).filter(F.col("ADDR1").isNotNull()).select("COM_RGNO", F.struct(*payload).alias("_prev"))
     comp = components.select("YM", "COM_RGNO", F.struct(*payload).alias("_new"))
-    out = ids.join(ovr, "COM_RGNO", "left").join(comp, ["YM", "COM_RGNO"], "left").join(prev, "COM_RGNO", "left").join(rn, ["YM", "COM_RGNO"], "left")
+    of_month, of_company = ["YM", "COM_RGNO"], "COM_RGNO"
+    out = ids.join(by_key(ovr), of_company, "left").join(by_key(prev), of_company, "left")
+    out = out.join(by_key(comp), of_month, "left").join(by_key(rn), of_month, "left")
     has_legacy = legacy is not None
     if has_legacy:
         leg = upper_cols(legacy).select(
@@ -320,7 +331,7 @@ def company_master(
                 F.lit(0).alias("LEN"), F.lit("OLD").alias("ADDR_TYPE"), F.lit(None).cast("string").alias("ADDR_DATE"),
             ).alias("_leg"),
         )
-        out = out.join(leg, "COM_RGNO", "left")
+        out = out.join(by_key(leg), of_company, "left")
 
     def pick(c: str) -> Column:
         if c == "ADDR_DATE":
@@ -366,7 +377,7 @@ def company_master_history(months: list[str], base: DataFrame, components: DataF
     first = upper_cols(previous).filter(F.col("ADDR1").isNotNull()).select(
         F.lit(months[0]).alias("YM"), "COM_RGNO", F.struct(*MASTER_COLUMNS[1:]).alias("_seed")
     )
-    rows = own.join(resolved, ["YM", "COM_RGNO"], "left").join(fixed, "COM_RGNO", "left").join(first, ["YM", "COM_RGNO"], "left")
+    rows = own.join(by_key(resolved), ["YM", "COM_RGNO"], "left").join(by_key(first), ["YM", "COM_RGNO"], "left").join(by_key(fixed), "COM_RGNO", "left")
     # A month that a company misses ends its run: months minus their rank are equal within a run.
     by_month = Window.partitionBy("COM_RGNO").orderBy("YM")
     rows = rows.withColumn("_run", place - F.row_number().over(by_month))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeshare.functions import text
-from tradeshare.operators.company import ALL_SENTINEL
+from tradeshare.operators.company import ALL_SENTINEL, by_key
 from tradeshare.operators.extract import company_set
 
 ITEM_ATTRS = ["KIND", "BRND_NM", "MFG_CD", "VSL_TYPE_CD", "VSL_SIZE"]
@@ -100,8 +100,8 @@ def trade_geo_mart(ebm: DataFrame, master: DataFrame) -> DataFrame:
         "YM", F.col("COM_RGNO").alias("BYR_RGNO"), *[_filled(F.col(c)).alias(c) for c in GEO]
     )
     return (
-        summed.join(buyer, ["YM", "BYR_RGNO"])
-        .join(supplier_places(master), ["YM", "SUP_RGNO"], "left")
+        summed.join(by_key(buyer), ["YM", "BYR_RGNO"])
+        .join(by_key(supplier_places(master)), ["YM", "SUP_RGNO"], "left")
         .select(
             *MART_COLUMNS,
             *GEO,
@@ -116,7 +116,7 @@ def outlet_mart(tagged: DataFrame, items: DataFrame, lists: DataFrame, regrouped
     wholesalers = company_set(lists, "wholesaler").withColumnRenamed("com_rgno", "byr_rgno")
     geo = regrouped.select(F.col("YM").alias("wr_dt"), F.col("COM_RGNO").alias("byr_rgno"), *GEO)
     sold = active_items(items, ["beer", "whisky"])
-    lines = _of_items(tagged, sold).join(wholesalers, "byr_rgno", "left_anti").join(geo, ["wr_dt", "byr_rgno"])
+    lines = _of_items(tagged, sold).join(wholesalers, "byr_rgno", "left_anti").join(by_key(geo), ["wr_dt", "byr_rgno"])
     return _line_mart(lines, sold, GEO)
 
 
@@ -129,4 +129,4 @@ def brand_mart(tagged: DataFrame, items: DataFrame, lists: DataFrame, master: Da
     if excluded_buyer is not None:
         lines = lines.filter(F.col("byr_rgno") != excluded_buyer)
     geo = master.filter(F.col("ADDR1").isNotNull()).select(F.col("YM").alias("wr_dt"), F.col("COM_RGNO").alias("byr_rgno"), *GEO)
-    return _line_mart(lines.join(geo, ["wr_dt", "byr_rgno"]), sold, GEO)
+    return _line_mart(lines.join(by_key(geo), ["wr_dt", "byr_rgno"]), sold, GEO)
