@@ -8,7 +8,7 @@ year (July to June) is kept as a history and shown as flat and JSON views.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeshare.functions import calendar
@@ -97,10 +97,10 @@ def _som(nume: Column, deno: Column) -> Column:
 
 
 def share_with_status(rollup: DataFrame) -> DataFrame:
+    """The target's share of each market. Both sides of a market, one row each, meet in a single pass over the rollup."""
     key = ["YM", "MN_ID", *PLACE_KEY]
-    deno = rollup.filter(F.col("SIDE") == "DENO").select(*key, *[F.col(m).alias(f"D_{m}") for m in MEASURES])
-    nume = rollup.filter(F.col("SIDE") == "NUME").select(*key, *[F.col(m).alias(f"N_{m}") for m in MEASURES])
-    j = deno.join(nume, key, "left")
+    sides = [F.max(F.when(F.col("SIDE") == side, F.col(m))).alias(f"{side[0]}_{m}") for side in ("DENO", "NUME") for m in MEASURES]
+    j = rollup.groupBy(*key).agg(F.bool_or(F.col("SIDE") == "DENO").alias("_market"), *sides).filter("_market")
     return j.select(
         *key,
         *[F.col(f"D_{m}").alias(f"MKT_{m}") for m in MEASURES],
@@ -113,6 +113,11 @@ def _plausible(som: Column, mkt: Column) -> Column:
     return som.isNotNull() & finite & (som >= 0) & (som <= 100) & mkt.isNotNull() & (mkt >= 0)
 
 
+def _gap(m: str, som_before: Column, mkt_before: Column) -> Column:
+    ok = _plausible(F.col(f"SOM_{m}"), F.col(f"MKT_{m}")) & _plausible(som_before, mkt_before)
+    return F.when(ok, F.col(f"SOM_{m}") - som_before).alias(f"GAP_{m}")
+
+
 def share_gap(current: DataFrame, previous: DataFrame) -> DataFrame:
     """Point change of each share from the previous month, where both are plausible.
 
@@ -127,11 +132,7 @@ def share_gap(current: DataFrame, previous: DataFrame) -> DataFrame:
         *[F.col(f"MKT_{m}").alias(f"P_MKT_{m}") for m in MEASURES],
     )
     j = current.join(prev, ["YM", *key], "left")
-    gaps = []
-    for m in MEASURES:
-        ok = _plausible(F.col(f"SOM_{m}"), F.col(f"MKT_{m}")) & _plausible(F.col(f"P_SOM_{m}"), F.col(f"P_MKT_{m}"))
-        gaps.append(F.when(ok, F.col(f"SOM_{m}") - F.col(f"P_SOM_{m}")).alias(f"GAP_{m}"))
-    return j.select("YM", "MN_ID", "ADDR1", "ADDR2", "ADDR3", "ADDR_LVL", *gaps)
+    return j.select("YM", "MN_ID", "ADDR1", "ADDR2", "ADDR3", "ADDR_LVL", *[_gap(m, F.col(f"P_SOM_{m}"), F.col(f"P_MKT_{m}")) for m in MEASURES])
 
 
 HISTORY_COLUMNS = [
@@ -141,9 +142,18 @@ HISTORY_COLUMNS = [
 
 
 def with_gaps(status: DataFrame) -> DataFrame:
-    """Each month's shares with their change from the month before, if ``status`` holds that month."""
-    key = ["YM", "MN_ID", *PLACE_KEY]
-    return status.join(share_gap(status, status), key, "left").select(*HISTORY_COLUMNS)
+    """Each month's shares with their change from the month before, if ``status`` holds that month.
+
+    A menu's months at one place are neighbours in a window, so the shares are
+    shuffled once instead of being joined with themselves.
+    """
+    months = Window.partitionBy("MN_ID", *PLACE_KEY).orderBy("YM")
+    before = F.lag(F.struct("YM", *[f"{kind}_{m}" for kind in ("SOM", "MKT") for m in MEASURES])).over(months)
+    rows = status.withColumn("_before", before)
+    follows = calendar.month_col_shift(F.col("_before.YM"), 1) == F.col("YM")
+    rows = rows.withColumn("_before", F.when(follows, F.col("_before")))
+    gaps = [_gap(m, F.col(f"_before.SOM_{m}"), F.col(f"_before.MKT_{m}")) for m in MEASURES]
+    return rows.select("*", *gaps).select(*HISTORY_COLUMNS)
 
 
 def fiscal_history(ym: str, rows: DataFrame) -> DataFrame:
