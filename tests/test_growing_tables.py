@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tradeshare.operators import company, marts
+from tradeshare.operators import company, marts, share
 
 PLACE = ["ADDR1", "ADDR2", "ADDR3D", "ADDR3R", "ADDR3", "DNUM", "RNUM", "POST_CD"]
 
@@ -39,3 +39,18 @@ def test_addresses_are_matched_by_key(spark):
     matched = company.match_addresses(evidence, lookups, cache)
     assert _broadcasts(matched) == 0
     assert {(r.COM_RGNO, r.BMN) for r in matched.collect()} == {("c1", "new1"), ("c2", "old2"), ("c3", "")}
+
+
+def test_sums_of_finest_places_are_shuffled_once(spark):
+    """Nearly every buyer has a postcode and road of its own, so these sums are as many as buyers and menus."""
+    menus = spark.createDataFrame([("202212", "m1", "f1", "f2")], "YM string, mn_id string, fltr_id1 string, fltr_id2 string")
+    membership = spark.createDataFrame([("f1", "BR1"), ("f1", "BR2"), ("f2", "BR1")], "FLTR_ID string, ITEM_ID string")
+    sales = [("202212", f"b{i}", item, "p", "d", "n", f"r{i % 5}", "1", 1000.0, 100000.0) for i in range(20) for item in ("BR1", "BR2")[: 1 + i % 2]]
+    mart = spark.createDataFrame(sales, "YM string, BYR_RGNO string, ITEM string, ADDR1 string, ADDR2 string, ADDR3D string, ADDR3R string, POST_CD string, QT double, AMT double")
+    zones = spark.createDataFrame([("p", "d")], "addr1 string, addr2 string")
+    cube = share.menu_share_cube(mart, menus, membership, zones)
+    found = {(r.LEVEL, r.ADDR1, r.ADDR3R): (r.MKT_BYR, r.MKT_VOL, r.SHR_BYR) for r in cube.collect()}
+    assert found["ANVR01", company.NATION, None] == found["ANVR03", "p", None] == (20, 30, 100)
+    assert found["ANVR06", "p", "r1"] == (4, 6, 100)
+    shuffles = [x for x in cube._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines() if "Exchange hashpartitioning" in x and "MN_ID" in x]
+    assert len(shuffles) == 1

@@ -166,7 +166,9 @@ CUBE_LEVELS: list[tuple[str, list[str]]] = [
 PLACE = ["ADDR1", "ADDR2", "ADDR3D", "ADDR3R", "POST_CD"]
 
 
-def level_totals(rows: DataFrame, key: list[str], levels: list[tuple[str, list[str]]], measures: list[str]) -> DataFrame:
+def level_totals(
+    rows: DataFrame, key: list[str], levels: list[tuple[str, list[str]]], measures: list[str], dealt_by: list[str] | None = None
+) -> DataFrame:
     """Sums of ``measures`` and unit counts per key and place at each level.
 
     ``rows`` hold one row per unit (buyer) with an ``IS_TARGET_UNIT`` flag, and
@@ -174,9 +176,14 @@ def level_totals(rows: DataFrame, key: list[str], levels: list[tuple[str, list[s
     then add across places, so the rows are first reduced to the finest place
     and only that small table is expanded into grouping sets (one Expand and
     one shuffle for all levels).
+
+    Where the finest places are nearly as many as the units, that table isn't
+    small. Rows dealt by :func:`dealt_by_buyer` can then be reduced and
+    expanded part by part: ``dealt_by`` names the columns that deal a place's
+    units to several parts.
     """
     place_cols = sorted({c for _, cols in levels for c in cols})
-    finest = rows.groupBy(*key, *place_cols).agg(
+    finest = rows.groupBy(*key, *(dealt_by or []), *place_cols).agg(
         *[F.sum(m).alias(m) for m in measures],
         F.count(F.lit(1)).alias("N"),
         F.count_if(F.col("IS_TARGET_UNIT")).alias("N_T"),
@@ -234,7 +241,7 @@ def menu_share_cube(mart: DataFrame, menus: DataFrame, membership: DataFrame, zo
             F.bool_or("IS_TARGET").alias("IS_TARGET_UNIT"),
         )
     )
-    totals = level_totals(per_buyer, ["YM", "MN_ID"], CUBE_LEVELS, ["QT", "AMT", "T_QT", "T_AMT"])
+    totals = level_totals(per_buyer, ["YM", "MN_ID"], CUBE_LEVELS, ["QT", "AMT", "T_QT", "T_AMT"], dealt_by=["BYR_RGNO_GROUP"])
     # The district level leaves out the province without districts; city rows
     # come only from two-word districts.
     undivided = zones.groupBy(F.col("addr1").alias("ADDR1")).agg((F.max("addr2") == "").alias("_undivided")).filter("_undivided")
