@@ -41,6 +41,11 @@ def test_addresses_are_matched_by_key(spark):
     assert {(r.COM_RGNO, r.BMN) for r in matched.collect()} == {("c1", "new1"), ("c2", "old2"), ("c3", "")}
 
 
+def test_parts_hold_no_more_sales_when_there_are_more(spark):
+    sales = spark.range(40 * share.ROWS_BY_PART).selectExpr("'202212' AS YM", "'p' || id % 100 AS P1", "cast(id AS string) AS BYR_RGNO")
+    assert share.dealt_by_buyer(sales, ["P1"]).rdd.getNumPartitions() >= 40
+
+
 def test_sums_of_finest_places_are_shuffled_once(spark):
     """Nearly every buyer has a postcode and road of its own, so these sums are as many as buyers and menus."""
     menus = spark.createDataFrame([("202212", "m1", "f1", "f2")], "YM string, mn_id string, fltr_id1 string, fltr_id2 string")

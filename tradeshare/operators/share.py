@@ -137,6 +137,7 @@ def menu_items(menus: DataFrame, membership: DataFrame) -> DataFrame:
 
 PARTS_BY_BUYER = 4
 BUYER_GROUPS = 8
+ROWS_BY_PART = 5_000  # each row meets dozens of menus
 
 
 def dealt_by_buyer(sales: DataFrame, place: list[str]) -> DataFrame:
@@ -144,10 +145,12 @@ def dealt_by_buyer(sales: DataFrame, place: list[str]) -> DataFrame:
 
     A sale meets all menus with its item. Sums per menu and buyer therefore
     never travel, and parts are smaller than other shuffles' so that they fit
-    in memory once the menus are joined. Neighbours stay together: a place's
-    sums then travel once per group of its buyers, not once per task.
+    in memory once the menus are joined, however many sales there are.
+    Neighbours stay together: a place's sums then travel once per group of its
+    buyers, not once per task. ``sales`` are counted first, so they should be a
+    stored table.
     """
-    n = PARTS_BY_BUYER * int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = max(PARTS_BY_BUYER * int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")), sales.count() // ROWS_BY_PART)
     grouped = sales.withColumn("BYR_RGNO_GROUP", F.pmod(F.xxhash64("BYR_RGNO"), F.lit(BUYER_GROUPS)))
     return grouped.repartition(n, "YM", *place, "BYR_RGNO_GROUP")
 
